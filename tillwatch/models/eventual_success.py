@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded
-from tillwatch.operators.attempts import distinct_attempts, until_paid, with_previous_attempt
+from tillwatch.operators.attempts import attempts_until_paid
 from tillwatch.operators.skew import hot_keys, spread_join
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 # Up to this many gateways the equations are solved as one matrix, of 8 MB at most.
 DENSE_GATEWAYS = 1000
@@ -22,7 +22,7 @@ _TOLERANCE = 1e-13
 def eventual_success(payments: DataFrame, dense_gateways: int = DENSE_GATEWAYS) -> DataFrame:
     """Per gateway: its attempts, their direct success rate, and the rate including retries."""
     steps = materialize(
-        with_previous_attempt(until_paid(distinct_attempts(payments)))
+        attempts_until_paid(payments)
         .groupBy(F.col("previous.gateway").alias("origin"), "gateway")
         .agg(F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"))
     )

@@ -1,44 +1,45 @@
 """How likely a payment is to fail, from what is known at the moment it is attempted."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.conventions import WINDOW
 from tillwatch.functions.measures import failed
 from tillwatch.functions.times import instant
-from tillwatch.operators.gateway_payments import trailing_failure_rate
-from tillwatch.sources.storage import materialize
+from tillwatch.operators.ordered import with_trailing_totals
+from tillwatch.operators.skew import hot_keys
+from tillwatch.sources.tables import materialize
 
 _CATEGORIES = ["gateway", "currency"]
-_NUMBERS = ["log_amount", "gateway_failures", "gateway_others", "order_id_failures", "order_id_others"]
+_NUMBERS = ["amount", "gateway_failures", "gateway_others", "order_failures", "order_others"]
 
 
-def features(events: DataFrame) -> DataFrame:
+def features(events: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     """Model inputs and the label `is_failure` for payments that have one row per event.
 
-    Besides the payment itself, the model sees how the gateway and the order fared in the five
-    minutes strictly before it. An outcome never informs a payment of the same or an earlier time.
+    Besides the payment itself, the model sees how the gateway and the order fared in the `span`
+    strictly before it. An outcome never informs a payment of the same or an earlier time.
     """
-    known = ("event_id", "event_timestamp", "order_id", "amount", "currency", "gateway", "status")
-    events = materialize(events.select(*known))
-    rows = events
-    for key in ("gateway", "order_id"):
-        history = trailing_failure_rate(events, key=key).select(
-            key,
-            "event_timestamp",
-            F.log1p("prior_failures").alias(f"{key}_failures"),
-            F.log1p(F.col("prior_payments") - F.col("prior_failures")).alias(f"{key}_others"),
-        )
-        rows = rows.join(history, [key, "event_timestamp"])
-    rows = rows.withColumn("log_amount", F.log1p(F.abs("amount")))
-    return rows.select(
-        "event_id", "event_timestamp", failed().alias("is_failure"), *_CATEGORIES, *_NUMBERS
+    known = ("event_id", "event_timestamp", "order_id", "amount", *_CATEGORIES)
+    rows = materialize(events.select(*known, failed().alias("is_failure")))
+    failure = F.col("is_failure").cast("int")
+
+    def outcomes(prefix: str) -> dict[str, Column]:
+        return {f"{prefix}_failures": failure, f"{prefix}_others": 1 - failure}
+
+    is_hot = hot_keys(rows, ["order_id"])
+    rows = with_trailing_totals(
+        rows, ["order_id"], "event_timestamp", outcomes("order"), span, is_hot=is_hot
     )
+    rows = materialize(rows.drop("order_id"))
+    rows = with_trailing_totals(rows, ["gateway"], "event_timestamp", outcomes("gateway"), span)
+    return rows.withColumns({name: F.log1p(F.abs(name)) for name in _NUMBERS})
 
 
 def fit(examples: DataFrame) -> PipelineModel:

@@ -12,7 +12,7 @@ from tillwatch.operators.gateway_trends import incidents, with_streak
 from tillwatch.operators.metrics import gateway_metrics
 from tillwatch.operators.ordered import top_per_key
 from tillwatch.operators.skew import hot_keys, join_summary, spread_join
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 UNKNOWN = "(unknown)"
 

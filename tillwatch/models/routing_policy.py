@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded
-from tillwatch.operators.attempts import distinct_attempts, until_paid, with_previous_attempt
+from tillwatch.operators.attempts import attempts_until_paid
 from tillwatch.operators.ordered import top_per_key
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 # An estimate leans towards the next broader one as if by this many attempts.
 PRIOR_ATTEMPTS = 20
@@ -24,7 +24,7 @@ def observed_moves(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Attempts and successes of known orders by currency, gateway before, and gateway tried."""
     move = ["after_gateway", "gateway"]
     return (
-        with_previous_attempt(until_paid(distinct_attempts(payments)))
+        attempts_until_paid(payments)
         .groupBy("order_id", F.col("previous.gateway").alias("after_gateway"), "gateway")
         .agg(F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"))
         .join(orders.select("order_id", "currency"), "order_id")

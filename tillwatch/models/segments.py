@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded
 from tillwatch.session import cached
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 _MAX_STARTS = 10
 

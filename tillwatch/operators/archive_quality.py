@@ -42,8 +42,10 @@ def conflicting_events(payments: DataFrame) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     fields = [F.when(differs(name), name) for name in PAYMENT_FIELDS if name != "event_id"]
+    # Few ids repeat. Finding those first, from the id alone, spares comparing all other rows.
+    repeated = payments.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
     return (
-        _variants(payments)
+        _variants(join_summary(payments, repeated, ["event_id"], "semi"))
         .groupBy("event_id")
         .agg(
             F.sum("copies").alias("copies"),

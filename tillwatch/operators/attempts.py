@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.conventions import FAILURE, TIMEOUT
 from tillwatch.functions.measures import failed, money_sum, succeeded
-from tillwatch.operators.ordered import first_per_key, with_previous, with_running_totals
+from tillwatch.operators.ordered import first_per_key, with_history
+from tillwatch.operators.skew import hot_keys
 from tillwatch.schemas import MONEY_TOTAL
 from tillwatch.session import shuffle_width
 
@@ -18,21 +19,31 @@ ATTEMPT_ORDER = ("event_timestamp", "event_id", "status", "gateway")
 _CURVE_ROWS_PER_CHUNK = 100_000
 
 
-def distinct_attempts(payments: DataFrame, *columns: str) -> DataFrame:
-    """One row per attempt: its order id, the columns that put it in order, and `columns`."""
-    return payments.distinct().select("order_id", *ATTEMPT_ORDER, *columns)
+def distinct_attempts(payments: DataFrame) -> DataFrame:
+    """One row per attempt: its order id and the columns that put it in order."""
+    return payments.distinct().select("order_id", *ATTEMPT_ORDER)
 
 
-def with_previous_attempt(attempts: DataFrame) -> DataFrame:
-    """Add `previous`, the gateway and status of the order's attempt before this one."""
-    return with_previous(attempts, ["order_id"], ATTEMPT_ORDER, ["gateway", "status"])
+def attempts_in_sequence(payments: DataFrame) -> DataFrame:
+    """Each attempt with whether the order `was_paid` before it, and `previous`.
+
+    `previous` is the gateway and status of the order's attempt before this one.
+    """
+    success = succeeded().cast("int")
+    attempts = with_history(
+        distinct_attempts(payments),
+        ["order_id"],
+        ATTEMPT_ORDER,
+        previous=["gateway", "status"],
+        totals={"successes": success},
+        is_hot=hot_keys(payments, ["order_id"]),
+    )
+    return attempts.withColumn("was_paid", F.col("successes") > success).drop("successes")
 
 
-def until_paid(attempts: DataFrame) -> DataFrame:
-    """Each order's attempts up to and including its first success."""
-    success = succeeded().cast("long")
-    counted = with_running_totals(attempts, ["order_id"], ATTEMPT_ORDER, {"_successes": success})
-    return counted.where(F.col("_successes") == success).drop("_successes")
+def attempts_until_paid(payments: DataFrame) -> DataFrame:
+    """Each order's attempts in sequence, up to and including its first success."""
+    return attempts_in_sequence(payments).where(~F.col("was_paid"))
 
 
 def order_outcomes(payments: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def double_charges(payments: DataFrame) -> DataFrame:
 def failover(payments: DataFrame) -> DataFrame:
     """How often the attempt after a failure or timeout succeeds, by the two gateways involved."""
     return (
-        with_previous_attempt(distinct_attempts(payments))
+        attempts_in_sequence(payments)
         .where(F.col("previous.status").isin(FAILURE, TIMEOUT))
         .groupBy(
             F.col("previous.gateway").alias("from_gateway"),
@@ -106,7 +117,7 @@ def recovery_curve(payments: DataFrame, chunk_rows: int = _CURVE_ROWS_PER_CHUNK)
     in between are then filled in by many tasks, as one stuck order can make the curve very long.
     """
     depths = (
-        until_paid(distinct_attempts(payments))
+        attempts_until_paid(payments)
         .groupBy("order_id")
         .agg(F.count("*").alias("depth"), F.count_if(succeeded()).alias("paid"))
         .groupBy("depth")

@@ -1,56 +1,92 @@
 """Connected components of a graph of any size and shape."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import hot_keys, spread_join
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
+
+LINKS_PER_CHUNK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every linked `node` of the edges `(node, peer)` its component's `leader`, a member.
+def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Give every linked `node` of the text edges `(node, peer)` its component's `leader`.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass a node takes the name of the member of its neighbourhood with the least
-    hash, which shrinks every component by a constant share. A chain of n nodes therefore needs
-    about log n passes, each on fewer rows than the last.
+    2020). In each pass nodes draw lots, and each takes the name of the luckiest node that it is
+    seen to be connected with. That shrinks every component by at least a constant share, so even
+    a chain of n nodes needs only about log n passes, each on fewer rows than the last.
     """
-    both_ways = F.array(
-        F.struct("node", "peer"), F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))
-    )
-    links = materialize(_simplified(edges.select(F.inline(both_ways))))
-    if links.isEmpty():
-        return links.toDF("node", "leader")
-
     renamings = []
-    while True:
-        renamings.append(materialize(_leaders(links, seed=len(renamings))))
+    links = edges.where(F.col("node") != F.col("peer"))
+    while not links.isEmpty():
+        renamings.append(materialize(_leaders(links, len(renamings), links_per_chunk)))
         links = materialize(_renamed(links, renamings[-1]))
-        if links.isEmpty():
-            break
+    if not renamings:
+        return links.toDF("node", "leader")
 
     final = renamings.pop()
     for leaders in reversed(renamings):
         onward = spread_join(leaders, final.toDF("leader", "final"), ["leader"], "left")
-        final = onward.select("node", F.coalesce("final", "leader").alias("leader"))
-    return materialize(final)
+        final = materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+    return final
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def lot(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("name"))
+def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
+    """For each node, the node with the least lot among those that some chunk connects it with."""
 
-    return links.groupBy("node").agg(F.min(F.least(lot("node"), lot("peer")))["name"].alias("leader"))
+    # The helpers are nested so that they reach the executors without this package.
+    def connect(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[side] for side in ("node", "peer") for batch in batches])
+        names = ends.field("name").dictionary_encode()
+        lots = np.empty(len(names.dictionary), np.int64)
+        lots[names.indices.to_numpy()] = ends.field("lot").to_numpy()
+        by_lot = np.argsort(lots)
+        pairs = np.argsort(by_lot)[names.indices.to_numpy()].reshape(2, -1)
+        root = np.arange(len(lots))
+        while (pairs[0] != pairs[1]).any():
+            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            pairs = root[pairs]
+        nodes, leaders = names.dictionary.take(by_lot), by_lot[root]
+        return pa.record_batch(
+            {"node": nodes, "lot": lots[leaders], "leader": names.dictionary.take(leaders)}
+        )
 
+    def connect_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, links_per_chunk):
+                chunk.append(batch.slice(start, links_per_chunk))
+                size += chunk[-1].num_rows
+                if size >= links_per_chunk:
+                    yield connect(chunk)
+                    chunk, size = [], 0
+        if chunk:
+            yield connect(chunk)
 
-def _renamed(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Rename one end, swap the ends, and do it again. Both ends have the same hot nodes."""
-    is_hot = hot_keys(links, ["node"])
-    for _ in range(2):
-        joined = spread_join(links, leaders, ["node"], is_hot=is_hot)
-        links = joined.select("peer", "leader").toDF("node", "peer")
-    return _simplified(links)
+    def with_lot(side: str) -> Column:
+        return F.struct(F.col(side).alias("name"), F.xxhash64(F.lit(seed), side).alias("lot"))
 
+    return (
+        links.select(with_lot("node").alias("node"), with_lot("peer").alias("peer"))
+        .mapInArrow(connect_chunks, "node string, lot long, leader string")
+        .groupBy("node")
+        .agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
+    )
 
-def _simplified(links: DataFrame) -> DataFrame:
-    return links.where(F.col("node") != F.col("peer")).distinct()
+
+def _renamed(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links between different leaders, each once."""
+    renamed = links
+    for side in ("node", "peer"):
+        lookup = leaders.toDF(side, f"{side}_leader")
+        renamed = spread_join(renamed, lookup, [side], is_hot=hot_keys(links, [side]))
+    ends = ("node_leader", "peer_leader")
+    ordered = renamed.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("peer"))
+    return ordered.where(F.col("node") != F.col("peer")).distinct()

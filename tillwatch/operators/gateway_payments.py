@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.conventions import TIMEOUT, WINDOW
 from tillwatch.functions.measures import failed, money_sum, named, succeeded
 from tillwatch.functions.times import DAY, micros, micros_between, period_start, utc_date
-from tillwatch.operators.ordered import (
-    top_per_key,
-    with_previous,
-    with_running_totals,
-    with_trailing_totals,
-)
+from tillwatch.operators.ordered import top_per_key, with_history, with_trailing_totals
 
 BURST_LENGTH = 10
 
@@ -28,8 +23,9 @@ def failure_bursts(
     keys, order = ["gateway", "window_start"], ["event_timestamp", "event_id", "status"]
     events = payments.groupBy("gateway", *order).agg(F.count("*").alias("copies"))
     events = events.withColumn("window_start", period_start("event_timestamp", window))
+    other_outcomes = F.when(failed(), 0).otherwise(F.col("copies"))
     return (
-        with_running_totals(events, keys, order, {"run": (~failed()).cast("long")})
+        with_history(events, keys, order, totals={"run": other_outcomes})
         .where(failed())
         .groupBy(*keys, "run")
         .agg(
@@ -51,7 +47,8 @@ def silences(payments: DataFrame, min_gap: timedelta = timedelta(minutes=15)) ->
     periods = payments.groupBy("gateway", period_start("event_timestamp", min_gap)).agg(
         F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts")
     )
-    gaps = with_previous(periods, ["gateway"], ["first_ts"], ["last_ts"], DAY).select(
+    linked = with_history(periods, ["gateway"], ["first_ts"], previous=["last_ts"], slice_length=DAY)
+    gaps = linked.select(
         "gateway",
         F.col("previous.last_ts").alias("silence_start"),
         F.col("first_ts").alias("silence_end"),
@@ -60,21 +57,17 @@ def silences(payments: DataFrame, min_gap: timedelta = timedelta(minutes=15)) ->
     return gaps.where(F.col("silence_us") > micros(min_gap))
 
 
-def trailing_failure_rate(
-    payments: DataFrame, span: timedelta = WINDOW, key: str = "gateway"
-) -> DataFrame:
-    """At each payment time, the key's payments and failures in the `span` strictly before it."""
-    moments = payments.groupBy(key, "event_timestamp").agg(
+def trailing_failure_rate(payments: DataFrame, span: timedelta = WINDOW) -> DataFrame:
+    """At each payment time, the gateway's payments and failures in the `span` before it."""
+    moments = payments.groupBy("gateway", "event_timestamp").agg(
         F.count("*").alias("payments"), F.count_if(failed()).alias("failures")
     )
-    totals = {"span_payments": F.col("payments"), "span_failures": F.col("failures")}
-    prior = with_trailing_totals(moments, [key], "event_timestamp", totals, span).select(
-        key,
-        "event_timestamp",
-        (F.col("span_payments") - F.col("payments")).alias("prior_payments"),
-        (F.col("span_failures") - F.col("failures")).alias("prior_failures"),
+    totals = {"prior_payments": F.col("payments"), "prior_failures": F.col("failures")}
+    return (
+        with_trailing_totals(moments, ["gateway"], "event_timestamp", totals, span)
+        .withColumn("prior_failure_rate", F.try_divide("prior_failures", "prior_payments"))
+        .drop("payments", "failures")
     )
-    return prior.withColumn("prior_failure_rate", F.try_divide("prior_failures", "prior_payments"))
 
 
 def top_failure_reasons(payments: DataFrame, count: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from tillwatch.conventions import AMBER_RATE, RED_RATE, WINDOW
 from tillwatch.functions.times import DAY, period_index, period_start, shifted
 from tillwatch.operators.metrics import GATEWAY_WINDOW
-from tillwatch.operators.ordered import with_running_totals, with_trailing_totals
+from tillwatch.operators.ordered import with_history, with_trailing_totals
 
 
 def volume_spikes(
@@ -25,24 +25,24 @@ def volume_spikes(
     The mean is over the `history` preceding windows, absent ones counting 0. A gateway is not
     assessed until it has been known for that long.
     """
-    payments = F.col("total_payments")
+    payments, before, span = F.col("total_payments"), F.col("before"), window * history
     volumes = metrics.select(*GATEWAY_WINDOW, payments)
     summed = with_trailing_totals(
-        volumes, ["gateway"], "window_start", {"span": payments}, window * history, DAY
+        volumes, ["gateway"], "window_start", {"before": payments}, span, slice_length=DAY
     )
-    before = F.col("span") - payments
     debuts = volumes.groupBy("gateway").agg(F.min("window_start").alias("debut"))
     return (
         summed.where((payments >= min_count) & (payments * history >= before * factor))
         .join(debuts, "gateway")
-        .where(F.col("window_start") >= shifted("debut", window * history))
+        .where(F.col("window_start") >= shifted("debut", span))
         .select(*GATEWAY_WINDOW, payments, (before / history).alias("baseline"))
     )
 
 
 def with_streak(windows: DataFrame, keys: list[str], window: timedelta = WINDOW) -> DataFrame:
     """Add `streak`, a number that exactly the back-to-back windows of a key have in common."""
-    counted = with_running_totals(windows, keys, ["window_start"], {"streak": F.lit(1)}, DAY)
+    position = {"streak": F.lit(1)}
+    counted = with_history(windows, keys, ["window_start"], totals=position, slice_length=DAY)
     return counted.withColumn("streak", period_index("window_start", window) - F.col("streak"))
 
 

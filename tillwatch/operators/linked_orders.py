@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import join_summary, spread_join
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 
 def linked_order_groups(payments: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import RED_RATE
-from tillwatch.functions.times import MINUTE, micros_between, utc_date
+from tillwatch.functions.times import micros_between, utc_date
 from tillwatch.operators.metrics import GATEWAY_WINDOW
-from tillwatch.operators.ordered import with_previous
+from tillwatch.operators.ordered import with_history
+from tillwatch.operators.skew import hot_keys
 
 
 def compare_counts(logged: DataFrame, recounted: DataFrame) -> DataFrame:
@@ -47,8 +48,12 @@ def regressions(gateway_log: DataFrame, dead_letter_log: DataFrame) -> DataFrame
         counts(dead_letter_log, "dead_letter_log", "reason", "event_count")
     )
     keys = ["log_name", "window_start", "label"]
-    steps = with_previous(
-        revisions.distinct(), keys, ["loaded_at"], ["loaded_at", "new_count"], MINUTE
+    steps = with_history(
+        revisions.distinct(),
+        keys,
+        ["loaded_at"],
+        previous=["loaded_at", "new_count"],
+        is_hot=hot_keys(revisions, keys),
     )
     return steps.where(F.col("new_count") < F.col("previous.new_count")).select(
         *keys,

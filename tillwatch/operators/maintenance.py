@@ -15,7 +15,6 @@ from tillwatch.operators.ordered import first_per_key
 from tillwatch.operators.parsing import parse_payments
 from tillwatch.operators.skew import join_summary
 from tillwatch.schemas import MESSAGE, PAYMENT, PAYMENT_FIELDS
-from tillwatch.session import cached
 from tillwatch.sources import storage, tables
 
 
@@ -26,13 +25,14 @@ def backfill(messages: DataFrame, bronze_path: str, dead_letter_path: str) -> Da
     for them. Dead letters keep their reason, position and payload.
     """
     payload = F.when(F.col("route") != ON_TIME, F.col("msg_value"))
-    routed = routing.classify(parse_payments(messages)).withColumns(
-        {"msg_value": payload, "event_date": utc_date(routing.filing_time())}
+    routed = tables.materialize(
+        routing.classify(parse_payments(messages)).withColumns(
+            {"msg_value": payload, "event_date": utc_date(routing.filing_time())}
+        )
     )
-    with cached(routed):
-        on_time = routing.accepted(routed).select(*PAYMENT_FIELDS, "event_date")
-        bronze = tables.store(on_time, bronze_path, "event_date")
-        letters = tables.store(routing.rejected(routed), dead_letter_path, "event_date")
+    on_time = routing.accepted(routed).select(*PAYMENT_FIELDS, "event_date")
+    bronze = tables.store(on_time, bronze_path, "event_date")
+    letters = tables.store(routing.rejected(routed), dead_letter_path, "event_date")
 
     columns = ["event_date", "event_id", "amount"]
     return (
@@ -60,9 +60,8 @@ def quarantine_future(
 
 def compact(payments: DataFrame, path: str) -> DataFrame:
     """Store the distinct payments by `event_date`, and compare each date before and after."""
-    event_date = utc_date("event_timestamp").alias("event_date")
-    compacted = tables.store(payments.distinct().select("*", event_date), path, "event_date")
-    before = payments.groupBy(event_date).agg(F.count("*").alias("rows_before"))
+    compacted = tables.store(_dated(payments.distinct()), path, "event_date")
+    before = _dated(payments).groupBy("event_date").agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy("event_date").agg(
         F.count("*").alias("rows_after"),
         money_sum("amount").alias("total_amount"),
@@ -72,35 +71,37 @@ def compact(payments: DataFrame, path: str) -> DataFrame:
     return before.join(after, "event_date", "full")
 
 
-def ensure_copy(rows: DataFrame, path: str) -> None:
-    """Store `rows` as a new table, unless an earlier run has completed one at `path`."""
-    spark, marker = rows.sparkSession, f"{path}/_COPIED"
+def ensure_copy(events: DataFrame, path: str) -> None:
+    """Store `events` as a new table by date, unless an earlier run has completed one at `path`."""
+    spark, marker = events.sparkSession, f"{path}/_COPIED"
     if storage.exists(spark, marker):
         return
     if any(name[0] not in "._" for name in storage.child_names(spark, path)):
-        raise FileExistsError(f"{path} holds data that is not a finished copy; choose another path.")
-    tables.append(rows, path)
+        raise FileExistsError(f"{path} holds data that is not a finished copy.")
+    tables.append(_dated(events), path, "event_date")
     storage.make_marker(spark, marker)
 
 
 def insert_unseen(events: DataFrame, path: str) -> DataFrame:
-    """Append those events, one row each, whose id the table lacks; return the table afterwards."""
+    """Append those events whose id the table lacks on any date; return the table afterwards.
+
+    `events` has one row per id. The table's ids are made distinct before they are shuffled, in
+    case it holds a flood of copies.
+    """
     spark = events.sparkSession
     held = tables.read_stored(spark, path, events.schema).select("event_id").distinct()
-    with cached(events.join(held, "event_id", "anti").select(*events.columns)) as unseen:
-        if unseen.count():
-            tables.append(unseen, path)
+    tables.append(_dated(events.join(held, "event_id", "anti")), path, "event_date")
     return tables.read_stored(spark, path, events.schema)
 
 
 def merge_backlog(messages: DataFrame, archive_path: str) -> DataFrame:
     """Insert the first on-time message of each event that the archive lacks; report by date."""
     on_time = routing.accepted(routing.classify(parse_payments(messages)))
+    candidates = tables.materialize(on_time.select(*ARRIVAL_ORDER, *PAYMENT_FIELDS))
     archive = tables.read_stored(messages.sparkSession, archive_path, PAYMENT)
-    with cached(on_time.select(*ARRIVAL_ORDER, *PAYMENT_FIELDS)) as candidates:
-        before = storage.materialize(_count_by_date(existing_rows=archive, offered=candidates))
-        firsts = first_per_key(candidates, ["event_id"], ARRIVAL_ORDER).select(*PAYMENT_FIELDS)
-        after = _count_by_date(final_rows=insert_unseen(firsts, archive_path))
+    before = tables.materialize(_count_by_date(existing_rows=archive, offered=candidates))
+    firsts = first_per_key(candidates, ["event_id"], ARRIVAL_ORDER).select(*PAYMENT_FIELDS)
+    after = _count_by_date(final_rows=insert_unseen(firsts, archive_path))
     inserted = F.col("final_rows") - F.col("existing_rows")
     return (
         before.join(after, "event_date", "left")
@@ -126,7 +127,7 @@ def restate_metrics(archive: DataFrame, late_payments: DataFrame, path: str) ->
     Those windows are recounted from the payments and not adjusted by a difference, which is what
     makes a second run harmless.
     """
-    recovered = storage.materialize(
+    recovered = tables.materialize(
         late_payments.join(archive.select("event_id").distinct(), "event_id", "anti")
     )
     window_start = period_start("event_timestamp", WINDOW).alias("window_start")
@@ -155,11 +156,14 @@ def _restatable(archived: DataFrame, recovered: DataFrame) -> DataFrame:
     return metrics.withColumns({"action": action, "window_date": utc_date("window_start")})
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", utc_date("event_timestamp"))
+
+
 def _count_by_date(**sides: DataFrame) -> DataFrame:
     """Rows per event date, in one column for each of the named tables."""
     tagged = [
-        rows.select(utc_date("event_timestamp").alias("event_date"), F.lit(name).alias("side"))
-        for name, rows in sides.items()
+        _dated(rows).select("event_date", F.lit(name).alias("side")) for name, rows in sides.items()
     ]
     counts = [F.count_if(F.col("side") == name).alias(name) for name in sides]
     return reduce(DataFrame.unionByName, tagged).groupBy("event_date").agg(*counts)

@@ -1,10 +1,12 @@
 """Order-dependent calculations that never sort a whole key in one task.
 
 A window partitioned by gateway or order id would hand a third of the table to one task. Here a
-key's rows are cut into short time slices that are sorted in parallel, and only one or two rows
-per slice meet again. That second step grows with the calendar, not with the traffic.
+key's rows are cut into short time slices that are sorted in parallel. Each slice is given an
+opening row that stands for everything before it, worked out from one summary row per slice. That
+step grows with the calendar, not with the traffic.
 
-The first column of every `order` is a non-null timestamp, and keys are non-null.
+Where most keys have only a few rows, as order ids do, `is_hot` confines slicing to the keys that
+need it. It affects the cost only, never the result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.measures import any_of, named
 from tillwatch.functions.times import period_start, shifted
 
 SLICE_LENGTH = timedelta(seconds=10)
@@ -39,78 +42,103 @@ def top_per_key(
     """The first `count` rows of each key, numbered from 1 in the column `rank`.
 
     Spark applies such a rank limit before the shuffle too, so each task sends on at most `count`
-    rows per key. `order` may start with a column of any type here.
+    rows per key.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def with_previous(
+def with_history(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    columns: Sequence[str],
+    *,
+    previous: Sequence[str] = (),
+    totals: Mapping[str, Column] | None = None,
     slice_length: timedelta = SLICE_LENGTH,
+    is_hot: Column | None = None,
 ) -> DataFrame:
-    """Add the struct `previous`: `columns` of the key's preceding row, null on its first row."""
-    values = F.struct(*columns)
+    """Add what came before each row of a key. `order` starts with a timestamp that is never null.
+
+    The columns in `previous` are copied from the preceding row into a struct of that name, which
+    is null on a key's first row. Each of `totals` is summed up to and including the row.
+    """
+    totals = dict(totals or {})
+    order = [*order, *(name for name in previous if name not in order)]
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    sliced = rows.withColumn(_SLICE, period_start(order[0], slice_length)).withColumns(
-        {"previous": F.lag(values).over(in_slice), "_next": F.lead(_SLICE).over(in_slice)}
-    )
-    # Rows that open or close a slice are lined up per key; the others stay with their slice.
-    stays = F.when(F.isnotnull("previous") & F.isnotnull("_next"), F.col(_SLICE))
-    at_seams = Window.partitionBy(*keys, stays).orderBy(_SLICE, F.isnotnull("previous"))
-    previous = F.coalesce("previous", F.lag(values).over(at_seams))
-    return sliced.withColumn("previous", previous).drop(_SLICE, "_next")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    own, history = dict(totals), {name: F.sum(name).over(so_far) for name in totals}
+    last = None
+    if previous:
+        own["previous"] = F.struct(*previous)
+        history["previous"] = F.lag("previous").over(in_slice)
+        last = F.max_by("previous", F.struct(*order))
+    sliced = _sliced(rows.withColumns(own), keys, order[0], totals, slice_length, is_hot, last)
+    return sliced.withColumns(history).where(F.isnotnull(order[0])).drop(_SLICE)
 
 
-def with_running_totals(
+def with_trailing_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    time: str,
     totals: Mapping[str, Column],
+    span: timedelta,
+    *,
+    include_now: bool = False,
     slice_length: timedelta = SLICE_LENGTH,
-    include_ties: bool = False,
+    is_hot: Column | None = None,
 ) -> DataFrame:
-    """Add, under each name, the sum of its non-null values over the key's rows up to this one.
+    """Add each of `totals`, summed over the key's rows from exactly `span` before the row's time.
 
-    Rows that are equal in `order` follow each other, or with `include_ties` count for each other.
+    Rows at that time itself, the row among them, count only with `include_now`. A row is added at
+    its own time and taken off again one span later, so the work per row is constant however many
+    rows a span holds.
     """
-    cell = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, period_start(order[0], slice_length))
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.groupBy(*cell)
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*cell, *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals])
+    leaves = F.col("_leaves")
+    signed = {name: F.when(leaves, -value).otherwise(value) for name, value in totals.items()}
+    moves = (
+        rows.withColumn("_leaves", F.explode(F.array(F.lit(False), F.lit(True))))
+        .select(
+            *keys,
+            F.when(leaves, shifted(time, span)).otherwise(F.col(time)).alias("_at"),
+            F.when(~leaves, F.struct(*(c for c in rows.columns if c not in keys))).alias("_row"),
+            *named(signed),
+        )
+        # Two ticks per microsecond: rows arrive on the first and leave on the second.
+        .withColumn("_tick", F.unix_micros("_at") * 2 + F.isnull("_row").cast("int"))
+    )
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy("_tick")
+    frame = in_slice.rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
+    return (
+        _sliced(moves, keys, "_at", totals, slice_length, is_hot)
+        .withColumns({name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals})
+        .where(F.isnotnull("_row"))
+        .select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)
     )
-    so_far = Window.partitionBy(*cell).orderBy(*order)
-    if not include_ties:
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)
-        for name, value in totals.items()
-    }
-    return sliced.join(openings, cell).withColumns(running).select(*rows.columns, *totals)
 
 
-def with_trailing_totals(
+def _sliced(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    totals: Mapping[str, Column],
-    span: timedelta,
-    slice_length: timedelta = SLICE_LENGTH,
+    summed: Sequence[str],
+    slice_length: timedelta,
+    is_hot: Column | None,
+    last: Column | None = None,
 ) -> DataFrame:
-    """Add, under each name, the key's sum from `span` before the row up to it, ends included.
+    """The rows with their slice, and the opening rows, which sort first as they have no time.
 
-    A row is added at its own time and taken off again one span later, so the work per row is
-    constant however many rows the span holds.
+    An opening row holds the sums over all earlier slices and, as `previous`, the aggregate `last`
+    of the slice before. It is left out where it would say nothing.
     """
-    leaves = F.col("_leaves")
-    moves = rows.withColumn("_leaves", F.explode(F.array(F.lit(False), F.lit(True))))
-    moves = moves.withColumn(time, F.when(leaves, shifted(time, span)).otherwise(F.col(time)))
-    signed = {name: F.when(leaves, -value).otherwise(value) for name, value in totals.items()}
-    summed = with_running_totals(moves, keys, [time, "_leaves"], signed, slice_length, True)
-    return summed.where(~leaves).drop("_leaves")
+    is_hot = F.lit(True) if is_hot is None else is_hot
+    sliced = rows.withColumn(_SLICE, F.when(is_hot, period_start(time, slice_length)))
+    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.sum(F.sum(name)).over(earlier) for name in summed}
+    says_something = any_of(F.col(name) != 0 for name in summed)
+    if last is not None:
+        carried["previous"] = F.lag(last).over(by_slice)
+        says_something = F.isnotnull("previous")
+    openings = sliced.where(is_hot).groupBy(*keys, _SLICE).agg(*named(carried))
+    return sliced.unionByName(openings.where(says_something), allowMissingColumns=True)

@@ -19,7 +19,7 @@ from tillwatch.operators.parsing import parse_dead_letters
 from tillwatch.operators.percentiles import exact_percentiles
 from tillwatch.operators.reconciliation import PAYMENT_DEADLINE
 from tillwatch.operators.skew import hot_keys, join_summary, spread_join
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 
 def complete_orders(order_events: DataFrame) -> DataFrame:
@@ -160,10 +160,16 @@ def customer_profiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def rapid_orders(
-    orders: DataFrame, span: timedelta = timedelta(minutes=5), min_orders: int = 5
+    order_events: DataFrame, span: timedelta = timedelta(minutes=5), min_orders: int = 5
 ) -> DataFrame:
-    """Orders whose customer placed at least `min_orders` in the `span` that ends with them."""
-    placed = orders.select("order_id", "customer_id", "event_timestamp", "items_count")
-    totals = {"recent_orders": F.lit(1), "recent_items": F.col("items_count").cast("long")}
-    counted = with_trailing_totals(placed, ["customer_id"], "event_timestamp", totals, span)
+    """Complete orders whose customer placed at least `min_orders` in the `span` up to them."""
+    counted = with_trailing_totals(
+        complete_orders(order_events).select("order_id", "customer_id", "event_timestamp", "items_count"),
+        ["customer_id"],
+        "event_timestamp",
+        {"recent_orders": F.lit(1), "recent_items": F.col("items_count").cast("long")},
+        span,
+        include_now=True,
+        is_hot=hot_keys(order_events, ["customer_id"]),
+    )
     return counted.where(F.col("recent_orders") >= min_orders).drop("items_count")

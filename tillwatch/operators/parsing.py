@@ -25,12 +25,13 @@ def decode(
     wanted = StructType([field for field in schema if fields is None or field.name in fields])
     text, document = F.col(payload).cast("string"), F.col("_document")
     typed = F.struct(*[payloads.typed_field(document, text, f).alias(f.name) for f in wanted])
-    read = messages.withColumn("_document", payloads.read_document(text, wanted))
-    # Filters are not pushed through a generator. Without this one-row `explode`, every later
-    # filter on a field would be rewritten to parse the payload again.
-    event = F.explode(F.array(F.when(payloads.is_object(document, text), typed)))
-    return read.select(*messages.columns, event.alias("_event")).select(
-        *messages.columns, F.isnull("_event").alias("is_malformed"), "_event.*"
+    return (
+        messages.withColumn("_document", payloads.read_document(text, wanted))
+        .withColumn("_typed", F.when(payloads.is_object(document, text), typed))
+        # Filters are not pushed through a generator. Without this one-row `explode`, every later
+        # filter on a field would be rewritten to parse the payload again.
+        .withColumn("_event", F.explode(F.array("_typed")))
+        .select(*messages.columns, F.isnull("_event").alias("is_malformed"), "_event.*")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_width
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 

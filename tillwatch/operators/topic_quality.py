@@ -19,7 +19,7 @@ from tillwatch.functions.measures import any_null, any_of, failed
 from tillwatch.functions.times import HOUR, micros, period_start, shifted
 from tillwatch.operators.percentiles import exact_percentiles
 from tillwatch.operators.routing import delay
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.tables import materialize
 
 CANDIDATE_THRESHOLD_SECONDS = (30, 60, 120, 300, 600, 3600)
 

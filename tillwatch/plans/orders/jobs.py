@@ -61,7 +61,7 @@ def customer_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that are at least their customer's fifth within five minutes."""
-    return orders.rapid_orders(_orders(spark, data_dir))
+    return orders.rapid_orders(read_table(spark, data_dir, "order_archive"))
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:

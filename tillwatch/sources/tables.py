@@ -56,10 +56,20 @@ def read_stored(
     return spark.read.schema(schema).load(path, file_format).select(*schema.names)
 
 
-def append(rows: DataFrame, path: str) -> None:
-    """Add `rows` to an unpartitioned table."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table in the shared folder, which outlives any executor.
+
+    Unlike a checkpoint, a table can be read column by column and tells the planner its true size.
+    """
+    path = storage.scratch_folder(rows.sparkSession)
+    append(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Add `rows` to a table. With a `partition`, no rows also means no files."""
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.mode("append").parquet(path)
+        rows.write.parquet(path, mode="append", partitionBy=partition)
 
 
 def replace_partitions(
@@ -92,7 +102,7 @@ def upsert(
     Other partitions are neither read nor written. The partition must follow from the table's
     key. Old files stay in place until all tasks have finished, so failed tasks can be retried.
     """
-    changes = storage.materialize(changes)
+    changes = materialize(changes)
     touched = [row[partition] for row in changes.select(partition).distinct().collect()]
     if touched:
         stored = read_stored(changes.sparkSession, path, changes.schema)

@@ -15,7 +15,7 @@ from tillwatch.operators import routing
 from tillwatch.operators.dashboard import gateway_health
 from tillwatch.operators.gateway_payments import BURST_LENGTH
 from tillwatch.operators.metrics import gateway_metrics
-from tillwatch.operators.ordered import top_per_key, with_previous, with_running_totals
+from tillwatch.operators.ordered import top_per_key, with_history
 from tillwatch.operators.skew import join_summary
 from tillwatch.schemas import COUNT, GATEWAY_LOG, INSTANT, TEXT, schema_of
 from tillwatch.sources.endpoints import Endpoint
@@ -84,7 +84,7 @@ def find_bursts(
     rows = payments.withColumn("is_new", F.lit(True)).unionByName(
         open_runs.withColumn("is_new", F.lit(False))
     )
-    runs = with_running_totals(rows, ["gateway"], ARRIVAL_ORDER, {"run": (~failed()).cast("long")})
+    runs = with_history(rows, ["gateway"], ARRIVAL_ORDER, totals={"run": (~failed()).cast("int")})
     alerts = (
         top_per_key(runs.where(failed()), ["gateway", "run"], ARRIVAL_ORDER, length, "position")
         .groupBy("gateway", "run")
@@ -121,7 +121,7 @@ def find_level_changes(closed: DataFrame, last_levels: DataFrame) -> tuple[DataF
     """The level changes among newly closed windows, and each gateway's level after them."""
     windows = closed.unionByName(last_levels, allowMissingColumns=True)
     changes = (
-        with_previous(windows, ["gateway"], ["window_start"], ["level"], DAY)
+        with_history(windows, ["gateway"], ["window_start"], previous=["level"], slice_length=DAY)
         .withColumn("previous_level", F.coalesce("previous.level", F.lit(GREEN)))
         .where(F.isnotnull("total_payments") & (F.col("level") != F.col("previous_level")))
     )

@@ -66,6 +66,8 @@ class Runtime:
             "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
             # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            # A micro-batch is cached for seconds; compressing it costs more than it saves.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
             # State partitions are never coalesced, and each one is committed in every batch.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
