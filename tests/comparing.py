@@ -12,7 +12,6 @@ from tillwatch.sources.tables import TABLE_SCHEMAS
 
 JOBS = catalog.jobs()
 STATEMENTS = catalog.statements()
-STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 
 
 def query(data_dir: Path | str, sql: str) -> pa.Table:

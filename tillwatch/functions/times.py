@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -16,7 +17,7 @@ DAY = timedelta(days=1)
 
 def micros(duration: timedelta) -> int:
     """A duration in whole microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def interval_text(duration: timedelta) -> str:

@@ -6,19 +6,21 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import WINDOW
 from tillwatch.functions.measures import failed
 from tillwatch.functions.times import instant
 from tillwatch.operators.ordered import with_trailing_totals
-from tillwatch.operators.skew import hot_keys
 from tillwatch.sources.tables import materialize
 
 _CATEGORIES = ["gateway", "currency"]
 _NUMBERS = ["amount", "gateway_failures", "gateway_others", "order_failures", "order_others"]
 
+# Numbers enter as logarithms rounded to this step, which makes many examples alike.
+_LOG_STEP = 0.25
+
 
 def features(events: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     """Model inputs and the label `is_failure` for payments that have one row per event.
@@ -27,29 +29,32 @@ def features(events: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     strictly before it. An outcome never informs a payment of the same or an earlier time.
     """
     known = ("event_id", "event_timestamp", "order_id", "amount", *_CATEGORIES)
-    rows = materialize(events.select(*known, failed().alias("is_failure")))
     failure = F.col("is_failure").cast("int")
 
-    def outcomes(prefix: str) -> dict[str, Column]:
-        return {f"{prefix}_failures": failure, f"{prefix}_others": 1 - failure}
+    def with_outcomes(rows: DataFrame, key: str, prefix: str) -> DataFrame:
+        outcomes = {f"{prefix}_failures": failure, f"{prefix}_others": 1 - failure}
+        return with_trailing_totals(materialize(rows), [key], "event_timestamp", outcomes, span)
 
-    is_hot = hot_keys(rows, ["order_id"])
-    rows = with_trailing_totals(
-        rows, ["order_id"], "event_timestamp", outcomes("order"), span, is_hot=is_hot
-    )
-    rows = materialize(rows.drop("order_id"))
-    rows = with_trailing_totals(rows, ["gateway"], "event_timestamp", outcomes("gateway"), span)
-    return rows.withColumns({name: F.log1p(F.abs(name)) for name in _NUMBERS})
+    rows = events.select(*known, failed().alias("is_failure"))
+    rows = with_outcomes(rows, "order_id", "order").drop("order_id")
+    rows = with_outcomes(rows, "gateway", "gateway")
+    return rows.withColumns({name: F.rint(F.log1p(F.abs(name)) / _LOG_STEP) for name in _NUMBERS})
 
 
 def fit(examples: DataFrame) -> PipelineModel:
-    """A logistic regression. Names are hashed, so unseen gateways and currencies need no care."""
+    """A logistic regression. Names are hashed, so unseen gateways and currencies need no care.
+
+    Alike examples become one row with a weight. The history is thus read once, and the optimiser's
+    many passes are over a table whose size hardly depends on the traffic.
+    """
+    label = F.col("is_failure").cast("double").alias("label")
+    weighted = materialize(examples.groupBy(*_CATEGORIES, *_NUMBERS, label).count())
     stages = [
         FeatureHasher(inputCols=_CATEGORIES, outputCol="names", numFeatures=1024),
         VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=0.001, maxIter=40, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("is_failure").cast("double")))
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -61,7 +66,8 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def train_and_score(events: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Learn from the payments before `cutoff`, save the model, and score those from then on.
 
-    With nothing to learn from there is no model, and every payment gets even odds.
+    `model_path` must be new. With nothing to learn from there is no model, and every payment gets
+    even odds.
     """
     examples = materialize(features(events))
     is_past = F.col("event_timestamp") < instant(cutoff)

@@ -38,8 +38,8 @@ def forecast_volume(payments: DataFrame, cutoff: datetime, history_days: int = 2
     days_back = F.sequence(F.lit(1), F.lit(history_days))
     same_hours = F.transform(days_back, lambda days: F.col("hour") - days * 24)
     observed = F.transform(F.filter(same_hours, lambda at: at >= F.col("first_hour")), volume)
-    hours = histories.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
-        "gateway", "hour", volume(F.col("hour")).alias("actual_payments"), observed.alias("observed")
+    hours = histories.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumns(
+        {"actual_payments": volume(F.col("hour")), "observed": observed}
     )
 
     typical, daily = F.col("typical"), F.col("daily")
@@ -61,6 +61,7 @@ def forecast_volume(payments: DataFrame, cutoff: datetime, history_days: int = 2
 
 def _trimmed_mean(values: Column) -> Column:
     """The mean, without the least and the greatest value once there are five; 0 of nothing."""
-    total, size = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    size = F.size(values)
     trimmed = (total - F.array_min(values) - F.array_max(values)) / (size - 2)
     return F.when(size >= 5, trimmed).when(size > 0, total / size).otherwise(0.0)

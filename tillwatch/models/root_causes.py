@@ -28,7 +28,11 @@ _CONDITION_COST = 1.5
 
 
 def root_causes(
-    payments: DataFrame, orders: DataFrame, min_failures: int = 5, max_causes: int = 3
+    payments: DataFrame,
+    orders: DataFrame,
+    min_failures: int = 5,
+    max_causes: int = 3,
+    min_share: float = 0.05,
 ) -> DataFrame:
     """Explain each incident by up to `max_causes` combinations; a null in one stands for "any".
 
@@ -36,14 +40,17 @@ def root_causes(
     least `min_failures` failures. Every combination of gateway, currency, amount range and
     customer is scored by how unlikely its failures are at the rates seen outside incidents. The
     best is named, its payments are set aside, and the rest is searched again, so causes never
-    overlap. After the first, a cause is named only if it stands out from chance.
+    overlap. A cause needs `min_failures` too, and a customer `min_share` of the incident's
+    failures. After the first, a cause is named only if it stands out from chance.
     """
     cells = materialize(_incident_cells(payments, orders, min_failures))
-    totals = cells.groupBy(*_INCIDENT).agg(F.sum("failures").alias("incident_failures"))
-    causes = found = materialize(_best_combination(cells, 1))
+    cells = materialize(_without_minor_customers(cells, min_share))
+    totals = _incident_failures(cells)
+    causes = found = materialize(_best_combination(cells, min_failures))
     for rank in range(2, max_causes + 1):
         cells = _unexplained(cells, found)
-        found = materialize(_best_combination(cells, rank).where(F.col("score") > _CONDITION_COST))
+        best = _best_combination(cells, min_failures).withColumn("cause_rank", F.lit(rank))
+        found = materialize(best.where(F.col("score") > _CONDITION_COST))
         causes = causes.unionByName(found)
     return causes.join(totals, _INCIDENT).select(
         *_INCIDENT,
@@ -74,8 +81,9 @@ def incident_windows(payments: DataFrame, min_failures: int) -> DataFrame:
 
 def amount_range(amount: Column) -> Column:
     """The power-of-ten range of an amount, such as `100 to 1000`, upper end excluded."""
-    lower = F.concat(F.lit("1"), F.repeat(F.lit("0"), F.length(F.floor(amount).cast("string")) - 1))
-    return F.when(amount < 1, "below 1").otherwise(F.concat(lower, F.lit(" to "), lower, F.lit("0")))
+    zeros = F.repeat(F.lit("0"), F.length(amount.cast("long").cast("string")) - 1)
+    bounds = F.concat(F.lit("1"), zeros, F.lit(" to 10"), zeros)
+    return F.when(amount < 1, "below 1").otherwise(bounds)
 
 
 def _each_window(spans: DataFrame) -> DataFrame:
@@ -114,11 +122,37 @@ def _incident_cells(payments: DataFrame, orders: DataFrame, min_failures: int) -
         .fillna({"customer_id": UNKNOWN, "usual_rate": overall})
         .withColumn("expected_failures", F.col("payments") * F.col("usual_rate"))
         .groupBy(*_INCIDENT, *_DIMENSIONS)
-        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        .agg(*_summed_counts())
     )
 
 
-def _best_combination(cells: DataFrame, rank: int) -> DataFrame:
+def _incident_failures(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_INCIDENT).agg(F.sum("failures").alias("incident_failures"))
+
+
+def _without_minor_customers(cells: DataFrame, min_share: float) -> DataFrame:
+    """Merge, under a null id, the customers too small to be a cause. Few cells remain to search."""
+    suspect = [*_INCIDENT, "customer_id"]
+    failing = cells.where(F.col("failures") > 0)
+    per_customer = failing.groupBy(*suspect).agg(F.sum("failures").alias("own"))
+    suspects = (
+        join_summary(per_customer, _incident_failures(cells), _INCIDENT)
+        .where(F.col("own") >= min_share * F.col("incident_failures"))
+        .select(*suspect, F.lit(True).alias("is_suspect"))
+    )
+    return (
+        join_summary(cells, suspects, suspect, "left")
+        .withColumn("customer_id", F.when(F.col("is_suspect"), F.col("customer_id")))
+        .groupBy(*_INCIDENT, *_DIMENSIONS)
+        .agg(*_summed_counts())
+    )
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
+def _best_combination(cells: DataFrame, min_failures: int) -> DataFrame:
     payments, failures, expected = (F.col(name) for name in _COUNTS)
 
     def surprise(seen: Column, usual: Column) -> Column:
@@ -133,16 +167,20 @@ def _best_combination(cells: DataFrame, rank: int) -> DataFrame:
     ]
     scored = (
         cells.groupingSets(subsets, *_INCIDENT, *_DIMENSIONS)
-        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        .where(failures > expected)
+        .agg(*_summed_counts(), F.grouping("customer_id").alias("any_customer"))
+        .where(F.isnotnull("customer_id") | (F.col("any_customer") == 1))
+        .where((failures > expected) & (failures >= min_failures))
         .withColumn("score", F.round(evidence - _CONDITION_COST * conditions, 6))
     )
     order = [F.desc("score"), *[F.asc_nulls_last(name) for name in _DIMENSIONS]]
-    return top_per_key(scored, _INCIDENT, order, 1, "cause_rank").withColumn("cause_rank", F.lit(rank))
+    return top_per_key(scored, _INCIDENT, order, 1, "cause_rank")
 
 
 def _unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:
     """The cells outside their incident's latest cause. An incident that got none is finished."""
     conditions = causes.select(*_INCIDENT, F.struct(*_DIMENSIONS).alias("cause"))
-    outside = any_of(F.col(name) != F.col("cause")[name] for name in _DIMENSIONS)
-    return join_summary(cells, conditions, _INCIDENT).where(outside).drop("cause")
+    outside = any_of(
+        F.isnotnull(f"cause.{name}") & ~F.col(name).eqNullSafe(F.col(f"cause.{name}"))
+        for name in _DIMENSIONS
+    )
+    return cells.join(conditions, _INCIDENT).where(outside).drop("cause")

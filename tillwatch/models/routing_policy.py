@@ -79,12 +79,13 @@ def _gateway_rates(moves: DataFrame, min_attempts: int) -> DataFrame:
         overall = F.try_divide(F.sum(hits).over(currency), F.sum(trials).over(currency))
         return _leaning(hits, trials, F.coalesce(overall, F.lit(0.0)))
 
+    enough = F.least(F.max(attempts).over(currency), F.lit(min_attempts))
     return gateways.select(
         "currency",
         "gateway",
         rate(successes, attempts).alias("gateway_rate"),
         rate(F.col("retries"), attempts - successes).alias("retry_probability"),
-        (attempts >= F.least(F.max(attempts).over(currency), F.lit(min_attempts))).alias("is_proven"),
+        (attempts >= enough).alias("is_proven"),
     )
 
 
@@ -98,11 +99,17 @@ def _choices(moves: DataFrame, rates: DataFrame) -> DataFrame:
 
     attempts, successes, state = F.col("attempts"), F.col("successes"), Window.partitionBy(*_STATE)
     observed = F.try_divide(F.sum(successes).over(state), F.sum(attempts).over(state))
+    # Retries fare worse than first attempts at any gateway, so an untried move must not be
+    # credited with its gateway's overall rate.
+    stage = Window.partitionBy("currency", F.isnull("after_gateway"))
+    expected = F.sum(attempts * F.col("gateway_rate")).over(stage)
+    stage_factor = _leaning(F.sum(successes).over(stage), expected, F.lit(1.0))
+    presumed = F.least(F.col("gateway_rate") * stage_factor, F.lit(1.0))
     return (
         moves.unionByName(fallbacks, allowMissingColumns=True)
         .groupBy(*_STATE, "gateway")
         .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("attempts", "successes")])
         .withColumn("observed_success_rate", observed)
         .join(proven, ["currency", "gateway"])
-        .withColumn("success_probability", _leaning(successes, attempts, F.col("gateway_rate")))
+        .withColumn("success_probability", _leaning(successes, attempts, presumed))
     )

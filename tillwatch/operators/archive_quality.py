@@ -79,7 +79,7 @@ def domain_violations(payments: DataFrame) -> DataFrame:
 
 
 def amount_outliers(payments: DataFrame, reach: int = 3) -> DataFrame:
-    """Distinct payments more than `reach` interquartile ranges outside their currency's quartiles."""
+    """Distinct payments over `reach` interquartile ranges outside their currency's quartiles."""
     priced = payments.where(F.isnotnull("currency"))
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     quartiles = exact_percentiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.conventions import FAILURE, TIMEOUT
 from tillwatch.functions.measures import failed, money_sum, succeeded
 from tillwatch.operators.ordered import first_per_key, with_history
-from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.slices import balanced_slices
 from tillwatch.schemas import MONEY_TOTAL
 from tillwatch.session import shuffle_width
 
@@ -34,9 +34,9 @@ def attempts_in_sequence(payments: DataFrame) -> DataFrame:
         distinct_attempts(payments),
         ["order_id"],
         ATTEMPT_ORDER,
+        balanced_slices(payments, ["order_id"], ATTEMPT_ORDER[:2]),
         previous=["gateway", "status"],
         totals={"successes": success},
-        is_hot=hot_keys(payments, ["order_id"]),
     )
     return attempts.withColumn("was_paid", F.col("successes") > success).drop("successes")
 
@@ -130,10 +130,12 @@ def recovery_curve(payments: DataFrame, chunk_rows: int = _CURVE_ROWS_PER_CHUNK)
         "paid",
         (F.lag("depth", default=0).over(rising) + 1).alias("start"),
         F.sum("orders").over(falling).alias("orders_reaching"),
-        (F.sum("paid").over(rising) / F.sum("orders").over(whole)).alias("cumulative_paid_share"),
+        (F.sum("paid").over(rising) - F.col("paid")).alias("paid_sooner"),
+        F.sum("orders").over(whole).alias("all_orders"),
     )
     chunk_end = F.least(F.col("start") + (chunk_rows - 1), "depth")
     orders_paid = F.when(F.col("attempt_no") == F.col("depth"), F.col("paid")).otherwise(0)
+    paid_share = (F.col("paid_sooner") + orders_paid) / F.col("all_orders")
     return (
         stretches.withColumn("start", F.explode(F.sequence("start", "depth", F.lit(chunk_rows))))
         .repartition(shuffle_width(payments.sparkSession), "start")
@@ -143,6 +145,6 @@ def recovery_curve(payments: DataFrame, chunk_rows: int = _CURVE_ROWS_PER_CHUNK)
             "orders_reaching",
             orders_paid.alias("orders_paid"),
             (orders_paid / F.col("orders_reaching")).alias("success_rate"),
-            "cumulative_paid_share",
+            paid_share.alias("cumulative_paid_share"),
         )
     )

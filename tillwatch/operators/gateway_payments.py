@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.conventions import TIMEOUT, WINDOW
 from tillwatch.functions.measures import failed, money_sum, named, succeeded
-from tillwatch.functions.times import DAY, micros, micros_between, period_start, utc_date
+from tillwatch.functions.times import micros, micros_between, period_start, utc_date
 from tillwatch.operators.ordered import top_per_key, with_history, with_trailing_totals
+from tillwatch.operators.slices import balanced_slices, daily_slices
 
 BURST_LENGTH = 10
 
@@ -21,11 +22,13 @@ def failure_bursts(
     The failures of a run are those with the same number of other outcomes before them.
     """
     keys, order = ["gateway", "window_start"], ["event_timestamp", "event_id", "status"]
+    window_start = period_start("event_timestamp", window)
+    slices = balanced_slices(payments.withColumn("window_start", window_start), keys, order)
     events = payments.groupBy("gateway", *order).agg(F.count("*").alias("copies"))
-    events = events.withColumn("window_start", period_start("event_timestamp", window))
+    events = events.withColumn("window_start", window_start)
     other_outcomes = F.when(failed(), 0).otherwise(F.col("copies"))
     return (
-        with_history(events, keys, order, totals={"run": other_outcomes})
+        with_history(events, keys, order, slices, totals={"run": other_outcomes})
         .where(failed())
         .groupBy(*keys, "run")
         .agg(
@@ -47,7 +50,8 @@ def silences(payments: DataFrame, min_gap: timedelta = timedelta(minutes=15)) ->
     periods = payments.groupBy("gateway", period_start("event_timestamp", min_gap)).agg(
         F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts")
     )
-    linked = with_history(periods, ["gateway"], ["first_ts"], previous=["last_ts"], slice_length=DAY)
+    slices = daily_slices("first_ts")
+    linked = with_history(periods, ["gateway"], ["first_ts"], slices, previous=["last_ts"])
     gaps = linked.select(
         "gateway",
         F.col("previous.last_ts").alias("silence_start"),
@@ -64,7 +68,7 @@ def trailing_failure_rate(payments: DataFrame, span: timedelta = WINDOW) -> Data
     )
     totals = {"prior_payments": F.col("payments"), "prior_failures": F.col("failures")}
     return (
-        with_trailing_totals(moments, ["gateway"], "event_timestamp", totals, span)
+        with_trailing_totals(moments, ["gateway"], "event_timestamp", totals, span, like=payments)
         .withColumn("prior_failure_rate", F.try_divide("prior_failures", "prior_payments"))
         .drop("payments", "failures")
     )

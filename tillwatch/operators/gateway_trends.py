@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwatch.conventions import AMBER_RATE, RED_RATE, WINDOW
+from tillwatch.functions.measures import named
 from tillwatch.functions.times import DAY, period_index, period_start, shifted
 from tillwatch.operators.metrics import GATEWAY_WINDOW
-from tillwatch.operators.ordered import with_history, with_trailing_totals
+from tillwatch.operators.ordered import with_history
+from tillwatch.operators.slices import daily_slices
 
 
 def volume_spikes(
@@ -25,24 +27,29 @@ def volume_spikes(
     The mean is over the `history` preceding windows, absent ones counting 0. A gateway is not
     assessed until it has been known for that long.
     """
-    payments, before, span = F.col("total_payments"), F.col("before"), window * history
-    volumes = metrics.select(*GATEWAY_WINDOW, payments)
-    summed = with_trailing_totals(
-        volumes, ["gateway"], "window_start", {"before": payments}, span, slice_length=DAY
+    payments, before, ahead = F.col("total_payments"), F.col("before"), F.col("ahead")
+    # Each window reports its count to itself and to those it precedes, so nothing needs sorting.
+    summed = (
+        metrics.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(history))))
+        .groupBy("gateway", shifted("window_start", window, ahead).alias("window_start"))
+        .agg(
+            F.sum(F.when(ahead == 0, payments)).alias("total_payments"),
+            F.sum(F.when(ahead > 0, payments).otherwise(0)).alias("before"),
+        )
     )
-    debuts = volumes.groupBy("gateway").agg(F.min("window_start").alias("debut"))
+    debuts = metrics.groupBy("gateway").agg(F.min("window_start").alias("debut"))
     return (
         summed.where((payments >= min_count) & (payments * history >= before * factor))
         .join(debuts, "gateway")
-        .where(F.col("window_start") >= shifted("debut", span))
+        .where(F.col("window_start") >= shifted("debut", window * history))
         .select(*GATEWAY_WINDOW, payments, (before / history).alias("baseline"))
     )
 
 
 def with_streak(windows: DataFrame, keys: list[str], window: timedelta = WINDOW) -> DataFrame:
     """Add `streak`, a number that exactly the back-to-back windows of a key have in common."""
-    position = {"streak": F.lit(1)}
-    counted = with_history(windows, keys, ["window_start"], totals=position, slice_length=DAY)
+    slices = daily_slices("window_start")
+    counted = with_history(windows, keys, ["window_start"], slices, totals={"streak": F.lit(1)})
     return counted.withColumn("streak", period_index("window_start", window) - F.col("streak"))
 
 
@@ -117,7 +124,7 @@ def failure_rate_drift(
     def advance(state: Column, change: Column) -> Column:
         smoothed = state["smoothed_rate"] * change["decay"] + change["added_rate"]
         excess = F.greatest(state["excess_failures"] + change["surplus"], change["own_excess"])
-        return F.struct(smoothed.alias("smoothed_rate"), excess.cast(exact).alias("excess_failures"))
+        return F.struct(*named({"smoothed_rate": smoothed, "excess_failures": excess.cast(exact)}))
 
     days = windows.groupBy("gateway", "day").agg(
         F.max_by("change", "window_start").alias("change"),

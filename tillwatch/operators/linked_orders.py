@@ -30,7 +30,8 @@ def linked_order_groups(payments: DataFrame) -> DataFrame:
     members = connected_components(borrowed.select("order_id", "owner").toDF("node", "peer"))
 
     # A shared payment id is counted for its owner only, so that counts add up within a group.
-    credits = uses.distinct().select("order_id", F.isnotnull("payment_id").cast("long").alias("owned"))
+    has_id = F.isnotnull("payment_id").cast("long")
+    credits = uses.distinct().select("order_id", has_id.alias("owned"))
     debits = borrowed.select("order_id", F.lit(-1).alias("owned"))
     orders = materialize(
         credits.unionByName(debits)

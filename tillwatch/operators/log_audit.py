@@ -7,7 +7,7 @@ from tillwatch.conventions import RED_RATE
 from tillwatch.functions.times import micros_between, utc_date
 from tillwatch.operators.metrics import GATEWAY_WINDOW
 from tillwatch.operators.ordered import with_history
-from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.slices import balanced_slices
 
 
 def compare_counts(logged: DataFrame, recounted: DataFrame) -> DataFrame:
@@ -47,14 +47,9 @@ def regressions(gateway_log: DataFrame, dead_letter_log: DataFrame) -> DataFrame
     revisions = counts(gateway_log, "gateway_log", "gateway", "total_payments").unionByName(
         counts(dead_letter_log, "dead_letter_log", "reason", "event_count")
     )
-    keys = ["log_name", "window_start", "label"]
-    steps = with_history(
-        revisions.distinct(),
-        keys,
-        ["loaded_at"],
-        previous=["loaded_at", "new_count"],
-        is_hot=hot_keys(revisions, keys),
-    )
+    keys, order = ["log_name", "window_start", "label"], ["loaded_at"]
+    slices = balanced_slices(revisions, keys, order)
+    steps = with_history(revisions.distinct(), keys, order, slices, previous=[*order, "new_count"])
     return steps.where(F.col("new_count") < F.col("previous.new_count")).select(
         *keys,
         "loaded_at",

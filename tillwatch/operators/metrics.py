@@ -32,8 +32,8 @@ def gateway_metrics(
     all statuses and currencies; `by=("gateway", "currency")` keeps currencies apart. `slide`
     makes the windows overlap, and `extra` adds further aggregates.
     """
-    totals = _payment_totals()
-    windows = _per_window(payments, "event_timestamp", window, by, totals | dict(extra or {}), slide)
+    totals = _payment_totals() | dict(extra or {})
+    windows = _per_window(payments, "event_timestamp", window, by, totals, slide)
     return windows.select("window_start", "window_end", *by, *_published(), *(extra or {}))
 
 

@@ -1,12 +1,8 @@
 """Order-dependent calculations that never sort a whole key in one task.
 
 A window partitioned by gateway or order id would hand a third of the table to one task. Here a
-key's rows are cut into short time slices that are sorted in parallel. Each slice is given an
-opening row that stands for everything before it, worked out from one summary row per slice. That
-step grows with the calendar, not with the traffic.
-
-Where most keys have only a few rows, as order ids do, `is_hot` confines slicing to the keys that
-need it. It affects the cost only, never the result.
+large key is cut into slices that are sorted in parallel. Each slice is given an opening row that
+stands for everything before it, worked out from one summary row per slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,12 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import any_of, named
-from tillwatch.functions.times import period_start, shifted
-
-SLICE_LENGTH = timedelta(seconds=10)
-
-_SLICE = "_slice"
+from tillwatch.functions.measures import named
+from tillwatch.functions.times import MICROSECOND, shifted
+from tillwatch.operators.slices import SLICE, TASKS, balanced_slices
 
 
 def first_per_key(
@@ -52,29 +45,34 @@ def with_history(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    slices: Column,
     *,
     previous: Sequence[str] = (),
     totals: Mapping[str, Column] | None = None,
-    slice_length: timedelta = SLICE_LENGTH,
-    is_hot: Column | None = None,
 ) -> DataFrame:
-    """Add what came before each row of a key. `order` starts with a timestamp that is never null.
+    """Add what came before each row of a key. `order` starts with a column that is never null.
 
     The columns in `previous` are copied from the preceding row into a struct of that name, which
-    is null on a key's first row. Each of `totals` is summed up to and including the row.
+    is null on a key's first row. Each of `totals` is summed up to and including the row. `slices`
+    is a slicing by these keys and by this order or its beginning.
     """
-    totals = dict(totals or {})
     order = [*order, *(name for name in previous if name not in order)]
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    own, history = dict(totals), {name: F.sum(name).over(so_far) for name in totals}
-    last = None
+    by_row = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    rows_so_far = by_row.rowsBetween(Window.unboundedPreceding, 0)
+    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+
+    own = dict(totals or {})
+    carried = {name: F.sum(F.sum(name)).over(earlier_slices) for name in own}
+    history = {name: F.sum(name).over(rows_so_far) for name in own}
     if previous:
         own["previous"] = F.struct(*previous)
-        history["previous"] = F.lag("previous").over(in_slice)
-        last = F.max_by("previous", F.struct(*order))
-    sliced = _sliced(rows.withColumns(own), keys, order[0], totals, slice_length, is_hot, last)
-    return sliced.withColumns(history).where(F.isnotnull(order[0])).drop(_SLICE)
+        carried["previous"] = F.lag(F.max_by("previous", F.struct(*order))).over(by_slice)
+        history["previous"] = F.lag("previous").over(by_row)
+
+    sliced = rows.select("*", slices).withColumns(own)
+    opened = _with_openings(sliced, [*keys, SLICE], carried)
+    return opened.withColumns(history).where(F.isnotnull(order[0])).drop(SLICE, TASKS)
 
 
 def with_trailing_totals(
@@ -85,60 +83,54 @@ def with_trailing_totals(
     span: timedelta,
     *,
     include_now: bool = False,
-    slice_length: timedelta = SLICE_LENGTH,
-    is_hot: Column | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each of `totals`, summed over the key's rows from exactly `span` before the row's time.
 
     Rows at that time itself, the row among them, count only with `include_now`. A row is added at
     its own time and taken off again one span later, so the work per row is constant however many
-    rows a span holds.
+    rows a span holds. `like` is a table that is cheaper to read than `rows` and has about the same
+    keys and times; it is used to balance the work.
     """
+    stay, until = (span + MICROSECOND, 0) if include_now else (span, -1)
     leaves = F.col("_leaves")
+
+    def moves(table: DataFrame) -> DataFrame:
+        moment = F.when(leaves, shifted(time, stay)).otherwise(F.col(time))
+        doubled = table.withColumn("_leaves", F.explode(F.lit([False, True])))
+        return doubled.withColumn("_at", moment)
+
+    slices = balanced_slices(moves(rows if like is None else like), keys, ["_at"])
     signed = {name: F.when(leaves, -value).otherwise(value) for name, value in totals.items()}
-    moves = (
-        rows.withColumn("_leaves", F.explode(F.array(F.lit(False), F.lit(True))))
-        .select(
-            *keys,
-            F.when(leaves, shifted(time, span)).otherwise(F.col(time)).alias("_at"),
-            F.when(~leaves, F.struct(*(c for c in rows.columns if c not in keys))).alias("_row"),
-            *named(signed),
-        )
-        # Two ticks per microsecond: rows arrive on the first and leave on the second.
-        .withColumn("_tick", F.unix_micros("_at") * 2 + F.isnull("_row").cast("int"))
+    content = F.struct(*(name for name in rows.columns if name not in keys))
+    sliced = moves(rows).select("*", slices)
+    # A slice with several tasks holds a single instant, whose rows need no order among each other.
+    sliced = sliced.select(
+        *keys,
+        SLICE,
+        F.pmod(F.hash(content), TASKS).alias("_task"),
+        F.unix_micros("_at").alias("_at"),
+        F.when(~leaves, content).alias("_row"),
+        *named(signed),
     )
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy("_tick")
-    frame = in_slice.rangeBetween(Window.unboundedPreceding, 0 if include_now else -1)
+
+    pieces, frame = [*keys, SLICE, "_task"], (Window.unboundedPreceding, until)
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(*frame)
+    by_row = Window.partitionBy(*pieces).orderBy("_at").rangeBetween(*frame)
+    carried = {name: F.sum(F.sum(name)).over(by_slice) for name in totals}
+    if include_now:
+        carried = {name: total - F.sum(name) for name, total in carried.items()}
     return (
-        _sliced(moves, keys, "_at", totals, slice_length, is_hot)
-        .withColumns({name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals})
+        _with_openings(sliced, pieces, carried)
+        .withColumns({name: F.coalesce(F.sum(name).over(by_row), F.lit(0)) for name in totals})
         .where(F.isnotnull("_row"))
         .select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)
     )
 
 
-def _sliced(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    summed: Sequence[str],
-    slice_length: timedelta,
-    is_hot: Column | None,
-    last: Column | None = None,
+def _with_openings(
+    sliced: DataFrame, pieces: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:
-    """The rows with their slice, and the opening rows, which sort first as they have no time.
-
-    An opening row holds the sums over all earlier slices and, as `previous`, the aggregate `last`
-    of the slice before. It is left out where it would say nothing.
-    """
-    is_hot = F.lit(True) if is_hot is None else is_hot
-    sliced = rows.withColumn(_SLICE, F.when(is_hot, period_start(time, slice_length)))
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: F.sum(F.sum(name)).over(earlier) for name in summed}
-    says_something = any_of(F.col(name) != 0 for name in summed)
-    if last is not None:
-        carried["previous"] = F.lag(last).over(by_slice)
-        says_something = F.isnotnull("previous")
-    openings = sliced.where(is_hot).groupBy(*keys, _SLICE).agg(*named(carried))
-    return sliced.unionByName(openings.where(says_something), allowMissingColumns=True)
+    """The rows, and for each piece of a cut key an opening row, whose nulls make it sort first."""
+    openings = sliced.where(F.isnotnull(SLICE)).groupBy(*pieces).agg(*named(carried))
+    return sliced.unionByName(openings, allowMissingColumns=True)

@@ -163,13 +163,14 @@ def rapid_orders(
     order_events: DataFrame, span: timedelta = timedelta(minutes=5), min_orders: int = 5
 ) -> DataFrame:
     """Complete orders whose customer placed at least `min_orders` in the `span` up to them."""
+    orders = complete_orders(order_events)
     counted = with_trailing_totals(
-        complete_orders(order_events).select("order_id", "customer_id", "event_timestamp", "items_count"),
+        orders.select("order_id", "customer_id", "event_timestamp", "items_count"),
         ["customer_id"],
         "event_timestamp",
         {"recent_orders": F.lit(1), "recent_items": F.col("items_count").cast("long")},
         span,
         include_now=True,
-        is_hot=hot_keys(order_events, ["customer_id"]),
+        like=order_events,
     )
     return counted.where(F.col("recent_orders") >= min_orders).drop("items_count")

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import period_index, shifted
-from tillwatch.operators.skew import every_lane, hot_keys, one_lane, spread_join
+from tillwatch.operators.skew import LANES, hot_keys, lane_count, spread_join, with_lanes
 from tillwatch.session import shuffle_width
 
 PAYMENT_DEADLINE = timedelta(minutes=5)
 
 MATCHED, MISMATCH, NO_PAYMENT, NO_ORDER = "matched", "mismatch", "no_payment", "no_order"
 
+_CELL = ("order_id", "period")
+
 
 def as_side(events: DataFrame, side: str, *keep: Column | str) -> DataFrame:
     """The order id, and the compared columns under names that start with `side`."""
@@ -38,6 +40,19 @@ def outcome() -> Column:
     )
 
 
+def outer_join(
+    orders: DataFrame, payments: DataFrame, keys: tuple[str, ...], in_time: Column
+) -> DataFrame:
+    """The full outer join of two sides that have their lanes, with each of `keys` once."""
+    shared = (*keys, *LANES)
+    same = [F.col(f"orders.{name}") == F.col(f"payments.{name}") for name in shared]
+    joined = orders.alias("orders").join(payments.alias("payments"), [*same, in_time], "full")
+    return joined.select(
+        *[F.coalesce(f"orders.{name}", f"payments.{name}").alias(name) for name in keys],
+        *[name for name in (*orders.columns, *payments.columns) if name not in shared],
+    )
+
+
 def reconcile(
     orders: DataFrame, payments: DataFrame, within: timedelta = PAYMENT_DEADLINE
 ) -> DataFrame:
@@ -45,58 +60,60 @@ def reconcile(
 
     Most ids meet in a plain outer join. An id that is frequent on either side is joined per period
     of length `within` instead, so that rows far apart in time are never compared, and a period
-    that is still crowded with payments is dealt over lanes.
+    that is still crowded is dealt over lanes.
     """
-    orders, payments = as_side(orders, "order"), as_side(payments, "payment")
-    is_busy = hot_keys(orders.select("order_id").union(payments.select("order_id")), ["order_id"])
+    all_orders, payments = as_side(orders, "order"), as_side(payments, "payment")
     can_pair = F.isnotnull("order_id") & F.isnotnull("order_ts")
+    orders = all_orders.where(can_pair)
+    is_busy = hot_keys(orders.select("order_id").union(payments.select("order_id")), ["order_id"])
 
-    placed = period_index("order_ts", within)
-    periods = F.when(is_busy, F.array(placed, placed + 1)).otherwise(F.array(F.lit(0)))
-    waiting = orders.where(can_pair).withColumn("period", F.explode(periods))
-    arriving = payments.withColumn(
-        "period", F.when(is_busy, period_index("payment_ts", within)).otherwise(0)
-    )
-    is_crowded = is_busy & hot_keys(arriving, ["order_id", "period"])
-    lanes = F.when(is_crowded, shuffle_width(orders.sparkSession)).otherwise(1)
-    waiting = waiting.withColumn("lane", every_lane(lanes)).alias("waiting")
-    arriving = arriving.withColumn("lane", one_lane(payments.columns, lanes)).alias("arriving")
-
-    pairing = [F.col(f"waiting.{k}") == F.col(f"arriving.{k}") for k in ("order_id", "period", "lane")]
-    pairing.append(F.col("payment_ts").between(F.col("order_ts"), shifted("order_ts", within)))
-    joined = waiting.join(arriving, pairing, "full").select(
-        F.coalesce("waiting.order_id", "arriving.order_id").alias("order_id"),
-        *orders.columns[1:],
-        *payments.columns[1:],
-    )
-
-    # A busy order was copied, so one copy without a partner says nothing about the order.
-    unpaid = _without_payment(orders.where(can_pair & is_busy), payments.where(is_busy), within)
-    return (
-        joined.where(F.isnotnull("payment_ts") | ~is_busy)
-        .unionByName(unpaid.unionByName(orders.where(~can_pair)), allowMissingColumns=True)
-        .withColumn("outcome", outcome())
-        .drop("order_currency", "payment_currency")
-    )
-
-
-def _without_payment(orders: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
-    """Orders that no payment follows in time, found without forming any pair.
+    placed, paid = period_index("order_ts", within), period_index("payment_ts", within)
+    periods = F.when(is_busy, F.array(placed, placed + 1)).otherwise(F.lit([0]))
+    waiting = orders.withColumn("period", F.explode(periods))
+    arriving = payments.withColumn("period", F.when(is_busy, paid).otherwise(0))
+    many_orders, many_payments = (is_busy & hot_keys(side, _CELL) for side in (waiting, arriving))
+    width = shuffle_width(orders.sparkSession)
+    lanes = lane_count(many_orders, width), lane_count(many_payments, width)
+    in_time = F.col("payment_ts").between(F.col("order_ts"), shifted("order_ts", within))
+    joined = outer_join(*with_lanes(waiting, arriving, *lanes), _CELL, in_time)
+
+    # One copy of a row without a partner says nothing about the row; those are decided apart.
+    is_spare_copy = (F.isnull("payment_ts") & is_busy) | (F.isnull("order_ts") & many_orders)
+    order_times = orders.where(is_busy).select("order_id", "order_ts")
+    payment_times = payments.where(is_busy).select("order_id", "payment_ts")
+    unpaid = _unpaired(orders.where(is_busy), F.col("order_ts"), within, payment_times, many_orders)
+    copied = arriving.where(many_orders)
+    stray = _unpaired(copied, shifted("payment_ts", -within), within, order_times)
+
+    outcomes = joined.where(~is_spare_copy)
+    for alone in (unpaid, stray, all_orders.where(~can_pair)):
+        outcomes = outcomes.unionByName(alone, allowMissingColumns=True)
+    labelled = outcomes.withColumn("outcome", outcome())
+    return labelled.drop("period", "order_currency", "payment_currency")
+
+
+def _unpaired(
+    rows: DataFrame,
+    start: Column,
+    within: timedelta,
+    partner_times: DataFrame,
+    is_hot: Column | None = None,
+) -> DataFrame:
+    """The rows whose order id has no partner from `start` to `within` later. No pair is formed.
 
-    Only two payments can decide: the last in the order's own period and the first in the next.
+    Only two partners can decide: the last in the period of `start` and the first in the next.
     """
-    paid_at, ahead = F.col("payment_ts"), F.col("ahead")
+    time, ahead = F.col("time"), F.col("ahead")
     deciding = (
-        payments.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy("order_id", (period_index(paid_at, within) - ahead).alias("period"))
+        partner_times.toDF("order_id", "time")
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("order_id", (period_index(time, within) - ahead).alias("period"))
         .agg(
-            F.max(F.when(ahead == 0, paid_at)).alias("last_here"),
-            F.min(F.when(ahead == 1, paid_at)).alias("first_next"),
+            F.max(F.when(ahead == 0, time)).alias("last_here"),
+            F.min(F.when(ahead == 1, time)).alias("first_next"),
         )
     )
-    placed = orders.withColumn("period", period_index("order_ts", within))
-    is_paid = (F.col("last_here") >= F.col("order_ts")) | (
-        F.col("first_next") <= shifted("order_ts", within)
-    )
-    checked = spread_join(placed, deciding, ["order_id", "period"], "left")
-    return checked.where(~is_paid.eqNullSafe(True)).select(*orders.columns)
+    has_partner = (F.col("last_here") >= start) | (F.col("first_next") <= shifted(start, within))
+    placed = rows.withColumn("period", period_index(start, within))
+    checked = spread_join(placed, deciding, _CELL, "left", is_hot)
+    return checked.where(~has_partner.eqNullSafe(True)).select(*rows.columns)

@@ -55,7 +55,7 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (50, 90, 95,
     """
     ranks = F.array(*[F.lit(percent / 100) for percent in percents])
     sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), _KLL_SIZE)
-    estimates = F.map_from_arrays(F.lit(list(percents)), F.col("estimates"))
+    estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), F.col("estimates")))
     return (
         payments.where(F.isnotnull("currency"))
         .groupBy("gateway", "currency")
@@ -63,7 +63,7 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (50, 90, 95,
             F.count("*").alias("payments"),
             F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("estimates"),
         )
-        .select("gateway", "currency", F.explode(estimates).alias("percentile", "cents"), "payments")
+        .select("gateway", "currency", estimates.alias("percentile", "cents"), "payments")
         .withColumn("approx_amount", from_cents(F.col("cents")))
         .drop("cents")
     )

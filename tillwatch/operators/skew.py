@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Spark's adaptive skew handling does not apply when one side of a join is an aggregate, which is
-the usual shape here, so hot keys are found and spread explicitly.
+Spark's adaptive skew handling applies neither to full outer joins nor when one side of a join is
+an aggregate, which are the usual shapes here. So hot keys are found and spread explicitly.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,27 +14,33 @@ from tillwatch.session import shuffle_width
 from tillwatch.sources.tables import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+LANES = ("_left_lane", "_right_lane")
 
-_SMALLEST_SHARE = 1e-4
+_SMALLEST_SHARE = 1 / 4000
 _LANE = "_lane"
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float | None = None) -> list:
-    """Every value found in more than `share` of the rows, and perhaps some rarer ones.
+    """Every value found in at least `share` of the rows, and none found in under half that share.
 
-    One pass with a Misra-Gries summary, which returns at most 1 / `share` values and never more
-    than 10,000. The default share is half of what one shuffle partition should get.
+    One pass with a frequent-items sketch, which returns at most 2 / `share` values and never more
+    than 8,000. The default share is half of what one shuffle partition should get.
     """
     spark = rows.sparkSession
-    width = shuffle_width(spark)
-    support = max(share or 0.5 / width, _SMALLEST_SHARE)
-    values = rows.select(value.alias("value")).where(F.isnotnull("value"))
-    summaries = max(width, spark.sparkContext.defaultParallelism)
-    return values.coalesce(summaries).stat.freqItems(["value"], support).first()[0]
+    share = max(share or 0.5 / shuffle_width(spark), _SMALLEST_SHARE)
+    reported = math.ceil(2 / share)
+    top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(4 * reported))
+    values = rows.select(value.alias("value")).dropna()
+    one_sketch_per_core = values.coalesce(spark.sparkContext.defaultParallelism)
+    counts, total = one_sketch_per_core.agg(top, F.count("*")).first()
+    return sorted(item for item, count in counts if count >= share * total)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -> Column:
-    """A predicate that holds for the frequent keys of `rows`, usable on any table with `keys`."""
+    """A predicate that holds for the frequent keys of `rows`, usable on any table with `keys`.
+
+    If there are none it is a constant, and Spark removes every branch of a plan that needs one.
+    """
     digest = F.xxhash64(*keys)
     return digest.isin(frequent_values(rows, digest, share))
 
@@ -53,19 +60,32 @@ def spread_join(
     """
     if is_hot is None:
         is_hot = hot_keys(rows, keys)
-    lanes = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn(_LANE, one_lane(rows.columns, lanes))
-    return dealt.join(lookup.withColumn(_LANE, every_lane(lanes)), [*keys, _LANE], how).drop(_LANE)
+    lanes = lane_count(is_hot, shuffle_width(rows.sparkSession))
+    dealt = rows.withColumn(_LANE, _one_lane(rows, lanes))
+    copied = lookup.withColumn(_LANE, _every_lane(lanes))
+    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
 
 
-def one_lane(columns: Sequence[str], lanes: Column) -> Column:
-    """A lane for each row that a retried task picks again; even identical rows are spread."""
-    return F.pmod(F.hash(*columns, F.spark_partition_id()), lanes)
+def lane_count(is_hot: Column, width: int) -> Column:
+    """Over how many lanes a key's rows are dealt: `width` if it is hot, and one otherwise."""
+    return F.when(is_hot, width).otherwise(1)
 
 
-def every_lane(lanes: Column) -> Column:
-    """A generator that repeats a row once per lane."""
-    return F.explode(F.sequence(F.lit(0), lanes - 1))
+def with_lanes(
+    left: DataFrame, right: DataFrame, left_lanes: Column, right_lanes: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join in which either side may be hot, by adding the further join keys `LANES`.
+
+    Each side is dealt over its own lanes and copied into those of the other, so two rows of a key
+    meet exactly once.
+    """
+    first, second = LANES
+    left = left.withColumn(first, _one_lane(left, left_lanes))
+    right = right.withColumn(second, _one_lane(right, right_lanes))
+    return (
+        left.withColumn(second, _every_lane(right_lanes)),
+        right.withColumn(first, _every_lane(left_lanes)),
+    )
 
 
 def join_summary(
@@ -81,3 +101,12 @@ def join_summary(
     if (size or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys), how)
     return spread_join(rows, summary, keys, how)
+
+
+def _one_lane(rows: DataFrame, lanes: Column) -> Column:
+    """A lane for each row that a retried task picks again; copies in different tasks are spread."""
+    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), lanes)
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))

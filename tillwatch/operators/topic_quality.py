@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import (
@@ -37,6 +37,7 @@ def reject_causes(
     lacking = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in sorted(required)])
     cause = F.when(F.col("is_malformed"), "malformed").otherwise(lacking)
     causes = events.where(any_null(required)).groupBy(cause.alias("cause")).agg(*_sightings())
+    # There is one row per subset of the required fields at most, so the window needs no partition.
     share = F.col("messages") / F.sum("messages").over(Window.partitionBy())
     return causes.select("cause", "messages", share.alias("share"), "first_seen", "last_seen")
 
@@ -120,10 +121,11 @@ def watermark_losses(
         shifted(F.max(F.max("newest")).over(earlier), -watermark).alias("mark"),
         shifted(F.max(F.max("newest_capped")).over(earlier), -watermark).alias("capped_mark"),
     )
-    losses = [
-        F.sum(F.when(F.col("window_end") <= F.col(mark), F.col("messages")).otherwise(0)).alias(name)
-        for name, mark in (("dropped", "mark"), ("dropped_if_capped", "capped_mark"))
-    ]
+
+    def behind(mark: str) -> Column:
+        return F.sum(F.when(F.col("window_end") <= F.col(mark), F.col("messages")).otherwise(0))
+
+    losses = behind("mark").alias("dropped"), behind("capped_mark").alias("dropped_if_capped")
     return (
         cells.join(marks, batch)
         .groupBy(*batch)
@@ -149,7 +151,7 @@ def partition_load(messages: DataFrame, window: timedelta = WINDOW) -> DataFrame
     )
 
 
-def _sightings() -> list:
+def _sightings() -> list[Column]:
     return [
         F.count("*").alias("messages"),
         F.min("ingest_ts").alias("first_seen"),

@@ -8,12 +8,21 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-AREAS = ("intake", "dashboard", "quality", "gateways", "orders", "maintenance", "estimates", "streams")
+AREAS = (
+    "intake",
+    "dashboard",
+    "quality",
+    "gateways",
+    "orders",
+    "maintenance",
+    "estimates",
+    "streams",
+)
 
 
 def jobs(area: str | None = None) -> dict[str, Callable[..., DataFrame]]:
     """The jobs of one area, or of all: the public functions that its `jobs` module defines."""
-    modules = [import_module(f"{__package__}.{name}.jobs") for name in AREAS if area in (None, name)]
+    modules = [import_module(f"{__package__}.{name}.jobs") for name in ([area] if area else AREAS)]
     return {
         name: function
         for module in modules

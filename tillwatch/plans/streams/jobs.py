@@ -1,9 +1,10 @@
 """Jobs that play retained messages through a streaming job and return what it stored.
 
-Every replay stops its queries between segments and resumes them from their checkpoints.
+The messages are played in at least `segments` parts, and in more if their volume calls for it.
+Between two parts the queries stop and resume from their checkpoints; no result depends on where.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillwatch.conventions import REQUIRED_PAYMENT_FIELDS
 from tillwatch.operators.metrics import REASON_WINDOW, latest_revision
 from tillwatch.operators.parsing import parse_dead_letters
 from tillwatch.sources.storage import new_folder
-from tillwatch.sources.tables import read_table, read_topics
+from tillwatch.sources.tables import TOPIC_TABLES, read_topics, table_path
 from tillwatch.streaming import (
     alerts,
     deduplication,
@@ -26,22 +27,24 @@ from tillwatch.streaming import (
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.monitor import MonitorConfig
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.runtime import NO_PAUSE, stop_all
+from tillwatch.streaming.runtime import NO_PAUSE, catch_up, stop_all
 
 
-def payment_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
     """Run the whole monitor, and set the rows it stored beside the rows it logged."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     config = MonitorConfig.in_folder(replay.source("payments"), replay.folder)
     replay.publish(lambda: monitor.run_monitor(spark, config, drain=True))
     return monitor.ledger(monitor.output_counts(spark, config))
 
 
 def payment_monitor_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 2
 ) -> DataFrame:
     """Stop the monitor inside a window, resume it, restart it idle, and count all four outputs."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, max(segments, 2))
     config = MonitorConfig.in_folder(replay.source("payments"), replay.folder)
     replay.publish(lambda: monitor.run_monitor(spark, config, drain=True))
     monitor.run_monitor(spark, config, drain=True)
@@ -49,154 +52,155 @@ def payment_monitor_restart(
 
 
 def live_broker_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 2
 ) -> DataFrame:
     """Publish the messages to a running monitor that measures lateness by the wall clock.
 
     Folders stand in for the topics and the warehouse. The monitor starts at the end of its empty
     topic. Messages retained from the past are late by today's clock, and the ledger shows so.
     """
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, max(segments, 2))
     config = MonitorConfig.in_folder(
         replay.source("payments"), replay.folder, wall_clock=True, trigger=NO_PAUSE
     )
     queries = monitor.start_monitor(spark, config)
     try:
-        replay.publish()
-        for query in queries:
-            query.processAllAvailable()
+        replay.publish(lambda: catch_up(queries))
     finally:
         stop_all(queries)
     return monitor.ledger(monitor.output_counts(spark, config))
 
 
-def stream_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bronze(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
     """Archive the valid, on-time payments of the stream in an append-only bronze table."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, bronze = _payments(replay), replay.output("bronze")
     replay.play(partial(outputs.start_bronze, routed, bronze))
     return bronze.read(spark, schemas.PAYMENT)
 
 
 def stream_dead_letters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Write the invalid and late payments of the stream as letters, and read those back."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, target = _payments(replay), replay.output("dead_letters")
     replay.play(partial(outputs.start_dead_letters, routed, target))
-    letters = target.read(spark, outputs.STORED_LETTER)
+    letters = outputs.read_letters(spark, target)
     return parse_dead_letters(letters, payload="letter_value").drop("is_malformed")
 
 
 def stream_gateway_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Log running 5-minute metrics per gateway, and return the newest revisions."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, log = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("gateway_log")
     replay.play(partial(outputs.start_gateway_log, routed, log))
     return latest_revision(log.read(spark, schemas.GATEWAY_LOG))
 
 
 def stream_dead_letter_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Log running 5-minute counts of rejected payments, and return the newest revisions."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, log = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("dead_letter_log")
     replay.play(partial(outputs.start_dead_letter_log, routed, log))
     return latest_revision(log.read(spark, schemas.DEAD_LETTER_LOG), REASON_WINDOW)
 
 
 def stream_deduplicate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Pass on the payments whose event id was not seen in the two minutes before them."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, passed = _payments(replay), replay.output("deduplicated_payments")
     replay.play(partial(deduplication.start_deduplication, routed, passed))
     return passed.read(spark, deduplication.PASSED_PAYMENT)
 
 
 def stream_deduplicated_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Keep the 5-minute gateway metrics with exact redeliveries counted once."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, log = _payments(replay), replay.output("deduplicated_log")
     replay.play(partial(deduplication.start_deduplicated_log, routed, log))
     return latest_revision(log.read(spark, schemas.GATEWAY_LOG)).drop("loaded_at")
 
 
 def stream_sliding_failure_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Keep each gateway's failure rate over 5-minute windows that start every minute."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, log = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("sliding_log")
     replay.play(partial(alerts.start_sliding_failure_rate, routed, log))
     return latest_revision(log.read(spark, alerts.SLIDING_LOG)).drop("loaded_at")
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Raise an alert as soon as a gateway's tenth failure in a row arrives."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments)
     routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("burst_alerts")
     replay.play(partial(alerts.start_burst_alerts, routed, raised))
     return raised.read(spark, alerts.BURST_ALERT)
 
 
 def stream_health_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Raise an alert whenever a finished window changes a gateway's health, for better or worse."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments, close=True)
     routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("health_alerts")
-    replay.play(partial(alerts.start_health_alerts, routed, raised), close=True)
+    replay.play(partial(alerts.start_health_alerts, routed, raised))
     return raised.read(spark, alerts.HEALTH_ALERT)
 
 
 def stream_retry_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Group each order's attempts into checkout sessions that end after five quiet minutes."""
-    replay = _payment_replay(spark, data_dir, output_dir)
+    replay = _replay(spark, data_dir, output_dir, segments, close=True)
     routed, sessions = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("sessions")
-    replay.play(partial(orders.start_retry_sessions, routed, sessions), close=True)
+    replay.play(partial(orders.start_retry_sessions, routed, sessions))
     return sessions.read(spark, orders.SESSION)
 
 
 def stream_order_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Archive or quarantine each order message, and keep 5-minute order metrics per currency."""
-    topics = {"orders": read_table(spark, data_dir, "order_messages")}
-    replay = Replay(spark, output_dir or new_folder(spark, "replay"), topics)
-    routed = _orders(replay)
-    archive, quarantine, log = map(replay.output, ("order_archive", "order_quarantine", "order_log"))
+    replay = _replay(spark, data_dir, output_dir, segments, ["orders"])
+    routed, log = _orders(replay), replay.output("order_log")
+    archive, quarantine = replay.output("order_archive"), replay.output("order_quarantine")
     replay.play(partial(orders.start_order_intake, routed, archive, quarantine, log))
     totals = latest_revision(log.read(spark, orders.ORDER_LOG), ["window_start", "currency"])
     return totals.drop("loaded_at")
 
 
-def stream_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reconcile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
     """Match the order and payment streams: pairs, unpaid orders and payments without an order."""
-    topics = read_topics(spark, data_dir)
-    replay = Replay(spark, output_dir or new_folder(spark, "replay"), topics)
-    outcomes, busy_ids = replay.output("outcomes"), reconciliation.busy_order_ids(topics["payments"])
-    start = partial(reconciliation.start_reconciliation, _orders(replay), _payments(replay), outcomes)
-    replay.play(partial(start, busy_ids=busy_ids), close=True)
+    replay = _replay(spark, data_dir, output_dir, segments, TOPIC_TABLES, close=True)
+    retained = read_topics(spark, data_dir)
+    busy = reconciliation.BusyIds.seen_in(retained["orders"], retained["payments"])
+    sides, outcomes = (_orders(replay), _payments(replay)), replay.output("outcomes")
+    replay.play(partial(reconciliation.start_reconciliation, *sides, outcomes, busy=busy))
     return outcomes.read(spark, reconciliation.OUTCOME)
 
 
 def stream_order_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Keep a table of every order's payment state by upserting from both streams."""
-    replay = Replay(spark, output_dir or new_folder(spark, "replay"), read_topics(spark, data_dir))
+    replay = _replay(spark, data_dir, output_dir, segments, TOPIC_TABLES)
     table = orders.order_status_table(spark, replay.output("order_status").path)
     replay.play(partial(orders.start_order_status, _orders(replay), _payments(replay), table))
     table.compact()
@@ -204,19 +208,27 @@ def stream_order_status(
 
 
 def stream_current_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Follow the gateway revision log into a serving table with one row per window and gateway."""
-    log = {"revisions": read_table(spark, data_dir, "gateway_metric_log")}
-    replay = Replay(spark, output_dir or new_folder(spark, "replay"), log, clock="loaded_at")
+    log = {"revisions": table_path(data_dir, "gateway_metric_log")}
+    folder = output_dir or new_folder(spark, "replay")
+    replay = Replay(spark, folder, log, segments, schema=schemas.GATEWAY_LOG, clock="loaded_at")
     table = replay.output("current_metrics")
     replay.play(partial(serving.start_current_metrics, replay.stream("revisions"), table.path))
     return table.read(spark, serving.CURRENT_METRICS)
 
 
-def _payment_replay(spark: SparkSession, data_dir: str, output_dir: str | None) -> Replay:
-    topics = {"payments": read_table(spark, data_dir, "payment_messages")}
-    return Replay(spark, output_dir or new_folder(spark, "replay"), topics)
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    segments: int,
+    topics: Iterable[str] = ("payments",),
+    close: bool = False,
+) -> Replay:
+    paths = {topic: table_path(data_dir, TOPIC_TABLES[topic]) for topic in topics}
+    return Replay(spark, output_dir or new_folder(spark, "replay"), paths, segments, close=close)
 
 
 def _payments(replay: Replay, fields: Sequence[str] | None = None) -> DataFrame:

@@ -13,12 +13,13 @@ from tillwatch.session import cached
 from tillwatch.sources import tables
 
 KAFKA = "kafka"
-_FILE_FORMATS = ("parquet", "orc", "json")
+_FILE_FORMATS = ("parquet", "orc")
+_RECORD_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A folder of files, a Kafka topic, or a table behind any other Spark connector."""
+    """A Parquet or ORC folder, a Kafka topic, or a table behind any other Spark connector."""
 
     path: str | None = None
     format: str = "parquet"
@@ -49,18 +50,20 @@ class Endpoint:
         reader = spark.readStream.format(self.format).options(**self.options)
         if self.format == KAFKA:
             return from_kafka(reader.load())
-        return (reader.schema(schema) if self.is_files else reader).load(self.path).select(*schema.names)
+        if self.is_files:
+            reader = reader.schema(schema)
+        return reader.load(self.path).select(*schema.names)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The `schema` columns of everything stored at the endpoint."""
         if self.is_files:
-            return tables.read_stored(spark, self.path, schema, self.format)
+            return tables.read_stored(spark, self.path, schema, self.format, **self.options)
         stored = spark.read.load(self.path, self.format, **self.options)
         return (from_kafka(stored) if self.format == KAFKA else stored).select(*schema.names)
 
     def appender(self, stream: DataFrame, partition: str | None = None) -> DataStreamWriter:
         """A writer that appends each row of `stream`; `partition` lays out a folder."""
-        writer = stream.writeStream.outputMode("append").format(self.format).options(**self.options)
+        writer = self._records(stream).writeStream.format(self.format).options(**self.options)
         if self.path:
             writer = writer.option("path", self.path)
         return writer.partitionBy(partition) if self.is_files and partition else writer
@@ -72,13 +75,19 @@ class Endpoint:
         are appended to, without that column. An empty batch writes nothing in either case.
         """
         if self.is_files:
-            tables.replace_partitions(batch, self.path, identity, self.format)
+            tables.replace_partitions(batch, self.path, identity, self.format, **self.options)
             return
         # Counting, unlike `isEmpty`, runs every partition, which stateful operators depend on.
-        with cached(batch.drop(identity)) as rows:
+        with cached(self._records(batch.drop(identity))) as rows:
             if rows.count():
                 rows.write.save(self.path, self.format, "append", **self.options)
 
+    def _records(self, rows: DataFrame) -> DataFrame:
+        """A topic takes each row as a JSON `value`, unless the row brings its own."""
+        if self.format != KAFKA or "value" in rows.columns:
+            return rows
+        return rows.select(F.to_json(F.struct("*"), _RECORD_JSON).alias("value"))
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's columns as messages. The topic should use `LogAppendTime`, the broker's own clock."""

@@ -23,22 +23,25 @@ TABLE_SCHEMAS = {
     "gateway_metric_log": schemas.GATEWAY_LOG,
     "dead_letter_metric_log": schemas.DEAD_LETTER_LOG,
 }
+TOPIC_TABLES = {"payments": "payment_messages", "orders": "order_messages"}
 
 # Spark's default timestamp encoding has no statistics, so time filters could skip no data.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds one of the input tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, from the file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the input tables, in its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The retained messages of the two input topics, by topic name."""
-    return {
-        "payments": read_table(spark, data_dir, "payment_messages"),
-        "orders": read_table(spark, data_dir, "order_messages"),
-    }
+    return {topic: read_table(spark, data_dir, name) for topic, name in TOPIC_TABLES.items()}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,12 +51,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_stored(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The `schema` columns of a stored table; no rows if nothing was ever written there."""
     if not storage.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).load(path, file_format).select(*schema.names)
+    return spark.read.schema(schema).load(path, file_format, **options).select(*schema.names)
+
+
+def partitions(spark: SparkSession, path: str, partition: str) -> list[int]:
+    """The values, in ascending order, that a table's whole-number partition column takes."""
+    prefix, names = f"{partition}=", storage.child_names(spark, path)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,12 +82,12 @@ def append(rows: DataFrame, path: str, partition: str | None = None) -> None:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition: str, file_format: str = "parquet"
+    rows: DataFrame, path: str, partition: str, file_format: str = "parquet", **options: str
 ) -> None:
     """Write `rows`, replacing the partitions they fall in. Doing it twice equals doing it once."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
-        writer.partitionBy(partition).save(path, file_format)
+        writer.partitionBy(partition).save(path, file_format, **options)
 
 
 def store(rows: DataFrame, path: str, partition: str) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from tillwatch.conventions import ARRIVAL_ORDER, GREEN, WINDOW
 from tillwatch.functions.measures import failed
-from tillwatch.functions.times import DAY, MINUTE
+from tillwatch.functions.times import MINUTE
 from tillwatch.operators import routing
 from tillwatch.operators.dashboard import gateway_health
 from tillwatch.operators.gateway_payments import BURST_LENGTH
 from tillwatch.operators.metrics import gateway_metrics
 from tillwatch.operators.ordered import top_per_key, with_history
 from tillwatch.operators.skew import join_summary
+from tillwatch.operators.slices import balanced_slices, daily_slices
 from tillwatch.schemas import COUNT, GATEWAY_LOG, INSTANT, TEXT, schema_of
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.batches import BatchFolders, carrying_writer
@@ -84,7 +85,9 @@ def find_bursts(
     rows = payments.withColumn("is_new", F.lit(True)).unionByName(
         open_runs.withColumn("is_new", F.lit(False))
     )
-    runs = with_history(rows, ["gateway"], ARRIVAL_ORDER, totals={"run": (~failed()).cast("int")})
+    slices = balanced_slices(payments, ["gateway"], ARRIVAL_ORDER)
+    is_break = (~failed()).cast("int")
+    runs = with_history(rows, ["gateway"], ARRIVAL_ORDER, slices, totals={"run": is_break})
     alerts = (
         top_per_key(runs.where(failed()), ["gateway", "run"], ARRIVAL_ORDER, length, "position")
         .groupBy("gateway", "run")
@@ -120,12 +123,14 @@ def start_health_alerts(
 def find_level_changes(closed: DataFrame, last_levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The level changes among newly closed windows, and each gateway's level after them."""
     windows = closed.unionByName(last_levels, allowMissingColumns=True)
+    slices = daily_slices("window_start")
     changes = (
-        with_history(windows, ["gateway"], ["window_start"], previous=["level"], slice_length=DAY)
+        with_history(windows, ["gateway"], ["window_start"], slices, previous=["level"])
         .withColumn("previous_level", F.coalesce("previous.level", F.lit(GREEN)))
         .where(F.isnotnull("total_payments") & (F.col("level") != F.col("previous_level")))
     )
     levels = windows.groupBy("gateway").agg(
-        F.max("window_start").alias("window_start"), F.max_by("level", "window_start").alias("level")
+        F.max("window_start").alias("window_start"),
+        F.max_by("level", "window_start").alias("level"),
     )
     return changes.select(*HEALTH_ALERT.names), levels

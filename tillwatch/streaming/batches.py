@@ -35,9 +35,7 @@ class BatchFolders:
 
     def numbers(self) -> list[int]:
         """The saved batches, oldest first."""
-        prefix = f"{BATCH_ID}="
-        names = storage.child_names(self._spark, self._path)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return tables.partitions(self._spark, self._path, BATCH_ID)
 
     def read(self, spark: SparkSession, *batch_ids: int) -> DataFrame:
         """The rows saved by the given batches."""

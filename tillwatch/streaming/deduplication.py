@@ -1,8 +1,11 @@
 """Removing redelivered payments from the live stream."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +28,7 @@ MEMORY = timedelta(minutes=2)
 
 PASSED_PAYMENT = StructType([MESSAGE["msg_partition"], MESSAGE["msg_offset"], *PAYMENT])
 _RECENT_ID = schema_of(event_id=TEXT, last_seen=INSTANT)
-
-_COPY_LANES = 1024
+_MEASURED = ("gateway", "status", "amount")
 
 
 def start_deduplication(
@@ -76,15 +78,25 @@ def drop_recent(
 
 
 def distinct_payments(routed: DataFrame) -> DataFrame:
-    """The accepted payments, with those equal in all fields counted once however far apart.
+    """What the metrics need of the accepted payments, with exact redeliveries counted once.
 
-    Equal payments share their event time, so once that is too old to be accepted, no further copy
-    can arrive and the payment is forgotten. Streaming deduplication has no step before its
-    shuffle; a first stage over lanes stands in for one, so a flood of copies is shared out.
+    The state holds a SHA-256 digest and the event time of each payment. Equal payments share that
+    time, so once it is too old to be accepted, no further copy can arrive and they are forgotten.
     """
-    lane = F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(_COPY_LANES))
-    dealt = on_time_events(routed).select(*PAYMENT_FIELDS, lane.alias("lane"))
-    return dealt.dropDuplicates().drop("lane").dropDuplicates()
+
+    # Nested so that it reaches the executors without this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    exact_time = F.unix_micros("event_timestamp")
+    content = F.struct(*PAYMENT_FIELDS).withField("event_timestamp", exact_time)
+    digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
+    payments = on_time_events(routed).select(digest, "event_timestamp", *_MEASURED)
+    # Streaming deduplication has no step before its shuffle, so a flood of copies would reach a
+    # single task in full. Thinning each Arrow batch first leaves one in ten thousand.
+    thinned = payments.mapInArrow(thin_out, payments.schema)
+    return thinned.dropDuplicates(["digest", "event_timestamp"])
 
 
 def start_deduplicated_log(routed: DataFrame, target: Endpoint, runtime: Runtime) -> StreamingQuery:

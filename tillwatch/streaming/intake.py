@@ -36,7 +36,9 @@ class Intake:
         if self.partition_lag < timedelta(milliseconds=1):
             raise ValueError("partition_lag must be at least a millisecond")
 
-    def routed_payments(self, messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    def routed_payments(
+        self, messages: DataFrame, fields: Sequence[str] | None = None
+    ) -> DataFrame:
         """Payment messages, parsed and with their `route`."""
         return self.classified(parse_payments(self.clocked(messages), fields))
 
@@ -46,7 +48,8 @@ class Intake:
 
     def clocked(self, messages: DataFrame) -> DataFrame:
         """Let every message, whatever it holds, advance the watermark by its arrival time."""
-        return messages.withWatermark("ingest_ts", interval_text(self.max_delay + self.partition_lag))
+        behind = self.max_delay + self.partition_lag
+        return messages.withWatermark("ingest_ts", interval_text(behind))
 
     def classified(
         self, events: DataFrame, required: Sequence[str] = REQUIRED_PAYMENT_FIELDS

@@ -1,8 +1,8 @@
 """The monitoring application: one payment stream in, four outputs out."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import Any
 
@@ -11,16 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
-from tillwatch.conventions import ON_TIME, TRIGGER_INTERVAL, WINDOW
+from tillwatch.conventions import (
+    ON_TIME,
+    REJECT_REASONS,
+    REQUIRED_PAYMENT_FIELDS,
+    TRIGGER_INTERVAL,
+    WINDOW,
+)
 from tillwatch.functions.times import utc_date
 from tillwatch.operators import metrics
+from tillwatch.operators.dashboard import panel
 from tillwatch.operators.parsing import parse_dead_letters, parse_payments
 from tillwatch.sources import storage
 from tillwatch.sources.endpoints import Endpoint
-from tillwatch.streaming import outputs
+from tillwatch.streaming import alerts, deduplication, orders, outputs
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.runtime import Runtime, all_or_none, supervise
 
+# Further outputs of the payment stream that an installation can switch on.
+EXTRA_OUTPUTS = {
+    "burst_alerts": alerts.start_burst_alerts,
+    "health_alerts": alerts.start_health_alerts,
+    "sliding_log": alerts.start_sliding_failure_rate,
+    "deduplicated_payments": deduplication.start_deduplication,
+    "deduplicated_log": deduplication.start_deduplicated_log,
+    "retry_sessions": orders.start_retry_sessions,
+}
+
 _ENDPOINTS = ("source", "bronze", "dead_letters", "gateway_log", "dead_letter_log")
 
 
@@ -29,7 +46,8 @@ class MonitorConfig:
     """Everything that differs between two installations of the monitor.
 
     With `wall_clock`, a payment is late by the time at which it is first processed instead of the
-    time at which the broker took it. Any backlog, such as after downtime, is then late.
+    time at which the broker took it. Any backlog, such as after downtime, is then late. `extras`
+    says where to write any of the `EXTRA_OUTPUTS`.
     """
 
     source: Endpoint
@@ -42,6 +60,11 @@ class MonitorConfig:
     window: timedelta = WINDOW
     intake: Intake = Intake()
     wall_clock: bool = False
+    extras: Mapping[str, Endpoint] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.extras.keys() - EXTRA_OUTPUTS.keys()):
+            raise ValueError(f"Unknown extra outputs {unknown}; there are {list(EXTRA_OUTPUTS)}.")
 
     @classmethod
     def in_folder(cls, source: Endpoint, folder: str, **settings: Any) -> "MonitorConfig":
@@ -55,6 +78,7 @@ class MonitorConfig:
         values = _with_durations(settings)
         values.update({name: Endpoint(**values[name]) for name in _ENDPOINTS if name in values})
         values["intake"] = Intake(**_with_durations(values.get("intake", {})))
+        values["extras"] = {name: Endpoint(**to) for name, to in values.get("extras", {}).items()}
         return cls(**values)
 
 
@@ -63,33 +87,48 @@ def start_monitor(
 ) -> list[StreamingQuery]:
     """Start or resume all outputs. With `drain` they end once the source is worked off."""
     runtime = Runtime(spark, config.checkpoint_dir, config.trigger, drain)
-    messages = config.source.read_stream(spark)
+    messages, window = config.source.read_stream(spark), config.window
     with all_or_none() as queries:
         if config.wall_clock:
             journal, events = _start_journal(messages, runtime)
             queries.append(journal)
             if drain:
                 journal.awaitTermination()
-            routed = config.intake.classified(config.intake.clocked(events))
+            routed = counted = config.intake.classified(config.intake.clocked(events))
         else:
             routed = config.intake.routed_payments(messages)
-        queries.append(outputs.start_gateway_log(routed, config.gateway_log, runtime, config.window))
+            counted = config.intake.routed_payments(messages, REQUIRED_PAYMENT_FIELDS)
+        queries.append(outputs.start_gateway_log(counted, config.gateway_log, runtime, window))
         queries.append(
-            outputs.start_dead_letter_log(routed, config.dead_letter_log, runtime, config.window)
+            outputs.start_dead_letter_log(counted, config.dead_letter_log, runtime, window)
         )
         queries.append(outputs.start_bronze(routed, config.bronze, runtime))
         queries.append(outputs.start_dead_letters(routed, config.dead_letters, runtime))
+        for name, target in config.extras.items():
+            queries.append(EXTRA_OUTPUTS[name](routed, target, runtime))
     return queries
 
 
 def run_monitor(spark: SparkSession, config: MonitorConfig, drain: bool = False) -> None:
-    """Run the application. If any output stops or fails, all do, so that none falls behind unseen."""
+    """Run the application. If any output stops or fails, all do, so none falls behind unseen."""
     supervise(start_monitor(spark, config, drain), until_all_end=drain)
 
 
+def panels(spark: SparkSession, config: MonitorConfig, as_of: datetime) -> dict[str, DataFrame]:
+    """The four dashboard panels by title, read from the monitor's two logs."""
+    gateway_log = config.gateway_log.read(spark, schemas.GATEWAY_LOG)
+    reject_log = config.dead_letter_log.read(spark, schemas.DEAD_LETTER_LOG)
+    return {
+        "Failure rate": panel(gateway_log, "failure_rate", as_of),
+        "Amount": panel(gateway_log, "total_amount", as_of),
+        "Payments": panel(gateway_log, "total_payments", as_of),
+        "Dead letters": panel(reject_log, "event_count", as_of, "reason", REJECT_REASONS),
+    }
+
+
 def output_counts(spark: SparkSession, config: MonitorConfig) -> DataFrame:
     """What each output holds: a `row_count` per `sink`, window and gateway or reason."""
-    letters = config.dead_letters.read(spark, outputs.STORED_LETTER)
+    letters = outputs.read_letters(spark, config.dead_letters)
     rejects = parse_dead_letters(letters, ["event_timestamp", "reason"], "letter_value")
     gateway_log = config.gateway_log.read(spark, schemas.GATEWAY_LOG)
     dead_letter_log = config.dead_letter_log.read(spark, schemas.DEAD_LETTER_LOG)
@@ -110,7 +149,7 @@ def output_counts(spark: SparkSession, config: MonitorConfig) -> DataFrame:
 
 
 def ledger(counts: DataFrame) -> DataFrame:
-    """From `output_counts`, stored rows beside logged rows per window and route. They must agree."""
+    """From `output_counts`, the stored and logged rows per window and route. They must agree."""
     sink, rows = F.col("sink"), F.col("row_count")
     route = F.when(sink.isin("bronze", "gateway_log"), ON_TIME).otherwise(F.col("label"))
     is_stored = sink.isin("bronze", "dead_letters")
@@ -142,6 +181,7 @@ def _start_journal(messages: DataFrame, runtime: Runtime) -> tuple[StreamingQuer
 def _with_durations(settings: Mapping[str, Any]) -> dict[str, Any]:
     converted = {}
     for name, value in settings.items():
-        is_duration = name.endswith("_seconds") and value is not None
-        converted[name.removesuffix("_seconds")] = timedelta(seconds=value) if is_duration else value
+        if name.endswith("_seconds") and value is not None:
+            value = timedelta(seconds=value)
+        converted[name.removesuffix("_seconds")] = value
     return converted

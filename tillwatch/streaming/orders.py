@@ -59,10 +59,14 @@ def start_order_intake(
         "reason", *MESSAGE.names, utc_date("ingest_ts").alias("ingest_date")
     )
     totals = order_metrics(on_time_events(routed))
+    writers = {
+        "order_archive": archive.appender(kept, "event_date"),
+        "order_quarantine": quarantine.appender(refused, "ingest_date"),
+    }
     with all_or_none() as queries:
         queries.append(start_revision_log("order_log", totals, log, runtime))
-        queries.append(runtime.start("order_archive", archive.appender(kept, "event_date")))
-        queries.append(runtime.start("order_quarantine", quarantine.appender(refused, "ingest_date")))
+        for name, writer in writers.items():
+            queries.append(runtime.start(name, writer))
     return queries
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import utc_date
 from tillwatch.operators import metrics, routing
 from tillwatch.operators.dead_letters import envelopes
-from tillwatch.schemas import INSTANT, PAYMENT_FIELDS, TEXT, schema_of
+from tillwatch.schemas import INSTANT, MESSAGE, PAYMENT_FIELDS, TEXT, schema_of
 from tillwatch.sources.endpoints import KAFKA, Endpoint
 from tillwatch.streaming.intake import on_time_events
 from tillwatch.streaming.runtime import Runtime
@@ -39,6 +39,14 @@ def letters_for(rejects: DataFrame, target: Endpoint) -> DataFrame:
     return letters.withColumn("ingest_date", utc_date("ingest_ts"))
 
 
+def read_letters(spark: SparkSession, target: Endpoint) -> DataFrame:
+    """The letters sent to `target`. On a topic, `ingest_ts` is when the letter was published."""
+    if target.format != KAFKA:
+        return target.read(spark, STORED_LETTER)
+    texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
+    return target.read(spark, MESSAGE).select(*texts, "ingest_ts").toDF(*STORED_LETTER.names)
+
+
 def start_gateway_log(
     routed: DataFrame, target: Endpoint, runtime: Runtime, window: timedelta = WINDOW
 ) -> StreamingQuery:

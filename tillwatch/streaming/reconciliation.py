@@ -1,17 +1,24 @@
 """Matching the live order and payment streams with a watermarked interval join."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.parsing import parse_payments
-from tillwatch.operators.reconciliation import NO_PAYMENT, PAYMENT_DEADLINE, as_side, outcome
-from tillwatch.operators.skew import every_lane, frequent_values
+from tillwatch.operators.reconciliation import (
+    NO_ORDER,
+    NO_PAYMENT,
+    PAYMENT_DEADLINE,
+    as_side,
+    outcome,
+    outer_join,
+)
+from tillwatch.operators.skew import frequent_values, lane_count, with_lanes
 from tillwatch.schemas import INSTANT, TEXT, schema_of
-from tillwatch.session import cached
+from tillwatch.session import cached, shuffle_width
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.batches import write_numbered
 from tillwatch.streaming.intake import on_time_events
@@ -27,9 +34,23 @@ OUTCOME = schema_of(
 )
 
 
-def busy_order_ids(payment_messages: DataFrame) -> list[str]:
-    """The order ids that dominate retained payment messages, for `start_reconciliation`."""
-    return sorted(frequent_values(parse_payments(payment_messages, ["order_id"]), F.col("order_id")))
+@dataclass(frozen=True)
+class BusyIds:
+    """The order ids that dominate either stream. Their rows wait in `lanes` places, not in one."""
+
+    in_orders: Sequence[str] = ()
+    in_payments: Sequence[str] = ()
+    lanes: int = 256
+
+    @classmethod
+    def seen_in(cls, order_messages: DataFrame, payment_messages: DataFrame) -> "BusyIds":
+        """Find them in retained messages."""
+        order_id = F.get_json_object(F.col("msg_value").cast("string"), "$.order_id")
+        return cls(
+            frequent_values(order_messages, order_id),
+            frequent_values(payment_messages, order_id),
+            max(cls.lanes, shuffle_width(order_messages.sparkSession)),
+        )
 
 
 def start_reconciliation(
@@ -38,43 +59,41 @@ def start_reconciliation(
     target: Endpoint,
     runtime: Runtime,
     within: timedelta = PAYMENT_DEADLINE,
-    busy_ids: Collection[str] = (),
-    lanes: int = 256,
+    busy: BusyIds = BusyIds(),
 ) -> StreamingQuery:
     """Append pairs as they form, and an unpaired row once no partner can arrive any more.
 
-    The payments of `busy_ids` are dealt over `lanes` and their orders wait in every lane. Both
-    settings decide where rows wait, so they must stay the same for the life of a checkpoint.
+    `busy` decides where rows wait, so a resumed query keeps the value of its first start.
     """
-    width = F.when(F.col("order_id").isin(*busy_ids), lanes).otherwise(1)
-    position = F.struct("msg_partition", "msg_offset")
-    orders = as_side(on_time_events(routed_orders), "order", position.alias("position"))
-    orders = orders.withColumn("lane", every_lane(width)).alias("orders")
-    payments = as_side(
-        on_time_events(routed_payments), "payment", F.pmod(F.hash(position), width).alias("lane")
-    ).alias("payments")
-
-    pairing = [F.col(f"orders.{key}") == F.col(f"payments.{key}") for key in ("order_id", "lane")]
-    pairing.append(F.col("payment_ts") >= F.col("order_ts"))
-    pairing.append(F.col("payment_ts") <= F.col("order_ts") + F.lit(within))
-    joined = orders.join(payments, pairing, "full").select(
-        F.coalesce("orders.order_id", "payments.order_id").alias("order_id"),
-        *OUTCOME.names[1:-1],
-        outcome().alias("outcome"),
-        "position",
+    busy = BusyIds(**runtime.pinned("reconciliation_lanes", asdict(busy)))
+    order_lanes = lane_count(F.col("order_id").isin(busy.in_orders), busy.lanes)
+    payment_lanes = lane_count(F.col("order_id").isin(busy.in_payments), busy.lanes)
+
+    def side(routed: DataFrame, name: str) -> DataFrame:
+        position = F.struct("msg_partition", "msg_offset").alias(f"{name}_position")
+        return as_side(on_time_events(routed), name, position)
+
+    orders, payments = side(routed_orders, "order"), side(routed_payments, "payment")
+    orders, payments = with_lanes(orders, payments, order_lanes, payment_lanes)
+    placed, paid = F.col("order_ts"), F.col("payment_ts")
+    in_time = (paid >= placed) & (paid <= placed + F.lit(within))
+    joined = outer_join(orders, payments, ("order_id",), in_time).withColumn("outcome", outcome())
+    copies = (
+        F.when(F.col("outcome") == NO_PAYMENT, payment_lanes)
+        .when(F.col("outcome") == NO_ORDER, order_lanes)
+        .otherwise(1)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            write_numbered(_without_spare_lanes(batch, width), target, batch_id)
+            write_numbered(_without_spare_copies(batch, copies), target, batch_id)
 
     writer = joined.writeStream.outputMode("append").foreachBatch(write)
     return runtime.start("reconciliation", writer, large_state=True, emits_on_watermark=True)
 
 
-def _without_spare_lanes(outcomes: DataFrame, width: Column) -> DataFrame:
-    """An order is unpaid only if it is in all its lanes, which expire in the same batch."""
-    is_unpaid = F.col("outcome") == NO_PAYMENT
-    lanes_unpaid = outcomes.where(is_unpaid).groupBy(*outcomes.columns).count()
-    unpaid = lanes_unpaid.where(F.col("count") == width).select(*OUTCOME.names)
-    return outcomes.where(~is_unpaid).select(*OUTCOME.names).union(unpaid)
+def _without_spare_copies(outcomes: DataFrame, copies: Column) -> DataFrame:
+    """A row that waited in several lanes is unpaired only if it is in all. They expire together."""
+    unpaired_copies = outcomes.where(copies > 1).groupBy(*outcomes.columns).count()
+    unpaired = unpaired_copies.where(F.col("count") == copies).select(*OUTCOME.names)
+    return outcomes.where(copies == 1).select(*OUTCOME.names).union(unpaired)

@@ -1,4 +1,4 @@
-"""Playing retained messages through the streaming jobs, to rebuild their outputs or try a change."""
+"""Playing retained messages through the streaming jobs, to rebuild outputs or try a change."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import micros
+from tillwatch.schemas import MESSAGE
 from tillwatch.sources import storage, tables
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.runtime import Runtime, supervise
@@ -22,89 +24,112 @@ _SEGMENT = "segment"
 
 
 class Replay:
-    """Tables presented as file streams in the order of their `clock` column.
+    """Parquet tables, by topic name, presented as streams in the order of their `clock` column.
 
-    The tables are cut at the same instants into segments, which are published one after another.
-    The queries are started for each segment, work it off and stop, so they never see half of one.
-    By default there are two segments, or as many as keep each to `ROWS_PER_CORE` rows per core.
-    Like a live stream's stops, the cuts fall inside windows and not between them.
+    Tables that fit one micro-batch of `ROWS_PER_CORE` rows per core are read where they lie.
+    Larger ones, or any if `min_segments` asks for it, are copied into segments of equal duration
+    that are published one after another. The queries work each segment off, stop, and resume from
+    their checkpoints for the next, so they never see half of one.
+
+    With `close`, the streams end in an empty message from the end of time. It carries the
+    watermark past all events, so that open windows, sessions and joins are finished.
+
+    An interrupted replay continues where it stopped when it is run again on the same `folder`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        topics: Mapping[str, DataFrame],
+        topics: Mapping[str, str],
+        min_segments: int = 1,
+        *,
+        close: bool = False,
+        schema: StructType = MESSAGE,
         clock: str = "ingest_ts",
-        segments: int | None = None,
     ):
-        if storage.exists(spark, f"{folder}/topics"):
-            raise FileExistsError(f"{folder} already holds a replay; choose another folder.")
         self.spark, self.folder = spark, folder
         self.runtime = Runtime(spark, f"{folder}/checkpoints", drain=True)
-        self._topics, self._clock, self._segments = topics, clock, segments
-        for name in topics:
-            storage.make_folder(spark, self.source(name).path)
+        self._paths, self._close, self._schema, self._clock = topics, close, schema, clock
+        self._tables = {name: spark.read.schema(schema).parquet(topics[name]) for name in topics}
+        self._all_rows = reduce(DataFrame.union, self._tables.values())
+        capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        self._segments = max(min_segments, math.ceil(self._all_rows.count() / capacity))
+        self._in_place = self._segments <= 1 and not storage.exists(spark, f"{folder}/topics")
+        self._ending = Endpoint(f"{folder}/end_of_stream")
+        if close:
+            storage.make_folder(spark, self._ending.path)
+        if not self._in_place:
+            for name in topics:
+                storage.make_folder(spark, self.source(name).path)
 
     def source(self, name: str) -> Endpoint:
-        """The folder in which a topic's segments appear."""
-        return Endpoint(f"{self.folder}/topics/{name}", options={"recursiveFileLookup": "true"})
+        """The files in which a topic's rows appear."""
+        # As a pattern, the path of a file stream may also name a single file.
+        parent, _, table = self._paths[name].rstrip("/").rpartition("/")
+        path = f"{parent}/{{{table}}}" if self._in_place else f"{self.folder}/topics/{name}"
+        return Endpoint(path, options={"recursiveFileLookup": "true"})
 
     def stream(self, name: str) -> DataFrame:
         """A topic as a streaming DataFrame."""
-        return self.source(name).read_stream(self.spark, self._topics[name].schema)
+        rows = self.source(name).read_stream(self.spark, self._schema)
+        if self._close:
+            return rows.union(self._ending.read_stream(self.spark, self._schema))
+        return rows
 
     def output(self, name: str) -> Endpoint:
         """A Parquet folder for an output of the replay."""
         return Endpoint(f"{self.folder}/{name}")
 
-    def play(
-        self,
-        start: Callable[[Runtime], StreamingQuery | Sequence[StreamingQuery]],
-        close: bool = False,
-    ) -> None:
-        """Run the queries that `start` starts over all segments, resuming them for each.
-
-        With `close`, every topic ends in an empty message from the end of time. It carries the
-        watermark past all events, so that open windows, sessions and joins are finished.
-        """
+    def play(self, start: Callable[[Runtime], StreamingQuery | Sequence[StreamingQuery]]) -> None:
+        """Run the queries that `start` starts over all rows, resuming them for each segment."""
 
         def work_off() -> None:
             started = start(self.runtime)
             queries = [started] if isinstance(started, StreamingQuery) else started
             supervise(queries, until_all_end=True)
 
-        self.publish(work_off, close)
+        self.publish(work_off)
 
-    def publish(self, after_each: Callable[[], None] = lambda: None, close: bool = False) -> None:
+    def publish(self, after_each: Callable[[], None]) -> None:
         """Publish the segments in order, calling `after_each` when one is complete."""
-        count, segment = self._segmentation()
-        for name, rows in self._topics.items():
-            if close:
-                end = F.timestamp_micros(F.lit(_END_OF_TIME_US)).alias(self._clock)
-                rows = rows.unionByName(self.spark.range(0, 1, 1, 1).select(end), True)
-            tables.replace_partitions(rows.withColumn(_SEGMENT, segment), self._staged(name), _SEGMENT)
-        for number in range(count):
-            for name in self._topics:
-                staged = f"{self._staged(name)}/{_SEGMENT}={number}"
-                if storage.exists(self.spark, staged):
-                    storage.move(self.spark, staged, f"{self.source(name).path}/{number:06d}")
-            after_each()
-
-    def _segmentation(self) -> tuple[int, Column]:
-        """The number of segments, and the segment of a row. All span about equally much time."""
+        waiting = [] if self._in_place else self._stage()
+        for number in waiting:
+            self._release(number)
+            if number != waiting[-1]:
+                after_each()
+        if self._close:
+            end = F.timestamp_micros(F.lit(_END_OF_TIME_US)).alias(self._clock)
+            tables.append(self.spark.range(0, 1, 1, 1).select(end), self._ending.path)
+        after_each()
+
+    def _stage(self) -> list[int]:
+        """Cut the tables into segments, unless that is done; list those not yet published."""
+        marker = f"{self.folder}/_STAGED"
+        if not storage.exists(self.spark, marker):
+            segment = self._segment_of_row()
+            for name, rows in self._tables.items():
+                cut = rows.withColumn(_SEGMENT, segment)
+                tables.replace_partitions(cut, self._staged(name), _SEGMENT)
+            storage.make_marker(self.spark, marker)
+        staged = [tables.partitions(self.spark, self._staged(n), _SEGMENT) for n in self._tables]
+        return sorted(set().union(*staged))
+
+    def _release(self, number: int) -> None:
+        for name in self._tables:
+            staged = f"{self._staged(name)}/{_SEGMENT}={number}"
+            if storage.exists(self.spark, staged):
+                storage.move(self.spark, staged, f"{self.source(name).path}/{number:06d}")
+
+    def _segment_of_row(self) -> Column:
+        """Like the stops of a live stream, the cuts fall inside windows and not between them."""
         time = F.unix_micros(self._clock)
-        clocks = reduce(DataFrame.union, [t.select(self._clock) for t in self._topics.values()])
-        rows, first, last = clocks.agg(F.count("*"), F.min(time), F.max(time)).first()
-        if not rows:
-            return 1, F.lit(0)
-        capacity = ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        count = self._segments or max(2, math.ceil(rows / capacity))
-        length, window = (last - first) // count + 1, micros(WINDOW)
+        first, last = self._all_rows.agg(F.min(time), F.max(time)).fillna(0).first()
+        length, window = (last - first) // self._segments + 1, micros(WINDOW)
         if length > window:
             first, length = first - first % window + window // 2, length - length % window
         segment = F.floor((time - first) / length)
-        return count, F.greatest(F.least(segment, F.lit(count - 1)), F.lit(0))
+        return F.greatest(F.least(segment, F.lit(self._segments - 1)), F.lit(0))
 
     def _staged(self, name: str) -> str:
         return f"{self.folder}/unpublished/{name}"

@@ -1,5 +1,6 @@
 """Starting and supervising streaming queries."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.conventions import TRIGGER_INTERVAL
 from tillwatch.functions.times import interval_text
 from tillwatch.session import default_settings
+from tillwatch.sources import storage
 from tillwatch.sources.tables import WRITE_SETTINGS
 
 NO_PAUSE = timedelta(0)
@@ -48,6 +50,13 @@ class Runtime:
         """The checkpoint folder of the named query."""
         return f"{self.checkpoint_dir}/{name}"
 
+    def pinned(self, name: str, settings: dict) -> dict:
+        """Settings that saved state depends on: those given now, or those of the first start."""
+        path = f"{self.folder(name)}.json"
+        if not storage.exists(self.spark, path):
+            storage.write_text(self.spark, path, json.dumps(settings))
+        return json.loads(storage.read_text(self.spark, path))
+
     def start(
         self,
         name: str,
@@ -90,6 +99,12 @@ def all_or_none() -> Iterator[list[StreamingQuery]]:
         raise
 
 
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Block until each running query, in turn, has processed all that its source holds."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
     """Stop the queries. They can be resumed from their checkpoints."""
     for query in queries:

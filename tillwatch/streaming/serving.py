@@ -30,7 +30,11 @@ def upsert_revisions(revisions: DataFrame, path: str) -> None:
         F.col("loaded_at").alias("first_loaded_at"),
         utc_date("window_start").alias("window_date"),
     )
-    tables.upsert(_combine(rows), path, "window_date", lambda old, new: _combine(old.unionByName(new)))
+    tables.upsert(_combine(rows), path, "window_date", _merge)
+
+
+def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _combine(stored.unionByName(changes))
 
 
 def _combine(rows: DataFrame) -> DataFrame:
