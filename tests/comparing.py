@@ -1,6 +1,8 @@
-"""Comparing Spark results with SQL statements that DuckDB runs over the same Parquet files."""
+"""Looking at results, plans and stored files, and comparing results with SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,32 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def column(result: DataFrame, name: str) -> list:
+    """The values of one column, in the order in which Spark returns them."""
+    return result.select(name).toArrow()[name].to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files anywhere in a folder, with the time at which each was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
+
+
+def forget_last_commits(folder: Path) -> int:
+    """Leave each checkpoint in `folder` as a crash after its last write would; count them."""
+    logs = list(folder.rglob("commits"))
+    for log in logs:
+        last = max(int(file.name) for file in log.iterdir() if file.name.isdigit())
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+    return len(logs)
+
+
 def in_order(tuples) -> list[tuple]:
     """Sort rows that may hold nulls; floats, which may differ in the last digits, decide last."""
 

@@ -28,3 +28,9 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """The sample tables at their middle scale."""
+    return str(data_root / "sf0.01")

@@ -52,17 +52,27 @@ def _solve_directly(gateways: DataFrame, retries: DataFrame) -> DataFrame:
 
 
 def _solve_by_iteration(gateways: DataFrame, retries: DataFrame) -> DataFrame:
-    """Follow one more retry per pass. `undecided`, the chance of going deeper, bounds the error."""
-    is_hot = hot_keys(retries, ["gateway"])
-    values = gateways.withColumns({"eventual_success": F.lit(0.0), "undecided": F.lit(1.0)})
+    """Follow one more change of gateway per pass, until the chance of going deeper is negligible.
+
+    Retries at the same gateway only postpone the outcome. They are taken out of the counts, so
+    that a client stuck in a retry loop costs no further passes.
+    """
+    stays = F.col("origin") == F.col("gateway")
+    changes = retries.where(~stays)
+    states = gateways.join(retries.where(stays), "gateway", "left").select(
+        *gateways.columns, (F.col("attempts") - F.coalesce("retries", F.lit(0))).alias("exits")
+    )
     followed = ("eventual_success", "undecided")
+    means = {name: F.coalesce(name, F.lit(0.0)) / F.col("exits") for name in followed}
+    means["eventual_success"] += F.col("direct_success") * F.col("attempts") / F.col("exits")
+
+    is_hot = hot_keys(changes, ["gateway"])
+    values = states.withColumns({"eventual_success": F.lit(0.0), "undecided": F.lit(1.0)})
     while values.agg(F.max("undecided")).first()[0] > _TOLERANCE:
         onward = (
-            spread_join(retries, values, ["gateway"], is_hot=is_hot)
+            spread_join(changes, values, ["gateway"], is_hot=is_hot)
             .groupBy(F.col("origin").alias("gateway"))
             .agg(*[F.sum(F.col("retries") * F.col(name)).alias(name) for name in followed])
         )
-        means = {name: F.coalesce(name, F.lit(0.0)) / F.col("attempts") for name in followed}
-        means["eventual_success"] += F.col("direct_success")
-        values = materialize(gateways.join(onward, "gateway", "left").withColumns(means))
-    return values.drop("undecided")
+        values = materialize(states.join(onward, "gateway", "left").withColumns(means))
+    return values.drop("exits", "undecided")

@@ -41,7 +41,8 @@ def root_causes(
     customer is scored by how unlikely its failures are at the rates seen outside incidents. The
     best is named, its payments are set aside, and the rest is searched again, so causes never
     overlap. A cause needs `min_failures` too, and a customer `min_share` of the incident's
-    failures. After the first, a cause is named only if it stands out from chance.
+    failures. After the first, a cause is named only if its likelihood ratio exceeds the number of
+    combinations searched, as the best of many looks suspicious by chance alone.
     """
     cells = materialize(_incident_cells(payments, orders, min_failures))
     cells = materialize(_without_minor_customers(cells, min_share))
@@ -50,7 +51,7 @@ def root_causes(
     for rank in range(2, max_causes + 1):
         cells = _unexplained(cells, found)
         best = _best_combination(cells, min_failures).withColumn("cause_rank", F.lit(rank))
-        found = materialize(best.where(F.col("score") > _CONDITION_COST))
+        found = materialize(best.where(F.col("score") > F.log("searched")))
         causes = causes.unionByName(found)
     return causes.join(totals, _INCIDENT).select(
         *_INCIDENT,
@@ -165,15 +166,16 @@ def _best_combination(cells: DataFrame, min_failures: int) -> DataFrame:
         for size in range(1, len(_DIMENSIONS) + 1)
         for subset in combinations(_DIMENSIONS, size)
     ]
-    scored = (
+    candidates = (
         cells.groupingSets(subsets, *_INCIDENT, *_DIMENSIONS)
         .agg(*_summed_counts(), F.grouping("customer_id").alias("any_customer"))
         .where(F.isnotnull("customer_id") | (F.col("any_customer") == 1))
-        .where((failures > expected) & (failures >= min_failures))
-        .withColumn("score", F.round(evidence - _CONDITION_COST * conditions, 6))
     )
+    searched = candidates.groupBy(*_INCIDENT).agg(F.count("*").alias("searched"))
+    score = F.round(evidence - _CONDITION_COST * conditions, 6).alias("score")
+    scored = candidates.where((failures > expected) & (failures >= min_failures)).select("*", score)
     order = [F.desc("score"), *[F.asc_nulls_last(name) for name in _DIMENSIONS]]
-    return top_per_key(scored, _INCIDENT, order, 1, "cause_rank")
+    return top_per_key(scored, _INCIDENT, order, 1, "cause_rank").join(searched, _INCIDENT)
 
 
 def _unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:

@@ -33,12 +33,13 @@ def segment_customers(traits: DataFrame, segments: int = 4, seed: int = 0) -> Da
     points, each weighted by its number of customers.
     """
     traits = materialize(traits)
-    if traits.isEmpty():
-        return traits.withColumn("segment", F.lit(0))
     point = _standardised(traits, [F.col("avg_items"), F.col("paid_share"), F.log("order_count")])
     points = traits.groupBy(point.alias("features")).count()
     with cached(points.withColumn("features", array_to_vector(F.col("features")))) as weighted:
-        model = _fit(weighted, min(segments, weighted.count()), seed)
+        segments = min(segments, weighted.count())
+        if segments < 2:
+            return traits.withColumn("segment", F.lit(0))
+        model = _fit(weighted, segments, seed)
     located = traits.withColumn("features", array_to_vector(point))
     return model.transform(located).drop("features")
 
@@ -55,9 +56,7 @@ def _standardised(rows: DataFrame, features: list[Column]) -> Column:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """K-means can end with an empty cluster; it is then started again from other centres."""
-    learner = KMeans(
-        k=max(segments, 2), weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3
-    )
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3)
     for start in range(_MAX_STARTS):
         model = learner.setSeed(seed + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.conventions import FAILURE, TIMEOUT
 from tillwatch.functions.measures import failed, money_sum, succeeded
 from tillwatch.operators.ordered import first_per_key, with_history
-from tillwatch.operators.slices import balanced_slices
+from tillwatch.operators.skew import split_hot
+from tillwatch.operators.slices import Slicing, balanced_slices, whole_keys
 from tillwatch.schemas import MONEY_TOTAL
 from tillwatch.session import shuffle_width
 
@@ -30,14 +31,20 @@ def attempts_in_sequence(payments: DataFrame) -> DataFrame:
     `previous` is the gateway and status of the order's attempt before this one.
     """
     success = succeeded().cast("int")
-    attempts = with_history(
-        distinct_attempts(payments),
-        ["order_id"],
-        ATTEMPT_ORDER,
-        balanced_slices(payments, ["order_id"], ATTEMPT_ORDER[:2]),
-        previous=["gateway", "status"],
-        totals={"successes": success},
-    )
+    slices = balanced_slices(payments, ["order_id"], ATTEMPT_ORDER[:2])
+
+    def in_sequence(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        return with_history(
+            distinct_attempts(rows),
+            ["order_id"],
+            ATTEMPT_ORDER,
+            slicing,
+            previous=["gateway", "status"],
+            totals={"successes": success},
+        )
+
+    ordinary, hot = split_hot(payments, ["order_id"], slices.is_cut)
+    attempts = in_sequence(ordinary, whole_keys()).union(in_sequence(hot, slices))
     return attempts.withColumn("was_paid", F.col("successes") > success).drop("successes")
 
 
@@ -48,6 +55,11 @@ def attempts_until_paid(payments: DataFrame) -> DataFrame:
 
 def order_outcomes(payments: DataFrame) -> DataFrame:
     """One row per order: how often and where it was tried, how that ended and when it was paid."""
+    ordinary, hot = split_hot(payments, ["order_id"])
+    return _outcomes(ordinary).union(_outcomes(hot))
+
+
+def _outcomes(payments: DataFrame) -> DataFrame:
     per_gateway = (
         distinct_attempts(payments)
         .groupBy("order_id", "gateway")

@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and shape."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     renamings = []
     links = edges.where(F.col("node") != F.col("peer"))
-    while not links.isEmpty():
-        renamings.append(materialize(_leaders(links, len(renamings), links_per_chunk)))
+    while remaining := links.count():
+        chunks = links.coalesce(math.ceil(remaining / links_per_chunk))
+        renamings.append(materialize(_leaders(chunks, len(renamings), links_per_chunk)))
         links = materialize(_renamed(links, renamings[-1]))
     if not renamings:
         return links.toDF("node", "leader")

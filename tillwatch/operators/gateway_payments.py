@@ -12,6 +12,7 @@ from tillwatch.operators.ordered import top_per_key, with_history, with_trailing
 from tillwatch.operators.slices import balanced_slices, daily_slices
 
 BURST_LENGTH = 10
+SILENCE = timedelta(minutes=15)
 
 
 def failure_bursts(
@@ -41,7 +42,7 @@ def failure_bursts(
     )
 
 
-def silences(payments: DataFrame, min_gap: timedelta = timedelta(minutes=15)) -> DataFrame:
+def silences(payments: DataFrame, min_gap: timedelta = SILENCE) -> DataFrame:
     """Stretches of more than `min_gap` between two payments of a gateway.
 
     No silence fits inside a period as long as `min_gap`, so the first and last time of each such

@@ -14,12 +14,14 @@ from tillwatch.operators.metrics import GATEWAY_WINDOW
 from tillwatch.operators.ordered import with_history
 from tillwatch.operators.slices import daily_slices
 
+SPIKE_HISTORY = 6
+
 
 def volume_spikes(
     metrics: DataFrame,
     min_count: int = 50,
     factor: float = 2,
-    history: int = 6,
+    history: int = SPIKE_HISTORY,
     window: timedelta = WINDOW,
 ) -> DataFrame:
     """Windows with at least `min_count` payments and `factor` times the recent mean.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import named
 from tillwatch.functions.times import MICROSECOND, shifted
-from tillwatch.operators.slices import SLICE, TASKS, balanced_slices
+from tillwatch.operators.slices import SLICE, TASKS, Slicing, balanced_slices
 
 
 def first_per_key(
@@ -45,7 +45,7 @@ def with_history(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: Column,
+    slices: Slicing,
     *,
     previous: Sequence[str] = (),
     totals: Mapping[str, Column] | None = None,
@@ -70,7 +70,7 @@ def with_history(
         carried["previous"] = F.lag(F.max_by("previous", F.struct(*order))).over(by_slice)
         history["previous"] = F.lag("previous").over(by_row)
 
-    sliced = rows.select("*", slices).withColumns(own)
+    sliced = slices.assign(rows).withColumns(own)
     opened = _with_openings(sliced, [*keys, SLICE], carried)
     return opened.withColumns(history).where(F.isnotnull(order[0])).drop(SLICE, TASKS)
 
@@ -103,9 +103,8 @@ def with_trailing_totals(
     slices = balanced_slices(moves(rows if like is None else like), keys, ["_at"])
     signed = {name: F.when(leaves, -value).otherwise(value) for name, value in totals.items()}
     content = F.struct(*(name for name in rows.columns if name not in keys))
-    sliced = moves(rows).select("*", slices)
     # A slice with several tasks holds a single instant, whose rows need no order among each other.
-    sliced = sliced.select(
+    sliced = slices.assign(moves(rows)).select(
         *keys,
         SLICE,
         F.pmod(F.hash(content), TASKS).alias("_task"),

@@ -45,6 +45,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -
     return digest.isin(frequent_values(rows, digest, share))
 
 
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], is_hot: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by `keys`, and the rows of hot keys as they lie.
+
+    Any number of per-key steps on the first part share that one shuffle. On the second they must
+    narrow the key down gradually, with a shuffle each.
+    """
+    if is_hot is None:
+        is_hot = hot_keys(rows, keys)
+    return rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,15 +1,15 @@
 """Cutting the sorted rows of a key into slices that different tasks can work on.
 
-A slicing is a generator column. It gives each row a `SLICE` number that never falls along the
-order of its key, or null if the key stays whole, and the number of `TASKS` that slice deserves.
-Where the cuts fall decides how evenly the work is shared. It never affects a result.
+A slicing gives each row a `SLICE` number that never falls along the order of its key, or null if
+the key stays whole, and the number of `TASKS` that this slice deserves. Where the cuts fall
+decides how evenly the work is shared. It never affects a result.
 """
 
-import operator
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY, period_index
@@ -20,67 +20,99 @@ SLICE, TASKS = "_slice", "_tasks"
 
 _CUTS_PER_TASK = 16
 _MAX_CUTS = 32_768
-_CUTS_OF_A_LARGE_KEY = 4
 _CUT_TEXT_LENGTH = 64
+# A key or an instant that is picked this often holds a good part of what one task should get.
+_MANY_CUTS = 4
 
 
-def daily_slices(time: str) -> Column:
-    """One slice per day, for tables that have at most a row per key and window of time."""
-    return F.inline(F.array(_slice(period_index(time, DAY), F.lit(1))))
+@dataclass(frozen=True)
+class Slicing:
+    """`assign` adds the two columns to a table; `is_cut` holds for the rows of keys it cuts."""
 
+    assign: Callable[[DataFrame], DataFrame]
+    is_cut: Column
 
-def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Slices of about equal size for the large keys of `rows`. `order` starts with a timestamp.
 
-    As in a range partitioning, the cuts are rows picked at random, so they are dense wherever the
-    rows are, even within one microsecond. Rows that tie in all of `order` get a slice of their
-    own, with more `TASKS` the more of them there are. The slicing also fits any table derived
-    from `rows`, which spares computing that table just to cut it.
-    """
-    key, time = F.xxhash64(*keys), F.unix_micros(order[0])
-    place = [key.alias("key"), time.alias("time"), *order[1:]]
-    large_keys, cuts, size = _pick_cuts(rows.select(*place))
-    halvings = F.lit([2**power for power in reversed(range(max(size, 1).bit_length()))])
+def whole_keys() -> Slicing:
+    """No slices, for keys that are known to be small."""
+    columns = {SLICE: F.lit(None).cast("int"), TASKS: F.lit(1)}
+    return Slicing(lambda rows: rows.withColumns(columns), F.lit(False))
 
-    def count_cuts(compare: Callable[[Column, Column], Column], row: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            is_passed = compare(F.get(cuts, count + step - 1), row)
-            return F.when(is_passed, count + step).otherwise(count)
 
-        return F.aggregate(halvings, F.lit(0), advance)
+def slices_by(number: Column) -> Slicing:
+    """One slice for each value of an expression that is known to cover few rows of a key."""
+    return Slicing(lambda rows: _with_slice(rows, number, F.lit(1)), F.lit(True))
 
-    def locate(row: Column) -> Column:
-        def describe(before: Column) -> Column:
-            up_to = F.when(F.get(cuts, before) == row, count_cuts(operator.le, row))
-            tied = F.coalesce(up_to - before, F.lit(0))
-            return _slice(2 * before + tied, tied + 1)
-
-        return F.transform(F.array(count_cuts(operator.lt, row)), describe)[0]
-
-    # A one-element `transform` names a value, so that it is computed once however often it is used.
-    located = F.transform(F.array(F.struct(*place)), locate)
-    return F.inline_outer(F.when(key.isin(large_keys), located))
 
+def daily_slices(time: str) -> Slicing:
+    """One slice per day, for tables that have at most a row per key and window of time."""
+    return slices_by(period_index(time, DAY))
 
-def _slice(number: Column, tasks: Column) -> Column:
-    return F.struct(number.alias(SLICE), tasks.alias(TASKS))
 
+def balanced_slices(model: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
+    """Slices of about equal size for the large keys of `model`. `order` starts with a timestamp.
 
-def _pick_cuts(places: DataFrame) -> tuple[list[int], Column, int]:
-    """The keys large enough to cut, their cuts as a sorted constant array, and its length."""
+    As in a range partitioning, the cuts are rows picked at random, so they are dense wherever the
+    rows are, even within one microsecond. Rows that tie in all of `order` get a slice of their
+    own, with more `TASKS` the more of them there are. The slicing also fits any table derived
+    from `model`, which spares computing that table just to cut it.
+    """
+    key, time = F.xxhash64(*keys), F.unix_micros(order[0]).alias("time")
+    places = model.select(key.alias("key"), time, *order[1:])
+    picked = _pick_places(places)
+    if not picked:
+        return whole_keys()
+    is_large = key.isin(sorted({row.key for row in picked}))
+
+    # Times alone are compared much faster. The rest of the order is needed for a crowded instant.
+    place, place_type, cuts = time, "long", Counter(row.time for row in picked)
+    if order[1:] and max(cuts.values()) >= _MANY_CUTS:
+        place, place_type = F.struct(time, *order[1:]), places.drop("key").schema.simpleString()
+        cuts = Counter(row.json for row in picked)
+
+    def locate(rows: DataFrame) -> DataFrame:
+        before = F.col("_before")
+        is_on_cut = F.get(_constant_array(cuts, place_type), before).eqNullSafe(F.col("_place"))
+        number = F.when(is_large, 2 * before + is_on_cut.cast("int"))
+        tasks = F.when(is_large & is_on_cut, F.get(_constant_array(cuts.values(), "int"), before))
+        counted = _count_cuts_before(rows.withColumn("_place", place), list(cuts), place_type)
+        return _with_slice(counted, number, tasks.otherwise(1)).drop("_place", "_before")
+
+    return Slicing(locate, is_large)
+
+
+def _pick_places(places: DataFrame) -> list[Row]:
+    """A bounded number of random places of the large keys, in order: `key`, `time` and `json`."""
     wanted = min(_CUTS_PER_TASK * shuffle_width(places.sparkSession), _MAX_CUTS)
     bounded = [
         F.substring(f.name, 1, _CUT_TEXT_LENGTH).alias(f.name) if f.dataType == TEXT else f.name
-        for f in places.schema
+        for f in places.schema[1:]
     ]
     picked = (
         places.sample(wanted / max(places.count(), wanted), seed=0)
-        .orderBy(*places.columns)
-        .select("key", F.to_json(F.struct(*bounded)))
+        .orderBy(*places.columns[1:])
+        .select("key", "time", F.to_json(F.struct(*bounded)).alias("json"))
         .take(2 * wanted)
     )
-    cuts_per_key = Counter(key for key, _ in picked)
-    large_keys = {key for key, count in cuts_per_key.items() if count >= _CUTS_OF_A_LARGE_KEY}
-    cuts = [cut for key, cut in picked if key in large_keys]
-    array = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{places.schema.simpleString()}>")
-    return sorted(large_keys), array, len(cuts)
+    per_key = Counter(row.key for row in picked)
+    return [row for row in picked if per_key[row.key] >= _MANY_CUTS]
+
+
+def _count_cuts_before(rows: DataFrame, cuts: list[str | int], cut_type: str) -> DataFrame:
+    """Add `_before`, the number of cuts below `_place`. A binary search finds it bit by bit."""
+    before = F.lit(0)
+    for power in reversed(range(len(cuts).bit_length())):
+        pivots = _constant_array(cuts[2**power - 1 :: 2 ** (power + 1)], cut_type)
+        bit = F.when(F.get(pivots, before) < F.col("_place"), 1).otherwise(0)
+        rows, before = rows.withColumn("_before", 2 * before + bit), F.col("_before")
+    return rows
+
+
+def _with_slice(rows: DataFrame, number: Column, tasks: Column) -> DataFrame:
+    """Through a generator, so that a filter on the slice is not rewritten to compute it again."""
+    return rows.select("*", F.inline(F.array(F.struct(number.alias(SLICE), tasks.alias(TASKS)))))
+
+
+def _constant_array(json_values: Iterable[str | int], element_type: str) -> Column:
+    """One literal for the whole array; a literal per element would take seconds to plan."""
+    return F.from_json(F.lit(f"[{','.join(map(str, json_values))}]"), f"array<{element_type}>")

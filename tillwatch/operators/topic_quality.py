@@ -25,8 +25,8 @@ CANDIDATE_THRESHOLD_SECONDS = (30, 60, 120, 300, 600, 3600)
 
 
 def by_topic(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """The messages of several topics in one table, with the topic's name in `topic`."""
-    tagged = [messages.withColumn("topic", F.lit(name)) for name, messages in topics.items()]
+    """The rows of several topics in one table, with the topic's name in `topic`."""
+    tagged = [rows.select(F.lit(name).alias("topic"), "*") for name, rows in topics.items()]
     return reduce(DataFrame.unionByName, tagged)
 
 

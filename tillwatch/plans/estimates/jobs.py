@@ -38,8 +38,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and customers that make up half a percent or more of their topic."""
     topics = read_topics(spark, data_dir)
-    flooding = by_topic({name: sketches.flooding_keys(rows) for name, rows in topics.items()})
-    return flooding.select("topic", "key_text", "topic_messages", "approx_messages")
+    return by_topic({name: sketches.flooding_keys(rows) for name, rows in topics.items()})
 
 
 def approx_already_archived(

@@ -10,7 +10,7 @@ WITH messages AS (
     FROM texts
 )
 SELECT
-    topic, msg_partition, msg_offset, msg_value, ingest_ts, payload,
+    topic, msg_partition, msg_offset, msg_key, msg_value, ingest_ts, payload,
     payload IS NULL AS is_malformed,
     payload ->> 'event_id' AS event_id,
     payload ->> 'event_type' AS event_type,

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.conventions import REQUIRED_PAYMENT_FIELDS
-from tillwatch.operators import archive_quality, log_audit, metrics, parsing, routing, topic_quality
-from tillwatch.schemas import ORDER_FIELDS, PAYMENT_FIELDS
+from tillwatch.operators import (
+    archive_quality,
+    delivery,
+    log_audit,
+    metrics,
+    parsing,
+    routing,
+    topic_quality,
+)
+from tillwatch.schemas import ORDER, ORDER_FIELDS, PAYMENT_FIELDS
 from tillwatch.sources.tables import read_table, read_topics
 
 
@@ -41,6 +49,29 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_quality.partition_load(topic_quality.by_topic(read_topics(spark, data_dir)))
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose key is missing or not their payload's id, which breaks per-key ordering."""
+    topics = read_topics(spark, data_dir)
+    payments = parsing.parse_payments(topics["payments"], ["order_id"])
+    orders = parsing.decode(topics["orders"], ORDER, ["customer_id"])
+    audits = {
+        "payments": delivery.key_audit(payments, "order_id"),
+        "orders": delivery.key_audit(orders, "customer_id"),
+    }
+    return topic_quality.by_topic(audits)
+
+
+def partition_clock_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far arrival times run backwards within each partition, for sizing the watermark."""
+    return delivery.clock_disorder(topic_quality.by_topic(read_topics(spark, data_dir)))
+
+
+def redelivery_memory_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redeliveries that live deduplication would catch and miss with each length of memory."""
+    on_time = routing.accepted(routing.classify(_payment_events(spark, data_dir)))
+    return delivery.memory_sweep(on_time)
+
+
 def deduplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment archive with one row per event id, and how many copies each event had."""
     return archive_quality.deduplicate(read_table(spark, data_dir, "payment_archive"))

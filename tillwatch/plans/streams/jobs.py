@@ -162,6 +162,26 @@ def stream_health_alerts(
     return raised.read(spark, alerts.HEALTH_ALERT)
 
 
+def stream_volume_spikes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
+    """Raise an alert when a finished window has 50 payments and twice the recent level."""
+    replay = _replay(spark, data_dir, output_dir, segments, close=True)
+    routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("spike_alerts")
+    replay.play(partial(alerts.start_spike_alerts, routed, raised))
+    return raised.read(spark, alerts.SPIKE_ALERT)
+
+
+def stream_silence_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
+    """Raise an alert while a gateway is silent, once 15 minutes have passed without a payment."""
+    replay = _replay(spark, data_dir, output_dir, segments)
+    routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("silence_alerts")
+    replay.play(partial(alerts.start_silence_alerts, routed, raised))
+    return raised.read(spark, alerts.SILENCE_ALERT)
+
+
 def stream_retry_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:

@@ -83,10 +83,7 @@ class Endpoint:
                 rows.write.save(self.path, self.format, "append", **self.options)
 
     def _records(self, rows: DataFrame) -> DataFrame:
-        """A topic takes each row as a JSON `value`, unless the row brings its own."""
-        if self.format != KAFKA or "value" in rows.columns:
-            return rows
-        return rows.select(F.to_json(F.struct("*"), _RECORD_JSON).alias("value"))
+        return to_kafka(rows) if self.format == KAFKA else rows
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -98,3 +95,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("ingest_ts"),
     )
+
+
+def to_kafka(rows: DataFrame) -> DataFrame:
+    """Each row as a record whose `value` is its JSON, unless the rows bring a `value` along."""
+    if "value" in rows.columns:
+        return rows
+    return rows.select(F.to_json(F.struct("*"), _RECORD_JSON).alias("value"))

@@ -1,4 +1,4 @@
-"""Live signs of gateway trouble: sliding failure rates, failure bursts and health changes."""
+"""Live signs of gateway trouble: failure rates and bursts, health changes, spikes and silences."""
 
 from datetime import timedelta
 from functools import partial
@@ -10,12 +10,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from tillwatch.conventions import ARRIVAL_ORDER, GREEN, WINDOW
 from tillwatch.functions.measures import failed
-from tillwatch.functions.times import MINUTE
+from tillwatch.functions.times import MINUTE, interval_text, utc_date
 from tillwatch.operators import routing
 from tillwatch.operators.dashboard import gateway_health
-from tillwatch.operators.gateway_payments import BURST_LENGTH
-from tillwatch.operators.metrics import gateway_metrics
-from tillwatch.operators.ordered import top_per_key, with_history
+from tillwatch.operators.gateway_payments import BURST_LENGTH, SILENCE
+from tillwatch.operators.gateway_trends import SPIKE_HISTORY, volume_spikes
+from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
+from tillwatch.operators.ordered import first_per_key, top_per_key, with_history
 from tillwatch.operators.skew import join_summary
 from tillwatch.operators.slices import balanced_slices, daily_slices
 from tillwatch.schemas import COUNT, GATEWAY_LOG, INSTANT, TEXT, schema_of
@@ -55,6 +56,11 @@ HEALTH_ALERT = schema_of(
 )
 _LAST_LEVEL = schema_of(gateway=TEXT, window_start=INSTANT, level=TEXT)
 
+_VOLUME = schema_of(window_start=INSTANT, gateway=TEXT, total_payments=COUNT)
+SPIKE_ALERT = StructType([*_VOLUME, *schema_of(baseline=DoubleType())])
+
+SILENCE_ALERT = schema_of(gateway=TEXT, active_since=INSTANT, silent_since=INSTANT, payments=COUNT)
+
 
 def start_sliding_failure_rate(
     routed: DataFrame,
@@ -134,3 +140,42 @@ def find_level_changes(closed: DataFrame, last_levels: DataFrame) -> tuple[DataF
         F.max_by("level", "window_start").alias("level"),
     )
     return changes.select(*HEALTH_ALERT.names), levels
+
+
+def start_spike_alerts(routed: DataFrame, target: Endpoint, runtime: Runtime) -> StreamingQuery:
+    """Append an alert for each window that closes with far more payments than those before it."""
+    closed = gateway_metrics(on_time_events(routed)).select(*_VOLUME.names)
+    volumes = BatchFolders(runtime.spark, runtime.folder("recent_volumes"), _VOLUME)
+    writer = carrying_writer(closed, find_spikes, volumes, target)
+    return runtime.start("spike_alerts", writer, emits_on_watermark=True)
+
+
+def find_spikes(closed: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spikes among newly closed windows, and each gateway's first and latest windows."""
+    windows = closed.unionByName(earlier)
+    spikes = volume_spikes(windows).join(closed, list(GATEWAY_WINDOW), "semi")
+    first = first_per_key(windows, ["gateway"], ["window_start"])
+    latest = top_per_key(windows, ["gateway"], [F.desc("window_start")], SPIKE_HISTORY, "age")
+    return spikes, first.union(latest.drop("age")).distinct()
+
+
+def start_silence_alerts(
+    routed: DataFrame, target: Endpoint, runtime: Runtime, gap: timedelta = SILENCE
+) -> StreamingQuery:
+    """Append an alert once no accepted payment of a gateway has arrived for more than `gap`.
+
+    It is raised while the silence lasts, by the other traffic moving the broker's clock on. The
+    `payments` since `active_since` tell an outage from a gateway that is rarely used anyway.
+    """
+    spells = (
+        routing.accepted(routed)
+        .groupBy("gateway", F.session_window("ingest_ts", interval_text(gap)))
+        .agg(
+            F.min("ingest_ts").alias("active_since"),
+            F.max("ingest_ts").alias("silent_since"),
+            F.count("*").alias("payments"),
+        )
+        .select(*SILENCE_ALERT.names, utc_date("silent_since").alias("silence_date"))
+    )
+    writer = target.appender(spells, "silence_date")
+    return runtime.start("silence_alerts", writer, emits_on_watermark=True)

@@ -32,6 +32,8 @@ from tillwatch.streaming.runtime import Runtime, all_or_none, supervise
 EXTRA_OUTPUTS = {
     "burst_alerts": alerts.start_burst_alerts,
     "health_alerts": alerts.start_health_alerts,
+    "spike_alerts": alerts.start_spike_alerts,
+    "silence_alerts": alerts.start_silence_alerts,
     "sliding_log": alerts.start_sliding_failure_rate,
     "deduplicated_payments": deduplication.start_deduplication,
     "deduplicated_log": deduplication.start_deduplicated_log,
@@ -45,9 +47,13 @@ _ENDPOINTS = ("source", "bronze", "dead_letters", "gateway_log", "dead_letter_lo
 class MonitorConfig:
     """Everything that differs between two installations of the monitor.
 
-    With `wall_clock`, a payment is late by the time at which it is first processed instead of the
-    time at which the broker took it. Any backlog, such as after downtime, is then late. `extras`
-    says where to write any of the `EXTRA_OUTPUTS`.
+    Each output reads the source for itself. With `journal`, the source is read and parsed only
+    once, into a Parquet table beside the checkpoints, and the outputs follow that.
+
+    With `wall_clock`, which implies a journal, a payment is late by the time at which it is first
+    processed instead of the time at which the broker took it. Any backlog is then late.
+
+    `extras` says where to write any of the `EXTRA_OUTPUTS`.
     """
 
     source: Endpoint
@@ -59,6 +65,7 @@ class MonitorConfig:
     trigger: timedelta = TRIGGER_INTERVAL
     window: timedelta = WINDOW
     intake: Intake = Intake()
+    journal: bool = False
     wall_clock: bool = False
     extras: Mapping[str, Endpoint] = field(default_factory=dict)
 
@@ -88,8 +95,12 @@ def start_monitor(
     """Start or resume all outputs. With `drain` they end once the source is worked off."""
     runtime = Runtime(spark, config.checkpoint_dir, config.trigger, drain)
     messages, window = config.source.read_stream(spark), config.window
+    if config.wall_clock:
+        # The clock is read once for all outputs. If each looked for itself, a payment could be on
+        # time for the dead letters but late for bronze a minute afterwards, and be stored nowhere.
+        messages = messages.withColumn("ingest_ts", F.current_timestamp())
     with all_or_none() as queries:
-        if config.wall_clock:
+        if config.journal or config.wall_clock:
             journal, events = _start_journal(messages, runtime)
             queries.append(journal)
             if drain:
@@ -160,12 +171,8 @@ def ledger(counts: DataFrame) -> DataFrame:
 
 
 def _start_journal(messages: DataFrame, runtime: Runtime) -> tuple[StreamingQuery, DataFrame]:
-    """Stamp each message with the wall clock once, for all outputs to read.
-
-    If each output looked at the clock itself, a payment could be on time for the dead letters but
-    late for bronze a minute afterwards, and would be stored nowhere.
-    """
-    events = parse_payments(messages.withColumn("ingest_ts", F.current_timestamp()))
+    """The query that stores every parsed message, and the stream of what it has stored."""
+    events = parse_payments(messages)
     entries = events.withColumns(
         {
             "msg_value": F.when(F.col("is_malformed"), F.col("msg_value")),
