@@ -89,6 +89,7 @@ def _orders(draw: Random) -> list[dict]:
     ]
     rows += [row | {draw.choice(list(row)): None} for row in draw.choices(rows, k=50)]
     rows += [order(f"bulk{n}", at(hours=12), customer_id="guest") for n in range(120)]
+    rows += [order(name, customer_id=f"c{n}") for name in ("hot", "doomed") for n in range(10, 70)]
     return rows + [order("copied")] * 100 + [dict.fromkeys(order())] + draw.choices(rows, k=20)
 
 

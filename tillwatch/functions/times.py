@@ -56,8 +56,3 @@ def period_index(time: Column | str, length: timedelta) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of `time`."""
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
-
-
-def utc_hour_of_day(time: Column | str) -> Column:
-    """The UTC hour of `time`, 0 to 23."""
-    return F.pmod(period_index(time, HOUR), F.lit(24)).cast("int")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded
-from tillwatch.session import cached
 from tillwatch.sources.tables import materialize
 
 _MAX_STARTS = 10
@@ -34,12 +33,11 @@ def segment_customers(traits: DataFrame, segments: int = 4, seed: int = 0) -> Da
     """
     traits = materialize(traits)
     point = _standardised(traits, [F.col("avg_items"), F.col("paid_share"), F.log("order_count")])
-    points = traits.groupBy(point.alias("features")).count()
-    with cached(points.withColumn("features", array_to_vector(F.col("features")))) as weighted:
-        segments = min(segments, weighted.count())
-        if segments < 2:
-            return traits.withColumn("segment", F.lit(0))
-        model = _fit(weighted, segments, seed)
+    points = materialize(traits.groupBy(point.alias("features")).count())
+    segments = min(segments, points.count())
+    if segments < 2:
+        return traits.withColumn("segment", F.lit(0))
+    model = _fit(points.withColumn("features", array_to_vector(F.col("features"))), segments, seed)
     located = traits.withColumn("features", array_to_vector(point))
     return model.transform(located).drop("features")
 

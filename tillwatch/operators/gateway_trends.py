@@ -1,21 +1,25 @@
 """Gateway behaviour over many windows. The input has one current row per window and gateway."""
 
+import math
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwatch.conventions import AMBER_RATE, RED_RATE, WINDOW
-from tillwatch.functions.measures import named
-from tillwatch.functions.times import DAY, period_index, period_start, shifted
+from tillwatch.functions.times import period_index, shifted
 from tillwatch.operators.metrics import GATEWAY_WINDOW
 from tillwatch.operators.ordered import with_history
 from tillwatch.operators.slices import daily_slices
+from tillwatch.sources.tables import materialize
 
 SPIKE_HISTORY = 6
 
+# What is left of a rate after a block of windows: far too little to reach the block after next.
+_DECAY_PER_BLOCK = 1e-250
+
 
 def volume_spikes(
     metrics: DataFrame,
@@ -113,56 +117,42 @@ def failure_rate_drift(
     """Each window's exponentially smoothed failure rate and its accumulated excess failures.
 
     The excess is a CUSUM: failures beyond `tolerated_rate` add to it, and it never falls below 0.
-    Both figures depend on all earlier windows, yet days are worked out in parallel: every window
-    is first expressed relative to the start of its day, and one row per day then yields those
-    starting values.
+    Both recurrences are written as running sums, which can be split over tasks. The excess is the
+    running surplus minus its lowest value so far. The smoothed rate is a sum of terms scaled up by
+    the decay that they have been spared; blocks keep that scale within the range of a double.
     """
-    if not 0 < weight <= 0.9:
-        raise ValueError("weight must be above 0 and at most 0.9")
-    exact = DecimalType(28, max(0, -tolerated_rate.as_tuple().exponent))
-    surplus = F.col("failed_payments") - F.col("total_payments") * F.lit(tolerated_rate)
-    windows = _relative_to_day(metrics, weight, surplus.cast(exact))
-
-    def advance(state: Column, change: Column) -> Column:
-        smoothed = state["smoothed_rate"] * change["decay"] + change["added_rate"]
-        excess = F.greatest(state["excess_failures"] + change["surplus"], change["own_excess"])
-        return F.struct(*named({"smoothed_rate": smoothed, "excess_failures": excess.cast(exact)}))
-
-    days = windows.groupBy("gateway", "day").agg(
-        F.max_by("change", "window_start").alias("change"),
-        F.min_by("failure_rate", "window_start").alias("first_rate"),
-    )
-    in_order = Window.partitionBy("gateway").orderBy("day")
-    earlier = F.collect_list("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    origin = F.struct(
-        F.first("first_rate").over(in_order).alias("smoothed_rate"),
-        F.lit(0).cast(exact).alias("excess_failures"),
-    )
-    mornings = days.select("gateway", "day", earlier.alias("earlier"), origin.alias("origin"))
-    mornings = mornings.select(
-        "gateway", "day", F.aggregate("earlier", "origin", advance).alias("morning")
-    )
-    return (
-        windows.join(mornings, ["gateway", "day"])
-        .withColumn("state", advance(F.col("morning"), F.col("change")))
-        .select("gateway", "window_start", "state.*")
-        .withColumn("is_drifting", F.col("excess_failures") >= alarm_at)
+    if not 0 < weight < 1:
+        raise ValueError("weight must be between 0 and 1")
+    block_rows = math.ceil(math.log(_DECAY_PER_BLOCK, 1 - weight))
+    position, decay = F.col("position"), F.col("decay")
+    totals = {
+        "position": F.lit(1),
+        "surplus": F.col("failed_payments") - F.col("total_payments") * F.lit(tolerated_rate),
+    }
+    slices = daily_slices("window_start")
+    own_weight = F.when(position == 1, 1.0).otherwise(weight)
+    windows = materialize(
+        with_history(metrics, ["gateway"], ["window_start"], slices, totals=totals)
+        .withColumn("block", F.floor(position / block_rows))
+        .withColumn("decay", F.pow(F.lit(1 - weight), position % block_rows))
+        .withColumn("term", F.col("failure_rate") * own_weight / decay)
+        .select(*GATEWAY_WINDOW, "block", "decay", "term", "surplus")
     )
 
-
-def _relative_to_day(metrics: DataFrame, weight: float, surplus: Column) -> DataFrame:
-    """Add `change`: what the day's windows up to this one do to the smoothed rate and excess."""
-    today = Window.partitionBy("gateway", "day").orderBy("window_start")
-    decay = F.col("decay")
-    change = F.struct(
-        decay,
-        (decay * F.sum(F.col("failure_rate") * weight / decay).over(today)).alias("added_rate"),
-        "surplus",
-        (F.col("surplus") - F.min("surplus").over(today)).alias("own_excess"),
+    block = ["gateway", "block"]
+    by_block = Window.partitionBy("gateway").orderBy("block")
+    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    inheritances = windows.groupBy(*block).agg(
+        F.lag(F.sum("term") * (1 - weight) ** block_rows, 1, 0.0).over(by_block).alias("inherited"),
+        F.min(F.min("surplus")).over(earlier_blocks).alias("earlier_low"),
     )
-    return (
-        metrics.withColumn("day", period_start("window_start", DAY))
-        .withColumn("decay", F.pow(F.lit(1 - weight), F.row_number().over(today)))
-        .withColumn("surplus", F.sum(surplus).over(today))
-        .select("gateway", "day", "window_start", "failure_rate", change.alias("change"))
+    so_far = Window.partitionBy(*block).orderBy("window_start")
+    lowest = F.least(F.lit(0), "earlier_low", F.min("surplus").over(so_far))
+    exact = DecimalType(28, max(0, -tolerated_rate.as_tuple().exponent))
+    drift = windows.join(inheritances, block).select(
+        "gateway",
+        "window_start",
+        (decay * (F.col("inherited") + F.sum("term").over(so_far))).alias("smoothed_rate"),
+        (F.col("surplus") - lowest).cast(exact).alias("excess_failures"),
     )
+    return drift.withColumn("is_drifting", F.col("excess_failures") >= alarm_at)

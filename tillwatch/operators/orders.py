@@ -14,7 +14,7 @@ from tillwatch.functions.measures import failed, money_sum, succeeded
 from tillwatch.functions.times import HOUR, micros, micros_between, period_start
 from tillwatch.operators.attempts import distinct_attempts
 from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
-from tillwatch.operators.ordered import first_per_key, with_trailing_totals
+from tillwatch.operators.ordered import first_per_key, top_per_key, with_trailing_totals
 from tillwatch.operators.parsing import parse_dead_letters
 from tillwatch.operators.percentiles import exact_percentiles
 from tillwatch.operators.reconciliation import PAYMENT_DEADLINE
@@ -114,14 +114,7 @@ def incident_impact(
             F.count_if(F.col("last_success") > F.col("last_failure")).alias("recovered_orders"),
         )
     )
-
-    buyers = order_events.select("order_id", "customer_id").dropna()
-    is_hot = hot_keys(buyers, ["order_id"])
-    customer_counts = (
-        spread_join(buyers.distinct(), hits.select(*keys, "order_id"), ["order_id"], is_hot=is_hot)
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_id").alias("customers"))
-    )
+    customer_counts = _customers_per_window(hits.select(*keys, "order_id"), order_events)
     return order_counts.join(customer_counts, keys, "left").select(
         *keys,
         "failed_payments",
@@ -131,6 +124,31 @@ def incident_impact(
     )
 
 
+def _customers_per_window(hits: DataFrame, order_events: DataFrame) -> DataFrame:
+    """The number of different `customers` behind the orders of each gateway window.
+
+    An order id that very many customers share may be hit in window after window. Each window takes
+    the customers of its widest such order as a number, and lists only those beyond them.
+    """
+    keys = list(GATEWAY_WINDOW)
+    buyers = order_events.select("order_id", "customer_id").dropna()
+    is_wide = hot_keys(buyers, ["order_id"])
+    crowds = buyers.where(is_wide).distinct().withColumnRenamed("order_id", "widest")
+    sizes = crowds.groupBy("widest").agg(F.count("*").alias("customers"))
+    wide_hits = hits.withColumnRenamed("order_id", "widest").join(sizes, "widest")
+    widest = top_per_key(wide_hits, keys, [F.desc("customers"), "widest"], 1, "place")
+
+    other_hits = spread_join(hits, widest, keys, "left").where(~F.equal_null("order_id", "widest"))
+    beyond = (
+        spread_join(buyers.distinct(), other_hits, ["order_id"], is_hot=is_wide)
+        .select(*keys, "widest", "customer_id")
+        .distinct()
+        .join(crowds, ["widest", "customer_id"], "anti")
+    )
+    counted = widest.select(*keys, "customers").union(beyond.select(*keys, F.lit(1)))
+    return counted.groupBy(*keys).agg(F.sum("customers").alias("customers"))
+
+
 def customer_profiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per customer and currency: orders, spend, and how much trouble paying for them was."""
     history = (

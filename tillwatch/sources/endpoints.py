@@ -45,21 +45,23 @@ class Endpoint:
         """Whether this is a folder, where output can be made exactly-once."""
         return self.format in _FILE_FORMATS
 
+    @property
+    def is_topic(self) -> bool:
+        """Whether rows are stored as the keys and values of Kafka records."""
+        return self.format == KAFKA
+
     def read_stream(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
-        """Follow the endpoint. A topic always yields the message schema."""
-        reader = spark.readStream.format(self.format).options(**self.options)
-        if self.format == KAFKA:
-            return from_kafka(reader.load())
+        """The `schema` columns of the endpoint's rows, as they appear."""
+        reader = spark.readStream.format(self.format).options(**self._read_options())
         if self.is_files:
             reader = reader.schema(schema)
-        return reader.load(self.path).select(*schema.names)
+        return self._rows(reader.load(self.path), schema)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The `schema` columns of everything stored at the endpoint."""
         if self.is_files:
             return tables.read_stored(spark, self.path, schema, self.format, **self.options)
-        stored = spark.read.load(self.path, self.format, **self.options)
-        return (from_kafka(stored) if self.format == KAFKA else stored).select(*schema.names)
+        return self._rows(spark.read.load(self.path, self.format, **self._read_options()), schema)
 
     def appender(self, stream: DataFrame, partition: str | None = None) -> DataStreamWriter:
         """A writer that appends each row of `stream`; `partition` lays out a folder."""
@@ -82,12 +84,26 @@ class Endpoint:
             if rows.count():
                 rows.write.save(self.path, self.format, "append", **self.options)
 
+    def _read_options(self) -> Mapping[str, str]:
+        """Kafka's writer names its topic with `topic`, but its reader with `subscribe`."""
+        if self.is_topic and "topic" in self.options:
+            return {"subscribe": self.options["topic"], **self.options}
+        return self.options
+
+    def _rows(self, loaded: DataFrame, schema: StructType) -> DataFrame:
+        return from_kafka(loaded, schema) if self.is_topic else loaded.select(*schema.names)
+
     def _records(self, rows: DataFrame) -> DataFrame:
-        return to_kafka(rows) if self.format == KAFKA else rows
+        return to_kafka(rows) if self.is_topic else rows
+
 
+def from_kafka(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+    """Kafka's records as messages or, for any other schema, as the rows that `to_kafka` wrote.
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka's columns as messages. The topic should use `LogAppendTime`, the broker's own clock."""
+    The topic should use `LogAppendTime`, so that `ingest_ts` is the broker's own clock.
+    """
+    if schema != MESSAGE:
+        return records.select(F.inline(F.array(F.from_json(F.col("value").cast("string"), schema))))
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),

@@ -17,7 +17,7 @@ from tillwatch.operators.gateway_payments import BURST_LENGTH, SILENCE
 from tillwatch.operators.gateway_trends import SPIKE_HISTORY, volume_spikes
 from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
 from tillwatch.operators.ordered import first_per_key, top_per_key, with_history
-from tillwatch.operators.skew import join_summary
+from tillwatch.operators.skew import spread_join
 from tillwatch.operators.slices import balanced_slices, daily_slices
 from tillwatch.schemas import COUNT, GATEWAY_LOG, INSTANT, TEXT, schema_of
 from tillwatch.sources.endpoints import Endpoint
@@ -109,9 +109,8 @@ def find_bursts(
 
     arrival = F.struct(*ARRIVAL_ORDER)
     breaks = rows.where(~failed()).groupBy("gateway").agg(F.max(arrival).alias("last_break"))
-    unbroken = join_summary(rows.where(failed()), breaks, ["gateway"], "left").where(
-        F.isnull("last_break") | (arrival > F.col("last_break"))
-    )
+    failures = spread_join(rows.where(failed()), breaks, ["gateway"], "left", slices.is_cut)
+    unbroken = failures.where(F.isnull("last_break") | (arrival > F.col("last_break")))
     still_open = top_per_key(unbroken, ["gateway"], ARRIVAL_ORDER, length, "position")
     return alerts.select(*BURST_ALERT.names), still_open
 

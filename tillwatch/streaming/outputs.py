@@ -11,7 +11,7 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators import metrics, routing
 from tillwatch.operators.dead_letters import envelopes
 from tillwatch.schemas import INSTANT, MESSAGE, PAYMENT_FIELDS, TEXT, schema_of
-from tillwatch.sources.endpoints import KAFKA, Endpoint
+from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.intake import on_time_events
 from tillwatch.streaming.runtime import Runtime
 
@@ -34,14 +34,14 @@ def start_dead_letters(routed: DataFrame, target: Endpoint, runtime: Runtime) ->
 def letters_for(rejects: DataFrame, target: Endpoint) -> DataFrame:
     """Rejected payments in the shape `target` takes: Kafka's key and value, or dated rows."""
     letters = envelopes(rejects)
-    if target.format == KAFKA:
+    if target.is_topic:
         return letters.select("letter_key", "letter_value").toDF("key", "value")
     return letters.withColumn("ingest_date", utc_date("ingest_ts"))
 
 
 def read_letters(spark: SparkSession, target: Endpoint) -> DataFrame:
     """The letters sent to `target`. On a topic, `ingest_ts` is when the letter was published."""
-    if target.format != KAFKA:
+    if not target.is_topic:
         return target.read(spark, STORED_LETTER)
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return target.read(spark, MESSAGE).select(*texts, "ingest_ts").toDF(*STORED_LETTER.names)

@@ -102,6 +102,8 @@ def all_or_none() -> Iterator[list[StreamingQuery]]:
 def catch_up(queries: Sequence[StreamingQuery]) -> None:
     """Block until each running query, in turn, has processed all that its source holds."""
     for query in queries:
+        # The first wait can be ended by a look at the source that began before this call.
+        query.processAllAvailable()
         query.processAllAvailable()
 
 
