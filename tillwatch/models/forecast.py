@@ -38,24 +38,23 @@ def forecast_volume(payments: DataFrame, cutoff: datetime, history_days: int = 2
     days_back = F.sequence(F.lit(1), F.lit(history_days))
     same_hours = F.transform(days_back, lambda days: F.col("hour") - days * 24)
     observed = F.transform(F.filter(same_hours, lambda at: at >= F.col("first_hour")), volume)
-    hours = histories.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumns(
-        {"actual_payments": volume(F.col("hour")), "observed": observed}
+    typical, daily = F.col("typical"), F.col("daily")
+    hours = (
+        histories.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumns({"actual_payments": volume(F.col("hour")), "observed": observed})
+        .withColumn("typical", _trimmed_mean(F.col("observed")))
+        .withColumn("daily", F.sum(typical).over(Window.partitionBy("gateway")))
     )
 
-    typical, daily = F.col("typical"), F.col("daily")
-    across_gateways = Window.partitionBy("hour")
-    rhythm = F.try_divide(F.sum(typical).over(across_gateways), F.sum(daily).over(across_gateways))
+    share = F.coalesce(F.try_divide(F.sum(typical), F.sum(daily)), F.lit(0.0))
+    shares_of_24_hours = hours.groupBy("hour").agg(share.alias("share"))
     trust = daily / (daily + _HALF_TRUST_VOLUME)
-    forecast = trust * typical + (1 - trust) * daily * F.coalesce(rhythm, F.lit(0.0))
-    return (
-        hours.withColumn("typical", _trimmed_mean(F.col("observed")))
-        .withColumn("daily", F.sum(typical).over(Window.partitionBy("gateway")))
-        .select(
-            "gateway",
-            shifted(instant(cutoff), HOUR, F.col("hour")).alias("hour_start"),
-            "actual_payments",
-            forecast.alias("forecast_payments"),
-        )
+    forecast = trust * typical + (1 - trust) * daily * F.col("share")
+    return hours.join(F.broadcast(shares_of_24_hours), "hour").select(
+        "gateway",
+        shifted(instant(cutoff), HOUR, F.col("hour")).alias("hour_start"),
+        "actual_payments",
+        forecast.alias("forecast_payments"),
     )
 
 

@@ -31,8 +31,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float | None = None)
     reported = math.ceil(2 / share)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(4 * reported))
     values = rows.select(value.alias("value")).dropna()
-    one_sketch_per_core = values.coalesce(spark.sparkContext.defaultParallelism)
-    counts, total = one_sketch_per_core.agg(top, F.count("*")).first()
+    sketches_to_merge = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    counts, total = values.coalesce(sketches_to_merge).agg(top, F.count("*")).first()
     return sorted(item for item, count in counts if count >= share * total)
 
 

@@ -112,7 +112,9 @@ def upsert(
     key. Old files stay in place until all tasks have finished, so failed tasks can be retried.
     """
     changes = materialize(changes)
-    touched = [row[partition] for row in changes.select(partition).distinct().collect()]
+    # As text, because a Python date cannot carry every date that a faulty clock produces.
+    name = F.col(partition).cast("string")
+    touched = [row[0] for row in changes.select(name).distinct().collect()]
     if touched:
         stored = read_stored(changes.sparkSession, path, changes.schema)
-        store(merge(stored.where(F.col(partition).isin(touched)), changes), path, partition)
+        store(merge(stored.where(name.isin(touched)), changes), path, partition)

@@ -5,7 +5,7 @@ under the batch's number makes that harmless. These tables belong to one checkpo
 numbers start again with a new one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,11 @@ def write_numbered(rows: DataFrame, target: Endpoint, batch_id: int) -> None:
 
 
 class BatchFolders:
-    """A Parquet table with one partition per micro-batch that had rows to save."""
+    """A Parquet table with one partition per micro-batch.
+
+    A batch counts as saved only once it is marked so. Object stores cannot rename a folder in one
+    step, so a crash there can leave part of one behind.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark, self._path, self._schema = spark, path, schema
@@ -35,19 +39,20 @@ class BatchFolders:
 
     def numbers(self) -> list[int]:
         """The saved batches, oldest first."""
-        return tables.partitions(self._spark, self._path, BATCH_ID)
+        present = tables.partitions(self._spark, self._path, BATCH_ID)
+        return [number for number in present if storage.exists(self._spark, self._marker(number))]
 
-    def read(self, spark: SparkSession, *batch_ids: int) -> DataFrame:
-        """The rows saved by the given batches."""
-        saved = [self._folder(number) for number in self.numbers() if number in batch_ids]
-        if not saved:
+    def read(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches. It is an error if one of them has gone missing."""
+        if not batch_ids:
             return tables.empty_table(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(*saved)
+        return spark.read.schema(self._schema).parquet(*map(self._folder, batch_ids))
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         """Save one batch's rows, in place of those of an earlier delivery."""
         self._own.claim(self._folder(batch_id))
         write_numbered(rows.select(*self._schema.names), Endpoint(self._path), batch_id)
+        storage.make_marker(self._spark, self._marker(batch_id))
 
     def forget_before(self, batch_id: int) -> None:
         """Remove the older batches that this run saved. Those of earlier runs are left alone."""
@@ -58,6 +63,9 @@ class BatchFolders:
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{BATCH_ID}={batch_id}"
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self._folder(batch_id)}/_SAVED"
+
 
 def carrying_writer(
     stream: DataFrame, step: Step, carried: BatchFolders, target: Endpoint
@@ -69,8 +77,9 @@ def carrying_writer(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        so_far = carried.read(batch.sparkSession, [batch_id - 1] if batch_id else [])
         with cached(batch):
-            output, onwards = step(batch, carried.read(batch.sparkSession, batch_id - 1))
+            output, onwards = step(batch, so_far)
             carried.save(onwards, batch_id)
             write_numbered(output, target, batch_id)
         carried.forget_before(batch_id - 1)
@@ -117,10 +126,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         version, pending = self._state()
-        stored = self._versions.read(self._spark, version)
+        stored = self._versions.read(self._spark, [version] if version >= 0 else [])
         if not pending:
             return stored
-        return self._combine(stored.unionByName(self._changes.read(self._spark, *pending)))
+        return self._combine(stored.unionByName(self._changes.read(self._spark, pending)))
 
     def _state(self) -> tuple[int, list[int]]:
         """The last batch folded into the table, and the batches saved since."""

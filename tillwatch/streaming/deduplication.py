@@ -17,6 +17,7 @@ from tillwatch.operators import routing
 from tillwatch.operators.dashboard import newest_time
 from tillwatch.operators.metrics import gateway_metrics
 from tillwatch.operators.ordered import first_per_key
+from tillwatch.operators.skew import split_hot
 from tillwatch.schemas import INSTANT, MESSAGE, PAYMENT, PAYMENT_FIELDS, TEXT, schema_of
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.batches import BatchFolders, carrying_writer
@@ -48,33 +49,36 @@ def start_deduplication(
 def drop_recent(
     payments: DataFrame, recent: DataFrame, memory: timedelta
 ) -> tuple[DataFrame, DataFrame]:
-    """The payments of one batch that pass, and the ids that are still remembered after it.
+    """The payments of one batch that pass, and the ids that are still remembered after it."""
+    period = period_start("ingest_ts", memory)
+    dated = payments.withColumns({"period": period, "last_seen": F.col("ingest_ts")})
+    sightings = dated.unionByName(recent, allowMissingColumns=True)
+    ordinary, hot = split_hot(sightings, ["event_id"])
+    passed = _after_a_pause(ordinary, memory).union(_after_a_pause(hot, memory))
 
-    In a period as long as the memory only an id's first copy can pass. Reducing each period to
-    that copy and the time of the last makes a flood of copies as cheap as a single one.
-    """
-    periods = first_per_key(
-        payments.withColumn("period", period_start("ingest_ts", memory)),
-        ["event_id", "period"],
-        ARRIVAL_ORDER,
-        F.max("ingest_ts").alias("last_seen"),
-    )
-    in_order = Window.partitionBy("event_id").orderBy(F.asc_nulls_first("period"))
-    pause = micros_between(F.lag("last_seen").over(in_order), "ingest_ts")
-    passed = (
-        periods.unionByName(recent, allowMissingColumns=True)
-        .withColumn("pause", pause)
-        .where(F.isnotnull("period") & (F.isnull("pause") | (F.col("pause") > micros(memory))))
-    )
-
-    sightings = recent.union(payments.select("event_id", "ingest_ts"))
     horizon = shifted(newest_time(sightings, "last_seen"), -memory)
     remembered = (
         sightings.where(F.col("last_seen") >= horizon)
         .groupBy("event_id")
         .agg(F.max("last_seen").alias("last_seen"))
     )
-    return passed.select(*PASSED_PAYMENT.names), remembered
+    return passed, remembered
+
+
+def _after_a_pause(sightings: DataFrame, memory: timedelta) -> DataFrame:
+    """The payments whose id was last seen more than `memory` before. Remembered ids have no period.
+
+    In a period as long as the memory only an id's first copy can pass. Reducing each period to
+    that copy and the time of the last makes a flood of copies as cheap as a single one.
+    """
+    last_copy = F.max("last_seen").alias("last_copy")
+    in_order = Window.partitionBy("event_id").orderBy(F.asc_nulls_first("period"))
+    return (
+        first_per_key(sightings, ["event_id", "period"], ARRIVAL_ORDER, last_copy)
+        .withColumn("pause", micros_between(F.lag("last_copy").over(in_order), "ingest_ts"))
+        .where(F.isnotnull("period") & (F.isnull("pause") | (F.col("pause") > micros(memory))))
+        .select(*PASSED_PAYMENT.names)
+    )
 
 
 def distinct_payments(routed: DataFrame) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import micros
 from tillwatch.schemas import MESSAGE
+from tillwatch.session import heap_bytes
 from tillwatch.sources import storage, tables
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.streaming.runtime import Runtime, supervise
 
 ROWS_PER_CORE = 1_000_000
 
+# About five times what a payment takes up in a state store.
+_HEAP_BYTES_PER_ROW = 2048
 # Early in the year 10002: later than any window that a four-digit event year can open.
 _END_OF_TIME_US = 253_466_000_000_000_000
 _SEGMENT = "segment"
@@ -49,12 +52,16 @@ class Replay:
         clock: str = "ingest_ts",
     ):
         self.spark, self.folder = spark, folder
-        self.runtime = Runtime(spark, f"{folder}/checkpoints", drain=True)
         self._paths, self._close, self._schema, self._clock = topics, close, schema, clock
         self._tables = {name: spark.read.schema(schema).parquet(topics[name]) for name in topics}
         self._all_rows = reduce(DataFrame.union, self._tables.values())
+
+        size = self._all_rows.count()
+        fits = size * _HEAP_BYTES_PER_ROW <= heap_bytes(spark)
+        self.runtime = Runtime(spark, f"{folder}/checkpoints", drain=True, input_fits_heap=fits)
         capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        self._segments = max(min_segments, math.ceil(self._all_rows.count() / capacity))
+        self._segments = max(min_segments, math.ceil(size / capacity))
+
         self._in_place = self._segments <= 1 and not storage.exists(spark, f"{folder}/topics")
         self._ending = Endpoint(f"{folder}/end_of_stream")
         if close:

@@ -5,13 +5,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.conventions import TRIGGER_INTERVAL
 from tillwatch.functions.times import interval_text
-from tillwatch.session import default_settings
+from tillwatch.session import changed_settings, default_settings
 from tillwatch.sources import storage
 from tillwatch.sources.tables import WRITE_SETTINGS
 
@@ -19,6 +20,16 @@ NO_PAUSE = timedelta(0)
 
 _POLL_SECONDS = 0.05
 
+# A query copies the session's settings as it starts; two must not be changing them at once.
+_STARTING = Lock()
+
+_QUERY_DEFAULTS = WRITE_SETTINGS | {
+    # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached for seconds; compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # For queries whose state grows with the traffic, which would not fit on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,13 +45,15 @@ class Runtime:
     """Where queries keep their progress and when they fire.
 
     With `drain`, a query works off what is available and ends; otherwise it fires every
-    `interval` for as long as it runs.
+    `interval` for as long as it runs. `input_fits_heap` promises so little input that even state
+    which grows with it can stay on the heap, where it is several times faster than in RocksDB.
     """
 
     spark: SparkSession
     checkpoint_dir: str
     interval: timedelta = TRIGGER_INTERVAL
     drain: bool = False
+    input_fits_heap: bool = False
 
     def without_pause(self) -> "Runtime":
         """The same, but starting each batch as soon as the last has finished."""
@@ -69,23 +82,19 @@ class Runtime:
         Only a query that `emits_on_watermark` needs batches without data; the others evict their
         state along with the next messages.
         """
-        settings = {
-            **WRITE_SETTINGS,
-            **(_STATE_ON_DISK if large_state else {}),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
-            # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-            # A micro-batch is cached for seconds; compressing it costs more than it saves.
-            "spark.sql.inMemoryColumnarStorage.compressed": "false",
-            # State partitions are never coalesced, and each one is committed in every batch.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-        }
+        on_disk = large_state and not self.input_fits_heap
+        defaults = _QUERY_DEFAULTS | (_STATE_ON_DISK if on_disk else {})
+        # State partitions are never coalesced, and each one is committed in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        needed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        with default_settings(self.spark, settings):
-            return writer.start(queryName=self.folder(name), checkpointLocation=self.folder(name))
+        with _STARTING, default_settings(self.spark, defaults):
+            with changed_settings(self.spark, needed):
+                folder = self.folder(name)
+                return writer.start(queryName=folder, checkpointLocation=folder)
 
 
 @contextmanager
