@@ -41,9 +41,14 @@ def is_object(document: Column, text: Column) -> Column:
     The parser complains about a broken payload and about a single mistyped field alike. Reading
     the payload again with every member as text tells the two apart.
     """
-    readable = F.from_json(text, "map<string,string>", _STRICT_JSON).isNotNull()
-    ends_there = text.endswith("}") | text.rlike(r"\}\s*\z")
-    return document.isNotNull() & ends_there & (document[_COMPLAINT].isNull() | readable)
+    readable = member_texts(text).isNotNull()
+    is_whole = document.isNotNull() & _ends_in_a_brace(text)
+    return is_whole & (document[_COMPLAINT].isNull() | readable)
+
+
+def _ends_in_a_brace(text: Column) -> Column:
+    """Spark's parser stops after the first JSON value and overlooks whatever follows it."""
+    return text.endswith("}") | text.rlike(r"\}\s*\z")
 
 
 def typed_field(document: Column, text: Column, field: StructField) -> Column:
@@ -74,9 +79,15 @@ def _money(number: Column, from_digits: Column) -> Column:
     return F.when(is_plain, number.try_cast(MONEY)).when(size < _NO_MONEY_FITS_FROM, from_digits)
 
 
+def member_texts(text: Column) -> Column:
+    """The top-level members of a JSON object as a map of texts, whatever their types."""
+    return F.from_json(text, "map<string,string>", _STRICT_JSON)
+
+
 def members(text: Column) -> Column:
     """The top-level members of a JSON object as a map of variants; null for other text."""
-    return F.when(text.rlike(r"\}\s*\z"), F.from_json(text, "map<string,variant>", _STRICT_JSON))
+    is_whole = F.is_valid_utf8(text) & _ends_in_a_brace(text)
+    return F.when(is_whole, F.from_json(text, "map<string,variant>", _STRICT_JSON))
 
 
 def json_type(member: Column) -> Column:

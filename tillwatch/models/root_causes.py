@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import WINDOW
@@ -44,7 +44,8 @@ def root_causes(
     failures. After the first, a cause is named only if its likelihood ratio exceeds the number of
     combinations searched, as the best of many looks suspicious by chance alone.
     """
-    cells = materialize(_incident_cells(payments, orders, min_failures))
+    windows = incident_windows(payments, min_failures, min_share)
+    cells = materialize(_incident_cells(payments, orders, windows))
     cells = materialize(_without_minor_customers(cells, min_share))
     totals = _incident_failures(cells)
     causes = found = materialize(_best_combination(cells, min_failures))
@@ -64,9 +65,16 @@ def root_causes(
     )
 
 
-def incident_windows(payments: DataFrame, min_failures: int) -> DataFrame:
-    """Every window of an incident with the incident's bounds; overlapping incidents are one."""
-    chains = incidents(gateway_metrics(payments)).where(F.col("failed_payments") >= min_failures)
+def incident_windows(payments: DataFrame, min_failures: int, min_share: float) -> DataFrame:
+    """Every window of an incident with the incident's bounds; overlapping incidents are one.
+
+    A gateway counts only while it has `min_share` of all failures. With much traffic some tiny
+    gateway is always red, and all history would be a single incident.
+    """
+    failures = F.col("failed_payments")
+    matters = failures >= min_share * F.sum(failures).over(Window.partitionBy("window_start"))
+    metrics = gateway_metrics(payments).withColumn("matters", matters).where("matters")
+    chains = incidents(metrics).where(failures >= min_failures)
     troubled = materialize(_each_window(chains).select("window_start").distinct())
     merged = (
         with_streak(troubled, [])
@@ -92,7 +100,7 @@ def _each_window(spans: DataFrame) -> DataFrame:
     return steps.withColumn("window_start", shifted("incident_start", WINDOW, F.col("step")))
 
 
-def _incident_cells(payments: DataFrame, orders: DataFrame, min_failures: int) -> DataFrame:
+def _incident_cells(payments: DataFrame, orders: DataFrame, windows: DataFrame) -> DataFrame:
     """Payments, failures and expected failures per incident and full combination."""
     described = payments.select(
         period_start("event_timestamp", WINDOW).alias("window_start"),
@@ -104,7 +112,7 @@ def _incident_cells(payments: DataFrame, orders: DataFrame, min_failures: int) -
     )
     in_incident = F.isnotnull("incident_start")
     counted = materialize(
-        join_summary(described, incident_windows(payments, min_failures), ["window_start"], "left")
+        join_summary(described, windows, ["window_start"], "left")
         .groupBy(*_INCIDENT, *_SEGMENT, F.when(in_incident, F.col("order_id")).alias("order_id"))
         .agg(F.count("*").alias("payments"), F.count_if(failed()).alias("failures"))
     )

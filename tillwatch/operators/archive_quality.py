@@ -1,6 +1,6 @@
 """What is wrong inside the payment archive: repeats, conflicts, odd values and odd amounts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import CURRENCIES, GATEWAYS, PAYMENT_EVENT_TYPE, STATUSES
@@ -78,6 +78,19 @@ def domain_violations(payments: DataFrame) -> DataFrame:
     )
 
 
+def misspelled_gateways(payments: DataFrame) -> DataFrame:
+    """Gateway names with capitals or padding, and the share of their gateway's traffic they hide.
+
+    Metrics match names exactly, so these payments are missing from the gateway's panels.
+    """
+    spellings = payments.groupBy(F.lower(F.trim("gateway")).alias("meant_gateway"), "gateway").agg(
+        F.count("*").alias("payments"), F.count_if(failed()).alias("failures")
+    )
+    share = F.col("payments") / F.sum("payments").over(Window.partitionBy("meant_gateway"))
+    is_misspelled = F.col("gateway") != F.col("meant_gateway")
+    return spellings.withColumn("hidden_share", share).where(is_misspelled)
+
+
 def amount_outliers(payments: DataFrame, reach: int = 3) -> DataFrame:
     """Distinct payments over `reach` interquartile ranges outside their currency's quartiles."""
     priced = payments.where(F.isnotnull("currency"))

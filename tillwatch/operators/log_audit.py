@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.conventions import RED_RATE
 from tillwatch.functions.times import micros_between, utc_date
-from tillwatch.operators.metrics import GATEWAY_WINDOW
+from tillwatch.operators.metrics import GATEWAY_WINDOW, REASON_WINDOW
 from tillwatch.operators.ordered import with_history
 from tillwatch.operators.slices import balanced_slices
 
@@ -32,6 +32,16 @@ def compare_counts(logged: DataFrame, recounted: DataFrame) -> DataFrame:
     return sides.withColumn("verdict", verdict)
 
 
+def unlogged_rejects(logged: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Published counts of rejects beside a recount of the letters, and how many the log lacks."""
+    both = logged.withColumnRenamed("event_count", "logged_count").unionByName(
+        recounted.withColumnRenamed("event_count", "stored_count"), allowMissingColumns=True
+    )
+    sums = [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("logged_count", "stored_count")]
+    shortfall = F.col("stored_count") - F.col("logged_count")
+    return both.groupBy(*REASON_WINDOW).agg(*sums).withColumn("unlogged_count", shortfall)
+
+
 def regressions(gateway_log: DataFrame, dead_letter_log: DataFrame) -> DataFrame:
     """Revisions whose cumulative count fell, which means that their writer lost its state."""
 

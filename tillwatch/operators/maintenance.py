@@ -11,9 +11,10 @@ from tillwatch.functions.measures import money_sum
 from tillwatch.functions.times import period_start, utc_date
 from tillwatch.operators import routing
 from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
-from tillwatch.operators.ordered import first_per_key
+from tillwatch.operators.ordered import first_per_key, with_history
 from tillwatch.operators.parsing import parse_payments
 from tillwatch.operators.skew import join_summary
+from tillwatch.operators.slices import balanced_slices
 from tillwatch.schemas import MESSAGE, PAYMENT, PAYMENT_FIELDS
 from tillwatch.sources import storage, tables
 
@@ -71,6 +72,26 @@ def compact(payments: DataFrame, path: str) -> DataFrame:
     return before.join(after, "event_date", "full")
 
 
+def compact_log(log: DataFrame, path: str) -> DataFrame:
+    """Store by `window_date` the gateway revisions that changed something; compare each date.
+
+    At any moment, the compacted log gives the same figures as the full one.
+    """
+    order = ["loaded_at"]
+    measures = [name for name in log.columns if name not in (*GATEWAY_WINDOW, *order)]
+    dated = log.withColumn("window_date", utc_date("window_start"))
+    slices = balanced_slices(log, GATEWAY_WINDOW, order)
+    revisions = with_history(dated.distinct(), GATEWAY_WINDOW, order, slices, previous=measures)
+    changes = revisions.where(~F.equal_null("previous", F.struct(*measures))).drop("previous")
+
+    compacted = tables.store(changes, path, "window_date")
+    before = dated.groupBy("window_date").agg(F.count("*").alias("rows_before"))
+    after = compacted.groupBy("window_date").agg(
+        F.count("*").alias("rows_after"), F.count_distinct(*GATEWAY_WINDOW).alias("windows")
+    )
+    return before.join(after, "window_date", "full")
+
+
 def ensure_copy(events: DataFrame, path: str) -> None:
     """Store `events` as a new table by date, unless an earlier run has completed one at `path`."""
     spark, marker = events.sparkSession, f"{path}/_COPIED"

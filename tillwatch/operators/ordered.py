@@ -54,7 +54,8 @@ def with_history(
 
     The columns in `previous` are copied from the preceding row into a struct of that name, which
     is null on a key's first row. Each of `totals` is summed up to and including the row. `slices`
-    is a slicing by these keys and by this order or its beginning.
+    is a slicing by these keys and by this order or its beginning. Rows that it cannot tell apart
+    stay in one task, so copies should be merged first.
     """
     order = [*order, *(name for name in previous if name not in order)]
     by_row = Window.partitionBy(*keys, SLICE).orderBy(*order)

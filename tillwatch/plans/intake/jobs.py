@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.conventions import REQUIRED_PAYMENT_FIELDS
-from tillwatch.operators import dead_letters, parsing, routing
+from tillwatch.operators import dead_letters, parsing, repair, routing
 from tillwatch.schemas import ORDER_FIELDS, PAYMENT_FIELDS
 from tillwatch.sources.tables import read_table
 
@@ -60,6 +60,12 @@ def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select(*_PAYMENT_MESSAGE, "reason")
 
 
+def repair_invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid payments made whole by accepting misspelled names, quoted amounts and epoch times."""
+    events = parsing.parse_payments(read_table(spark, data_dir, "payment_messages"))
+    return repair.repair_payments(events).select(*_PAYMENT_MESSAGE, "repaired_fields")
+
+
 def dead_letter_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and JSON value under which each rejected payment message would be published."""
     events = parsing.parse_payments(read_table(spark, data_dir, "payment_messages"))

@@ -32,6 +32,14 @@ def compact_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     return maintenance.compact(read_table(spark, data_dir, "payment_archive"), path)
 
 
+def compact_metric_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the gateway log by date in few files, without revisions that changed nothing."""
+    path = f"{output_dir or new_folder(spark, 'compaction')}/compacted_gateway_log"
+    return maintenance.compact_log(read_table(spark, data_dir, "gateway_metric_log"), path)
+
+
 def merge_backlog_into_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tillwatch.operators import (
     routing,
     topic_quality,
 )
+from tillwatch.plans.dashboard.jobs import dead_letter_metrics, latest_dead_letter_metrics
 from tillwatch.schemas import ORDER, ORDER_FIELDS, PAYMENT_FIELDS
 from tillwatch.sources.tables import read_table, read_topics
 
@@ -92,6 +93,11 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_quality.domain_violations(read_table(spark, data_dir, "payment_archive"))
 
 
+def misspelled_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway names with capitals or padding, and the traffic that they keep off the panels."""
+    return archive_quality.misspelled_gateways(read_table(spark, data_dir, "payment_archive"))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose amount is far outside the usual range of their currency."""
     return archive_quality.amount_outliers(read_table(spark, data_dir, "payment_archive"))
@@ -105,6 +111,13 @@ def audit_metrics_against_archive(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def audit_dead_letter_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published counts of rejects against a recount of the dead letters, window by window."""
+    return log_audit.unlogged_rejects(
+        latest_dead_letter_metrics(spark, data_dir), dead_letter_metrics(spark, data_dir)
+    )
+
+
 def metric_log_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions in either log whose cumulative count fell, the sign of lost state."""
     return log_audit.regressions(

@@ -56,8 +56,9 @@ def live_broker_monitor(
 ) -> DataFrame:
     """Publish the messages to a running monitor that measures lateness by the wall clock.
 
-    Folders stand in for the topics and the warehouse. The monitor starts at the end of its empty
-    topic. Messages retained from the past are late by today's clock, and the ledger shows so.
+    This rehearses what `tillwatch monitor` does between real endpoints, with folders standing in
+    for the topics and the warehouse. The monitor starts at the end of its empty topic. Messages
+    retained from the past are late by today's clock, and the ledger shows so.
     """
     replay = _replay(spark, data_dir, output_dir, max(segments, 2))
     config = MonitorConfig.in_folder(
