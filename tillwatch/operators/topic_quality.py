@@ -43,16 +43,27 @@ def reject_causes(
 
 
 def field_drift(messages: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every top-level field and JSON type sent to each topic, and whether the field is declared."""
-    members = F.explode(payloads.members(F.col("msg_value").cast("string")))
+    """Every top-level field and JSON type sent to each topic, and whether the field is declared.
+
+    Most messages have the same shape, so they are counted by shape before it is taken apart.
+    """
+    members = payloads.members(F.col("msg_value").cast("string"))
+    shape = F.map_entries(F.transform_values(members, lambda _, value: payloads.json_type(value)))
     is_declared = any_of(
         (F.col("topic") == topic) & F.col("field_name").isin(*names)
         for topic, names in declared.items()
     )
     return (
-        messages.select("topic", "ingest_ts", members.alias("field_name", "member"))
-        .groupBy("topic", "field_name", payloads.json_type(F.col("member")).alias("json_type"))
-        .agg(is_declared.alias("is_declared"), *_sightings())
+        messages.groupBy("topic", shape.alias("shape"))
+        .agg(*_sightings())
+        .select("*", F.inline("shape").alias("field_name", "json_type"))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(
+            is_declared.alias("is_declared"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

@@ -224,7 +224,6 @@ def stream_order_status(
     replay = _replay(spark, data_dir, output_dir, segments, TOPIC_TABLES)
     table = orders.order_status_table(spark, replay.output("order_status").path)
     replay.play(partial(orders.start_order_status, _orders(replay), _payments(replay), table))
-    table.compact()
     return table.read()
 
 

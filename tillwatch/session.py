@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The monitor's queries run side by side; a long batch of one must not hold up the others.
+    "spark.scheduler.mode": "FAIR",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,6 +60,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return changed_settings(spark, unset)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give the work started in the block its own fair share of the cores."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several actions. Lineage is kept, so lost blocks are recomputed."""

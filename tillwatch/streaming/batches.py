@@ -126,10 +126,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         version, pending = self._state()
-        stored = self._versions.read(self._spark, [version] if version >= 0 else [])
-        if not pending:
-            return stored
-        return self._combine(stored.unionByName(self._changes.read(self._spark, pending)))
+        versions = [version] if version >= 0 else []
+        stored = self._versions.read(self._spark, versions)
+        rows = stored.unionByName(self._changes.read(self._spark, pending))
+        return self._combine(rows) if len(versions + pending) > 1 else rows
 
     def _state(self) -> tuple[int, list[int]]:
         """The last batch folded into the table, and the batches saved since."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.conventions import TRIGGER_INTERVAL
 from tillwatch.functions.times import interval_text
-from tillwatch.session import changed_settings, default_settings
+from tillwatch.session import changed_settings, default_settings, scheduler_pool
 from tillwatch.sources import storage
 from tillwatch.sources.tables import WRITE_SETTINGS
 
@@ -91,10 +91,13 @@ class Runtime:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        with _STARTING, default_settings(self.spark, defaults):
-            with changed_settings(self.spark, needed):
-                folder = self.folder(name)
-                return writer.start(queryName=folder, checkpointLocation=folder)
+        with (
+            _STARTING,
+            default_settings(self.spark, defaults),
+            changed_settings(self.spark, needed),
+            scheduler_pool(self.spark, name),
+        ):
+            return writer.start(queryName=self.folder(name), checkpointLocation=self.folder(name))
 
 
 @contextmanager
