@@ -80,9 +80,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_states(result: DataFrame, data_dir: Path | str, statement: str) -> None:
+def assert_states(result: DataFrame | pa.Table, data_dir: Path | str, statement: str) -> None:
     """The result has the columns, types and rows of the named statement."""
-    actual, expected = result.toArrow(), query(data_dir, STATEMENTS[statement])
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = query(data_dir, STATEMENTS[statement])
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows(actual), rows(expected))
 

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -13,6 +14,7 @@ from tillwatch.plans import catalog
 from tillwatch.session import build_session
 from tillwatch.streaming import monitor
 from tillwatch.streaming.monitor import MonitorConfig
+from tillwatch.streaming.progress import logged_progress
 
 # The optional parameters that jobs have: how each is read from text, and what it means.
 _JOB_OPTIONS = {
@@ -50,7 +52,11 @@ def _run_job(options: Namespace) -> None:
 
 
 def _run_monitor(options: Namespace) -> None:
-    monitor.run_monitor(_session(options), _config(options), options.drain)
+    config, spark = _config(options), _session(options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    with logged_progress(spark):
+        monitor.run_monitor(spark, config, options.drain)
 
 
 def _show_ledger(options: Namespace) -> None:

@@ -1,5 +1,5 @@
 """DataFrame-to-DataFrame logic.
 
-`skew`, `ordered`, `percentiles` and `components` are the general building blocks that keep a
-dominant key from landing in one task. The other modules speak about payments.
+`skew`, `slices`, `ordered`, `percentiles` and `components` are the general building blocks that
+keep a dominant key from landing in one task. The other modules speak about payments.
 """
