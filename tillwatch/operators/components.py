@@ -15,7 +15,7 @@ LINKS_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """Give every linked `node` of the text edges `(node, peer)` its component's `leader`.
+    """Give every linked `node` of the edges `(node, peer)` its component's `leader`.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each pass nodes draw lots, and each takes the name of the luckiest node that it is
@@ -27,6 +27,8 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     while remaining := links.count():
         chunks = links.coalesce(math.ceil(remaining / links_per_chunk))
         renamings.append(materialize(_leaders(chunks, len(renamings), links_per_chunk)))
+        if remaining <= links_per_chunk:
+            break
         links = materialize(_renamed(links, renamings[-1]))
     if not renamings:
         return links.toDF("node", "leader")
@@ -75,9 +77,10 @@ def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     def with_lot(side: str) -> Column:
         return F.struct(F.col(side).alias("name"), F.xxhash64(F.lit(seed), side).alias("lot"))
 
+    kind = links.schema["node"].dataType.simpleString()
     return (
         links.select(with_lot("node").alias("node"), with_lot("peer").alias("peer"))
-        .mapInArrow(connect_chunks, "node string, lot long, leader string")
+        .mapInArrow(connect_chunks, f"node {kind}, lot long, leader {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
     )

@@ -44,6 +44,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies directly in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, path)
