@@ -168,8 +168,10 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
                 choices = [(character, _NOT_SPACED_OUT), ("", _SPACED_OUT)]
             else:
                 choices.append(("", _SPLIT))
-        elif character == before and (character.isalpha() or character in LOOK_ALIKES):
-            choices.append(("", _STRETCHED if character in (earlier, after) else _DOUBLED))
+        elif character == (earlier if before in SPACERS else before):
+            if character.isalpha() or character in LOOK_ALIKES:
+                is_stretched = padded[at : at + 5].count(character) > 2
+                choices.append(("", _STRETCHED if is_stretched else _DOUBLED))
         if letters := LOOK_ALIKES.get(character):
             choices += [(letter, _SUBSTITUTED - math.log(len(letters))) for letter in letters]
         yield choices

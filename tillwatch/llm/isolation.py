@@ -44,13 +44,17 @@ class Forest:
 
 
 def grow_forest(
-    rows: DataFrame, features: Column, trees: int = 200, rows_per_tree: int = 256, seed: int = 0
+    rows: DataFrame, features: Column, trees: int = 200, rows_per_tree: int = 32, seed: int = 0
 ) -> Forest:
-    """A forest over `features`, an array of finite doubles.
+    """A forest over `features`, an array of finite doubles in comparable units.
 
     The random splits of each tree are drawn on `rows_per_tree` rows, picked by their hashes, so
-    that at most `trees * rows_per_tree` leave the cluster. How crowded each leaf is, which decides
-    the path lengths, is then counted over all rows.
+    that at most `trees * rows_per_tree` leave the cluster. Few rows per tree keep a cluster of
+    like anomalies from hiding each other. How crowded each leaf is, which decides the path
+    lengths, is then counted over all rows.
+
+    A feature is split in proportion to its range (Guha et al., 2016). Otherwise the slightest
+    departure in one that is nearly always 0 would count as much as the gravest.
     """
     points = rows.select(features.alias("point"), F.xxhash64(F.lit(seed), "*").alias("lot"))
     drawn = points.orderBy("lot", "point").limit(trees * rows_per_tree).toArrow()
@@ -80,12 +84,11 @@ def _grow(
     forest: Forest, tree: int, node: int, points: np.ndarray, random: np.random.Generator
 ) -> None:
     width = forest.split.shape[1]
-    varying = np.flatnonzero(np.ptp(points, axis=0)) if node < width and len(points) > 1 else []
-    if len(varying) == 0:
+    if node >= width or len(points) < 2 or not (ranges := np.ptp(points, axis=0)).any():
         place = (node << width.bit_length() - node.bit_length()) - width
         forest.path_length[tree, place] = node.bit_length() - 1
         return
-    feature = forest.feature[tree, node] = varying[random.integers(len(varying))]
+    feature = forest.feature[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
     values = points[:, feature]
     split = forest.split[tree, node] = random.uniform(values.min(), values.max())
     _grow(forest, tree, 2 * node, points[values <= split], random)

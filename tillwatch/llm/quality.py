@@ -24,7 +24,8 @@ _CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_punctuation": string.punctuation,
 }
-_COUNTS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_echo_words", *_CHARACTERS)
+_PER_WORD = ("n_dup_lines", "n_repeat_words", "n_echo_words", "n_letterless_words")
+_COUNTS = ("n_words", "word_chars", *_PER_WORD, *_CHARACTERS)
 _SCORE_STEPS = 1000
 
 
@@ -33,9 +34,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space; a null or empty text has none, and all its counts are 0.
     `word_chars` are the code points in words, `n_dup_lines` the lines with a word that equal an
-    earlier line, `n_repeat_words` the words in any 8-word window that the text has twice, and
-    `n_echo_words` those equal to the word before. A text fails the base rules with fewer than 20
-    words, or with more than 30 percent of them in repeated windows.
+    earlier line, `n_repeat_words` the words in any 8-word window that the text has twice,
+    `n_echo_words` those equal to the word before, and `n_letterless_words` those without a letter.
+    A text fails the base rules with fewer than 20 words, or over 30 percent in repeated windows.
     """
     counts = per_value(_count, valid_text(), ", ".join(f"{name} long" for name in _COUNTS))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -47,7 +48,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, trees: int = 200, rows_per_tree: int = 256, seed: int = 0
+    docs: DataFrame, labels: DataFrame, trees: int = 200, rows_per_tree: int = 32, seed: int = 0
 ) -> DataFrame:
     """The `rule_statistics` of every row, its `anomaly_score`, and whether it is `kept`.
 
@@ -91,12 +92,11 @@ def _score_step() -> Column:
 
 
 def _features() -> Column:
-    """Rates rather than counts, so that a text is not unusual for its length alone."""
+    """Shares rather than counts, so that a text is not unusual for its length alone."""
     words, characters = (F.greatest(name, F.lit(1)) for name in ("n_words", "word_chars"))
-    per_word = ("word_chars", "n_dup_lines", "n_repeat_words", "n_echo_words")
     return F.array(
-        *(F.col(name) / words for name in per_word),
-        *(F.col(name) / characters for name in _CHARACTERS),
+        *(F.col(name) / words for name in _PER_WORD),
+        *(F.col(name) / characters for name in ("n_words", *_CHARACTERS)),
     )
 
 
@@ -112,12 +112,14 @@ def _count(texts: pa.Array) -> pa.StructArray:
     for distance in range(REPEAT_WINDOW):
         is_repeat[repeated + distance] = True
 
+    has_letter = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
     counts = {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.vocabulary).to_numpy()[words.ids]),
         "n_dup_lines": _count_duplicate_lines(texts),
         "n_repeat_words": words.total(is_repeat),
         "n_echo_words": words.total(np.diff(own_ids, prepend=-1) == 0),
+        "n_letterless_words": words.total(~has_letter[words.ids]),
     }
     data, ends = utf8_bytes(texts)
     for name, characters in _CHARACTERS.items():

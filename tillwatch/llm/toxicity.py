@@ -1,4 +1,8 @@
-"""Scoring toxicity on restored text, so that a disguised insult counts like a plain one."""
+"""Scoring toxicity on restored text, so that a disguised insult counts like a plain one.
+
+Labelled texts yield a lexicon of words and stems, each weighted by the log odds that it adds. A
+logistic model turns a text's strongest term, and the sum and density of all, into a probability.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,49 +13,73 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chunks import Memo, offsets_of, per_chunk, per_value, struct_of
+from tillwatch.llm.chunks import Memo, per_chunk, per_value
 from tillwatch.llm.deobfuscation import Restorer
 from tillwatch.llm.documents import valid_text
-from tillwatch.llm.words import Words, is_first, letters_only, pair_ids, split_words
+from tillwatch.llm.words import is_first, letters_only, pair_ids, split_words
 from tillwatch.sources.tables import materialize
 
 STEM_LENGTHS = range(4, 9)
 
-# A term must be this much likelier, in nats, to go with toxicity than to do so by chance.
-_MIN_EVIDENCE = 8.0
-_RIDGE = 0.02
-_STEPS, _STEP_SIZE = 400, 0.1
+# A term must multiply the odds by this much, with this log-likelihood ratio against chance.
+_MIN_ODDS, _MIN_EVIDENCE = 4, 6.0
+# A term's share of toxic texts leans towards the overall one as if by this many texts.
+_PRIOR_TEXTS = 2
+_DENSITY_WORDS = 100
+_INPUTS = ("constant", "strongest", "total", "density")
+_RIDGE, _NEWTON_STEPS = 0.1, 50
 
 
 @dataclass
 class Lexicon:
-    """Telling words and stems; a stem ends in "-" and stands for all longer words that begin so."""
+    """For each term, the toxic and the harmless texts that hold it, and the overall toxic share.
+
+    A term that ends in "-" is a stem, and stands for all longer words that begin with it.
+    """
+
+    counts: dict[str, tuple[int, int]]
+    toxic_share: float
 
-    terms: list[str]
+    def inputs(self, restored: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
+        """One row of `_INPUTS` per text. Texts with `labels` are first taken out of the counts.
 
-    def __call__(self, restored: pa.Array) -> pa.StructArray:
-        """For each text, its `length` in words and the numbers of the `terms` that it holds."""
+        That keeps a text from vouching for itself, so the fit sees what new texts will look like.
+        """
         words = split_words(letters_only(restored, digits=True))
-        texts, terms = _holders(words, self._found.of_each(words.vocabulary, pa.list_(pa.int32())))
-        ends = offsets_of(np.bincount(texts, minlength=len(restored)))
-        return struct_of(length=words.counts, terms=pa.ListArray.from_arrays(ends, terms))
+        best = self._best_terms.of_each(words.vocabulary, pa.int32()).to_numpy()[words.ids]
+        texts, counts = words.owner[best >= 0], self._table[best[best >= 0]]
+        if labels is not None:
+            counts = counts - np.c_[labels, 1 - labels][texts]
+        weights, strongest = self._log_odds(counts), np.zeros(len(restored))
+        np.maximum.at(strongest, texts, weights)
+        total = np.bincount(texts, weights, len(restored))
+        density = total / (1 + words.counts / _DENSITY_WORDS)
+        return np.c_[np.ones(len(restored)), strongest, np.log1p(total), np.log1p(density)]
+
+    def _log_odds(self, counts: np.ndarray) -> np.ndarray:
+        toxic, harmless = (counts / [self.toxic_share, 1 - self.toxic_share] + _PRIOR_TEXTS).T
+        return np.maximum(np.log(toxic / harmless), 0)
 
     @cached_property
-    def _found(self) -> Memo:
-        numbers = {term: number for number, term in enumerate(self.terms)}
-        return Memo(lambda word: tuple(numbers[t] for t in _terms(word) if t in numbers))
+    def _table(self) -> np.ndarray:
+        return np.array(list(self.counts.values())).reshape(-1, 2)
+
+    @cached_property
+    def _best_terms(self) -> Memo:
+        ranked = dict(zip(self.counts, zip(self._log_odds(self._table), range(len(self.counts)))))
+        return Memo(lambda word: max(filter(None, map(ranked.get, _terms(word))), default=(0, -1))[1])
 
 
 @dataclass
 class ToxicityModel:
-    """A logistic model. `weights` has one entry per term, then those of length and intercept."""
+    """Restores texts, looks up their terms, and weighs the result by `coefficients`."""
 
     restorer: Restorer
     lexicon: Lexicon
-    weights: np.ndarray
+    coefficients: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_Design(self.lexicon(self.restorer(texts))).probabilities(self.weights))
+        return pa.array(_sigmoid(self.lexicon.inputs(self.restorer(texts)) @ self.coefficients))
 
 
 def learn_toxicity(
@@ -59,12 +87,12 @@ def learn_toxicity(
     labels: DataFrame,
     restorer: Restorer,
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `toxic` 0 or 1) on a sample of at most `max_rows` ids.
 
-    The sample is fixed by the ids' hashes. Its words and stems are counted on the cluster, and
-    only the `max_terms` most telling ones reach the fit. Null ids and labels are ignored, an id
+    The sample is fixed by the ids' hashes. Its texts stay on the cluster; only the `max_terms`
+    most telling terms and four numbers per row leave it. Null ids and labels are ignored, an id
     with both labels is toxic, and a null text is empty. Without labels every score is 0.5.
     """
     sample = (
@@ -82,11 +110,15 @@ def learn_toxicity(
         .agg(F.max("text").alias("text"))
         .select("toxic", per_value(restorer, valid_text(), "string").alias("text"))
     )
-    lexicon = Lexicon(_telling_terms(examples, max_terms))
-    found = per_value(lexicon, F.col("text"), "length long, terms array<int>")
-    table = examples.select("toxic", found.alias("found")).toArrow()
-    design = _Design(table["found"].combine_chunks())
-    return ToxicityModel(restorer, lexicon, design.fit(table["toxic"].to_numpy(), len(lexicon.terms)))
+    lexicon = _learn_lexicon(examples, max_terms)
+
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        inputs = lexicon.inputs(chunk["text"], chunk["toxic"].to_numpy())
+        return pa.record_batch({"toxic": chunk["toxic"], **dict(zip(_INPUTS, inputs.T))})
+
+    schema = ", ".join(["toxic int", *(f"{name} double" for name in _INPUTS)])
+    toxic, *inputs = map(np.asarray, per_chunk(describe, examples, schema).toArrow().columns)
+    return ToxicityModel(restorer, lexicon, _logistic_fit(np.column_stack(inputs), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,73 +129,49 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", per_value(model, valid_text(), "double"))
 
 
-class _Design:
-    """The inputs of the logistic model for some texts, as `Lexicon` finds them.
-
-    Length counts only beside a term: one odd word says less in a long text than in a short one.
-    """
-
-    def __init__(self, found: pa.StructArray):
-        terms = found.field("terms")
-        self._texts, self._terms = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
-        has_term = pc.list_value_length(terms).to_numpy() > 0
-        self._length = np.log1p(found.field("length").to_numpy()) * has_term
-
-    def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        of_terms = np.bincount(self._texts, weights[self._terms], len(self._length))
-        return (1 + np.tanh((of_terms + weights[-2] * self._length + weights[-1]) / 2)) / 2
-
-    def fit(self, toxic: np.ndarray, terms: int) -> np.ndarray:
-        """Gradient descent with momentum and scaled steps. No term may lower a score."""
-        weights, momentum, scale = np.zeros((3, terms + 2))
-        for _ in range(_STEPS):
-            errors = self.probabilities(weights) - toxic
-            by_term = np.bincount(self._terms, errors[self._texts], terms)
-            gradient = np.append(by_term, [errors @ self._length, errors.sum()]) + _RIDGE * weights
-            momentum = 0.9 * momentum + 0.1 * gradient
-            scale = 0.9 * scale + 0.1 * gradient**2
-            weights -= _STEP_SIZE * momentum / np.sqrt(scale + 1e-12)
-            np.maximum(weights[:terms], 0, out=weights[:terms])
-        return weights
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(letters_only(chunk["text"], digits=True))
         spelled = terms_of.of_each(words.vocabulary, pa.list_(pa.string()))
         names = spelled.values.dictionary_encode()
-        texts, terms = _holders(words, pa.ListArray.from_arrays(spelled.offsets, names.indices))
-        toxic = np.bincount(terms, chunk["toxic"].to_numpy()[texts]).astype(np.int64)
-        return pa.record_batch({"term": names.dictionary, "texts": np.bincount(terms), "toxic": toxic})
+        found = pa.ListArray.from_arrays(spelled.offsets, names.indices).take(words.ids)
+        holders, terms = words.owner[pc.list_parent_indices(found)], found.flatten().to_numpy()
+        is_new = is_first(pair_ids(holders, terms))
+        toxic = np.bincount(terms[is_new], chunk["toxic"].to_numpy()[holders[is_new]])
+        counts = {"texts": np.bincount(terms[is_new]), "toxic": toxic.astype(np.int64)}
+        return pa.record_batch({"term": names.dictionary, **counts})
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, observed * F.ln(observed / (share * texts))).otherwise(0)
+    def surprise(observed: Column, expected_share: float) -> Column:
+        ratio = observed / (expected_share * texts)
+        return F.when(observed > 0, observed * F.ln(ratio)).otherwise(0)
 
-    toxic_share = examples.agg(F.avg("toxic")).first()[0]
-    if toxic_share in (None, 0, 1):
-        return []
     terms_of, texts, toxic = Memo(_terms, capacity=2_000_000), F.col("texts"), F.col("toxic")
-    evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
+    share = examples.agg((F.count_if(toxic == 1) + 1) / (F.count("*") + 2)).first()[0]
+    evidence = surprise(toxic, share) + surprise(texts - toxic, 1 - share)
     best = (
         per_chunk(count, examples, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where((toxic > (1 + toxic_share) / 2 * texts) & (evidence >= _MIN_EVIDENCE))
+        .where(toxic / share >= _MIN_ODDS * (texts - toxic) / (1 - share))
+        .where(evidence >= _MIN_EVIDENCE)
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    return Lexicon({row.term: (row.toxic, row.texts - row.toxic) for row in best.collect()}, share)
 
 
 def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length < len(word))]
 
 
-def _holders(words: Words, terms_by_word: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Every different pair of a text and a term that one of its words has, in text order."""
-    has_term = pc.list_value_length(terms_by_word).to_numpy()[words.ids] > 0
-    found = terms_by_word.take(words.ids[has_term])
-    texts = words.owner[has_term][pc.list_parent_indices(found).to_numpy()]
-    terms = found.flatten().to_numpy()
-    is_new = is_first(pair_ids(texts, terms))
-    return texts[is_new], terms[is_new]
+def _logistic_fit(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    coefficients, ridge = np.zeros(len(_INPUTS)), _RIDGE * np.eye(len(_INPUTS))
+    for _ in range(_NEWTON_STEPS):
+        chance = _sigmoid(inputs @ coefficients)
+        slope = inputs.T @ (chance - labels) + ridge @ coefficients
+        coefficients -= np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs + ridge, slope)
+    return coefficients
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
