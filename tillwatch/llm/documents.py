@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+_SCREEN_WORDS = 1 << 21
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the text tables, in its declared schema."""
@@ -39,6 +41,20 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> Data
     return docs.select(row_key(), F.struct("*").alias("document")).join(results, "row_key", how)
 
 
+def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few others, to spare a join most of its shuffle.
+
+    They are picked by a broadcast Bloom filter of at most `_SCREEN_WORDS` 64-bit words. More
+    keys than those can tell apart only let more rows through.
+    """
+    words = min(wanted.count() // 2 + 1, _SCREEN_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52)))
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of the struct `document`, with `added` columns replacing or following them."""
     own = {name: F.col("document")[name] for name in rows.schema["document"].dataType.names}

@@ -1,4 +1,4 @@
-"""Word shingles of a chunk of texts: their min-max signatures, and exact overlaps.
+"""Word shingles of a chunk of texts: their min-max signatures, and exact comparisons.
 
 Min-max hashing (Ji et al., "Min-max hash for Jaccard similarity", 2013) keeps both extremes under
 each permutation. Two sets agree on either with a probability equal to their Jaccard similarity,
@@ -6,6 +6,7 @@ so a signature needs half as many permutations, and its estimate has a slightly
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tillwatch.llm.words import (
     window_ids,
 )
 
+_SLICE_COLUMNS = 4096
+
 
 @dataclass(frozen=True)
 class Sketcher:
@@ -76,12 +79,19 @@ class Sketcher:
         lists = pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
         return struct_of(size=sizes, buckets=lists)
 
-    def overlaps(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The exact sizes of the intersection and of the union of each pair of texts' sets."""
-        words, starts, ids = self._shingles(pa.concat_arrays([left, right]))
-        pairs = words.owner[starts] % len(left)
-        union = np.bincount(pairs[is_first(pair_ids(pairs, ids))], minlength=len(left))
-        return np.bincount(pairs, minlength=len(left)) - union, union
+    def spanning_forest(self, texts: pa.Array, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of texts that connect exactly those which a chain of similar sets connects."""
+        words, starts, ids = self._shingles(texts)
+        owner, is_shared = words.owner[starts], np.bincount(ids)[ids] > 1
+        sizes = np.bincount(owner, minlength=len(texts))
+        reach = np.bincount(owner[is_shared], minlength=len(texts))
+        can_link = (sizes > 0) & (reach * threshold.denominator >= sizes * threshold.numerator)
+        matters = is_shared & can_link[owner]
+        shared, sizes = _intersections(owner[matters], ids[matters]), sizes[can_link]
+        union = sizes[:, None] + sizes - shared
+        roots = _first_connected(shared * threshold.denominator >= union * threshold.numerator)
+        numbers, is_linked = np.flatnonzero(can_link), roots != np.arange(len(roots))
+        return numbers[is_linked], numbers[roots[is_linked]]
 
     def _shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, where each member of each set first starts, and an exact id for it."""
@@ -92,6 +102,30 @@ class Sketcher:
         return words, starts[is_new], ids[is_new]
 
 
+def _intersections(sets: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """How many members every two sets share, as products of slices of their incidence matrix."""
+    names, rows = np.unique(sets, return_inverse=True)
+    kinds, columns = np.unique(members, return_inverse=True)
+    shared = np.zeros((len(names), len(names)), np.int64)
+    for start in range(0, len(kinds), _SLICE_COLUMNS):
+        inside = (columns >= start) & (columns < start + _SLICE_COLUMNS)
+        incidence = np.zeros((len(names), min(_SLICE_COLUMNS, len(kinds) - start)), np.float32)
+        incidence[rows[inside], columns[inside] - start] = 1
+        shared += (incidence @ incidence.T).astype(np.int32)
+    return shared
+
+
+def _first_connected(is_linked: np.ndarray) -> np.ndarray:
+    """For each node of a graph, the first node of its component."""
+    roots = np.full(len(is_linked), -1)
+    for start in range(len(roots)):
+        frontier = [start] if roots[start] < 0 else []
+        while len(frontier):
+            roots[frontier] = start
+            frontier = np.flatnonzero(is_linked[frontier].any(axis=0) & (roots < 0))
+    return roots
+
+
 def _padded(words: Words, width: int) -> Words:
     """Fill up texts of 1 to `width` - 1 words with the empty word, which no text can contain."""
     missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)

@@ -1,13 +1,15 @@
 """Groups of near copies: banded min-max signatures propose links, and full sets confirm them.
 
-Equal texts are one node. The nodes of a bucket are not all compared with each other. In each
-round they meet a few pivots, which then leave the bucket, and only if they are not yet in the
-same component. A bucket is finished when the rest of it lies in one component, so a large group
-of near copies costs a number of comparisons in proportion to its size.
-
-What the first round leaves are mostly texts that share a passage without being near copies. They
-are dismissed by an exact bound, the `reach`: how many of a node's shingles occur in any other
-component at all. Whatever still remains meets ever more pivots, so no candidate is ever dropped.
+Equal texts are one node. Every bucket names one of its nodes as its centre, and all buckets with
+the same centre form a cell, so a text travels once per cell and not once per band or partner. A
+task compares the full sets of one block of bounded size and returns a spanning forest, never all
+pairs. Nearly every cell is a single block, and is finished with that.
+
+A larger cell is dealt over blocks, each of which meets the cell's pivots; the pivots then leave.
+It is finished when its rest lies in one component, so a crowd of near copies costs work in
+proportion to its size. A crowd that only shares a passage is dismissed by an exact bound, the
+`reach`: how many of a node's shingles occur in any other component at all. Whatever still remains
+meets ever more pivots, so no candidate is ever dropped.
 """
 
 from fractions import Fraction
@@ -17,42 +19,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chunks import per_chunk, per_value
-from tillwatch.llm.documents import digest, row_key, unpacked, valid_text, with_results
+from tillwatch.llm.chunks import per_value
+from tillwatch.llm.documents import digest, row_key, screened, unpacked, valid_text, with_results
 from tillwatch.llm.minmax import Sketcher
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import hot_keys, spread_join
 from tillwatch.sources.tables import materialize
 
-_PIVOT_GROWTH = 8
+BLOCK_TEXTS = 1024
+
+# A longer text takes up the room of several in a block.
+_SHINGLES_PER_TEXT = 1024
+_PIVOT_GROWTH = 4
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher = Sketcher()
+    docs: DataFrame,
+    threshold: float = 0.8,
+    sketcher: Sketcher = Sketcher(),
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id`, `kept` and its `row_key`.
 
     Two documents are linked if the Jaccard similarity of their shingle sets is at least
     `threshold`. `component_id` is the smallest id reachable over links, and the document with it
-    is `kept`. No link is false; one is missed with `sketcher.miss_probability`.
+    is `kept`. No link is false; one is missed with at most `sketcher.miss_probability`.
 
     A null, empty or blank text is linked with nothing. Every row is judged by its own text, so
     repeated rows get repeated results. A null id ranks last. Other columns are ignored.
     """
     sketch = per_value(sketcher.sketch, valid_text(), "size long, buckets array<long>")
-    rows = materialize(
-        docs.select(row_key(), digest("text").alias("content"), sketch.alias("sketch")).select(
-            "row_key", "content", "sketch.*"
-        )
-    )
-    has_words = F.col("size") > 0
+    sketched = docs.select(row_key(), digest("text").alias("content"), sketch.alias("sketch"))
+    rows, has_words = materialize(sketched.select("row_key", "content", "sketch.*")), F.col("size") > 0
     nodes = materialize(
         rows.where(has_words)
         .groupBy("content", "size", "buckets", F.col("row_key.text_hash").alias("text_hash"))
         .agg(F.min("row_key.doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    leaders = _components(docs, nodes, Fraction(str(threshold)), sketcher)
+    members = _cell_members(nodes)
+    texts = _texts(docs, nodes.join(members, "node", "left_semi"))
+    leaders = _components(members, texts, Fraction(str(threshold)), sketcher, block_texts)
 
     labelled = _with_component(nodes.select("node", "content", "doc_id"), leaders)
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -80,134 +87,115 @@ def drop_near_duplicates(
     return unpacked(with_results(docs, kept, "left_semi").dropDuplicates(["row_key"]))
 
 
+def _cell_members(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, once per `cell`. A centre is the most copied node there."""
+    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "size", "copies")
+    shared = materialize(
+        entries.groupBy("bucket")
+        .agg(F.max_by("node", F.col("copies") + _lot(0)).alias("cell"), F.count("*").alias("nodes"))
+        .where(F.col("nodes") > 1)
+    )
+    candidates = screened(entries.drop("copies"), "bucket", shared)
+    joined = spread_join(candidates, shared, ["bucket"])
+    return materialize(joined.select("cell", "node", "size").distinct())
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    wanted = materialize(nodes.select("node", F.struct("doc_id", "text_hash").alias("row_key")))
+    candidates = screened(docs.select(row_key(), valid_text()), "row_key", wanted)
+    return materialize(candidates.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key"))
+
+
 def _components(
-    docs: DataFrame, nodes: DataFrame, threshold: Fraction, sketcher: Sketcher
+    members: DataFrame, texts: DataFrame, threshold: Fraction, sketcher: Sketcher, block_texts: int
 ) -> DataFrame:
     """The `leader` of every `node` that has a confirmed link."""
-    members = _in_open_buckets(
-        nodes.select(
-            F.explode("buckets").alias("bucket"),
-            "node",
-            "size",
-            F.col("size").alias("reach"),
-            F.col("node").alias("component"),
-            "copies",
-        ),
-        threshold,
-    )
-    wanted = nodes.join(members, "node", "left_semi")
-    wanted = materialize(wanted.select("node", F.struct("doc_id", "text_hash").alias("row_key")))
-    texts = materialize(
-        docs.select(row_key(), valid_text())
-        .join(wanted, "row_key")
-        .dropDuplicates(["row_key"])
-        .select("node", "text")
-    )
 
-    links = None
+    def link(block: pa.Table) -> pa.Table:
+        linked, roots = sketcher.spanning_forest(block["text"].combine_chunks(), threshold)
+        return pa.table({"node": block["node"].take(linked), "peer": block["node"].take(roots)})
+
+    members = members.withColumns({"reach": F.col("size"), "component": F.col("node")})
+    leaders = texts.select("node", F.col("node").alias("leader")).limit(0)
     for number in count():
-        pivots = _is_pivot(extra=_PIVOT_GROWTH**number - 1, seed=number)
-        found = materialize(_confirmed(_pairs(members, pivots, threshold), texts, threshold, sketcher))
-        if links is None or not found.isEmpty():
-            links = found if links is None else leaders.toDF("node", "peer").union(found)
-            leaders = connected_components(links)
-        members = _in_open_buckets(_with_component(members.where(~pivots), leaders), threshold)
-        if number == 0 and not members.isEmpty():
-            members = _in_open_buckets(_with_reach(members, texts, sketcher), threshold)
-        if members.isEmpty():
+        dealt = _dealt(members, threshold, block_texts, number)
+        if number == 1 and not dealt.where("stays").isEmpty():
+            dealt = _dealt(_with_reach(dealt, texts, sketcher), threshold, block_texts, number)
+        if dealt.isEmpty():
             return leaders
+        placed = dealt.select("node", "cell", F.explode("meetings").alias("meeting"))
+        meetings = spread_join(placed, texts, ["node"]).groupBy("cell", "meeting")
+        links = materialize(meetings.applyInArrow(link, "node long, peer long"))
+        leaders = connected_components(links.union(leaders))
+        if dealt.where("stays").isEmpty():
+            return leaders
+        members = _with_component(dealt.where("stays"), leaders)
 
 
-def _with_component(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
-    labelled = nodes.join(leaders, "node", "left")
-    return labelled.withColumn("component", F.nvl("leader", "node")).drop("leader")
-
-
-def _in_open_buckets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that may yet gain a link in their bucket, with its `crowd` and its `centre`.
+def _dealt(members: DataFrame, threshold: Fraction, block_texts: int, number: int) -> DataFrame:
+    """The members of unfinished cells, with the `meetings` that each attends in pass `number`.
 
-    The centre is the member that is likeliest to be the original of the others: the one with the
-    fewest shingles of its own, and then the one that was copied most often.
+    A meeting is one block of a cell's members with one block of its pivots. One pivot is the
+    likeliest original: the member with the fewest shingles of its own. From the second pass on,
+    more are drawn from outside the cell's main component. A member `stays` for the next pass
+    unless this one compares it with all members of other components.
     """
-    members = members.select("bucket", "node", "size", "reach", "component", "copies").where(
-        _is_similar(F.col("reach"), F.col("size"), threshold)
+    load, centre = F.col("load"), F.col("centre")
+    own_shingles = F.col("size") - F.col("reach")
+    parts = members.groupBy("cell", "component").agg(
+        F.sum(F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)) / block_texts).alias("load"),
+        F.min(F.struct(own_shingles, F.col("node") != F.col("cell"), "node")).alias("centre"),
+        F.min("size").alias("smallest"),
     )
-    centrality = F.col("copies") / (F.col("copies") + 1) - (F.col("size") - F.col("reach"))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            (F.min("component") != F.max("component")).alias("is_open"),
-            F.count("*").alias("crowd"),
-            F.min("size").alias("smallest"),
-            F.max_by("node", centrality + _lot(0) * 1e-6).alias("centre"),
-        )
-        .where("is_open")
+    cells = parts.groupBy("cell").agg(
+        F.ceil(F.sum(load)).alias("block_count"),
+        (F.sum(load) - F.max(load)).alias("outside"),
+        F.max(F.struct(load, "component"))["component"].alias("main"),
+        F.min(centre)["node"].alias("centre"),
+        F.min("smallest").alias("smallest"),
     )
-    best_union = F.col("size") + F.greatest(F.col("smallest") - F.col("reach"), F.lit(0))
+
+    budget = F.lit(float(number and _PIVOT_GROWTH ** (number - 1)))
+    block_count, outside = F.col("block_count"), F.col("outside")
+    is_drawn = (F.col("component") != F.col("main")) & (_lot(number) * outside < budget)
+    is_pivot = is_drawn | (F.col("node") == centre)
+
+    pivot_blocks = F.greatest(F.ceil(F.least(outside, budget)), F.lit(1))
+    block = F.pmod(F.xxhash64(F.lit(f"block {number}"), "node"), block_count)
+    pivot_block = F.pmod(F.xxhash64(F.lit(f"pivot block {number}"), "node"), pivot_blocks)
+    as_member = F.sequence(block * pivot_blocks, (block + 1) * pivot_blocks - 1)
+    as_pivot = F.sequence(pivot_block, block_count * pivot_blocks - 1, pivot_blocks)
+    meetings = F.when(is_pivot, F.array_union(as_member, as_pivot)).otherwise(as_member)
+
+    least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("reach"), F.lit(0))
+    can_link = F.col("reach") * threshold.denominator >= least_union * threshold.numerator
+    unfinished = spread_join(members, cells.where(outside > 0), ["cell"]).where(can_link)
     return materialize(
-        spread_join(members, materialize(buckets), ["bucket"])
-        .where(_is_similar(F.col("reach"), best_union, threshold))
-        .drop("is_open", "smallest")
+        unfinished.select(
+            *("cell", "node", "size", "reach", "component"),
+            meetings.alias("meetings"),
+            ((block_count > 1) & ~is_pivot & (outside > budget)).alias("stays"),
+        )
     )
 
 
-def _is_pivot(extra: int, seed: int) -> Column:
-    """The centre and about `extra` more members of each bucket; the same ones in all buckets."""
-    return (F.col("node") == F.col("centre")) | (_lot(seed) * F.col("crowd") < extra)
-
-
 def _lot(seed: int) -> Column:
+    """A number from 0 up to 1 for each node, the same wherever the node appears."""
     return F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 40)) / (1 << 40)
 
 
-def _pairs(members: DataFrame, is_pivot: Column, threshold: Fraction) -> DataFrame:
-    """Each `node` with those pivots, as `peer`, of other components that no bound rules out."""
-    pivots = members.where(is_pivot).select("bucket", F.struct("*").alias("pivot"))
-    most_shared = F.least("reach", "pivot.reach")
-    return (
-        spread_join(members, pivots, ["bucket"])
-        .where(F.col("component") != F.col("pivot.component"))
-        .where(~is_pivot | (F.col("node") > F.col("pivot.node")))
-        .where(_is_similar(most_shared, F.col("size") + F.col("pivot.size") - most_shared, threshold))
-        .select("node", F.col("pivot.node").alias("peer"))
-        .distinct()
-    )
-
-
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, threshold: Fraction, sketcher: Sketcher
-) -> DataFrame:
-    def compare(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        shared, union = sketcher.overlaps(chunk["text"], chunk["peer_text"])
-        return pa.record_batch(
-            {"node": chunk["node"], "peer": chunk["peer"], "shared": shared, "union": union}
-        )
-
-    pairs = materialize(pairs)
-    with_texts = spread_join(
-        pairs.join(texts, "node"),
-        texts.toDF("peer", "peer_text"),
-        ["peer"],
-        is_hot=hot_keys(pairs, ["peer"]),
-    )
-    compared = per_chunk(compare, with_texts, "node long, peer long, shared long, union long")
-    return compared.where(_is_similar(F.col("shared"), F.col("union"), threshold)).select("node", "peer")
+def _with_component(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
+    labelled = nodes.join(leaders, "node", "left")
+    return labelled.withColumn("component", F.nvl("leader", "node")).drop("leader")
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Tighten `reach`. Hashes that collide can only raise it, so it never hides a link."""
-    hashes = per_value(sketcher.shingle_hashes, F.col("text"), "array<long>")
-    sets = materialize(
-        texts.join(members.select("node", "component").distinct(), "node").select(
-            "node", "component", hashes.alias("hashes")
-        )
-    )
+    hashes = per_value(sketcher.shingle_hashes, F.col("text"), "array<long>").alias("hashes")
+    open_nodes = members.select("node", "component").distinct()
+    sets = materialize(texts.join(open_nodes, "node").select("node", "component", hashes))
     shingles = sets.select("node", "component", F.explode("hashes").alias("shingle"))
-    spans = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("spans"))
-    shared = spread_join(shingles, spans.where("spans"), ["shingle"], "left_semi")
-    reach = shared.groupBy("node").agg(F.count("*").alias("reach"))
-    return members.drop("reach").join(materialize(reach), "node")
-
-
-def _is_similar(shared: Column, union: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= union * threshold.numerator
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared")
+    reach = spread_join(shingles, shared, ["shingle"], "left_semi").groupBy("node").count()
+    return members.drop("reach").join(materialize(reach.toDF("node", "reach")), "node")
