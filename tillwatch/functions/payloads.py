@@ -25,6 +25,11 @@ _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _WITH_ZONE = _DATE_AND_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
 
+# Whole strings and other signs are passed over. The mark is one of Unicode's noncharacters.
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_MARK = "﷐"
+_MARKED_NUMBER = rf'"?{_MARK}([\d.eE+-]+){_MARK}"?'
+
 _DOUBLE_HOLDS_CENTS_BELOW = 1e12
 _NO_MONEY_FITS_FROM = 1e17
 
@@ -42,22 +47,39 @@ def is_object(document: Column, text: Column) -> Column:
     the payload again with every member as text tells the two apart.
     """
     readable = member_texts(text).isNotNull()
-    is_whole = document.isNotNull() & _ends_in_a_brace(text)
+    is_whole = document.isNotNull() & _ends_with_its_object(text)
     return is_whole & (document[_COMPLAINT].isNull() | readable)
 
 
-def _ends_in_a_brace(text: Column) -> Column:
-    """Spark's parser stops after the first JSON value and overlooks whatever follows it."""
-    return text.endswith("}") | text.rlike(r"\}\s*\z")
+def _ends_with_its_object(text: Column) -> Column:
+    """Spark's parser stops after the first JSON value and overlooks whatever follows it.
+
+    Nothing can follow if the first closing brace is the last character. Other text is put into an
+    array, which only a single value leaves in one piece.
+    """
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return is_flat | F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+
+
+def exact_texts(document: Column, text: Column, schema: StructType) -> Column:
+    """Where a text field may hold a fraction, all members with their numbers marked; else null.
+
+    The parser passes such numbers through a double. Quoting them keeps the digits as written.
+    """
+    texts = F.concat_ws(" ", *(document[field.name] for field in schema if field.dataType == TEXT))
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(texts.contains(".") | texts.contains("Infinity"), member_texts(quoted))
 
 
-def typed_field(document: Column, text: Column, field: StructField) -> Column:
-    """One field of a document in its declared type."""
+def typed_field(document: Column, text: Column, exact: Column, field: StructField) -> Column:
+    """One field of a document in its declared type. `exact` is from `exact_texts`."""
     value = document[field.name]
     if field.dataType == INSTANT:
         return iso_instant(value)
     if field.dataType == MONEY:
         return _money(value, F.from_json(text, StructType([field]), _STRICT_JSON)[field.name])
+    if field.dataType == TEXT:
+        return F.coalesce(F.regexp_replace(exact[field.name], _MARKED_NUMBER, "$1"), value)
     return value
 
 
@@ -86,7 +108,7 @@ def member_texts(text: Column) -> Column:
 
 def members(text: Column) -> Column:
     """The top-level members of a JSON object as a map of variants; null for other text."""
-    is_whole = F.is_valid_utf8(text) & _ends_in_a_brace(text)
+    is_whole = F.is_valid_utf8(text) & _ends_with_its_object(text)
     return F.when(is_whole, F.from_json(text, "map<string,variant>", _STRICT_JSON))
 
 

@@ -23,10 +23,13 @@ def decode(
     job needs saves converting the others.
     """
     wanted = StructType([field for field in schema if fields is None or field.name in fields])
-    text, document = F.col(payload).cast("string"), F.col("_document")
-    typed = F.struct(*[payloads.typed_field(document, text, f).alias(f.name) for f in wanted])
+    text, document, exact = F.col(payload).cast("string"), F.col("_document"), F.col("_exact")
+    typed = F.struct(
+        *[payloads.typed_field(document, text, exact, field).alias(field.name) for field in wanted]
+    )
     return (
         messages.withColumn("_document", payloads.read_document(text, wanted))
+        .withColumn("_exact", payloads.exact_texts(document, text, wanted))
         .withColumn("_typed", F.when(payloads.is_object(document, text), typed))
         # Filters are not pushed through a generator. Without this one-row `explode`, every later
         # filter on a field would be rewritten to parse the payload again.
