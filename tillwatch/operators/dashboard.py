@@ -21,16 +21,24 @@ from tillwatch.functions.times import DAY, HOUR, instant, period_start, shifted
 from tillwatch.operators.metrics import GATEWAY_WINDOW, latest_revision
 
 
-def newest_time(rows: DataFrame, column: str = "loaded_at") -> Column:
-    """The greatest value of a time column, as a subquery that Spark pushes into scans."""
-    return rows.agg(F.max(column)).scalar()
+def newest_time(
+    rows: DataFrame, column: str = "loaded_at", less: timedelta = timedelta(0)
+) -> Column:
+    """The greatest value of a time column, `less` a duration, as a subquery.
+
+    Spark pushes a comparison with it into scans, but only if nothing is computed around it.
+    """
+    return rows.agg(shifted(F.max(column), -less)).scalar()
 
 
 def recent(
-    windows: DataFrame, as_of: datetime | Column, lookback: timedelta = DASHBOARD_LOOKBACK
+    windows: DataFrame,
+    as_of: datetime | Column | None = None,
+    lookback: timedelta = DASHBOARD_LOOKBACK,
 ) -> DataFrame:
-    """Rows of windows that start at most `lookback` before `as_of`, or any time after it."""
-    return windows.where(F.col("window_start") >= shifted(instant(as_of), -lookback))
+    """Rows of windows that start from `lookback` before `as_of` on, by default the last load."""
+    cutoff = newest_time(windows, less=lookback) if as_of is None else shifted(instant(as_of), -lookback)
+    return windows.where(F.col("window_start") >= cutoff)
 
 
 def to_series(metrics: DataFrame, label: str, labels: Sequence[str], measure: str) -> DataFrame:
@@ -48,7 +56,7 @@ def panel(
     lookback: timedelta = DASHBOARD_LOOKBACK,
 ) -> DataFrame:
     """The current value of one measure for recent windows; `as_of` defaults to the last load."""
-    shown = recent(log, newest_time(log) if as_of is None else as_of, lookback)
+    shown = recent(log, as_of, lookback)
     return to_series(latest_revision(shown, ["window_start", label]), label, labels, measure)
 
 

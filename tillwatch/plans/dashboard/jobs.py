@@ -40,7 +40,7 @@ def latest_dead_letter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The current metrics of the last 30 minutes for all gateways, also those without a panel."""
     log = read_table(spark, data_dir, "gateway_metric_log")
-    return metrics.latest_revision(dashboard.recent(log, as_of or dashboard.newest_time(log)))
+    return metrics.latest_revision(dashboard.recent(log, as_of))
 
 
 def failure_rate_by_gateway(
