@@ -20,9 +20,10 @@ from tillwatch.streaming.progress import logged_progress
 _JOB_OPTIONS = {
     "output_dir": (str, "folder for the tables, models and checkpoints that the job stores"),
     "as_of": (datetime.fromisoformat, "moment for which a panel is drawn; UTC without a zone"),
-    "cutoff": (datetime.fromisoformat, "end of the history that a model learns from"),
+    "cutoff": (datetime.fromisoformat, "end of the history to learn from, or to expire"),
     "seed": (int, "seed of a random draw"),
     "segments": (int, "least number of parts in which messages are replayed"),
+    "reuse": (json.loads, "true to use the stored model or filter, false to build a new version"),
 }
 
 
@@ -59,6 +60,10 @@ def _run_monitor(options: Namespace) -> None:
         monitor.run_monitor(spark, config, options.drain)
 
 
+def _recover(options: Namespace) -> None:
+    monitor.recover(_session(options), _config(options))
+
+
 def _show_ledger(options: Namespace) -> None:
     ledger = monitor.ledger(monitor.output_counts(_session(options), _config(options)))
     _show(ledger.orderBy("window_start", "route", ascending=False), options)
@@ -98,6 +103,9 @@ def _parser() -> ArgumentParser:
     live.add_argument("--drain", action="store_true", help="end once the source is worked off")
     live.set_defaults(command=_run_monitor)
 
+    repair = commands.add_parser("recover", parents=[on_monitor], help="add late payments, recount")
+    repair.set_defaults(command=_recover)
+
     viewing = [on_monitor, printing]
     ledger = commands.add_parser("ledger", parents=viewing, help="compare stored and logged rows")
     ledger.set_defaults(command=_show_ledger)

@@ -27,6 +27,9 @@ CURRENCIES = ("USD", "CLP", "EUR")
 SUCCESS, FAILURE, TIMEOUT = "success", "failure", "timeout"
 STATUSES = (SUCCESS, FAILURE, TIMEOUT)
 
+# What reports show for a currency or a customer that no row names.
+UNKNOWN = "(unknown)"
+
 # A payment without one of these is invalid.
 REQUIRED_PAYMENT_FIELDS = ("event_id", "event_timestamp", "order_id", "amount", "gateway", "status")
 

@@ -25,11 +25,14 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A datetime in UTC. One without a zone is taken to be so already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime | Column) -> Column:
     """A point in time as a column. A datetime without a zone is taken as UTC."""
-    if isinstance(moment, Column):
-        return moment
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return moment if isinstance(moment, Column) else F.lit(in_utc(moment))
 
 
 def shifted(time: Column | str, duration: timedelta, times: Column | int = 1) -> Column:

@@ -1,78 +1,79 @@
 """The chance that an attempt ends in payment once all retries are counted.
 
 Retries form an absorbing Markov chain whose states are the gateways: an attempt succeeds, is
-abandoned, or is followed by an attempt at some gateway.
+abandoned, or is followed by an attempt at some gateway. Its equations are solved exactly, by
+Gauss-Jordan elimination of one block of gateways per pass, however deep the retries go.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded
 from tillwatch.operators.attempts import attempts_until_paid
-from tillwatch.operators.skew import hot_keys, spread_join
+from tillwatch.operators.skew import spread_join
 from tillwatch.sources.tables import materialize
 
-# Up to this many gateways the equations are solved as one matrix, of 8 MB at most.
-DENSE_GATEWAYS = 1000
+BLOCK_GATEWAYS = 1000
 
-_TOLERANCE = 1e-13
 
-
-def eventual_success(payments: DataFrame, dense_gateways: int = DENSE_GATEWAYS) -> DataFrame:
+def eventual_success(payments: DataFrame, block_gateways: int = BLOCK_GATEWAYS) -> DataFrame:
     """Per gateway: its attempts, their direct success rate, and the rate including retries."""
     steps = materialize(
         attempts_until_paid(payments)
         .groupBy(F.col("previous.gateway").alias("origin"), "gateway")
         .agg(F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"))
     )
-    gateways = steps.groupBy("gateway").agg(
-        F.sum("attempts").alias("attempts"),
-        (F.sum("successes") / F.sum("attempts")).alias("direct_success"),
+    # Busy gateways are linked with most others; eliminating them last keeps the equations sparse.
+    place = F.row_number().over(Window.orderBy(F.sum("attempts"), "gateway")) - 1
+    gateways = materialize(
+        steps.groupBy("gateway").agg(
+            F.sum("attempts").alias("attempts"),
+            (F.sum("successes") / F.sum("attempts")).alias("direct_success"),
+            F.floor(place / block_gateways).alias("block"),
+        )
     )
-    retries = steps.dropna(subset="origin").select(
-        "origin", "gateway", F.col("attempts").alias("retries")
+
+    # A gateway's value is the sum of its terms: a weight times the value of `onward`, or alone.
+    retries = steps.select("origin", "gateway", "attempts").toDF("gateway", "onward", "count")
+    successes = steps.select("gateway", F.lit(None).cast("string"), "successes")
+    terms = spread_join(retries.union(successes), gateways, ["gateway"]).select(
+        "block", "gateway", "onward", (F.col("count") / F.col("attempts")).alias("weight")
     )
-    solve = _solve_directly if gateways.count() <= dense_gateways else _solve_by_iteration
-    return solve(gateways, retries)
+    for block in range(-(-gateways.count() // block_gateways)):
+        terms = materialize(_eliminate(terms, block))
 
+    values = terms.groupBy("gateway").agg(F.sum("weight").alias("value"))
+    value = F.least(F.greatest("value", "direct_success"), F.lit(1.0)).alias("eventual_success")
+    return gateways.join(values, "gateway").select("gateway", "attempts", "direct_success", value)
 
-def _solve_directly(gateways: DataFrame, retries: DataFrame) -> DataFrame:
-    states = gateways.collect()
-    place = {state.gateway: index for index, state in enumerate(states)}
-    system = np.eye(len(states))
-    for origin, gateway, count in retries.collect():
-        system[place[origin], place[gateway]] -= count / states[place[origin]].attempts
-    direct = np.array([state.direct_success for state in states])
-    values = np.linalg.solve(system, direct).clip(direct, 1)
-    solution = F.map_from_arrays(
-        F.lit(list(place)).cast("array<string>"), F.lit(values.tolist()).cast("array<double>")
-    )
-    return gateways.withColumn("eventual_success", solution[F.col("gateway")])
 
+def _eliminate(terms: DataFrame, block: int) -> DataFrame:
+    """The same equations without any mention of the block's gateways on their right sides."""
 
-def _solve_by_iteration(gateways: DataFrame, retries: DataFrame) -> DataFrame:
-    """Follow one more change of gateway per pass, until the chance of going deeper is negligible.
+    # Nested so that it reaches the executors without this package.
+    def solve(equations: pa.Table) -> pa.Table:
+        names = pa.concat_arrays([equations[side].combine_chunks() for side in ("gateway", "onward")])
+        encoded = names.dictionary_encode(null_encoding="encode")
+        rows, columns = encoded.indices.to_numpy().reshape(2, -1)
+        size = rows.max() + 1
+        weights = np.zeros((size, len(encoded.dictionary)))
+        np.add.at(weights, (rows, columns), equations["weight"].to_numpy())
+        solved = np.linalg.solve(np.eye(size) - weights[:, :size], weights[:, size:])
+        is_constant = encoded.dictionary.is_null().to_numpy(zero_copy_only=False)[size:]
+        rows, columns = ((solved != 0) | is_constant).nonzero()
+        gateway, onward = encoded.dictionary.take(rows), encoded.dictionary.take(size + columns)
+        return pa.table({"gateway": gateway, "onward": onward, "weight": solved[rows, columns]})
 
-    Retries at the same gateway only postpone the outcome. They are taken out of the counts, so
-    that a client stuck in a retry loop costs no further passes.
-    """
-    stays = F.col("origin") == F.col("gateway")
-    changes = retries.where(~stays)
-    states = gateways.join(retries.where(stays), "gateway", "left").select(
-        *gateways.columns, (F.col("attempts") - F.coalesce("retries", F.lit(0))).alias("exits")
+    is_inside, schema = F.col("block") == block, "gateway string, onward string, weight double"
+    solved = materialize(terms.where(is_inside).groupBy("block").applyInArrow(solve, schema))
+    substituted = spread_join(
+        terms.where(~is_inside), solved.toDF("onward", "beyond", "factor"), ["onward"], "left"
+    )
+    onward = F.when(F.isnull("factor"), F.col("onward")).otherwise(F.col("beyond"))
+    return (
+        substituted.groupBy("block", "gateway", onward.alias("onward"))
+        .agg(F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"))
+        .unionByName(solved.withColumn("block", F.lit(block)))
     )
-    followed = ("eventual_success", "undecided")
-    means = {name: F.coalesce(name, F.lit(0.0)) / F.col("exits") for name in followed}
-    means["eventual_success"] += F.col("direct_success") * F.col("attempts") / F.col("exits")
-
-    is_hot = hot_keys(changes, ["gateway"])
-    values = states.withColumns({"eventual_success": F.lit(0.0), "undecided": F.lit(1.0)})
-    while values.agg(F.max("undecided")).first()[0] > _TOLERANCE:
-        onward = (
-            spread_join(changes, values, ["gateway"], is_hot=is_hot)
-            .groupBy(F.col("origin").alias("gateway"))
-            .agg(*[F.sum(F.col("retries") * F.col(name)).alias(name) for name in followed])
-        )
-        values = materialize(states.join(onward, "gateway", "left").withColumns(means))
-    return values.drop("exits", "undecided")

@@ -4,9 +4,9 @@ from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.conventions import WINDOW
@@ -14,66 +14,78 @@ from tillwatch.functions.measures import failed
 from tillwatch.functions.times import instant
 from tillwatch.operators.ordered import with_trailing_totals
 from tillwatch.sources.tables import materialize
+from tillwatch.sources.versions import latest_version, save_version
 
-_CATEGORIES = ["gateway", "currency"]
-_NUMBERS = ["amount", "gateway_failures", "gateway_others", "order_failures", "order_others"]
+_CATEGORIES = ["gateway", "currency", "amount_band"]
+_HISTORY = ["gateway_failures", "gateway_others", "order_failures", "order_others"]
 
 # Numbers enter as logarithms rounded to this step, which makes many examples alike.
 _LOG_STEP = 0.25
 
 
+def own_features(payments: DataFrame) -> DataFrame:
+    """Add the label `is_failure`, and `amount_band`: the amount's magnitude in its currency."""
+    band = F.concat_ws(" ", "currency", F.floor(F.log1p(F.abs("amount"))))
+    return payments.withColumns({"is_failure": failed(), "amount_band": band})
+
+
 def features(events: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     """Model inputs and the label `is_failure` for payments that have one row per event.
 
     Besides the payment itself, the model sees how the gateway and the order fared in the `span`
     strictly before it. An outcome never informs a payment of the same or an earlier time.
     """
-    known = ("event_id", "event_timestamp", "order_id", "amount", *_CATEGORIES)
+    known = ("event_id", "event_timestamp", "order_id", "is_failure", *_CATEGORIES)
+    rows = stored = materialize(own_features(events).select(*known))
     failure = F.col("is_failure").cast("int")
-
-    def with_outcomes(rows: DataFrame, key: str, prefix: str) -> DataFrame:
+    for key, prefix in (("order_id", "order"), ("gateway", "gateway")):
         outcomes = {f"{prefix}_failures": failure, f"{prefix}_others": 1 - failure}
-        return with_trailing_totals(materialize(rows), [key], "event_timestamp", outcomes, span)
+        rows = with_trailing_totals(rows, [key], "event_timestamp", outcomes, span, like=stored)
+    return rows.withColumns({name: F.rint(F.log1p(name) / _LOG_STEP) for name in _HISTORY})
 
-    rows = events.select(*known, failed().alias("is_failure"))
-    rows = with_outcomes(rows, "order_id", "order").drop("order_id")
-    rows = with_outcomes(rows, "gateway", "gateway")
-    return rows.withColumns({name: F.rint(F.log1p(F.abs(name)) / _LOG_STEP) for name in _NUMBERS})
 
+def train(examples: DataFrame, model_path: str) -> None:
+    """Fit a logistic regression, and store it as a new version unless there is no example.
 
-def fit(examples: DataFrame) -> PipelineModel:
-    """A logistic regression. Names are hashed, so unseen gateways and currencies need no care.
-
-    Alike examples become one row with a weight. The history is thus read once, and the optimiser's
-    many passes are over a table whose size hardly depends on the traffic.
+    Names are hashed, so unseen gateways and currencies need no care. Alike examples become one row
+    with a weight. The history is thus read once, and the optimiser's many passes are over a table
+    whose size hardly depends on the traffic.
     """
+    numbers = [name for name in _HISTORY if name in examples.columns]
     label = F.col("is_failure").cast("double").alias("label")
-    weighted = materialize(examples.groupBy(*_CATEGORIES, *_NUMBERS, label).count())
+    weighted = materialize(examples.groupBy(*_CATEGORIES, *numbers, label).count())
     stages = [
-        FeatureHasher(inputCols=_CATEGORIES, outputCol="names", numFeatures=1024),
-        VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=0.001, maxIter=40, tol=1e-4),
+        FeatureHasher(inputCols=[*_CATEGORIES, *numbers], outputCol="features", numFeatures=8192),
+        LogisticRegression(weightCol="count", regParam=0.005, maxIter=20, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(weighted)
+    if not weighted.isEmpty():
+        save_version(examples.sparkSession, model_path, Pipeline(stages=stages).fit(weighted).save)
+
+
+def load(spark: SparkSession, model_path: str) -> PipelineModel | None:
+    """The latest stored version, if there is any."""
+    folder = latest_version(spark, model_path)
+    return PipelineModel.load(folder) if folder else None
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Each payment's `failure_probability` beside what really happened."""
+def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    """Add `failure_probability`. Without a model, every payment gets even odds."""
+    if model is None:
+        return examples.withColumn("failure_probability", F.lit(0.5))
     probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
-    return model.transform(examples).select("event_id", "is_failure", probability)
+    return model.transform(examples).select(*examples.columns, probability)
 
 
-def train_and_score(events: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Learn from the payments before `cutoff`, save the model, and score those from then on.
+def train_and_score(
+    events: DataFrame, cutoff: datetime, model_path: str, reuse: bool = False
+) -> DataFrame:
+    """Learn from the payments before `cutoff`, store the model, and score those from then on.
 
-    `model_path` must be new. With nothing to learn from there is no model, and every payment gets
-    even odds.
+    With `reuse`, the latest stored version scores them, if there is one, and nothing is learnt.
     """
-    examples = materialize(features(events))
+    spark, examples = events.sparkSession, materialize(features(events))
     is_past = F.col("event_timestamp") < instant(cutoff)
-    past, later = examples.where(is_past), examples.where(~is_past)
-    if past.isEmpty():
-        return later.select("event_id", "is_failure", F.lit(0.5).alias("failure_probability"))
-    model = fit(past)
-    model.save(model_path)
-    return score(model, later)
+    if not (reuse and latest_version(spark, model_path)):
+        train(examples.where(is_past), model_path)
+    scored = score(load(spark, model_path), examples.where(~is_past))
+    return scored.select("event_id", "is_failure", "failure_probability")

@@ -6,61 +6,82 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY, HOUR, instant, micros, micros_between, shifted
+from tillwatch.sources.tables import materialize
 
 # At this many payments a day, a gateway's own rhythm weighs as much as that of all gateways.
 _HALF_TRUST_VOLUME = 5000
+_DAYS_TO_TRIM = 5
 
 
-def forecast_volume(payments: DataFrame, cutoff: datetime, history_days: int = 28) -> DataFrame:
-    """Forecast the 24 hours from `cutoff` from earlier rows only, beside the actual counts.
+def forecast_volume(payments: DataFrame, cutoff: datetime, half_life_days: float = 14) -> DataFrame:
+    """Forecast the 24 hours from `cutoff` from all earlier rows, beside the actual counts.
 
-    An hour's typical volume is its trimmed mean over the past days, which a single spike or
-    outage cannot move. The less traffic a gateway has, the more its forecast follows the daily
-    rhythm of all gateways together instead of its own noisy one.
+    An hour's typical volume is its mean over the past days, whose weight halves every
+    `half_life_days`, without the highest and the lowest day: a single spike or outage cannot move
+    it. A day without a payment at any gateway is a gap in the archive, and is passed over. The
+    less traffic a gateway has, the more its forecast follows the daily rhythm of all gateways
+    together instead of its own noisy one.
     """
-    hour = F.floor(micros_between(instant(cutoff), "event_timestamp") / micros(HOUR))
-    histories = (
+    hours_since = F.floor(micros_between(instant(cutoff), "event_timestamp") / micros(HOUR))
+    volumes = materialize(
         payments.where(F.col("event_timestamp") < shifted(instant(cutoff), DAY))
-        # Hours older than the history collapse into one, which only shows that the gateway exists.
-        .groupBy("gateway", F.greatest(hour, F.lit(-24 * history_days - 1)).alias("hour"))
-        .count()
-        .groupBy("gateway")
-        .agg(
-            F.min("hour").alias("first_hour"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("volumes"),
+        .groupBy(
+            "gateway",
+            F.floor(hours_since / 24).alias("day"),
+            F.pmod(hours_since, F.lit(24)).alias("hour"),
         )
-        .where(F.col("first_hour") < 0)
+        .count()
     )
-
-    def volume(at: Column) -> Column:
-        return F.coalesce(F.try_element_at("volumes", at.cast("long")), F.lit(0))
-
-    days_back = F.sequence(F.lit(1), F.lit(history_days))
-    same_hours = F.transform(days_back, lambda days: F.col("hour") - days * 24)
-    observed = F.transform(F.filter(same_hours, lambda at: at >= F.col("first_hour")), volume)
     typical, daily = F.col("typical"), F.col("daily")
-    hours = (
-        histories.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumns({"actual_payments": volume(F.col("hour")), "observed": observed})
-        .withColumn("typical", _trimmed_mean(F.col("observed")))
-        .withColumn("daily", F.sum(typical).over(Window.partitionBy("gateway")))
+    hours = _typical_volumes(volumes.where(F.col("day") < 0), half_life_days).withColumn(
+        "daily", F.sum(typical).over(Window.partitionBy("gateway"))
     )
-
     share = F.coalesce(F.try_divide(F.sum(typical), F.sum(daily)), F.lit(0.0))
     shares_of_24_hours = hours.groupBy("hour").agg(share.alias("share"))
     trust = daily / (daily + _HALF_TRUST_VOLUME)
     forecast = trust * typical + (1 - trust) * daily * F.col("share")
-    return hours.join(F.broadcast(shares_of_24_hours), "hour").select(
-        "gateway",
-        shifted(instant(cutoff), HOUR, F.col("hour")).alias("hour_start"),
-        "actual_payments",
-        forecast.alias("forecast_payments"),
+    return (
+        hours.join(F.broadcast(shares_of_24_hours), "hour")
+        .join(volumes.where(F.col("day") == 0), ["gateway", "hour"], "left")
+        .select(
+            "gateway",
+            shifted(instant(cutoff), HOUR, F.col("hour")).alias("hour_start"),
+            F.coalesce("count", F.lit(0)).alias("actual_payments"),
+            forecast.alias("forecast_payments"),
+        )
     )
 
 
-def _trimmed_mean(values: Column) -> Column:
-    """The mean, without the least and the greatest value once there are five; 0 of nothing."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    size = F.size(values)
-    trimmed = (total - F.array_min(values) - F.array_max(values)) / (size - 2)
-    return F.when(size >= 5, trimmed).when(size > 0, total / size).otherwise(0.0)
+def _typical_volumes(past: DataFrame, half_life_days: float) -> DataFrame:
+    """Per gateway and hour of the day, over the days since the gateway's first payment."""
+    decay = 0.5 ** (1 / half_life_days)
+    newest_first = F.row_number().over(Window.orderBy(F.desc("day"))) - 1
+    aged = past.join(past.select("day").distinct().withColumn("age", newest_first), "day")
+    count, weight = F.col("count"), F.pow(decay, "age").alias("weight")
+    seen = aged.groupBy("gateway", "hour").agg(
+        F.count("*").alias("busy_days"),
+        F.sum(weight).alias("busy_weight"),
+        F.sum(weight * count).alias("volume"),
+        F.max(F.struct(count, weight)).alias("highest"),
+        F.min(F.struct(count, weight)).alias("lowest"),
+    )
+    debuts = aged.groupBy("gateway").agg(F.min(F.struct("day", "hour", "age")).alias("debut"))
+
+    days = F.col("debut.age") + (F.col("hour") >= F.col("debut.hour")).cast("int")
+    all_weight, idle_days = (1 - F.pow(decay, days)) / (1 - decay), days - F.col("busy_days")
+    idle_day = F.struct(
+        F.lit(0).cast("long").alias("count"),
+        F.try_divide(all_weight - F.col("busy_weight"), idle_days).alias("weight"),
+    )
+    extremes = F.col("highest"), F.when(idle_days > 0, idle_day).otherwise(F.col("lowest"))
+
+    def mean(without: tuple[Column, ...]) -> Column:
+        volume = F.col("volume") - sum(day["count"] * day["weight"] for day in without)
+        return F.try_divide(volume, all_weight - sum(day["weight"] for day in without))
+
+    typical = F.when(days >= _DAYS_TO_TRIM, mean(extremes)).otherwise(mean(()))
+    return (
+        debuts.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .join(seen, ["gateway", "hour"], "left")
+        .select("gateway", "hour", F.greatest(typical, F.lit(0.0)).alias("typical"))
+    )

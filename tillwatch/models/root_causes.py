@@ -1,24 +1,20 @@
 """Which slices of the traffic account for a failure incident."""
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.conventions import WINDOW
+from tillwatch.conventions import UNKNOWN, WINDOW
 from tillwatch.functions.measures import any_of, failed
 from tillwatch.functions.times import period_start, shifted
-from tillwatch.operators.gateway_trends import incidents, with_streak
-from tillwatch.operators.metrics import gateway_metrics
-from tillwatch.operators.ordered import top_per_key
+from tillwatch.operators.gateway_trends import incidents
+from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
 from tillwatch.operators.skew import hot_keys, join_summary, spread_join
 from tillwatch.sources.tables import materialize
 
-UNKNOWN = "(unknown)"
-
-_INCIDENT = ["incident_start", "incident_end"]
+_BOUNDS = ["incident_start", "incident_end"]
+_INCIDENT = ["gateway", *_BOUNDS]
 _SEGMENT = ["gateway", "currency", "amount_range"]
-_DIMENSIONS = [*_SEGMENT, "customer_id"]
+_CONDITIONS = ["currency", "amount_range", "customer_id"]
 _COUNTS = ["payments", "failures", "expected_failures"]
 
 # A segment's usual failure rate leans towards the overall one as if by this many payments.
@@ -27,37 +23,31 @@ _PRIOR_PAYMENTS = 50
 _CONDITION_COST = 1.5
 
 
-def root_causes(
-    payments: DataFrame,
-    orders: DataFrame,
-    min_failures: int = 5,
-    max_causes: int = 3,
-    min_share: float = 0.05,
-) -> DataFrame:
-    """Explain each incident by up to `max_causes` combinations; a null in one stands for "any".
-
-    An incident is a stretch of time in which some gateway is in a chain of red windows with at
-    least `min_failures` failures. Every combination of gateway, currency, amount range and
-    customer is scored by how unlikely its failures are at the rates seen outside incidents. The
-    best is named, its payments are set aside, and the rest is searched again, so causes never
-    overlap. A cause needs `min_failures` too, and a customer `min_share` of the incident's
-    failures. After the first, a cause is named only if its likelihood ratio exceeds the number of
-    combinations searched, as the best of many looks suspicious by chance alone.
+def root_causes(payments: DataFrame, orders: DataFrame, max_causes: int = 3) -> DataFrame:
+    """Explain every incident, a chain of one gateway's red windows, however small it is.
+
+    Each combination of currency, amount range and customer at that gateway is scored by how
+    unlikely its failures are at the rates seen outside incidents; a null stands for "any". The
+    best is named if its likelihood ratio exceeds the number of combinations searched, as the best
+    of many looks suspicious by chance alone. Its payments are set aside and the rest is searched
+    again, up to `max_causes` times. The failures that remain get a row without `is_explained`, so
+    an incident's rows never overlap and add up to all its failures.
     """
-    windows = incident_windows(payments, min_failures, min_share)
-    cells = materialize(_incident_cells(payments, orders, windows))
-    cells = materialize(_without_minor_customers(cells, min_share))
-    totals = _incident_failures(cells)
-    causes = found = materialize(_best_combination(cells, min_failures))
-    for rank in range(2, max_causes + 1):
-        cells = _unexplained(cells, found)
-        best = _best_combination(cells, min_failures).withColumn("cause_rank", F.lit(rank))
-        found = materialize(best.where(F.col("score") > F.log("searched")))
-        causes = causes.unionByName(found)
+    cells = materialize(_incident_cells(payments, orders))
+    totals = cells.groupBy(*_INCIDENT).agg(F.sum("failures").alias("incident_failures"))
+    is_large, rows = hot_keys(cells, _INCIDENT), []
+    for rank in range(1, max_causes + 1):
+        found = materialize(_best_combination(cells))
+        rows.append(found.withColumn("cause_rank", F.lit(rank)))
+        cells = _unexplained(cells, found, is_large)
+    causes = cells.groupBy(*_INCIDENT).agg(*_summed_counts()).where(F.col("failures") > 0)
+    for found in rows:
+        causes = causes.unionByName(found, allowMissingColumns=True)
     return causes.join(totals, _INCIDENT).select(
         *_INCIDENT,
+        F.isnotnull("cause_rank").alias("is_explained"),
         "cause_rank",
-        *_DIMENSIONS,
+        *_CONDITIONS,
         *_COUNTS,
         "incident_failures",
         (F.col("failures") / F.col("incident_failures")).alias("explained_share"),
@@ -65,29 +55,6 @@ def root_causes(
     )
 
 
-def incident_windows(payments: DataFrame, min_failures: int, min_share: float) -> DataFrame:
-    """Every window of an incident with the incident's bounds; overlapping incidents are one.
-
-    A gateway counts only while it has `min_share` of all failures. With much traffic some tiny
-    gateway is always red, and all history would be a single incident.
-    """
-    failures = F.col("failed_payments")
-    matters = failures >= min_share * F.sum(failures).over(Window.partitionBy("window_start"))
-    metrics = gateway_metrics(payments).withColumn("matters", matters).where("matters")
-    chains = incidents(metrics).where(failures >= min_failures)
-    troubled = materialize(_each_window(chains).select("window_start").distinct())
-    merged = (
-        with_streak(troubled, [])
-        .groupBy("streak")
-        .agg(
-            F.min("window_start").alias("incident_start"),
-            shifted(F.max("window_start"), WINDOW).alias("incident_end"),
-            F.count("*").alias("windows"),
-        )
-    )
-    return _each_window(merged).select("window_start", *_INCIDENT)
-
-
 def amount_range(amount: Column) -> Column:
     """The power-of-ten range of an amount, such as `100 to 1000`, upper end excluded."""
     zeros = F.repeat(F.lit("0"), F.length(amount.cast("long").cast("string")) - 1)
@@ -95,13 +62,13 @@ def amount_range(amount: Column) -> Column:
     return F.when(amount < 1, "below 1").otherwise(bounds)
 
 
-def _each_window(spans: DataFrame) -> DataFrame:
-    steps = spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    return steps.withColumn("window_start", shifted("incident_start", WINDOW, F.col("step")))
-
-
-def _incident_cells(payments: DataFrame, orders: DataFrame, windows: DataFrame) -> DataFrame:
+def _incident_cells(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments, failures and expected failures per incident and full combination."""
+    windows = (
+        incidents(gateway_metrics(payments))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+        .select(shifted("incident_start", WINDOW, F.col("step")).alias("window_start"), *_INCIDENT)
+    )
     described = payments.select(
         period_start("event_timestamp", WINDOW).alias("window_start"),
         "order_id",
@@ -112,85 +79,57 @@ def _incident_cells(payments: DataFrame, orders: DataFrame, windows: DataFrame)
     )
     in_incident = F.isnotnull("incident_start")
     counted = materialize(
-        join_summary(described, windows, ["window_start"], "left")
-        .groupBy(*_INCIDENT, *_SEGMENT, F.when(in_incident, F.col("order_id")).alias("order_id"))
+        join_summary(described, windows, GATEWAY_WINDOW, "left")
+        .groupBy(*_BOUNDS, *_SEGMENT, F.when(in_incident, F.col("order_id")).alias("order_id"))
         .agg(F.count("*").alias("payments"), F.count_if(failed()).alias("failures"))
     )
     calm, troubled = counted.where(~in_incident), counted.where(in_incident)
 
-    failures, total = calm.agg(F.sum("failures"), F.sum("payments")).first()
-    overall = ((failures or 0) + 1) / ((total or 0) + 2)
+    overall = calm.agg((F.nvl(F.sum("failures"), F.lit(0)) + 1) / (F.nvl(F.sum("payments"), F.lit(0)) + 2)).first()[0]
     rate = (F.col("failures") + _PRIOR_PAYMENTS * overall) / (F.col("payments") + _PRIOR_PAYMENTS)
-    usual = calm.select(*_SEGMENT, rate.alias("usual_rate"))
-
-    buyers = orders.select("order_id", "customer_id")
-    is_hot = hot_keys(troubled, ["order_id"])
-    rated = join_summary(troubled, usual, _SEGMENT, "left")
-    return (
-        spread_join(rated, buyers, ["order_id"], "left", is_hot)
-        .fillna({"customer_id": UNKNOWN, "usual_rate": overall})
-        .withColumn("expected_failures", F.col("payments") * F.col("usual_rate"))
-        .groupBy(*_INCIDENT, *_DIMENSIONS)
-        .agg(*_summed_counts())
-    )
-
-
-def _incident_failures(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_INCIDENT).agg(F.sum("failures").alias("incident_failures"))
-
-
-def _without_minor_customers(cells: DataFrame, min_share: float) -> DataFrame:
-    """Merge, under a null id, the customers too small to be a cause. Few cells remain to search."""
-    suspect = [*_INCIDENT, "customer_id"]
-    failing = cells.where(F.col("failures") > 0)
-    per_customer = failing.groupBy(*suspect).agg(F.sum("failures").alias("own"))
-    suspects = (
-        join_summary(per_customer, _incident_failures(cells), _INCIDENT)
-        .where(F.col("own") >= min_share * F.col("incident_failures"))
-        .select(*suspect, F.lit(True).alias("is_suspect"))
-    )
-    return (
-        join_summary(cells, suspects, suspect, "left")
-        .withColumn("customer_id", F.when(F.col("is_suspect"), F.col("customer_id")))
-        .groupBy(*_INCIDENT, *_DIMENSIONS)
-        .agg(*_summed_counts())
+    per_customer = (
+        spread_join(troubled, orders.select("order_id", "customer_id"), ["order_id"], "left")
+        .fillna({"customer_id": UNKNOWN})
+        .groupBy(*_INCIDENT, *_CONDITIONS)
+        .agg(*_summed_counts()[:2])
     )
+    usual = calm.select(*_SEGMENT, rate.alias("usual_rate"))
+    rated = spread_join(per_customer, usual, _SEGMENT, "left", hot_keys(troubled, _SEGMENT))
+    expected = F.col("payments") * F.coalesce("usual_rate", F.lit(overall))
+    return rated.withColumn("expected_failures", expected).drop("usual_rate")
 
 
 def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _best_combination(cells: DataFrame, min_failures: int) -> DataFrame:
+def _best_combination(cells: DataFrame) -> DataFrame:
+    """The best combination of each incident that has a convincing one."""
     payments, failures, expected = (F.col(name) for name in _COUNTS)
 
     def surprise(seen: Column, usual: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0.0)
 
     evidence = surprise(failures, expected) + surprise(payments - failures, payments - expected)
-    conditions = sum(F.isnotnull(name).cast("int") for name in _DIMENSIONS)
-    subsets = [
-        [*_INCIDENT, *subset]
-        for size in range(1, len(_DIMENSIONS) + 1)
-        for subset in combinations(_DIMENSIONS, size)
-    ]
-    candidates = (
-        cells.groupingSets(subsets, *_INCIDENT, *_DIMENSIONS)
-        .agg(*_summed_counts(), F.grouping("customer_id").alias("any_customer"))
-        .where(F.isnotnull("customer_id") | (F.col("any_customer") == 1))
-    )
-    searched = candidates.groupBy(*_INCIDENT).agg(F.count("*").alias("searched"))
+    conditions = sum(F.isnotnull(name).cast("int") for name in _CONDITIONS)
     score = F.round(evidence - _CONDITION_COST * conditions, 6).alias("score")
-    scored = candidates.where((failures > expected) & (failures >= min_failures)).select("*", score)
-    order = [F.desc("score"), *[F.asc_nulls_last(name) for name in _DIMENSIONS]]
-    return top_per_key(scored, _INCIDENT, order, 1, "cause_rank").join(searched, _INCIDENT)
+    generalised = cells
+    for name in _CONDITIONS:
+        generalised = generalised.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    candidate = F.when(failures > expected, F.struct(score, *_CONDITIONS, *_COUNTS))
+    return (
+        generalised.groupBy(*_INCIDENT, *_CONDITIONS)
+        .agg(*_summed_counts())
+        .groupBy(*_INCIDENT)
+        .agg(F.max(candidate).alias("best"), F.count("*").alias("searched"))
+        .where(F.col("best.score") > F.log("searched"))
+        .select(*_INCIDENT, "best.*")
+    )
 
 
-def _unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:
-    """The cells outside their incident's latest cause. An incident that got none is finished."""
-    conditions = causes.select(*_INCIDENT, F.struct(*_DIMENSIONS).alias("cause"))
-    outside = any_of(
-        F.isnotnull(f"cause.{name}") & ~F.col(name).eqNullSafe(F.col(f"cause.{name}"))
-        for name in _DIMENSIONS
-    )
-    return cells.join(conditions, _INCIDENT).where(outside).drop("cause")
+def _unexplained(cells: DataFrame, causes: DataFrame, is_large: Column) -> DataFrame:
+    """The cells outside their incident's latest cause, if it got one."""
+    conditions = causes.select(*_INCIDENT, F.struct(*_CONDITIONS).alias("cause"))
+    outside = any_of(F.col(name) != F.col(f"cause.{name}") for name in _CONDITIONS)
+    joined = spread_join(cells, conditions, _INCIDENT, "left", is_large)
+    return joined.where(F.isnull("cause") | outside).drop("cause")

@@ -6,12 +6,15 @@ every miss. The chances are learnt from past attempts, which nobody assigned at
 policy is a proposal to be confirmed by an experiment.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.conventions import UNKNOWN
 from tillwatch.functions.measures import succeeded
 from tillwatch.operators.attempts import attempts_until_paid
-from tillwatch.operators.ordered import top_per_key
+from tillwatch.operators.ordered import first_per_key, top_per_key
 from tillwatch.sources.tables import materialize
 
 # An estimate leans towards the next broader one as if by this many attempts.
@@ -21,51 +24,73 @@ _STATE = ["currency", "after_gateway"]
 
 
 def observed_moves(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Attempts and successes of known orders by currency, gateway before, and gateway tried."""
-    move = ["after_gateway", "gateway"]
+    """Attempts and successes of all orders by currency, gateway before, and gateway tried.
+
+    An order that is not in `orders` has the currency of its first payment that names one.
+    """
+    move, currency = ["after_gateway", "gateway"], F.col("currency")
+    named = payments.select("order_id", F.lit(True).alias("is_fallback"), "event_timestamp", currency)
+    currencies = (
+        named.union(orders.select("order_id", F.lit(False), "event_timestamp", currency))
+        .where(currency.isNotNull())
+        .transform(first_per_key, ["order_id"], ["is_fallback", "event_timestamp"])
+    )
     return (
         attempts_until_paid(payments)
         .groupBy("order_id", F.col("previous.gateway").alias("after_gateway"), "gateway")
         .agg(F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"))
-        .join(orders.select("order_id", "currency"), "order_id")
-        .groupBy("currency", *move)
+        .join(currencies, "order_id", "left")
+        .groupBy(F.coalesce(currency, F.lit(UNKNOWN)).alias("currency"), *move)
         .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
     )
 
 
-def routing_policy(moves: DataFrame, max_attempts: int = 3, min_attempts: int = 30) -> DataFrame:
+def routing_policy(moves: DataFrame) -> DataFrame:
     """The best `next_gateway` per currency and `after_gateway`, which is null for a first attempt.
 
     `success_probability` is that attempt's chance, to be held against the `observed_success_rate`
-    of past practice. `paid_probability` is the chance of payment within `max_attempts` attempts
-    under the policy. A gateway is recommended only if it has `min_attempts` in the currency, or
-    no other has more.
+    of past practice. `paid_probability` is the chance of payment under the policy, after any
+    number of attempts. Each currency is solved by policy iteration on its table of moves, whose
+    size follows the number of gateways and not the traffic.
     """
+
+    # Nested so that it reaches the executors without this package.
+    def best_moves(choices: pd.DataFrame) -> pd.DataFrame:
+        choices = choices.sort_values("next_gateway", ignore_index=True)
+        names = pd.concat([choices.after_gateway, choices.next_gateway])
+        state, onward = names.factorize(use_na_sentinel=False)[0].reshape(2, -1)
+        chance = choices.success_probability.to_numpy()
+        going_on = (1 - chance) * choices.pop("retry_probability").to_numpy()
+        values = np.zeros(state.max() + 1)
+        while True:
+            worth = chance + going_on * values[onward]
+            best = pd.Series(worth.round(12)).groupby(state).idxmax().to_numpy()
+            if (worth[best] <= values + 1e-11).all():
+                return choices.assign(paid_probability=worth.clip(max=1)).iloc[best]
+            values, carried, reached = chance[best], going_on[best], onward[best]
+            # Every round doubles the number of attempts that the values cover.
+            for _ in range(64):
+                values = values + carried * values[reached]
+                carried, reached = carried * carried[reached], reached[reached]
+
     moves = materialize(moves)
-    choices = materialize(_choices(moves, _gateway_rates(moves, min_attempts)))
-    chance, retry = F.col("success_probability"), F.col("retry_probability")
-    valued = choices.withColumn("paid_probability", chance)
-    for _ in range(max_attempts - 1):
-        onward = valued.groupBy("currency", F.col("after_gateway").alias("gateway")).agg(
-            F.max("paid_probability").alias("onward")
-        )
-        paid = chance + (1 - chance) * retry * F.col("onward")
-        valued = choices.join(onward, ["currency", "gateway"]).withColumn("paid_probability", paid)
-    return top_per_key(valued, _STATE, [F.desc("paid_probability"), "gateway"], 1, "place").select(
+    choices = _choices(moves, materialize(_gateway_rates(moves))).select(
         *_STATE,
         F.col("gateway").alias("next_gateway"),
         F.col("attempts").alias("supporting_attempts"),
         "observed_success_rate",
         "success_probability",
-        "paid_probability",
+        "retry_probability",
     )
+    policy = choices.withColumnRenamed("retry_probability", "paid_probability").schema
+    return choices.groupBy("currency").applyInPandas(best_moves, policy.toNullable())
 
 
 def _leaning(hits: Column, trials: Column, broader: Column) -> Column:
     return (hits + PRIOR_ATTEMPTS * broader) / (trials + PRIOR_ATTEMPTS)
 
 
-def _gateway_rates(moves: DataFrame, min_attempts: int) -> DataFrame:
+def _gateway_rates(moves: DataFrame) -> DataFrame:
     """Per currency and gateway: the chance of success, and of another attempt after a miss."""
     followed = moves.dropna(subset="after_gateway").select(
         "currency", F.col("after_gateway").alias("gateway"), F.col("attempts").alias("retries")
@@ -79,20 +104,17 @@ def _gateway_rates(moves: DataFrame, min_attempts: int) -> DataFrame:
         overall = F.try_divide(F.sum(hits).over(currency), F.sum(trials).over(currency))
         return _leaning(hits, trials, F.coalesce(overall, F.lit(0.0)))
 
-    enough = F.least(F.max(attempts).over(currency), F.lit(min_attempts))
     return gateways.select(
         "currency",
         "gateway",
         rate(successes, attempts).alias("gateway_rate"),
         rate(F.col("retries"), attempts - successes).alias("retry_probability"),
-        (attempts >= enough).alias("is_proven"),
     )
 
 
 def _choices(moves: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per state, the proven gateways that were tried there, and the currency's best in any case."""
-    proven = rates.where("is_proven")
-    best = top_per_key(proven, ["currency"], [F.desc("gateway_rate"), "gateway"], 1, "place")
+    """Per state, the gateways that were tried there, and the currency's best in any case."""
+    best = top_per_key(rates, ["currency"], [F.desc("gateway_rate"), "gateway"], 1, "place")
     after = F.explode(F.array("gateway", F.lit(None))).alias("after_gateway")
     states = rates.select("currency", after).distinct()
     fallbacks = states.join(best.select("currency", "gateway"), "currency")
@@ -110,6 +132,6 @@ def _choices(moves: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy(*_STATE, "gateway")
         .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("attempts", "successes")])
         .withColumn("observed_success_rate", observed)
-        .join(proven, ["currency", "gateway"])
+        .join(rates, ["currency", "gateway"])
         .withColumn("success_probability", _leaning(successes, attempts, presumed))
     )

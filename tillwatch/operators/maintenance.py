@@ -17,13 +17,13 @@ from tillwatch.operators.skew import join_summary
 from tillwatch.operators.slices import balanced_slices
 from tillwatch.schemas import MESSAGE, PAYMENT, PAYMENT_FIELDS
 from tillwatch.sources import storage, tables
+from tillwatch.sources.versions import DatedTable, store
 
 
 def backfill(messages: DataFrame, bronze_path: str, dead_letter_path: str) -> DataFrame:
     """Route all messages into two tables partitioned by `event_date`; summarise what they hold.
 
-    The dates that the messages fall on are replaced as a whole, so `messages` must be complete
-    for them. Dead letters keep their reason, position and payload.
+    Both tables are replaced as a whole. Dead letters keep their reason, position and payload.
     """
     payload = F.when(F.col("route") != ON_TIME, F.col("msg_value"))
     routed = tables.materialize(
@@ -32,8 +32,8 @@ def backfill(messages: DataFrame, bronze_path: str, dead_letter_path: str) -> Da
         )
     )
     on_time = routing.accepted(routed).select(*PAYMENT_FIELDS, "event_date")
-    bronze = tables.store(on_time, bronze_path, "event_date")
-    letters = tables.store(routing.rejected(routed), dead_letter_path, "event_date")
+    bronze = store(on_time, bronze_path, "event_date")
+    letters = store(routing.rejected(routed), dead_letter_path, "event_date")
 
     columns = ["event_date", "event_id", "amount"]
     return (
@@ -56,12 +56,12 @@ def quarantine_future(
     early = routing.future_dated(valid, max_future).select(
         *MESSAGE.names, *PAYMENT_FIELDS, "lead_us", utc_date("ingest_ts").alias("ingest_date")
     )
-    return tables.store(early, path, "ingest_date")
+    return store(early, path, "ingest_date")
 
 
 def compact(payments: DataFrame, path: str) -> DataFrame:
     """Store the distinct payments by `event_date`, and compare each date before and after."""
-    compacted = tables.store(_dated(payments.distinct()), path, "event_date")
+    compacted = store(_dated(payments.distinct()), path, "event_date")
     before = _dated(payments).groupBy("event_date").agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy("event_date").agg(
         F.count("*").alias("rows_after"),
@@ -84,7 +84,7 @@ def compact_log(log: DataFrame, path: str) -> DataFrame:
     revisions = with_history(dated.distinct(), GATEWAY_WINDOW, order, slices, previous=measures)
     changes = revisions.where(~F.equal_null("previous", F.struct(*measures))).drop("previous")
 
-    compacted = tables.store(changes, path, "window_date")
+    compacted = store(changes, path, "window_date")
     before = dated.groupBy("window_date").agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy("window_date").agg(
         F.count("*").alias("rows_after"), F.count_distinct(*GATEWAY_WINDOW).alias("windows")
@@ -137,20 +137,23 @@ def merge_backlog(messages: DataFrame, archive_path: str) -> DataFrame:
     )
 
 
-def store_metrics(archive: DataFrame, path: str) -> None:
-    """Write the archive's gateway metrics as a table that `restate_metrics` can correct."""
-    tables.store(_restatable(archive, archive.limit(0)), path, "window_date")
-
-
-def restate_metrics(archive: DataFrame, late_payments: DataFrame, path: str) -> DataFrame:
+def restate_metrics(
+    archive: DataFrame, archive_version: str, late_payments: DataFrame, path: str
+) -> DataFrame:
     """Upsert the windows that late payments missing from the archive fall in; return the table.
 
     Those windows are recounted from the payments and not adjusted by a difference, which is what
-    makes a second run harmless.
+    makes a second run harmless. The archive's own metrics are stored on the first run. Should
+    `archive_version` change, they are replaced together with their corrections, in one step.
     """
+    table = DatedTable(archive.sparkSession, path, "window_date")
     recovered = tables.materialize(
         late_payments.join(archive.select("event_id").distinct(), "event_id", "anti")
     )
+    if not table.exists():
+        table.replace(_restatable(archive, recovered.limit(0)), archive_version)
+    elif table.label() != archive_version:
+        return table.replace(_restatable(archive, recovered), archive_version).drop("window_date")
     window_start = period_start("event_timestamp", WINDOW).alias("window_start")
     touched = recovered.select(window_start, "gateway").distinct()
     neighbours = join_summary(archive.select("*", window_start), touched, GATEWAY_WINDOW, "semi")
@@ -159,8 +162,8 @@ def restate_metrics(archive: DataFrame, late_payments: DataFrame, path: str) ->
     def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, list(GATEWAY_WINDOW), "anti").unionByName(changes)
 
-    tables.upsert(restated, path, "window_date", replace)
-    return tables.read_stored(archive.sparkSession, path, restated.schema).drop("window_date")
+    table.upsert(restated, replace)
+    return table.read(restated.schema).drop("window_date")
 
 
 def _restatable(archived: DataFrame, recovered: DataFrame) -> DataFrame:

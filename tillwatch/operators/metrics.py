@@ -37,10 +37,32 @@ def gateway_metrics(
     return windows.select("window_start", "window_end", *by, *_published(), *(extra or {}))
 
 
-def dead_letter_metrics(rejects: DataFrame, window: timedelta = WINDOW) -> DataFrame:
-    """Rejected messages per window and reason. One without an event time counts on arrival."""
-    timed = rejects.select(filing_time().alias("filed_at"), "reason")
-    return _per_window(timed, "filed_at", window, ["reason"], {"event_count": F.count("*")})
+def gateway_totals(payments: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """The exact counts and sums behind `gateway_metrics`, to which more payments can be added."""
+    return _per_window(payments, "event_timestamp", window, ["gateway"], _payment_totals())
+
+
+def with_payments(totals: DataFrame, payments: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """The windows of `gateway_totals` with those of `payments` added that fall in them."""
+    more = gateway_totals(payments, window).select(*GATEWAY_WINDOW, F.struct("*").alias("more"))
+    sums = {n: F.coalesce(F.col(n) + F.col("more")[n], n) for n in _payment_totals()}
+    return totals.join(more, list(GATEWAY_WINDOW), "left").withColumns(sums).drop("more")
+
+
+def published(revisions: DataFrame) -> DataFrame:
+    """Totals that have their `loaded_at` as rows of the gateway log."""
+    return revisions.select("window_start", "window_end", "gateway", *_published(), "loaded_at")
+
+
+def dead_letter_metrics(
+    rejects: DataFrame,
+    window: timedelta = WINDOW,
+    max_future: timedelta | None = None,
+    by: Sequence[str] = ("reason",),
+) -> DataFrame:
+    """Rejected messages per window and reason. One without a credible time counts on arrival."""
+    timed = rejects.select(filing_time(max_future).alias("filed_at"), *by)
+    return _per_window(timed, "filed_at", window, by, {"event_count": F.count("*")})
 
 
 def order_metrics(orders: DataFrame, window: timedelta = WINDOW) -> DataFrame:
@@ -63,8 +85,7 @@ def metric_revisions(
     totals = _payment_totals()
     additions = _per_window(loaded, "event_timestamp", window, ["gateway", "loaded_at"], totals)
     so_far = Window.partitionBy(*GATEWAY_WINDOW).orderBy("loaded_at")
-    revisions = additions.withColumns({name: F.sum(name).over(so_far) for name in totals})
-    return revisions.select("window_start", "window_end", "gateway", *_published(), "loaded_at")
+    return published(additions.withColumns({name: F.sum(name).over(so_far) for name in totals}))
 
 
 def stamp_revision(metrics: DataFrame, loaded_at: datetime | Column) -> DataFrame:

@@ -1,12 +1,20 @@
 """Matching orders with the payments that follow them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import period_index, shifted
-from tillwatch.operators.skew import LANES, hot_keys, lane_count, spread_join, with_lanes
+from tillwatch.operators.skew import (
+    LANES,
+    frequent_values,
+    hot_keys,
+    lane_count,
+    spread_join,
+    with_lanes,
+)
 from tillwatch.session import shuffle_width
 
 PAYMENT_DEADLINE = timedelta(minutes=5)
@@ -16,15 +24,15 @@ MATCHED, MISMATCH, NO_PAYMENT, NO_ORDER = "matched", "mismatch", "no_payment", "
 _CELL = ("order_id", "period")
 
 
-def as_side(events: DataFrame, side: str, *keep: Column | str) -> DataFrame:
-    """The order id, and the compared columns under names that start with `side`."""
+def as_side(events: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The order id, and the compared and kept columns under names that start with `side`."""
     return events.select(
         "order_id",
         F.col("event_id").alias(f"{side}_event_id"),
         F.col("event_timestamp").alias(f"{side}_ts"),
         F.col("amount").alias(f"{side}_amount"),
         F.col("currency").alias(f"{side}_currency"),
-        *keep,
+        *(F.col(name).alias(f"{side}_{name}") for name in keep),
     )
 
 
@@ -54,24 +62,31 @@ def outer_join(
 
 
 def reconcile(
-    orders: DataFrame, payments: DataFrame, within: timedelta = PAYMENT_DEADLINE
+    orders: DataFrame,
+    payments: DataFrame,
+    within: timedelta = PAYMENT_DEADLINE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each order with every payment of its id at most `within` later, plus what stays unpaired.
 
     Most ids meet in a plain outer join. An id that is frequent on either side is joined per period
     of length `within` instead, so that rows far apart in time are never compared, and a period
-    that is still crowded is dealt over lanes.
+    that is still crowded is dealt over lanes. The columns in `keep` are passed on from both sides.
     """
-    all_orders, payments = as_side(orders, "order"), as_side(payments, "payment")
+    all_orders, payments = as_side(orders, "order", keep), as_side(payments, "payment", keep)
     can_pair = F.isnotnull("order_id") & F.isnotnull("order_ts")
     orders = all_orders.where(can_pair)
-    is_busy = hot_keys(orders.select("order_id").union(payments.select("order_id")), ["order_id"])
+    ids, digest = orders.select("order_id").union(payments.select("order_id")), F.xxhash64("order_id")
+    busy = frequent_values(ids, digest)
+    is_busy = digest.isin(busy)
 
     placed, paid = period_index("order_ts", within), period_index("payment_ts", within)
     periods = F.when(is_busy, F.array(placed, placed + 1)).otherwise(F.lit([0]))
     waiting = orders.withColumn("period", F.explode(periods))
     arriving = payments.withColumn("period", F.when(is_busy, paid).otherwise(0))
-    many_orders, many_payments = (is_busy & hot_keys(side, _CELL) for side in (waiting, arriving))
+    many_orders, many_payments = (
+        is_busy & hot_keys(side, _CELL) if busy else is_busy for side in (waiting, arriving)
+    )
     width = shuffle_width(orders.sparkSession)
     lanes = lane_count(many_orders, width), lane_count(many_payments, width)
     in_time = F.col("payment_ts").between(F.col("order_ts"), shifted("order_ts", within))

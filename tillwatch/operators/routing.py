@@ -22,9 +22,13 @@ def delay(clock: Column | str = "ingest_ts") -> Column:
     return micros_between("event_timestamp", clock)
 
 
-def filing_time() -> Column:
-    """The time under which a message is counted: its event time, or else its arrival."""
-    return F.coalesce("event_timestamp", "ingest_ts")
+def filing_time(max_future: timedelta | None = None) -> Column:
+    """The time under which a message is counted: its event time, or else its arrival.
+
+    An event time more than `max_future` after the arrival is as good as none.
+    """
+    is_credible = F.lit(True) if max_future is None else -delay() <= micros(max_future)
+    return F.coalesce(F.when(is_credible, F.col("event_timestamp")), "ingest_ts")
 
 
 def classify(

@@ -16,7 +16,8 @@ from tillwatch.operators.parsing import parse_payments
 from tillwatch.operators.topic_quality import by_topic
 from tillwatch.plans.dashboard.jobs import latest_gateway_metrics
 from tillwatch.sources.storage import new_folder
-from tillwatch.sources.tables import read_stored, read_table, read_topics, store
+from tillwatch.sources.tables import read_table, read_topics
+from tillwatch.sources.versions import latest_version, save_version, store
 
 TRAINING_CUTOFF = datetime(2025, 3, 9, tzinfo=timezone.utc)
 
@@ -42,15 +43,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_already_archived(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse: bool = False
 ) -> DataFrame:
-    """Incoming event ids screened against a stored Bloom filter of all archived ones."""
+    """Incoming event ids screened against a stored Bloom filter of all archived ones.
+
+    With `reuse`, the filter of an earlier run is probed, if there is one, and the archive not read.
+    """
     path = f"{output_dir or new_folder(spark, 'sketches')}/archived_id_filter"
-    bloom = sketches.bloom_filter(read_table(spark, data_dir, "payment_archive"), "event_id")
-    bloom.write.parquet(path)
+    if not (reuse and latest_version(spark, path)):
+        bloom = sketches.bloom_filter(read_table(spark, data_dir, "payment_archive"), "event_id")
+        save_version(spark, path, bloom.write.parquet)
     events = parse_payments(read_table(spark, data_dir, "payment_messages"), ["event_id"])
     incoming = events.groupBy("event_id").agg(F.count("*").alias("messages")).dropna()
-    stored = read_stored(spark, path, bloom.schema)
+    stored = spark.read.parquet(latest_version(spark, path))
     return sketches.with_membership(incoming, "event_id", stored, "maybe_archived")
 
 
@@ -70,11 +75,15 @@ def payment_failure_model(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
+    reuse: bool = False,
 ) -> DataFrame:
-    """Failure probabilities for the payments from the cutoff on, by a model of the earlier ones."""
+    """Failure probabilities for the payments from the cutoff on, by a model of the earlier ones.
+
+    With `reuse`, the model that an earlier run stored is used, if there is one.
+    """
     path = f"{output_dir or new_folder(spark, 'models')}/failure_model"
     events = deduplicate(read_table(spark, data_dir, "payment_archive"))
-    return failure.train_and_score(events, cutoff, path)
+    return failure.train_and_score(events, cutoff, path, reuse)
 
 
 def volume_forecast(

@@ -1,12 +1,19 @@
 """Jobs that build or repair tables under `output_dir`. The input tables are only read."""
 
+from datetime import datetime, timezone
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import maintenance
+from tillwatch.operators import maintenance, retention, silver
 from tillwatch.operators.dead_letters import recoverable_payments
-from tillwatch.sources.storage import new_folder
-from tillwatch.sources.tables import read_table
+from tillwatch.operators.parsing import parse_dead_letters, parse_orders, parse_payments
+from tillwatch.schemas import PAYMENT_FIELDS
+from tillwatch.sources.storage import fingerprint, new_folder
+from tillwatch.sources.tables import read_table, table_path
+
+RETENTION_CUTOFF = datetime(2025, 3, 7, tzinfo=timezone.utc)
 
 
 def backfill_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,5 +74,32 @@ def restate_gateway_metrics(
     path = f"{output_dir or new_folder(spark, 'restatement')}/gateway_metrics"
     archive = read_table(spark, data_dir, "payment_archive")
     late = recoverable_payments(read_table(spark, data_dir, "dead_letter_messages"))
-    maintenance.store_metrics(archive, path)
-    return maintenance.restate_metrics(archive, late, path)
+    version = fingerprint(spark, table_path(data_dir, "payment_archive"))
+    return maintenance.restate_metrics(archive, version, late, path)
+
+
+def silver_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every usable payment once, from archive, letters and topic, with its order at the time."""
+    path = f"{output_dir or new_folder(spark, 'silver')}/silver"
+    read = partial(read_table, spark, data_dir)
+    archived, lettered, live = (
+        payments.select(*PAYMENT_FIELDS, F.lit(origin).alias("origin"))
+        for origin, payments in {
+            "archive": read("payment_archive"),
+            "letter": parse_dead_letters(read("dead_letter_messages")),
+            "topic": parse_payments(read("payment_messages")),
+        }.items()
+    )
+    silver.load(archived.union(lettered), read("order_archive"), path)
+    return silver.load(live, parse_orders(read("order_messages")), path)
+
+
+def expire_archives(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+) -> DataFrame:
+    """Delete the orders that ended before the cutoff from stored archives and dead letters."""
+    sources = {name: read_table(spark, data_dir, name) for name in retention.STORE_TIMES}
+    return retention.expire(sources, output_dir or new_folder(spark, "retention"), cutoff)

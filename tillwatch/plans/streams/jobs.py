@@ -4,17 +4,29 @@ The messages are played in at least `segments` parts, and in more if their volum
 Between two parts the queries stop and resume from their checkpoints; no result depends on where.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.conventions import REQUIRED_PAYMENT_FIELDS
-from tillwatch.operators.metrics import REASON_WINDOW, latest_revision
+from tillwatch.conventions import REQUIRED_PAYMENT_FIELDS, TRIGGER_INTERVAL
+from tillwatch.functions.times import period_start, shifted
+from tillwatch.operators.archive_quality import deduplicate
+from tillwatch.operators.metrics import (
+    GATEWAY_WINDOW,
+    REASON_WINDOW,
+    gateway_metrics,
+    latest_revision,
+)
 from tillwatch.operators.parsing import parse_dead_letters
-from tillwatch.sources.storage import new_folder
-from tillwatch.sources.tables import TOPIC_TABLES, read_topics, table_path
+from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.storage import make_folder, new_folder
+from tillwatch.sources.tables import TOPIC_TABLES, read_table, table_path
+from tillwatch.sources.versions import latest_version
 from tillwatch.streaming import (
     alerts,
     deduplication,
@@ -22,12 +34,13 @@ from tillwatch.streaming import (
     orders,
     outputs,
     reconciliation,
+    scoring,
     serving,
 )
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.monitor import MonitorConfig
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.runtime import NO_PAUSE, catch_up, stop_all
+from tillwatch.streaming.runtime import NO_PAUSE, Runtime, catch_up, stop_all
 
 
 def payment_monitor(
@@ -54,15 +67,19 @@ def payment_monitor_restart(
 def live_broker_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 2
 ) -> DataFrame:
-    """Publish the messages to a running monitor that measures lateness by the wall clock.
+    """Publish the messages to a running monitor that measures lateness by its processing clock.
 
     This rehearses what `tillwatch monitor` does between real endpoints, with folders standing in
-    for the topics and the warehouse. The monitor starts at the end of its empty topic. Messages
-    retained from the past are late by today's clock, and the ledger shows so.
+    for the topics and the warehouse. The monitor starts at the end of its empty topic. In place of
+    the wall clock, each message is processed at the first whole minute after its arrival.
     """
     replay = _replay(spark, data_dir, output_dir, max(segments, 2))
     config = MonitorConfig.in_folder(
-        replay.source("payments"), replay.folder, wall_clock=True, trigger=NO_PAUSE
+        Endpoint(replay.source("payments").path, options={"startingOffsets": "latest"}),
+        replay.folder,
+        wall_clock=True,
+        clock=lambda: shifted(period_start("ingest_ts", TRIGGER_INTERVAL), TRIGGER_INTERVAL),
+        trigger=NO_PAUSE,
     )
     queries = monitor.start_monitor(spark, config)
     try:
@@ -72,6 +89,31 @@ def live_broker_monitor(
     return monitor.ledger(monitor.output_counts(spark, config))
 
 
+def monitor_to_serving(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
+) -> DataFrame:
+    """Run the monitor, the recovery of its late payments and the serving table as one system."""
+    replay = _replay(spark, data_dir, output_dir, segments)
+    config = MonitorConfig.in_folder(replay.source("payments"), replay.folder)
+    make_folder(spark, config.gateway_log.path)
+    revisions, path = config.gateway_log.read_stream(spark, schemas.GATEWAY_LOG), f"{replay.folder}/current_metrics"
+    follower = serving.start_current_metrics(revisions, path, Runtime(spark, config.checkpoint_dir, NO_PAUSE))
+    try:
+        replay.publish(lambda: monitor.run_monitor(spark, config, drain=True))
+        monitor.recover(spark, config)
+        catch_up([follower])
+    finally:
+        follower.stop()
+
+    served = serving.serving_table(spark, path).read(schemas.GATEWAY_LOG).drop("loaded_at")
+    for name, store in {"bronze_rows": config.bronze, "recovered_payments": config.recovered}.items():
+        counted = gateway_metrics(store.read(spark, schemas.PAYMENT), extra={name: F.count("*")})
+        served = served.join(counted.select(*GATEWAY_WINDOW, name), list(GATEWAY_WINDOW), "left").select(
+            *served.columns, F.coalesce(name, F.lit(0)).alias(name)
+        )
+    return served
+
+
 def stream_bronze(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
@@ -157,20 +199,16 @@ def stream_health_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Raise an alert whenever a finished window changes a gateway's health, for better or worse."""
-    replay = _replay(spark, data_dir, output_dir, segments, close=True)
-    routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("health_alerts")
-    replay.play(partial(alerts.start_health_alerts, routed, raised))
-    return raised.read(spark, alerts.HEALTH_ALERT)
+    replay = _replay(spark, data_dir, output_dir, segments)
+    return _to_the_end(replay, alerts.start_health_alerts, "health_alerts", alerts.HEALTH_ALERT)
 
 
 def stream_volume_spikes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Raise an alert when a finished window has 50 payments and twice the recent level."""
-    replay = _replay(spark, data_dir, output_dir, segments, close=True)
-    routed, raised = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("spike_alerts")
-    replay.play(partial(alerts.start_spike_alerts, routed, raised))
-    return raised.read(spark, alerts.SPIKE_ALERT)
+    replay = _replay(spark, data_dir, output_dir, segments)
+    return _to_the_end(replay, alerts.start_spike_alerts, "spike_alerts", alerts.SPIKE_ALERT)
 
 
 def stream_silence_alerts(
@@ -187,10 +225,8 @@ def stream_retry_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Group each order's attempts into checkout sessions that end after five quiet minutes."""
-    replay = _replay(spark, data_dir, output_dir, segments, close=True)
-    routed, sessions = _payments(replay, REQUIRED_PAYMENT_FIELDS), replay.output("sessions")
-    replay.play(partial(orders.start_retry_sessions, routed, sessions))
-    return sessions.read(spark, orders.SESSION)
+    replay = _replay(spark, data_dir, output_dir, segments)
+    return _to_the_end(replay, orders.start_retry_sessions, "sessions", orders.SESSION)
 
 
 def stream_order_metrics(
@@ -209,12 +245,14 @@ def stream_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 1
 ) -> DataFrame:
     """Match the order and payment streams: pairs, unpaid orders and payments without an order."""
-    replay = _replay(spark, data_dir, output_dir, segments, TOPIC_TABLES, close=True)
-    retained = read_topics(spark, data_dir)
-    busy = reconciliation.BusyIds.seen_in(retained["orders"], retained["payments"])
-    sides, outcomes = (_orders(replay), _payments(replay)), replay.output("outcomes")
-    replay.play(partial(reconciliation.start_reconciliation, *sides, outcomes, busy=busy))
-    return outcomes.read(spark, reconciliation.OUTCOME)
+    replay = _replay(spark, data_dir, output_dir, segments, TOPIC_TABLES)
+    return _to_the_end(
+        replay,
+        reconciliation.start_reconciliation,
+        "outcomes",
+        reconciliation.OUTCOME,
+        inputs=(_orders, _payments),
+    )
 
 
 def stream_order_status(
@@ -233,10 +271,29 @@ def stream_current_metrics(
     """Follow the gateway revision log into a serving table with one row per window and gateway."""
     log = {"revisions": table_path(data_dir, "gateway_metric_log")}
     folder = output_dir or new_folder(spark, "replay")
-    replay = Replay(spark, folder, log, segments, schema=schemas.GATEWAY_LOG, clock="loaded_at")
-    table = replay.output("current_metrics")
-    replay.play(partial(serving.start_current_metrics, replay.stream("revisions"), table.path))
-    return table.read(spark, serving.CURRENT_METRICS)
+    replay = Replay(spark, folder, log, segments, schemas.GATEWAY_LOG, "loaded_at", GATEWAY_WINDOW)
+    path = f"{folder}/current_metrics"
+    replay.play(partial(serving.start_current_metrics, replay.stream("revisions"), path))
+    return serving.serving_table(spark, path).read(serving.CURRENT_METRICS)
+
+
+def stream_failure_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    segments: int = 1,
+    reuse: bool = True,
+) -> DataFrame:
+    """Score each live payment's chance of failure with a stored model of the archive.
+
+    A model is trained only if none is stored yet, or, as a new version, without `reuse`.
+    """
+    replay = _replay(spark, data_dir, output_dir, segments)
+    path, scores = f"{replay.folder}/live_failure_model", replay.output("failure_scores")
+    if not (reuse and latest_version(spark, path)):
+        scoring.train(deduplicate(read_table(spark, data_dir, "payment_archive")), path)
+    replay.play(partial(scoring.start_failure_scores, _payments(replay), path, scores))
+    return scores.read(spark, scoring.FAILURE_SCORE)
 
 
 def _replay(
@@ -245,15 +302,31 @@ def _replay(
     output_dir: str | None,
     segments: int,
     topics: Iterable[str] = ("payments",),
-    close: bool = False,
 ) -> Replay:
     paths = {topic: table_path(data_dir, TOPIC_TABLES[topic]) for topic in topics}
-    return Replay(spark, output_dir or new_folder(spark, "replay"), paths, segments, close=close)
+    return Replay(spark, output_dir or new_folder(spark, "replay"), paths, segments)
 
 
 def _payments(replay: Replay, fields: Sequence[str] | None = None) -> DataFrame:
     return Intake().routed_payments(replay.stream("payments"), fields)
 
 
+def _to_the_end(
+    replay: Replay,
+    start: Callable[..., StreamingQuery],
+    output: str,
+    schema: StructType,
+    inputs: Sequence[Callable] = (partial(_payments, fields=REQUIRED_PAYMENT_FIELDS),),
+) -> DataFrame:
+    """What a stream has finished and stored, and what it would add if its topics ended now."""
+
+    def play(played: Replay) -> DataFrame:
+        played.play(partial(start, *(read(played) for read in inputs), played.output(output)))
+        return played.output(output).read(played.spark, schema)
+
+    finished = play(replay)
+    return finished.union(play(replay.ended()))
+
+
 def _orders(replay: Replay) -> DataFrame:
     return Intake().routed_orders(replay.stream("orders"))

@@ -1,4 +1,3 @@
--- A silence is certain once the broker's clock is 130 seconds, the watermark's delay, beyond it.
 WITH pauses AS (
     SELECT
         *,
@@ -12,5 +11,4 @@ WITH pauses AS (
 SELECT gateway, min(ingest_ts) AS active_since, max(ingest_ts) AS silent_since, count(*) AS payments
 FROM numbered
 GROUP BY gateway, spell
-HAVING silent_since + INTERVAL 15 MINUTES + INTERVAL 130 SECONDS
-    <= (SELECT date_trunc('millisecond', max(ingest_ts)) FROM payment_messages)
+HAVING silent_since + INTERVAL 15 MINUTES < (SELECT max(ingest_ts) FROM payment_messages)

@@ -32,10 +32,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """How much heap the application currently has for holding data, over all executors."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

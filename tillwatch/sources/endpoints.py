@@ -1,6 +1,6 @@
 """Stream sources and sinks, named by a Spark format and its options. No vendor is built in."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.schemas import MESSAGE
 from tillwatch.session import cached
-from tillwatch.sources import tables
+from tillwatch.sources import storage, tables
 
 KAFKA = "kafka"
 _FILE_FORMATS = ("parquet", "orc")
@@ -50,12 +50,24 @@ class Endpoint:
         """Whether rows are stored as the keys and values of Kafka records."""
         return self.format == KAFKA
 
-    def read_stream(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, schema: StructType = MESSAGE, skipped_files: Sequence[str] = ()
+    ) -> DataFrame:
         """The `schema` columns of the endpoint's rows, as they appear."""
         reader = spark.readStream.format(self.format).options(**self._read_options())
         if self.is_files:
-            reader = reader.schema(schema)
-        return self._rows(reader.load(self.path), schema)
+            # Partition folders that appear later must not turn into columns of later batches.
+            reader = reader.schema(schema).option("recursiveFileLookup", "true")
+        loaded = reader.load(self.path)
+        if skipped_files:
+            loaded = loaded.where(~F.col("_metadata.file_path").isin(*skipped_files))
+        return self._rows(loaded, schema)
+
+    def backlog(self, spark: SparkSession) -> list[str]:
+        """The files to skip if a folder is to be followed, like a topic, from its latest offset."""
+        if not (self.is_files and self.options.get("startingOffsets") == "latest"):
+            return []
+        return [storage.qualified(spark, file) for file in storage.data_files(spark, self.path)]
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The `schema` columns of everything stored at the endpoint."""
@@ -63,6 +75,24 @@ class Endpoint:
             return tables.read_stored(spark, self.path, schema, self.format, **self.options)
         return self._rows(spark.read.load(self.path, self.format, **self._read_options()), schema)
 
+    def dates(self, spark: SparkSession, partition: str) -> list[str]:
+        """The dates by which a folder is laid out; none for any other endpoint."""
+        names, prefix = storage.child_names(spark, self.path) if self.is_files else [], f"{partition}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read_since(
+        self, spark: SparkSession, schema: StructType, partition: str, since: str
+    ) -> DataFrame:
+        """At least the rows dated from `since` on. Folders of earlier dates are not even listed."""
+        if not (dates := self.dates(spark, partition)):
+            return self.read(spark, schema)
+        # A year of five digits is written with a plus sign.
+        wanted = [f"{self.path}/{partition}={d}" for d in dates if d >= since or d.startswith("+")]
+        if not wanted:
+            return tables.empty_table(spark, schema)
+        reader = spark.read.schema(schema).options(**self.options, basePath=self.path)
+        return reader.load(wanted, self.format).select(*schema.names)
+
     def appender(self, stream: DataFrame, partition: str | None = None) -> DataStreamWriter:
         """A writer that appends each row of `stream`; `partition` lays out a folder."""
         writer = self._records(stream).writeStream.format(self.format).options(**self.options)
@@ -78,9 +108,22 @@ class Endpoint:
         """
         if self.is_files:
             tables.replace_partitions(batch, self.path, identity, self.format, **self.options)
-            return
+        else:
+            self._append(batch.drop(identity))
+
+    def append_once(self, batch: DataFrame, name: str, partition: str) -> None:
+        """Add a batch to a folder, laid out by `partition`, unless its `name` was added before.
+
+        Other endpoints are appended to every time, without that column.
+        """
+        if self.is_files:
+            tables.append_once(batch, self.path, name, partition, self.format, **self.options)
+        else:
+            self._append(batch.drop(partition))
+
+    def _append(self, batch: DataFrame) -> None:
         # Counting, unlike `isEmpty`, runs every partition, which stateful operators depend on.
-        with cached(self._records(batch.drop(identity))) as rows:
+        with cached(self._records(batch)) as rows:
             if rows.count():
                 rows.write.save(self.path, self.format, "append", **self.options)
 

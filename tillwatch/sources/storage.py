@@ -1,11 +1,16 @@
 """Folders on any Hadoop-compatible file system, and the cluster's shared working folder."""
 
+import hashlib
+import json
 import tempfile
 import uuid
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillwatch.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()
@@ -58,6 +63,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """The length and modification time of each file at or below `path` that Spark would read."""
+    file_system, location = _locate(spark, path)
+    files = {}
+    for status in file_system.listStatus(location):
+        child = status.getPath().toString()
+        if child.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        is_folder, stamp = status.isDirectory(), (status.getLen(), status.getModificationTime())
+        files |= data_files(spark, child) if is_folder else {child: stamp}
+    return files
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file at or below `path` does."""
+    return hashlib.sha256(json.dumps(data_files(spark, path), sort_keys=True).encode()).hexdigest()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -86,6 +109,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def pinned(spark: SparkSession, path: str, value: Any) -> Any:
+    """A value that stored data depends on: the one given now, or the one given first."""
+    if not exists(spark, path):
+        write_text(spark, path, json.dumps(value))
+    return json.loads(read_text(spark, path))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
@@ -93,6 +123,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a new path."""
+    places = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 class OwnFolders:
     """The folders that this run created: the only ones that the library will remove."""
 
@@ -105,6 +141,10 @@ class OwnFolders:
         if not exists(self._spark, path):
             self._created.add(path)
 
+    def adopt(self, path: str) -> None:
+        """Call after writing `path` under a random name that this run chose."""
+        self._created.add(path)
+
     def release(self, path: str) -> None:
         """Remove `path` if this run created it, and leave it alone otherwise."""
         if path in self._created:

@@ -4,7 +4,7 @@ Writers never clear the folder they are given. They add files, or replace exactl
 partitions for which they have rows.
 """
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append(rows: DataFrame, path: str, partition: str | None = None) -> None:
+def append(rows: DataFrame, path: str, partition: str | list[str] | None = None) -> None:
     """Add `rows` to a table. With a `partition`, no rows also means no files."""
+    _refuse_file_sink(rows.sparkSession, path)
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(path, mode="append", partitionBy=partition)
 
 
+def append_once(
+    rows: DataFrame, path: str, name: str, partition: str, file_format: str = "parquet", **options: str
+) -> None:
+    """Add `rows` to a table unless a batch of this `name` was added before.
+
+    The batch is written aside and marked complete before its files are moved in, so a repeated
+    call only moves what is left. No file of the table is ever replaced, and streams can follow it.
+    """
+    spark, aside = rows.sparkSession, batch_folder(path, name)
+    _refuse_file_sink(spark, path)
+    if storage.exists(spark, f"{aside}/_COMPLETE"):
+        # A stateful stream saves its state only if the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        attempt = uuid.uuid4().hex
+        with default_settings(spark, WRITE_SETTINGS):
+            rows.write.partitionBy(partition).save(f"{aside}/{attempt}", file_format, **options)
+        storage.write_text(spark, f"{aside}/_COMPLETE", attempt)
+    written = f"{aside}/{storage.read_text(spark, f'{aside}/_COMPLETE')}"
+    for file in storage.data_files(spark, written):
+        *_, folder, file_name = file.split("/")
+        storage.make_folder(spark, f"{path}/{folder}")
+        storage.move(spark, file, f"{path}/{folder}/{file_name}")
+
+
+def batch_folder(path: str, name: str) -> str:
+    """Where `append_once` remembers a batch; it is needed only while the batch may come again."""
+    return f"{path}/_batches/{name}"
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition: str, file_format: str = "parquet", **options: str
 ) -> None:
@@ -90,31 +121,6 @@ def replace_partitions(
         writer.partitionBy(partition).save(path, file_format, **options)
 
 
-def store(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace partitions with few, evenly sized files, and return the table as read back.
-
-    Rebalancing merges small partitions and splits large ones, so a busy day is written by many
-    tasks and a quiet one is not scattered over many files.
-    """
-    replace_partitions(rows.hint("rebalance", partition), path, partition)
-    return read_stored(rows.sparkSession, path, rows.schema)
-
-
-def upsert(
-    changes: DataFrame,
-    path: str,
-    partition: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite the partitions that `changes` touch as `merge(stored rows, changes)`.
-
-    Other partitions are neither read nor written. The partition must follow from the table's
-    key. Old files stay in place until all tasks have finished, so failed tasks can be retried.
-    """
-    changes = materialize(changes)
-    # As text, because a Python date cannot carry every date that a faulty clock produces.
-    name = F.col(partition).cast("string")
-    touched = [row[0] for row in changes.select(name).distinct().collect()]
-    if touched:
-        stored = read_stored(changes.sparkSession, path, changes.schema)
-        store(merge(stored.where(name.isin(touched)), changes), path, partition)
+def _refuse_file_sink(spark: SparkSession, path: str) -> None:
+    if storage.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a Spark file sink; its readers would not see new rows.")

@@ -1,18 +1,18 @@
 """Live signs of gateway trouble: failure rates and bursts, health changes, spikes and silences."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
-from tillwatch.conventions import ARRIVAL_ORDER, GREEN, WINDOW
+from tillwatch.conventions import ARRIVAL_ORDER, GREEN, ON_TIME, WINDOW
 from tillwatch.functions.measures import failed
-from tillwatch.functions.times import MINUTE, interval_text, utc_date
+from tillwatch.functions.times import MINUTE, instant, interval_text
 from tillwatch.operators import routing
-from tillwatch.operators.dashboard import gateway_health
+from tillwatch.operators.dashboard import gateway_health, newest_time
 from tillwatch.operators.gateway_payments import BURST_LENGTH, SILENCE
 from tillwatch.operators.gateway_trends import SPIKE_HISTORY, volume_spikes
 from tillwatch.operators.metrics import GATEWAY_WINDOW, gateway_metrics
@@ -159,22 +159,40 @@ def find_spikes(closed: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataF
 
 
 def start_silence_alerts(
-    routed: DataFrame, target: Endpoint, runtime: Runtime, gap: timedelta = SILENCE
+    routed: DataFrame,
+    target: Endpoint,
+    runtime: Runtime,
+    gap: timedelta = SILENCE,
+    clock: datetime | Column | None = None,
 ) -> StreamingQuery:
     """Append an alert once no accepted payment of a gateway has arrived for more than `gap`.
 
-    It is raised while the silence lasts, by the other traffic moving the broker's clock on. The
-    `payments` since `active_since` tell an outage from a gateway that is rarely used anyway.
+    Every trigger, with messages or without, holds each gateway's last arrival against `clock` or
+    the newest arrival on the topic, whichever is later. A live query's clock is by default the
+    wall clock, so it also notices that the whole topic has stopped. The `payments` since
+    `active_since` tell an outage from a gateway that is rarely used anyway.
     """
+    if clock is None:
+        clock = F.lit(None).cast(INSTANT) if runtime.drain else F.current_timestamp()
+    ticks = runtime.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    gateway = F.when(F.col("route") == ON_TIME, F.col("gateway")).alias("gateway")
+    arrivals = routed.select(gateway, "ingest_ts").union(ticks.select(F.lit(None), instant(clock)))
+    spells = BatchFolders(runtime.spark, runtime.folder("active_spells"), SILENCE_ALERT)
+    writer = carrying_writer(arrivals, partial(find_silences, gap=gap), spells, target)
+    return runtime.start("silence_alerts", writer)
+
+
+def find_silences(
+    arrivals: DataFrame, active: DataFrame, gap: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The spells of activity that have ended, and the others. Rows of no gateway tell the time."""
+    single = arrivals.dropna().select("gateway", "ingest_ts", "ingest_ts", F.lit(1))
     spells = (
-        routing.accepted(routed)
-        .groupBy("gateway", F.session_window("ingest_ts", interval_text(gap)))
-        .agg(
-            F.min("ingest_ts").alias("active_since"),
-            F.max("ingest_ts").alias("silent_since"),
-            F.count("*").alias("payments"),
-        )
-        .select(*SILENCE_ALERT.names, utc_date("silent_since").alias("silence_date"))
+        active.union(single)
+        .groupBy("gateway", F.session_window("silent_since", interval_text(gap)))
+        .agg(F.min("active_since"), F.max("silent_since"), F.sum("payments"))
+        .drop("session_window")
+        .toDF(*SILENCE_ALERT.names)
     )
-    writer = target.appender(spells, "silence_date")
-    return runtime.start("silence_alerts", writer, emits_on_watermark=True)
+    has_ended = (F.col("silent_since") < newest_time(arrivals, "ingest_ts", gap)).eqNullSafe(True)
+    return spells.where(has_ended), spells.where(~has_ended)

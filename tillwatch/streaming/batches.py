@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwatch.session import cached
 from tillwatch.sources import storage, tables
 from tillwatch.sources.endpoints import Endpoint
 
 BATCH_ID = "batch_id"
+_CHANGED_IN = "changed_in"
 
 Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -88,11 +89,12 @@ def carrying_writer(
 
 
 class UpsertTable:
-    """A keyed table whose upserts cost as much as the batch, however large the table is.
+    """A keyed table that no batch rewrites as a whole.
 
-    A batch's changed rows are saved beside the table and merged in by every reader. Each
-    `compact_every` batches they are folded into a new version of the table. `combine` reduces any
-    rows of the table's schema to one per key, and must be associative and commutative.
+    Keys are hashed into `buckets`, a number that must not change. A batch's changed rows are saved
+    beside the table, and each batch folds the waiting changes of one bucket, in turn, into a new
+    version of that bucket. Readers merge only the keys that still have changes. `combine` reduces
+    any rows of the table's schema to one per `key`, and must be associative and commutative.
     """
 
     def __init__(
@@ -100,38 +102,39 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        key: str,
         combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 60,
+        buckets: int = 64,
     ):
-        self._spark, self._combine, self._compact_every = spark, combine, compact_every
+        self._spark, self._key, self._combine = spark, key, combine
+        self._buckets = storage.pinned(spark, f"{path}/_buckets", buckets)
         self._versions = BatchFolders(spark, f"{path}/versions", schema)
-        self._changes = BatchFolders(spark, f"{path}/changes", schema)
+        numbered = StructType([*schema, StructField(_CHANGED_IN, LongType())])
+        self._changes = BatchFolders(spark, f"{path}/changes", numbered)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table, once however often it is delivered."""
-        if batch_id <= self._state()[0]:
+        if batch_id <= max(self._versions.numbers(), default=-1):
             return
-        self._changes.save(self._combine(rows), batch_id)
-        if len(self._state()[1]) >= self._compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes into a new version. The one before stays for its readers."""
-        version, pending = self._state()
-        if pending:
-            self._versions.save(self.read(), pending[-1])
-            self._versions.forget_before(version)
-            self._changes.forget_before(version + 1)
+        self._changes.save(self._combine(rows).withColumn(_CHANGED_IN, F.lit(batch_id).cast("long")), batch_id)
+        self._versions.save(self._current([batch_id % self._buckets]), batch_id)
+        # What this batch has just superseded stays for the readers that are at work on it.
+        self._versions.forget_before(batch_id - self._buckets)
+        self._changes.forget_before(batch_id - self._buckets)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        version, pending = self._state()
-        versions = [version] if version >= 0 else []
-        stored = self._versions.read(self._spark, versions)
-        rows = stored.unionByName(self._changes.read(self._spark, pending))
-        return self._combine(rows) if len(versions + pending) > 1 else rows
-
-    def _state(self) -> tuple[int, list[int]]:
-        """The last batch folded into the table, and the batches saved since."""
-        version = max(self._versions.numbers(), default=-1)
-        return version, [number for number in self._changes.numbers() if number > version]
+        return self._current(range(self._buckets))
+
+    def _current(self, buckets: Sequence[int]) -> DataFrame:
+        newest = {number % self._buckets: number for number in self._versions.numbers()}
+        folded = [newest.get(bucket, -1) if bucket in buckets else None for bucket in range(self._buckets)]
+        versions = [number for number in folded if number is not None]
+        stored = self._versions.read(self._spark, [number for number in versions if number >= 0])
+
+        pending = [number for number in self._changes.numbers() if number > min(versions)]
+        bucket = F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
+        is_waiting = F.col(_CHANGED_IN) > F.lit(folded)[bucket]
+        changes = self._changes.read(self._spark, pending).where(is_waiting).drop(_CHANGED_IN)
+        changed, unchanged = (stored.join(changes, self._key, how) for how in ("semi", "anti"))
+        return unchanged.unionByName(self._combine(changed.unionByName(changes)))

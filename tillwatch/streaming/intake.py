@@ -36,6 +36,11 @@ class Intake:
         if self.partition_lag < timedelta(milliseconds=1):
             raise ValueError("partition_lag must be at least a millisecond")
 
+    @property
+    def allowance(self) -> timedelta:
+        """How far an accepted event can be behind the newest arrival that was read before it."""
+        return self.max_delay + self.partition_lag
+
     def routed_payments(
         self, messages: DataFrame, fields: Sequence[str] | None = None
     ) -> DataFrame:
@@ -48,16 +53,16 @@ class Intake:
 
     def clocked(self, messages: DataFrame) -> DataFrame:
         """Let every message, whatever it holds, advance the watermark by its arrival time."""
-        behind = self.max_delay + self.partition_lag
-        return messages.withWatermark("ingest_ts", interval_text(behind))
+        return messages.withWatermark("ingest_ts", interval_text(self.allowance))
 
     def classified(
-        self, events: DataFrame, required: Sequence[str] = REQUIRED_PAYMENT_FIELDS
+        self,
+        events: DataFrame,
+        required: Sequence[str] = REQUIRED_PAYMENT_FIELDS,
+        clock: str = "ingest_ts",
     ) -> DataFrame:
-        """Parsed events with their `route`."""
-        return routing.classify(
-            events, required, max_delay=self.max_delay, max_future=self.max_future
-        )
+        """Parsed events with their `route`, late or not by the column `clock`."""
+        return routing.classify(events, required, clock, self.max_delay, self.max_future)
 
 
 def on_time_events(routed: DataFrame) -> DataFrame:

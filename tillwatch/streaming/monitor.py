@@ -1,30 +1,31 @@
 """The monitoring application: one payment stream in, four outputs out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.conventions import (
+    DASHBOARD_LOOKBACK,
     ON_TIME,
     REJECT_REASONS,
     REQUIRED_PAYMENT_FIELDS,
     TRIGGER_INTERVAL,
     WINDOW,
 )
-from tillwatch.functions.times import utc_date
+from tillwatch.functions.times import in_utc, utc_date
 from tillwatch.operators import metrics
 from tillwatch.operators.dashboard import panel
 from tillwatch.operators.parsing import parse_dead_letters, parse_payments
 from tillwatch.sources import storage
 from tillwatch.sources.endpoints import Endpoint
-from tillwatch.streaming import alerts, deduplication, orders, outputs
+from tillwatch.streaming import alerts, deduplication, orders, outputs, recovery
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.runtime import Runtime, all_or_none, supervise
 
@@ -51,7 +52,8 @@ class MonitorConfig:
     once, into a Parquet table beside the checkpoints, and the outputs follow that.
 
     With `wall_clock`, which implies a journal, a payment is late by the time at which it is first
-    processed instead of the time at which the broker took it. Any backlog is then late.
+    processed instead of the time at which the broker took it. Any backlog is then late. `clock`
+    gives that time for a message, and can be set to rehearse the monitor on old messages.
 
     `extras` says where to write any of the `EXTRA_OUTPUTS`.
     """
@@ -67,12 +69,19 @@ class MonitorConfig:
     intake: Intake = Intake()
     journal: bool = False
     wall_clock: bool = False
+    clock: Callable[[], Column] = F.current_timestamp
+    state_partitions: int | None = None
     extras: Mapping[str, Endpoint] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.extras.keys() - EXTRA_OUTPUTS.keys()):
             raise ValueError(f"Unknown extra outputs {unknown}; there are {list(EXTRA_OUTPUTS)}.")
 
+    @property
+    def recovered(self) -> Endpoint:
+        """The late payments that `recover` has added to bronze."""
+        return Endpoint(f"{self.checkpoint_dir}/recovered_payments")
+
     @classmethod
     def in_folder(cls, source: Endpoint, folder: str, **settings: Any) -> "MonitorConfig":
         """A monitor that keeps its progress and all outputs, as Parquet, under one folder."""
@@ -93,25 +102,31 @@ def start_monitor(
     spark: SparkSession, config: MonitorConfig, drain: bool = False
 ) -> list[StreamingQuery]:
     """Start or resume all outputs. With `drain` they end once the source is worked off."""
-    runtime = Runtime(spark, config.checkpoint_dir, config.trigger, drain)
-    messages, window = config.source.read_stream(spark), config.window
-    if config.wall_clock:
-        # The clock is read once for all outputs. If each looked for itself, a payment could be on
-        # time for the dead letters but late for bronze a minute afterwards, and be stored nowhere.
-        messages = messages.withColumn("ingest_ts", F.current_timestamp())
+    runtime = Runtime(spark, config.checkpoint_dir, config.trigger, drain, config.state_partitions)
+    backlog = runtime.pinned("skipped_backlog", config.source.backlog(spark))
+    messages, intake = config.source.read_stream(spark, skipped_files=backlog), config.intake
     with all_or_none() as queries:
         if config.journal or config.wall_clock:
-            journal, events = _start_journal(messages, runtime)
+            # The clock is read once for all outputs. If each looked for itself, a payment could be
+            # on time for the dead letters but late for bronze a minute later, and be stored nowhere.
+            now = config.clock() if config.wall_clock else F.col("ingest_ts")
+            journal, events = _start_journal(messages.withColumn("judged_at", now), runtime)
             queries.append(journal)
             if drain:
                 journal.awaitTermination()
-            routed = counted = config.intake.classified(config.intake.clocked(events))
+            routed = counted = intake.classified(intake.clocked(events), clock="judged_at")
         else:
-            routed = config.intake.routed_payments(messages)
-            counted = config.intake.routed_payments(messages, REQUIRED_PAYMENT_FIELDS)
-        queries.append(outputs.start_gateway_log(counted, config.gateway_log, runtime, window))
+            routed = intake.routed_payments(messages)
+            counted = intake.routed_payments(messages, REQUIRED_PAYMENT_FIELDS)
+        queries.append(
+            outputs.start_gateway_log(
+                counted, config.gateway_log, runtime, config.window, config.recovered
+            )
+        )
         queries.append(
-            outputs.start_dead_letter_log(counted, config.dead_letter_log, runtime, window)
+            outputs.start_dead_letter_log(
+                counted, config.dead_letter_log, runtime, config.window, intake.max_future
+            )
         )
         queries.append(outputs.start_bronze(routed, config.bronze, runtime))
         queries.append(outputs.start_dead_letters(routed, config.dead_letters, runtime))
@@ -121,14 +136,38 @@ def start_monitor(
 
 
 def run_monitor(spark: SparkSession, config: MonitorConfig, drain: bool = False) -> None:
-    """Run the application. If any output stops or fails, all do, so none falls behind unseen."""
-    supervise(start_monitor(spark, config, drain), until_all_end=drain)
+    """Run the application. If any output stops or fails, all do, so none falls behind unseen.
+
+    If a lagging partition brings payments for windows that the gateway log has already forgotten,
+    those windows are recounted from bronze.
+    """
+
+    def repair(arrival: datetime) -> None:
+        since = str((arrival - config.intake.max_delay - config.window).date())
+        recovery.recount(spark, config.bronze, config.gateway_log, config.window, since)
+
+    queries = start_monitor(spark, config, drain)
+    named = {query.name.rpartition("/")[2]: query for query in queries}
+    supervise(queries, drain, recovery.LossWatch(named["gateway_log"], named["bronze"], repair))
+
+
+def recover(spark: SparkSession, config: MonitorConfig) -> None:
+    """Add the late payments that bronze lacks, and correct every window that the log has short.
+
+    It may run beside the monitor, and running it again changes nothing.
+    """
+    letters = outputs.read_letters(spark, config.dead_letters)
+    recovery.recover_late(letters, config.recovered, config.bronze, config.checkpoint_dir)
+    recovery.recount(spark, config.bronze, config.gateway_log, config.window)
 
 
 def panels(spark: SparkSession, config: MonitorConfig, as_of: datetime) -> dict[str, DataFrame]:
-    """The four dashboard panels by title, read from the monitor's two logs."""
-    gateway_log = config.gateway_log.read(spark, schemas.GATEWAY_LOG)
-    reject_log = config.dead_letter_log.read(spark, schemas.DEAD_LETTER_LOG)
+    """The four dashboard panels by title, read from the last dates of the monitor's two logs."""
+    since = str((in_utc(as_of) - DASHBOARD_LOOKBACK).date())
+    gateway_log = config.gateway_log.read_since(spark, schemas.GATEWAY_LOG, "window_date", since)
+    reject_log = config.dead_letter_log.read_since(
+        spark, schemas.DEAD_LETTER_LOG, "window_date", since
+    )
     return {
         "Failure rate": panel(gateway_log, "failure_rate", as_of),
         "Amount": panel(gateway_log, "total_amount", as_of),
@@ -144,12 +183,13 @@ def output_counts(spark: SparkSession, config: MonitorConfig) -> DataFrame:
     gateway_log = config.gateway_log.read(spark, schemas.GATEWAY_LOG)
     dead_letter_log = config.dead_letter_log.read(spark, schemas.DEAD_LETTER_LOG)
     bronze = config.bronze.read(spark, schemas.PAYMENT)
+    letter_counts = metrics.dead_letter_metrics(rejects, config.window, config.intake.max_future)
 
     per_gateway = ("window_start", "gateway", "total_payments")
     per_reason = ("window_start", "reason", "event_count")
     counts = {
         "bronze": metrics.gateway_metrics(bronze, config.window).select(*per_gateway),
-        "dead_letters": metrics.dead_letter_metrics(rejects, config.window).select(*per_reason),
+        "dead_letters": letter_counts.select(*per_reason),
         "gateway_log": metrics.latest_revision(gateway_log).select(*per_gateway),
         "dead_letter_log": (
             metrics.latest_revision(dead_letter_log, metrics.REASON_WINDOW).select(*per_reason)
@@ -182,7 +222,7 @@ def _start_journal(messages: DataFrame, runtime: Runtime) -> tuple[StreamingQuer
     journal = Endpoint(runtime.folder("journal_entries"))
     storage.make_folder(runtime.spark, journal.path)
     query = runtime.without_pause().start("journal", journal.appender(entries, "ingest_date"))
-    return query, journal.read_stream(runtime.spark, entries.schema)
+    return query, journal.read_stream(runtime.spark, events.schema)
 
 
 def _with_durations(settings: Mapping[str, Any]) -> dict[str, Any]:

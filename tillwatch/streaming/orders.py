@@ -86,13 +86,13 @@ def start_retry_sessions(
         )
         .select(*SESSION.names, utc_date("first_ts").alias("session_date"))
     )
-    writer = target.appender(sessions, "session_date")
+    writer = sessions.writeStream.foreachBatch(runtime.appender("retry_sessions", target, "session_date"))
     return runtime.start("retry_sessions", writer, large_state=True, emits_on_watermark=True)
 
 
-def order_status_table(spark: SparkSession, path: str, compact_every: int = 60) -> UpsertTable:
+def order_status_table(spark: SparkSession, path: str, buckets: int = 64) -> UpsertTable:
     """The table of every order's payment state, kept at `path`."""
-    return UpsertTable(spark, path, ORDER_STATUS, _combine_status, compact_every)
+    return UpsertTable(spark, path, ORDER_STATUS, "order_id", _combine_status, buckets)
 
 
 def start_order_status(

@@ -1,6 +1,7 @@
 """The outputs of the monitor, each a query of its own with its own saved progress."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import utc_date
 from tillwatch.operators import metrics, routing
 from tillwatch.operators.dead_letters import envelopes
-from tillwatch.schemas import INSTANT, MESSAGE, PAYMENT_FIELDS, TEXT, schema_of
+from tillwatch.schemas import DEAD_LETTER_LOG, INSTANT, MESSAGE, PAYMENT, PAYMENT_FIELDS, TEXT, schema_of
+from tillwatch.session import cached
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.versions import DatedTable
 from tillwatch.streaming.intake import on_time_events
 from tillwatch.streaming.runtime import Runtime
 
@@ -20,9 +23,20 @@ STORED_LETTER = schema_of(letter_key=TEXT, letter_value=TEXT, ingest_ts=INSTANT)
 
 def start_bronze(routed: DataFrame, target: Endpoint, runtime: Runtime) -> StreamingQuery:
     """Append every accepted payment, redeliveries included, laid out by event date."""
-    event_date = utc_date("event_timestamp").alias("event_date")
-    payments = routing.accepted(routed).select(*PAYMENT_FIELDS, event_date)
-    return runtime.start("bronze", target.appender(payments, "event_date"))
+    return start_archiving("bronze", routing.accepted(routed), target, runtime)
+
+
+def start_archiving(
+    name: str, payments: DataFrame, target: Endpoint, runtime: Runtime
+) -> StreamingQuery:
+    """Append a stream of payments by event date.
+
+    A folder gets plain files. Spark's file sink would hide from readers all that others add.
+    """
+    dated = payments.select(*PAYMENT_FIELDS, utc_date("event_timestamp").alias("event_date"))
+    if not target.is_files:
+        return runtime.start(name, target.appender(dated))
+    return runtime.start(name, dated.writeStream.foreachBatch(runtime.appender(name, target, "event_date")))
 
 
 def start_dead_letters(routed: DataFrame, target: Endpoint, runtime: Runtime) -> StreamingQuery:
@@ -48,23 +62,65 @@ def read_letters(spark: SparkSession, target: Endpoint) -> DataFrame:
 
 
 def start_gateway_log(
-    routed: DataFrame, target: Endpoint, runtime: Runtime, window: timedelta = WINDOW
+    routed: DataFrame,
+    target: Endpoint,
+    runtime: Runtime,
+    window: timedelta = WINDOW,
+    recovered: Endpoint | None = None,
 ) -> StreamingQuery:
-    """Log each change of a gateway window. A window is forgotten once nothing can reach it."""
-    totals = metrics.gateway_metrics(on_time_events(routed), window)
-    return start_revision_log("gateway_log", totals, target, runtime)
+    """Log each change of a gateway window. A window is forgotten once nothing can reach it.
+
+    Every revision includes the window's payments in the folder `recovered`.
+    """
+    append = _log_appender("gateway_log", target, runtime)
+
+    def write(totals: DataFrame, batch_id: int) -> None:
+        spark = totals.sparkSession
+        if not (recovered and recovered.dates(spark, "event_date")):
+            append(metrics.published(totals), batch_id)
+            return
+        with cached(totals):
+            since = totals.agg(F.min(utc_date("window_start")).cast("string")).first()[0]
+            late = recovered.read_since(spark, PAYMENT, "event_date", since or str(date.max))
+            append(metrics.published(metrics.with_payments(totals, late, window)), batch_id)
+
+    totals = metrics.gateway_totals(on_time_events(routed), window)
+    revisions = metrics.stamp_revision(totals, F.current_timestamp())
+    return runtime.start("gateway_log", revisions.writeStream.outputMode("update").foreachBatch(write))
 
 
 def start_dead_letter_log(
-    routed: DataFrame, target: Endpoint, runtime: Runtime, window: timedelta = WINDOW
+    routed: DataFrame,
+    target: Endpoint,
+    runtime: Runtime,
+    window: timedelta = WINDOW,
+    max_future: timedelta | None = None,
 ) -> StreamingQuery:
     """Log each change of a window's count of rejects.
 
-    A late payment can be of any age, so no window is ever closed. The state is one counter per
-    window and reason: it grows with the calendar, by 576 a day, and not with the traffic.
+    A reject can be of any age, so no window is ever closed, and producers decide how many there
+    are. The counts are therefore not streaming state but a table by date, of which a batch reads
+    and rewrites only the dates that it touches.
     """
-    totals = metrics.dead_letter_metrics(routing.rejected(routed), window)
-    return start_revision_log("dead_letter_log", totals, target, runtime)
+    append = _log_appender("dead_letter_log", target, runtime)
+    counts = DatedTable(runtime.spark, runtime.folder("dead_letter_counts"), "window_date")
+    keys = ["window_date", "window_start", "window_end", "reason"]
+    totals = {"event_count": F.sum, "loaded_at": F.max, "batch_id": F.max}
+
+    def write(rejects: DataFrame, batch_id: int) -> None:
+        added = metrics.dead_letter_metrics(rejects, window, max_future, by=("reason", "loaded_at"))
+        with cached(_dated(added).withColumn("batch_id", F.lit(batch_id).cast("long"))) as added:
+            dates = counts.dates_of(added)
+            if counts.label() != str(batch_id):
+                together = counts.read(added.schema, dates).unionByName(added).groupBy(*keys)
+                sums = [total(name).alias(name) for name, total in totals.items()]
+                counts.replace_dates(dates, together.agg(*sums), label=str(batch_id))
+            changed = counts.read(added.schema, dates).where(F.col("batch_id") == batch_id)
+            append(changed.select(*DEAD_LETTER_LOG.names), batch_id)
+
+    rejects = routing.rejected(routed).select("event_timestamp", "ingest_ts", "reason")
+    stamped = metrics.stamp_revision(rejects, F.current_timestamp())
+    return runtime.start("dead_letter_log", stamped.writeStream.foreachBatch(write))
 
 
 def start_revision_log(
@@ -73,13 +129,22 @@ def start_revision_log(
     """Append the new value of every changed row of a streaming aggregate, with its `loaded_at`.
 
     The load time is the batch's timestamp, which Spark saves before it runs the batch. A batch
-    delivered twice thus produces the same revisions, and one from a new checkpoint never
-    collides with earlier ones.
+    delivered twice thus produces the same revisions.
     """
+    revisions = metrics.stamp_revision(totals, F.current_timestamp())
+    writer = revisions.writeStream.outputMode("update")
+    return runtime.start(name, writer.foreachBatch(_log_appender(name, target, runtime)), large_state)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        target.write_batch(batch.withColumn("load_id", F.unix_millis("loaded_at")), "load_id")
 
-    revisions = metrics.stamp_revision(totals, F.current_timestamp())
-    writer = revisions.writeStream.outputMode("update").foreachBatch(write)
-    return runtime.start(name, writer, large_state)
+def append_revisions(revisions: DataFrame, target: Endpoint, name: str) -> None:
+    """Add revisions to a log, once per `name`. A folder is laid out by the date of the window."""
+    target.append_once(_dated(revisions), name, "window_date")
+
+
+def _log_appender(name: str, target: Endpoint, runtime: Runtime) -> Callable[[DataFrame, int], None]:
+    append = runtime.appender(name, target, "window_date")
+    return lambda revisions, batch_id: append(_dated(revisions), batch_id)
+
+
+def _dated(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_date", utc_date("window_start"))

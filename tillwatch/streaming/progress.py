@@ -36,7 +36,7 @@ class _ProgressLog(StreamingQueryListener):
         if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
             logger.warning(
                 "%s dropped accepted events in batch %d because they were read out of arrival"
-                " order. Raise partition_lag, and recount these windows from the archive.",
+                " order. Raise partition_lag. Only the gateway log is recounted from bronze.",
                 batch.name,
                 batch.batchId,
             )

@@ -1,27 +1,24 @@
-"""Matching the live order and payment streams with a watermarked interval join."""
+"""Matching the live order and payment streams.
+
+Spark's stream-stream join fixes where a key's rows wait when the query first starts, so an order
+id that turns hot later stays in one task. Here the waiting rows are a table, which every batch
+matches like any other: per order id and period, with the ids that are hot just then split up.
+"""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.reconciliation import (
-    NO_ORDER,
-    NO_PAYMENT,
-    PAYMENT_DEADLINE,
-    as_side,
-    outcome,
-    outer_join,
-)
-from tillwatch.operators.skew import frequent_values, lane_count, with_lanes
-from tillwatch.schemas import INSTANT, TEXT, schema_of
-from tillwatch.session import cached, shuffle_width
+from tillwatch.conventions import ON_TIME
+from tillwatch.functions.times import micros
+from tillwatch.operators.reconciliation import NO_ORDER, NO_PAYMENT, PAYMENT_DEADLINE, reconcile
+from tillwatch.schemas import INSTANT, MONEY, TEXT, schema_of
 from tillwatch.sources.endpoints import Endpoint
-from tillwatch.streaming.batches import write_numbered
-from tillwatch.streaming.intake import on_time_events
+from tillwatch.streaming.batches import BatchFolders, carrying_writer
+from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.runtime import Runtime
 
 OUTCOME = schema_of(
@@ -33,24 +30,18 @@ OUTCOME = schema_of(
     outcome=TEXT,
 )
 
-
-@dataclass(frozen=True)
-class BusyIds:
-    """The order ids that dominate either stream. Their rows wait in `lanes` places, not in one."""
-
-    in_orders: Sequence[str] = ()
-    in_payments: Sequence[str] = ()
-    lanes: int = 256
-
-    @classmethod
-    def seen_in(cls, order_messages: DataFrame, payment_messages: DataFrame) -> "BusyIds":
-        """Find them in retained messages."""
-        order_id = F.get_json_object(F.col("msg_value").cast("string"), "$.order_id")
-        return cls(
-            frequent_values(order_messages, order_id),
-            frequent_values(payment_messages, order_id),
-            max(cls.lanes, shuffle_width(order_messages.sparkSession)),
-        )
+# A row without an event time only tells how far its side's topic has been read.
+_WAITING = schema_of(
+    side=TEXT,
+    ingest_ts=INSTANT,
+    order_id=TEXT,
+    event_id=TEXT,
+    event_timestamp=INSTANT,
+    amount=MONEY,
+    currency=TEXT,
+)
+_SIDES = ("order", "payment")
+_BEFORE_ALL_TIME_US = -(2**62)
 
 
 def start_reconciliation(
@@ -59,41 +50,47 @@ def start_reconciliation(
     target: Endpoint,
     runtime: Runtime,
     within: timedelta = PAYMENT_DEADLINE,
-    busy: BusyIds = BusyIds(),
+    intake: Intake = Intake(),
 ) -> StreamingQuery:
-    """Append pairs as they form, and an unpaired row once no partner can arrive any more.
-
-    `busy` decides where rows wait, so a resumed query keeps the value of its first start.
-    """
-    busy = BusyIds(**runtime.pinned("reconciliation_lanes", asdict(busy)))
-    order_lanes = lane_count(F.col("order_id").isin(busy.in_orders), busy.lanes)
-    payment_lanes = lane_count(F.col("order_id").isin(busy.in_payments), busy.lanes)
-
-    def side(routed: DataFrame, name: str) -> DataFrame:
-        position = F.struct("msg_partition", "msg_offset").alias(f"{name}_position")
-        return as_side(on_time_events(routed), name, position)
-
-    orders, payments = side(routed_orders, "order"), side(routed_payments, "payment")
-    orders, payments = with_lanes(orders, payments, order_lanes, payment_lanes)
-    placed, paid = F.col("order_ts"), F.col("payment_ts")
-    in_time = (paid >= placed) & (paid <= placed + F.lit(within))
-    joined = outer_join(orders, payments, ("order_id",), in_time).withColumn("outcome", outcome())
-    copies = (
-        F.when(F.col("outcome") == NO_PAYMENT, payment_lanes)
-        .when(F.col("outcome") == NO_ORDER, order_lanes)
-        .otherwise(1)
+    """Append pairs as they form, and an unpaired row once no partner can arrive any more."""
+    accepted_time = F.when(F.col("route") == ON_TIME, F.col("event_timestamp"))
+    orders, payments = (
+        routed.withColumns({"side": F.lit(side), "event_timestamp": accepted_time}).select(*_WAITING.names)
+        for side, routed in zip(_SIDES, (routed_orders, routed_payments))
     )
+    waiting = BatchFolders(runtime.spark, runtime.folder("waiting_rows"), _WAITING)
+    step = partial(match_batch, within=within, allowance=intake.allowance)
+    return runtime.start("reconciliation", carrying_writer(orders.union(payments), step, waiting, target))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_numbered(_without_spare_copies(batch, copies), target, batch_id)
-
-    writer = joined.writeStream.outputMode("append").foreachBatch(write)
-    return runtime.start("reconciliation", writer, large_state=True, emits_on_watermark=True)
 
+def match_batch(
+    arrivals: DataFrame, waiting: DataFrame, within: timedelta, allowance: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The outcomes that one batch settles, and the rows that can still pair after it.
 
-def _without_spare_copies(outcomes: DataFrame, copies: Column) -> DataFrame:
-    """A row that waited in several lanes is unpaired only if it is in all. They expire together."""
-    unpaired_copies = outcomes.where(copies > 1).groupBy(*outcomes.columns).count()
-    unpaired = unpaired_copies.where(F.col("count") == copies).select(*OUTCOME.names)
-    return outcomes.where(copies == 1).select(*OUTCOME.names).union(unpaired)
+    No later event can be older than the horizon, which is `allowance` behind the slower topic. A
+    row waits until the horizon is `within` past it, so all its partners meet it while it is open.
+    """
+    is_new, side = F.col("is_new"), F.col("side")
+    rows = arrivals.withColumn("is_new", F.lit(True)).union(waiting.withColumn("is_new", F.lit(False)))
+    read_up_to = rows.groupBy(side, is_new).agg(F.max(F.unix_micros("ingest_ts")).alias("time")).collect()
+
+    def horizon(marks: list) -> int:
+        times = ([mark.time for mark in marks if mark.side == name] for name in _SIDES)
+        return min(max(seen, default=_BEFORE_ALL_TIME_US) for seen in times) - micros(allowance)
+
+    before, now = horizon([mark for mark in read_up_to if not mark.is_new]), horizon(read_up_to)
+    events = rows.where(F.isnotnull("event_timestamp"))
+    outcomes = reconcile(*(events.where(side == name) for name in _SIDES), within, keep=["is_new"])
+    paid, outcome = F.unix_micros("payment_ts"), F.col("outcome")
+    is_settled_now = (
+        F.when(outcome == NO_PAYMENT, F.unix_micros("order_ts") < now - micros(within))
+        .when(outcome == NO_ORDER, (paid < now) & (F.col("payment_is_new") | (paid >= before)))
+        .otherwise(F.col("order_is_new") | F.col("payment_is_new"))
+    )
+    still_open = events.where(F.unix_micros("event_timestamp") >= now - micros(within))
+    marks = rows.groupBy(side).agg(F.max("ingest_ts").alias("ingest_ts"))
+    return (
+        outcomes.where(is_settled_now).select(*OUTCOME.names),
+        still_open.unionByName(marks, allowMissingColumns=True),
+    )

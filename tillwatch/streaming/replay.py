@@ -1,7 +1,9 @@
 """Playing retained messages through the streaming jobs, to rebuild outputs or try a change."""
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,77 +14,50 @@ from pyspark.sql.types import StructType
 from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import micros
 from tillwatch.schemas import MESSAGE
-from tillwatch.session import heap_bytes
 from tillwatch.sources import storage, tables
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.versions import Manifests
 from tillwatch.streaming.runtime import Runtime, supervise
 
-ROWS_PER_CORE = 1_000_000
+BYTES_PER_CORE = 128 * 1024 * 1024
 
-# About five times what a payment takes up in a state store.
-_HEAP_BYTES_PER_ROW = 2048
 # Early in the year 10002: later than any window that a four-digit event year can open.
 _END_OF_TIME_US = 253_466_000_000_000_000
 _SEGMENT = "segment"
 
 
+@dataclass(frozen=True)
 class Replay:
     """Parquet tables, by topic name, presented as streams in the order of their `clock` column.
 
-    Tables that fit one micro-batch of `ROWS_PER_CORE` rows per core are read where they lie.
-    Larger ones, or any if `min_segments` asks for it, are copied into segments of equal duration
-    that are published one after another. The queries work each segment off, stop, and resume from
-    their checkpoints for the next, so they never see half of one.
-
-    With `close`, the streams end in an empty message from the end of time. It carries the
-    watermark past all events, so that open windows, sessions and joins are finished.
-
-    An interrupted replay continues where it stopped when it is run again on the same `folder`.
+    Rows that no earlier run on the same `folder` has taken are copied into segments of equal
+    duration, which are published one after another: at least `min_segments`, and as many as keep
+    one below `BYTES_PER_CORE`. The queries work each off, stop, and resume from their checkpoints
+    for the next, so they never see half of one. An interrupted replay continues where it stopped,
+    and a finished one with the rows that were added since; `identity` tells rows apart.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        topics: Mapping[str, str],
-        min_segments: int = 1,
-        *,
-        close: bool = False,
-        schema: StructType = MESSAGE,
-        clock: str = "ingest_ts",
-    ):
-        self.spark, self.folder = spark, folder
-        self._paths, self._close, self._schema, self._clock = topics, close, schema, clock
-        self._tables = {name: spark.read.schema(schema).parquet(topics[name]) for name in topics}
-        self._all_rows = reduce(DataFrame.union, self._tables.values())
-
-        size = self._all_rows.count()
-        fits = size * _HEAP_BYTES_PER_ROW <= heap_bytes(spark)
-        self.runtime = Runtime(spark, f"{folder}/checkpoints", drain=True, input_fits_heap=fits)
-        capacity = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        self._segments = max(min_segments, math.ceil(size / capacity))
-
-        self._in_place = self._segments <= 1 and not storage.exists(spark, f"{folder}/topics")
-        self._ending = Endpoint(f"{folder}/end_of_stream")
-        if close:
-            storage.make_folder(spark, self._ending.path)
-        if not self._in_place:
-            for name in topics:
-                storage.make_folder(spark, self.source(name).path)
+    spark: SparkSession
+    folder: str
+    topics: Mapping[str, str]
+    min_segments: int = 1
+    schema: StructType = MESSAGE
+    clock: str = "ingest_ts"
+    identity: Sequence[str] = ("msg_partition", "msg_offset")
+
+    @property
+    def runtime(self) -> Runtime:
+        """Where the replay's queries keep their progress."""
+        return Runtime(self.spark, f"{self.folder}/checkpoints", drain=True)
 
     def source(self, name: str) -> Endpoint:
-        """The files in which a topic's rows appear."""
-        # As a pattern, the path of a file stream may also name a single file.
-        parent, _, table = self._paths[name].rstrip("/").rpartition("/")
-        path = f"{parent}/{{{table}}}" if self._in_place else f"{self.folder}/topics/{name}"
-        return Endpoint(path, options={"recursiveFileLookup": "true"})
+        """The folder in which a topic's rows appear."""
+        storage.make_folder(self.spark, f"{self.folder}/topics/{name}")
+        return Endpoint(f"{self.folder}/topics/{name}", options={"recursiveFileLookup": "true"})
 
     def stream(self, name: str) -> DataFrame:
         """A topic as a streaming DataFrame."""
-        rows = self.source(name).read_stream(self.spark, self._schema)
-        if self._close:
-            return rows.union(self._ending.read_stream(self.spark, self._schema))
-        return rows
+        return self.source(name).read_stream(self.spark, self.schema)
 
     def output(self, name: str) -> Endpoint:
         """A Parquet folder for an output of the replay."""
@@ -100,43 +75,82 @@ class Replay:
 
     def publish(self, after_each: Callable[[], None]) -> None:
         """Publish the segments in order, calling `after_each` when one is complete."""
-        waiting = [] if self._in_place else self._stage()
-        for number in waiting:
-            self._release(number)
-            if number != waiting[-1]:
-                after_each()
-        if self._close:
-            end = F.timestamp_micros(F.lit(_END_OF_TIME_US)).alias(self._clock)
-            tables.append(self.spark.range(0, 1, 1, 1).select(end), self._ending.path)
-        after_each()
-
-    def _stage(self) -> list[int]:
-        """Cut the tables into segments, unless that is done; list those not yet published."""
-        marker = f"{self.folder}/_STAGED"
-        if not storage.exists(self.spark, marker):
-            segment = self._segment_of_row()
-            for name, rows in self._tables.items():
-                cut = rows.withColumn(_SEGMENT, segment)
-                tables.replace_partitions(cut, self._staged(name), _SEGMENT)
-            storage.make_marker(self.spark, marker)
-        staged = [tables.partitions(self.spark, self._staged(n), _SEGMENT) for n in self._tables]
-        return sorted(set().union(*staged))
-
-    def _release(self, number: int) -> None:
-        for name in self._tables:
-            staged = f"{self._staged(name)}/{_SEGMENT}={number}"
-            if storage.exists(self.spark, staged):
-                storage.move(self.spark, staged, f"{self.source(name).path}/{number:06d}")
-
-    def _segment_of_row(self) -> Column:
+        waiting = [
+            (load, number)
+            for load in self._loads()
+            for number in sorted({n for name in self.topics for n in self._segments(load, name)})
+        ]
+        for load, number in waiting:
+            for name in self.topics:
+                if number in self._segments(load, name):
+                    staged = f"{self._staged(load, name)}/{_SEGMENT}={number}"
+                    storage.move(self.spark, staged, f"{self.source(name).path}/{load}-{number:06d}")
+            after_each()
+        if not waiting:
+            after_each()
+
+    def ended(self) -> "Replay":
+        """A scratch copy of the progress, whose topics end now; its outputs get what is still open.
+
+        An empty message from the end of time carries the watermark past all events and finishes
+        open windows, sessions and joins. This replay is not affected and can take more rows.
+        """
+        ending = replace(self, folder=storage.scratch_folder(self.spark), topics={})
+        storage.copy(self.spark, self.runtime.checkpoint_dir, ending.runtime.checkpoint_dir)
+        end = F.timestamp_micros(F.lit(_END_OF_TIME_US)).alias(self.clock)
+        for name in self.topics:
+            tables.append(self.spark.range(0, 1, 1, 1).select(end), ending.source(name).path)
+        return ending
+
+    def _loads(self) -> list[str]:
+        """Cut the rows of new input files into segments; name all such loads so far, in order."""
+        manifests = Manifests(self.spark, self.folder)
+        taken = manifests.latest({"loads": [], "files": {}})
+        files = {name: storage.data_files(self.spark, path) for name, path in self.topics.items()}
+        known = {name: taken["files"].get(name, {}) for name in files}
+        fresh = {name: dict(files[name].items() - _as_pairs(known[name])) for name in files}
+        rows = {name: self._read(*fresh[name]) for name in files if fresh[name]}
+        if not rows:
+            return taken["loads"]
+
+        for name in rows:
+            # Where files were rewritten or compacted, the new ones can repeat rows of the old.
+            if not _as_pairs(known[name]) <= files[name].items():
+                places = [self._staged(load, name) for load in taken["loads"] if self._segments(load, name)]
+                earlier = self._read(self.source(name).path, *places)
+                rows[name] = rows[name].join(earlier, [*self.identity, self.clock], "anti")
+        size = sum(length for stamps in fresh.values() for length, _ in stamps.values())
+        capacity = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        segments = max(self.min_segments, math.ceil(size / capacity))
+        segment = self._segment_of_row(reduce(DataFrame.unionByName, rows.values()), segments)
+
+        load = f"{len(taken['loads']):06d}-{uuid.uuid4().hex[:8]}"
+        for name in rows:
+            tables.append(rows[name].withColumn(_SEGMENT, segment), self._staged(load, name), _SEGMENT)
+        manifests.commit({"loads": [*taken["loads"], load], "files": taken["files"] | files})
+        return [*taken["loads"], load]
+
+    def _segment_of_row(self, rows: DataFrame, segments: int) -> Column:
         """Like the stops of a live stream, the cuts fall inside windows and not between them."""
-        time = F.unix_micros(self._clock)
-        first, last = self._all_rows.agg(F.min(time), F.max(time)).fillna(0).first()
-        length, window = (last - first) // self._segments + 1, micros(WINDOW)
+        if segments == 1:
+            return F.lit(0)
+        time = F.unix_micros(self.clock)
+        first, last = rows.agg(F.min(time), F.max(time)).fillna(0).first()
+        length, window = (last - first) // segments + 1, micros(WINDOW)
         if length > window:
             first, length = first - first % window + window // 2, length - length % window
         segment = F.floor((time - first) / length)
-        return F.greatest(F.least(segment, F.lit(self._segments - 1)), F.lit(0))
+        return F.greatest(F.least(segment, F.lit(segments - 1)), F.lit(0))
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _segments(self, load: str, name: str) -> list[int]:
+        return tables.partitions(self.spark, self._staged(load, name), _SEGMENT)
+
+    def _staged(self, load: str, name: str) -> str:
+        return f"{self.folder}/unpublished/{load}/{name}"
+
 
-    def _staged(self, name: str) -> str:
-        return f"{self.folder}/unpublished/{name}"
+def _as_pairs(files: Mapping[str, Sequence[int]]) -> set[tuple[str, tuple[int, ...]]]:
+    return {(path, tuple(stamp)) for path, stamp in files.items()}

@@ -1,24 +1,28 @@
 """Starting and supervising streaming queries."""
 
 import json
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from threading import Lock
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.conventions import TRIGGER_INTERVAL
 from tillwatch.functions.times import interval_text
-from tillwatch.session import changed_settings, default_settings, scheduler_pool
+from tillwatch.session import changed_settings, default_settings, is_local, scheduler_pool
 from tillwatch.sources import storage
-from tillwatch.sources.tables import WRITE_SETTINGS
+from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.tables import WRITE_SETTINGS, batch_folder
 
 NO_PAUSE = timedelta(0)
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS, _WATCH_SECONDS = 0.05, 5
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A query copies the session's settings as it starts; two must not be changing them at once.
 _STARTING = Lock()
@@ -45,15 +49,19 @@ class Runtime:
     """Where queries keep their progress and when they fire.
 
     With `drain`, a query works off what is available and ends; otherwise it fires every
-    `interval` for as long as it runs. `input_fits_heap` promises so little input that even state
-    which grows with it can stay on the heap, where it is several times faster than in RocksDB.
+    `interval` for as long as it runs.
+
+    A checkpoint keeps the two settings for state that its query first started with. State is
+    spread over `state_partitions`, by default as many as a shuffle has. State that grows with the
+    traffic lies in RocksDB, unless `state_on_heap` trades that safety for speed.
     """
 
     spark: SparkSession
     checkpoint_dir: str
     interval: timedelta = TRIGGER_INTERVAL
     drain: bool = False
-    input_fits_heap: bool = False
+    state_partitions: int | None = None
+    state_on_heap: bool = False
 
     def without_pause(self) -> "Runtime":
         """The same, but starting each batch as soon as the last has finished."""
@@ -63,12 +71,23 @@ class Runtime:
         """The checkpoint folder of the named query."""
         return f"{self.checkpoint_dir}/{name}"
 
-    def pinned(self, name: str, settings: dict) -> dict:
-        """Settings that saved state depends on: those given now, or those of the first start."""
-        path = f"{self.folder(name)}.json"
-        if not storage.exists(self.spark, path):
-            storage.write_text(self.spark, path, json.dumps(settings))
-        return json.loads(storage.read_text(self.spark, path))
+    def pinned(self, name: str, value: Any) -> Any:
+        """A value that saved progress depends on: the one given now, or that of the first start."""
+        return storage.pinned(self.spark, f"{self.folder(name)}.json", value)
+
+    def appender(self, name: str, target: Endpoint, partition: str) -> Callable[[DataFrame, int], None]:
+        """A `foreachBatch` function that adds each batch of the named query to `target` once."""
+        own = storage.OwnFolders(self.spark)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # Batch numbers start again with a new checkpoint, but the query gets a new id.
+            query = json.loads(storage.read_text(self.spark, f"{self.folder(name)}/metadata"))["id"]
+            if target.is_files:
+                own.release(batch_folder(target.path, f"{query}-{batch_id - 2}"))
+                own.claim(batch_folder(target.path, f"{query}-{batch_id}"))
+            target.append_once(batch, f"{query}-{batch_id}", partition)
+
+        return append
 
     def start(
         self,
@@ -82,11 +101,13 @@ class Runtime:
         Only a query that `emits_on_watermark` needs batches without data; the others evict their
         state along with the next messages.
         """
-        on_disk = large_state and not self.input_fits_heap
-        defaults = _QUERY_DEFAULTS | (_STATE_ON_DISK if on_disk else {})
-        # State partitions are never coalesced, and each one is committed in every batch.
-        defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        defaults = _QUERY_DEFAULTS | (_STATE_ON_DISK if large_state and not self.state_on_heap else {})
+        if is_local(self.spark):
+            # State partitions are never coalesced, and a local session cannot gain cores.
+            defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         needed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+        if self.state_partitions:
+            needed[_PARTITIONS] = str(self.state_partitions)
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
@@ -125,11 +146,21 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
         query.stop()
 
 
-def supervise(queries: Sequence[StreamingQuery], until_all_end: bool = False) -> None:
-    """Block until one query ends, or all have, then stop the rest. A failure is raised at once."""
-    finished = all if until_all_end else any
+def supervise(
+    queries: Sequence[StreamingQuery],
+    until_all_end: bool = False,
+    watch: Callable[[], None] = lambda: None,
+) -> None:
+    """Block until one query ends, or all have, then stop the rest. A failure is raised at once.
+
+    `watch` is called every few seconds, and a last time unless a query has failed.
+    """
+    finished, watched = all if until_all_end else any, time.monotonic()
     try:
         while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+            if time.monotonic() - watched > _WATCH_SECONDS:
+                watch()
+                watched = time.monotonic()
     finally:
         stop_all(queries)
+    watch()

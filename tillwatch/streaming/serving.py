@@ -1,6 +1,6 @@
 """Keeping a table of current gateway metrics, so that readers need not reduce the whole log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.metrics import GATEWAY_WINDOW, latest_revision
 from tillwatch.schemas import GATEWAY_LOG, INSTANT
-from tillwatch.sources import tables
+from tillwatch.sources.versions import DatedTable
 from tillwatch.streaming.runtime import Runtime
 
 CURRENT_METRICS = StructType([*GATEWAY_LOG, StructField("first_loaded_at", INSTANT)])
@@ -16,11 +16,17 @@ CURRENT_METRICS = StructType([*GATEWAY_LOG, StructField("first_loaded_at", INSTA
 
 def start_current_metrics(revisions: DataFrame, path: str, runtime: Runtime) -> StreamingQuery:
     """Follow a gateway revision log, in any order, into a table with one row per window."""
-    writer = revisions.writeStream.foreachBatch(lambda batch, _: upsert_revisions(batch, path))
+    table = serving_table(runtime.spark, path)
+    writer = revisions.writeStream.foreachBatch(lambda batch, _: upsert_revisions(batch, table))
     return runtime.start("current_metrics", writer)
 
 
-def upsert_revisions(revisions: DataFrame, path: str) -> None:
+def serving_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table of `CURRENT_METRICS` that is kept at `path`."""
+    return DatedTable(spark, path, "window_date")
+
+
+def upsert_revisions(revisions: DataFrame, table: DatedTable) -> None:
     """Merge revisions into the table, rewriting only the dates that they fall on.
 
     The merge keeps a greatest and a least load time, so it can be repeated without effect.
@@ -30,11 +36,7 @@ def upsert_revisions(revisions: DataFrame, path: str) -> None:
         F.col("loaded_at").alias("first_loaded_at"),
         utc_date("window_start").alias("window_date"),
     )
-    tables.upsert(_combine(rows), path, "window_date", _merge)
-
-
-def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _combine(stored.unionByName(changes))
+    table.upsert(_combine(rows), lambda stored, changes: _combine(stored.unionByName(changes)))
 
 
 def _combine(rows: DataFrame) -> DataFrame:
