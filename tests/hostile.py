@@ -57,7 +57,7 @@ def _payment(draw: Random, **changes) -> dict:
         currency=draw.choice(["USD", "USD", "USD", "EUR", "usd", "", None]),
         gateway=draw.choice(GATEWAYS),
         status=draw.choice(STATUSES),
-        failure_reason=draw.choice([None, None, "", "funds", "é", "é", "x" * 500]),
+        failure_reason=draw.choice([None, None, "", "funds", "é", "e\u0301", "x" * 500]),
     )
     return drawn | changes
 

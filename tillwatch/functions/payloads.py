@@ -27,7 +27,7 @@ _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
 
 # Whole strings and other signs are passed over. The mark is one of Unicode's noncharacters.
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
-_MARK = "﷐"
+_MARK = "\ufdd0"
 _MARKED_NUMBER = rf'"?{_MARK}([\d.eE+-]+){_MARK}"?'
 
 _DOUBLE_HOLDS_CENTS_BELOW = 1e12

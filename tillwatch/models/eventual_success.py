@@ -54,7 +54,9 @@ def _eliminate(terms: DataFrame, block: int) -> DataFrame:
 
     # Nested so that it reaches the executors without this package.
     def solve(equations: pa.Table) -> pa.Table:
-        names = pa.concat_arrays([equations[side].combine_chunks() for side in ("gateway", "onward")])
+        names = pa.concat_arrays(
+            [equations[side].combine_chunks() for side in ("gateway", "onward")]
+        )
         encoded = names.dictionary_encode(null_encoding="encode")
         rows, columns = encoded.indices.to_numpy().reshape(2, -1)
         size = rows.max() + 1

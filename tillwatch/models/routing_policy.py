@@ -29,9 +29,9 @@ def observed_moves(payments: DataFrame, orders: DataFrame) -> DataFrame:
     An order that is not in `orders` has the currency of its first payment that names one.
     """
     move, currency = ["after_gateway", "gateway"], F.col("currency")
-    named = payments.select("order_id", F.lit(True).alias("is_fallback"), "event_timestamp", currency)
     currencies = (
-        named.union(orders.select("order_id", F.lit(False), "event_timestamp", currency))
+        payments.select("order_id", F.lit(True).alias("is_fallback"), "event_timestamp", currency)
+        .union(orders.select("order_id", F.lit(False), "event_timestamp", currency))
         .where(currency.isNotNull())
         .transform(first_per_key, ["order_id"], ["is_fallback", "event_timestamp"])
     )

@@ -37,8 +37,9 @@ def recent(
     lookback: timedelta = DASHBOARD_LOOKBACK,
 ) -> DataFrame:
     """Rows of windows that start from `lookback` before `as_of` on, by default the last load."""
-    cutoff = newest_time(windows, less=lookback) if as_of is None else shifted(instant(as_of), -lookback)
-    return windows.where(F.col("window_start") >= cutoff)
+    if as_of is None:
+        return windows.where(F.col("window_start") >= newest_time(windows, less=lookback))
+    return windows.where(F.col("window_start") >= shifted(instant(as_of), -lookback))
 
 
 def to_series(metrics: DataFrame, label: str, labels: Sequence[str], measure: str) -> DataFrame:

@@ -76,8 +76,8 @@ def reconcile(
     all_orders, payments = as_side(orders, "order", keep), as_side(payments, "payment", keep)
     can_pair = F.isnotnull("order_id") & F.isnotnull("order_ts")
     orders = all_orders.where(can_pair)
-    ids, digest = orders.select("order_id").union(payments.select("order_id")), F.xxhash64("order_id")
-    busy = frequent_values(ids, digest)
+    digest = F.xxhash64("order_id")
+    busy = frequent_values(orders.select("order_id").union(payments.select("order_id")), digest)
     is_busy = digest.isin(busy)
 
     placed, paid = period_index("order_ts", within), period_index("payment_ts", within)

@@ -40,9 +40,8 @@ def expire(sources: Mapping[str, DataFrame], folder: str, cutoff: datetime) -> D
     times = [rows.select("order_id", STORE_TIMES[name]) for name, rows in stored.items()]
     cases = reduce(DataFrame.union, times).toDF("order_id", "time")
     is_hot = hot_keys(cases, ["order_id"])
-    expired = materialize(
-        cases.dropna().groupBy("order_id").agg((F.max("time") < instant(cutoff)).alias("is_expired")).where("is_expired")
-    )
+    has_ended = (F.max("time") < instant(cutoff)).alias("is_expired")
+    expired = materialize(cases.dropna().groupBy("order_id").agg(has_ended).where("is_expired"))
 
     reports = []
     for name, store in stores.items():

@@ -16,7 +16,9 @@ from tillwatch.sources.versions import DatedTable
 # Where a payment can come from, the most trusted source first.
 ORIGINS = ["archive", "letter", "topic"]
 
-_ORDER_FACTS = schema_of(customer_id=TEXT, order_ts=INSTANT, order_amount=MONEY, order_currency=TEXT)
+_ORDER_FACTS = schema_of(
+    customer_id=TEXT, order_ts=INSTANT, order_amount=MONEY, order_currency=TEXT
+)
 SILVER = StructType([*PAYMENT, *schema_of(origin=TEXT), *_ORDER_FACTS])
 _STORED = StructType([*SILVER, *schema_of(event_date=DateType())])
 
@@ -29,7 +31,8 @@ def load(payments: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     payment changes are rewritten, in one step.
     """
     spark = payments.sparkSession
-    table, order_log = (DatedTable(spark, f"{path}/{n}", "event_date") for n in ("payments", "orders"))
+    table = DatedTable(spark, f"{path}/payments", "event_date")
+    order_log = DatedTable(spark, f"{path}/orders", "event_date")
     new_orders = materialize(_one_per_instant(_dated(orders.select(*ORDER_FIELDS).dropna())))
     order_log.upsert(new_orders, lambda stored, new: _one_per_instant(stored.unionByName(new)))
     offered = materialize(split_valid(payments.select(*PAYMENT_FIELDS, "origin"))[0])
@@ -43,7 +46,7 @@ def load(payments: DataFrame, orders: DataFrame, path: str) -> DataFrame:
         candidates.withColumn("trust", trust), ["event_id"], ["trust", "event_timestamp"]
     )
     enriched = with_order_at_the_time(materialize(winners), order_log.read(new_orders.schema))
-    changes = materialize(_dated(enriched).select(*_STORED.names).subtract(affected.select(*_STORED.names)))
+    changes = materialize(_dated(enriched)[_STORED.names].subtract(affected[_STORED.names]))
 
     dates = table.dates_of(changes.unionByName(affected.join(changes, "event_id", "semi")))
     others = table.read(_STORED, dates).join(changes, "event_id", "anti")
@@ -59,7 +62,8 @@ def with_order_at_the_time(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """
     facts = F.struct("customer_id", "event_timestamp", "amount", "currency").cast(_ORDER_FACTS)
     events = orders.select("order_id", "event_timestamp", facts.alias("order"))
-    line = payments.unionByName(events, allowMissingColumns=True).withColumn("is_payment", F.isnull("order"))
+    both = payments.unionByName(events, allowMissingColumns=True)
+    line = both.withColumn("is_payment", F.isnull("order"))
     order = ["event_timestamp", "is_payment", "event_id"]
     slices = balanced_slices(line, ["order_id"], order)
     so_far = {"revision": (~F.col("is_payment")).cast("int")}

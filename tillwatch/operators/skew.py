@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillwatch.session import shuffle_width
 from tillwatch.sources.tables import materialize
@@ -18,6 +19,7 @@ LANES = ("_left_lane", "_right_lane")
 
 _SMALLEST_SHARE = 1 / 4000
 _LANE = "_lane"
+_SLOT_BYTES = 16
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float | None = None) -> list:
@@ -110,12 +112,23 @@ def join_summary(
 ) -> DataFrame:
     """Join `rows` with a table that is usually small: measure it, and broadcast it only if so."""
     summary = materialize(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = summary.agg(F.sum(sum(map(_bytes_of, summary.schema)))).first()[0]
     if (size or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys), how)
     return spread_join(rows, summary, keys, how)
 
 
+def _bytes_of(field: StructField) -> Column:
+    """The room that a value takes in a row. Files cannot tell, as they store repeats only once."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        length = F.octet_length(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        length = F.lit(0)
+    else:
+        length = F.octet_length(F.to_json(field.name))
+    return _SLOT_BYTES + F.coalesce(length, F.lit(0)).cast("long")
+
+
 def _one_lane(rows: DataFrame, lanes: Column) -> Column:
     """A lane for each row that a retried task picks again; copies in different tasks are spread."""
     return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), lanes)

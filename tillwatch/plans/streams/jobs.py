@@ -96,8 +96,9 @@ def monitor_to_serving(
     replay = _replay(spark, data_dir, output_dir, segments)
     config = MonitorConfig.in_folder(replay.source("payments"), replay.folder)
     make_folder(spark, config.gateway_log.path)
-    revisions, path = config.gateway_log.read_stream(spark, schemas.GATEWAY_LOG), f"{replay.folder}/current_metrics"
-    follower = serving.start_current_metrics(revisions, path, Runtime(spark, config.checkpoint_dir, NO_PAUSE))
+    revisions = config.gateway_log.read_stream(spark, schemas.GATEWAY_LOG)
+    path, live = f"{replay.folder}/current_metrics", Runtime(spark, config.checkpoint_dir, NO_PAUSE)
+    follower = serving.start_current_metrics(revisions, path, live)
     try:
         replay.publish(lambda: monitor.run_monitor(spark, config, drain=True))
         monitor.recover(spark, config)
@@ -106,11 +107,11 @@ def monitor_to_serving(
         follower.stop()
 
     served = serving.serving_table(spark, path).read(schemas.GATEWAY_LOG).drop("loaded_at")
-    for name, store in {"bronze_rows": config.bronze, "recovered_payments": config.recovered}.items():
+    stores = {"bronze_rows": config.bronze, "recovered_payments": config.recovered}
+    for name, store in stores.items():
         counted = gateway_metrics(store.read(spark, schemas.PAYMENT), extra={name: F.count("*")})
-        served = served.join(counted.select(*GATEWAY_WINDOW, name), list(GATEWAY_WINDOW), "left").select(
-            *served.columns, F.coalesce(name, F.lit(0)).alias(name)
-        )
+        joined = served.join(counted.select(*GATEWAY_WINDOW, name), list(GATEWAY_WINDOW), "left")
+        served = joined.select(*served.columns, F.coalesce(name, F.lit(0)).alias(name))
     return served
 
 

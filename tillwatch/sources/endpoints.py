@@ -77,7 +77,8 @@ class Endpoint:
 
     def dates(self, spark: SparkSession, partition: str) -> list[str]:
         """The dates by which a folder is laid out; none for any other endpoint."""
-        names, prefix = storage.child_names(spark, self.path) if self.is_files else [], f"{partition}="
+        names = storage.child_names(spark, self.path) if self.is_files else []
+        prefix = f"{partition}="
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read_since(

@@ -63,16 +63,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
-    """The length and modification time of each file at or below `path` that Spark would read."""
+def data_files(spark: SparkSession, path: str) -> dict[str, dict[str, int]]:
+    """The `length` and `modified` time of each file at or below `path` that Spark would read."""
     file_system, location = _locate(spark, path)
     files = {}
     for status in file_system.listStatus(location):
         child = status.getPath().toString()
         if child.rpartition("/")[2].startswith(("_", ".")):
             continue
-        is_folder, stamp = status.isDirectory(), (status.getLen(), status.getModificationTime())
-        files |= data_files(spark, child) if is_folder else {child: stamp}
+        if status.isDirectory():
+            files |= data_files(spark, child)
+        else:
+            files[child] = {"length": status.getLen(), "modified": status.getModificationTime()}
     return files
 
 

@@ -83,7 +83,12 @@ def append(rows: DataFrame, path: str, partition: str | list[str] | None = None)
 
 
 def append_once(
-    rows: DataFrame, path: str, name: str, partition: str, file_format: str = "parquet", **options: str
+    rows: DataFrame,
+    path: str,
+    name: str,
+    partition: str,
+    file_format: str = "parquet",
+    **options: str,
 ) -> None:
     """Add `rows` to a table unless a batch of this `name` was added before.
 
@@ -123,4 +128,4 @@ def replace_partitions(
 
 def _refuse_file_sink(spark: SparkSession, path: str) -> None:
     if storage.exists(spark, f"{path}/_spark_metadata"):
-        raise ValueError(f"{path} belongs to a Spark file sink; its readers would not see new rows.")
+        raise ValueError(f"{path} belongs to a Spark file sink; readers would not see new rows.")

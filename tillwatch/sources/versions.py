@@ -38,8 +38,9 @@ class Manifests:
 
     def latest(self, default: Any = None) -> Any:
         """The content of the newest manifest."""
-        numbers = self.numbers()
-        return json.loads(storage.read_text(self._spark, self.path(numbers[-1]))) if numbers else default
+        if not (numbers := self.numbers()):
+            return default
+        return json.loads(storage.read_text(self._spark, self.path(numbers[-1])))
 
     def next_path(self) -> str:
         """Where the next manifest will lie."""
@@ -93,7 +94,7 @@ class DatedTable:
         ]
 
     def dates_of(self, rows: DataFrame) -> set[str]:
-        """The dates that rows fall on; as text, which can carry whatever a faulty clock produces."""
+        """The dates of the rows as text, which can carry whatever a faulty clock produces."""
         name = F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(name).distinct().collect()}
 
@@ -109,13 +110,17 @@ class DatedTable:
         self._commit({"label": label, "dates": self._write(rows)})
         return self.read(rows.schema)
 
-    def replace_dates(self, dates: Collection[str], rows: DataFrame, label: str | None = None) -> None:
+    def replace_dates(
+        self, dates: Collection[str], rows: DataFrame, label: str | None = None
+    ) -> None:
         """Make `rows` all that the table holds for `dates`. A date without any is gone."""
         if dates:
-            others = {date: its for date, its in self._state()["dates"].items() if date not in dates}
+            others = {day: its for day, its in self._state()["dates"].items() if day not in dates}
             self._commit({"label": label or self.label(), "dates": others | self._write(rows)})
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def upsert(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Rewrite the dates that `changes` touch as `merge(stored rows, changes)`."""
         with cached(changes):
             dates = self.dates_of(changes)

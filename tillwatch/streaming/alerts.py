@@ -174,7 +174,8 @@ def start_silence_alerts(
     """
     if clock is None:
         clock = F.lit(None).cast(INSTANT) if runtime.drain else F.current_timestamp()
-    ticks = runtime.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    one_row = {"rowsPerBatch": 1, "numPartitions": 1}
+    ticks = runtime.spark.readStream.format("rate-micro-batch").load(**one_row)
     gateway = F.when(F.col("route") == ON_TIME, F.col("gateway")).alias("gateway")
     arrivals = routed.select(gateway, "ingest_ts").union(ticks.select(F.lit(None), instant(clock)))
     spells = BatchFolders(runtime.spark, runtime.folder("active_spells"), SILENCE_ALERT)

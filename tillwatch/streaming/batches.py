@@ -116,7 +116,8 @@ class UpsertTable:
         """Merge one micro-batch into the table, once however often it is delivered."""
         if batch_id <= max(self._versions.numbers(), default=-1):
             return
-        self._changes.save(self._combine(rows).withColumn(_CHANGED_IN, F.lit(batch_id).cast("long")), batch_id)
+        changes = self._combine(rows).withColumn(_CHANGED_IN, F.lit(batch_id).cast("long"))
+        self._changes.save(changes, batch_id)
         self._versions.save(self._current([batch_id % self._buckets]), batch_id)
         # What this batch has just superseded stays for the readers that are at work on it.
         self._versions.forget_before(batch_id - self._buckets)
@@ -128,8 +129,8 @@ class UpsertTable:
 
     def _current(self, buckets: Sequence[int]) -> DataFrame:
         newest = {number % self._buckets: number for number in self._versions.numbers()}
-        folded = [newest.get(bucket, -1) if bucket in buckets else None for bucket in range(self._buckets)]
-        versions = [number for number in folded if number is not None]
+        folded = [newest.get(n, -1) if n in buckets else None for n in range(self._buckets)]
+        versions = [folded[bucket] for bucket in buckets]
         stored = self._versions.read(self._spark, [number for number in versions if number >= 0])
 
         pending = [number for number in self._changes.numbers() if number > min(versions)]

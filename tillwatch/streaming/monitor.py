@@ -108,7 +108,7 @@ def start_monitor(
     with all_or_none() as queries:
         if config.journal or config.wall_clock:
             # The clock is read once for all outputs. If each looked for itself, a payment could be
-            # on time for the dead letters but late for bronze a minute later, and be stored nowhere.
+            # on time for the dead letters but late for bronze a minute later, and get lost.
             now = config.clock() if config.wall_clock else F.col("ingest_ts")
             journal, events = _start_journal(messages.withColumn("judged_at", now), runtime)
             queries.append(journal)

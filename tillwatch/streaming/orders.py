@@ -86,7 +86,8 @@ def start_retry_sessions(
         )
         .select(*SESSION.names, utc_date("first_ts").alias("session_date"))
     )
-    writer = sessions.writeStream.foreachBatch(runtime.appender("retry_sessions", target, "session_date"))
+    append = runtime.appender("retry_sessions", target, "session_date")
+    writer = sessions.writeStream.foreachBatch(append)
     return runtime.start("retry_sessions", writer, large_state=True, emits_on_watermark=True)
 
 

@@ -1,22 +1,29 @@
 """The outputs of the monitor, each a query of its own with its own saved progress."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.conventions import WINDOW
 from tillwatch.functions.times import utc_date
 from tillwatch.operators import metrics, routing
 from tillwatch.operators.dead_letters import envelopes
-from tillwatch.schemas import DEAD_LETTER_LOG, INSTANT, MESSAGE, PAYMENT, PAYMENT_FIELDS, TEXT, schema_of
+from tillwatch.schemas import (
+    DEAD_LETTER_LOG,
+    INSTANT,
+    MESSAGE,
+    PAYMENT,
+    PAYMENT_FIELDS,
+    TEXT,
+    schema_of,
+)
 from tillwatch.session import cached
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.versions import DatedTable
 from tillwatch.streaming.intake import on_time_events
-from tillwatch.streaming.runtime import Runtime
+from tillwatch.streaming.runtime import BatchWriter, Runtime
 
 STORED_LETTER = schema_of(letter_key=TEXT, letter_value=TEXT, ingest_ts=INSTANT)
 
@@ -36,7 +43,8 @@ def start_archiving(
     dated = payments.select(*PAYMENT_FIELDS, utc_date("event_timestamp").alias("event_date"))
     if not target.is_files:
         return runtime.start(name, target.appender(dated))
-    return runtime.start(name, dated.writeStream.foreachBatch(runtime.appender(name, target, "event_date")))
+    append = runtime.appender(name, target, "event_date")
+    return runtime.start(name, dated.writeStream.foreachBatch(append))
 
 
 def start_dead_letters(routed: DataFrame, target: Endpoint, runtime: Runtime) -> StreamingQuery:
@@ -84,9 +92,8 @@ def start_gateway_log(
             late = recovered.read_since(spark, PAYMENT, "event_date", since or str(date.max))
             append(metrics.published(metrics.with_payments(totals, late, window)), batch_id)
 
-    totals = metrics.gateway_totals(on_time_events(routed), window)
-    revisions = metrics.stamp_revision(totals, F.current_timestamp())
-    return runtime.start("gateway_log", revisions.writeStream.outputMode("update").foreachBatch(write))
+    running = metrics.gateway_totals(on_time_events(routed), window)
+    return runtime.start("gateway_log", _each_change(running).foreachBatch(write))
 
 
 def start_dead_letter_log(
@@ -126,14 +133,9 @@ def start_dead_letter_log(
 def start_revision_log(
     name: str, totals: DataFrame, target: Endpoint, runtime: Runtime, large_state: bool = False
 ) -> StreamingQuery:
-    """Append the new value of every changed row of a streaming aggregate, with its `loaded_at`.
-
-    The load time is the batch's timestamp, which Spark saves before it runs the batch. A batch
-    delivered twice thus produces the same revisions.
-    """
-    revisions = metrics.stamp_revision(totals, F.current_timestamp())
-    writer = revisions.writeStream.outputMode("update")
-    return runtime.start(name, writer.foreachBatch(_log_appender(name, target, runtime)), large_state)
+    """Append the new value of every changed row of a streaming aggregate, with its `loaded_at`."""
+    writer = _each_change(totals).foreachBatch(_log_appender(name, target, runtime))
+    return runtime.start(name, writer, large_state)
 
 
 def append_revisions(revisions: DataFrame, target: Endpoint, name: str) -> None:
@@ -141,7 +143,15 @@ def append_revisions(revisions: DataFrame, target: Endpoint, name: str) -> None:
     target.append_once(_dated(revisions), name, "window_date")
 
 
-def _log_appender(name: str, target: Endpoint, runtime: Runtime) -> Callable[[DataFrame, int], None]:
+def _each_change(totals: DataFrame) -> DataStreamWriter:
+    """The load time is the batch's timestamp, which Spark saves before it runs the batch.
+
+    A batch delivered twice thus produces the same revisions.
+    """
+    return metrics.stamp_revision(totals, F.current_timestamp()).writeStream.outputMode("update")
+
+
+def _log_appender(name: str, target: Endpoint, runtime: Runtime) -> BatchWriter:
     append = runtime.appender(name, target, "window_date")
     return lambda revisions, batch_id: append(_dated(revisions), batch_id)
 

@@ -55,12 +55,13 @@ def start_reconciliation(
     """Append pairs as they form, and an unpaired row once no partner can arrive any more."""
     accepted_time = F.when(F.col("route") == ON_TIME, F.col("event_timestamp"))
     orders, payments = (
-        routed.withColumns({"side": F.lit(side), "event_timestamp": accepted_time}).select(*_WAITING.names)
+        routed.withColumns({"side": F.lit(side), "event_timestamp": accepted_time})[_WAITING.names]
         for side, routed in zip(_SIDES, (routed_orders, routed_payments))
     )
     waiting = BatchFolders(runtime.spark, runtime.folder("waiting_rows"), _WAITING)
     step = partial(match_batch, within=within, allowance=intake.allowance)
-    return runtime.start("reconciliation", carrying_writer(orders.union(payments), step, waiting, target))
+    writer = carrying_writer(orders.union(payments), step, waiting, target)
+    return runtime.start("reconciliation", writer)
 
 
 def match_batch(
@@ -72,8 +73,9 @@ def match_batch(
     row waits until the horizon is `within` past it, so all its partners meet it while it is open.
     """
     is_new, side = F.col("is_new"), F.col("side")
-    rows = arrivals.withColumn("is_new", F.lit(True)).union(waiting.withColumn("is_new", F.lit(False)))
-    read_up_to = rows.groupBy(side, is_new).agg(F.max(F.unix_micros("ingest_ts")).alias("time")).collect()
+    rows = arrivals.withColumn("is_new", F.lit(True)).union(waiting.select("*", F.lit(False)))
+    newest = F.max(F.unix_micros("ingest_ts")).alias("time")
+    read_up_to = rows.groupBy(side, is_new).agg(newest).collect()
 
     def horizon(marks: list) -> int:
         times = ([mark.time for mark in marks if mark.side == name] for name in _SIDES)

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.conventions import LATE_ARRIVAL, WINDOW
 from tillwatch.functions.times import MICROSECOND, shifted
@@ -23,7 +24,9 @@ from tillwatch.streaming.runtime import Runtime, supervise
 logger = logging.getLogger(__name__)
 
 
-def recover_late(letters: DataFrame, recovered: Endpoint, bronze: Endpoint, checkpoint_dir: str) -> None:
+def recover_late(
+    letters: DataFrame, recovered: Endpoint, bronze: Endpoint, checkpoint_dir: str
+) -> None:
     """Add to bronze one payment for each event that it lacks and that has a letter for being late.
 
     The payments are first entered in `recovered`, for later revisions to include. Bronze then
@@ -35,12 +38,17 @@ def recover_late(letters: DataFrame, recovered: Endpoint, bronze: Endpoint, chec
     archived = bronze.read(spark, PAYMENT).select("event_id").distinct()
     missing = deduplicate(complete).drop("copies").join(archived, "event_id", "anti")
     maintenance.insert_unseen(missing, recovered.path)
-    runtime, entered = Runtime(spark, checkpoint_dir, drain=True), recovered.read_stream(spark, PAYMENT)
+    entered = recovered.read_stream(spark, PAYMENT)
+    runtime = Runtime(spark, checkpoint_dir, drain=True)
     supervise([outputs.start_archiving("recovery", entered, bronze, runtime)])
 
 
 def recount(
-    spark: SparkSession, bronze: Endpoint, log: Endpoint, window: timedelta = WINDOW, since: str = ""
+    spark: SparkSession,
+    bronze: Endpoint,
+    log: Endpoint,
+    window: timedelta = WINDOW,
+    since: str = "",
 ) -> None:
     """Append a corrected revision for each window that has more payments in bronze than logged.
 
@@ -48,10 +56,9 @@ def recount(
     """
     stored = metrics.gateway_metrics(bronze.read_since(spark, PAYMENT, "event_date", since), window)
     newest = metrics.latest_revision(log.read_since(spark, GATEWAY_LOG, "window_date", since))
-    logged = newest.select(*metrics.GATEWAY_WINDOW, F.col("total_payments").alias("logged"), "loaded_at")
-    short = stored.join(logged, list(metrics.GATEWAY_WINDOW), "left").where(
-        F.col("total_payments") > F.coalesce("logged", F.lit(0))
-    )
+    keys, total = list(metrics.GATEWAY_WINDOW), F.col("total_payments")
+    logged = newest.select(*keys, total.alias("logged"), "loaded_at")
+    short = stored.join(logged, keys, "left").where(total > F.coalesce("logged", F.lit(0)))
     after_the_last = F.greatest(F.current_timestamp(), shifted("loaded_at", MICROSECOND))
     corrected = metrics.stamp_revision(short, after_the_last).select(*GATEWAY_LOG.names)
     outputs.append_revisions(corrected, log, f"recount-{uuid.uuid4().hex}")
@@ -63,7 +70,9 @@ class LossWatch:
     It waits until bronze has finished a batch that began after they were dropped, or has ended.
     """
 
-    def __init__(self, log: StreamingQuery, bronze: StreamingQuery, repair: Callable[[datetime], None]):
+    def __init__(
+        self, log: StreamingQuery, bronze: StreamingQuery, repair: Callable[[datetime], None]
+    ):
         self._log, self._bronze, self._repair = log, bronze, repair
         self._handled_batch = -1
 
@@ -75,12 +84,15 @@ class LossWatch:
             if batch.batchId > self._handled_batch
             and any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
         ]
-        if not lossy:
-            return
-        dropped_by = datetime.fromisoformat(lossy[-1].timestamp) + timedelta(milliseconds=lossy[-1].batchDuration)
-        stored = self._bronze.lastProgress
-        if not self._bronze.isActive or stored and datetime.fromisoformat(stored.timestamp) > dropped_by:
+        if lossy and self._is_archived(lossy[-1]):
             arrival = min(datetime.fromisoformat(batch.eventTime["min"]) for batch in lossy)
             logger.warning("Recounting the gateway log from bronze for arrivals since %s", arrival)
             self._repair(arrival)
             self._handled_batch = lossy[-1].batchId
+
+    def _is_archived(self, batch: StreamingQueryProgress) -> bool:
+        if not self._bronze.isActive:
+            return True
+        stored, duration = self._bronze.lastProgress, timedelta(milliseconds=batch.batchDuration)
+        ended = datetime.fromisoformat(batch.timestamp) + duration
+        return bool(stored) and datetime.fromisoformat(stored.timestamp) > ended

@@ -2,9 +2,10 @@
 
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ class Replay:
     def source(self, name: str) -> Endpoint:
         """The folder in which a topic's rows appear."""
         storage.make_folder(self.spark, f"{self.folder}/topics/{name}")
-        return Endpoint(f"{self.folder}/topics/{name}", options={"recursiveFileLookup": "true"})
+        return Endpoint(f"{self.folder}/topics/{name}")
 
     def stream(self, name: str) -> DataFrame:
         """A topic as a streaming DataFrame."""
@@ -75,16 +76,15 @@ class Replay:
 
     def publish(self, after_each: Callable[[], None]) -> None:
         """Publish the segments in order, calling `after_each` when one is complete."""
-        waiting = [
-            (load, number)
-            for load in self._loads()
-            for number in sorted({n for name in self.topics for n in self._segments(load, name)})
-        ]
-        for load, number in waiting:
+        waiting = defaultdict(dict)
+        for load in self._loads():
             for name in self.topics:
-                if number in self._segments(load, name):
-                    staged = f"{self._staged(load, name)}/{_SEGMENT}={number}"
-                    storage.move(self.spark, staged, f"{self.source(name).path}/{load}-{number:06d}")
+                staged = self._staged(name, load)
+                for number in tables.partitions(self.spark, staged, _SEGMENT):
+                    waiting[f"{load}-{number:06d}"][name] = f"{staged}/{_SEGMENT}={number}"
+        for segment in sorted(waiting):
+            for name, staged in waiting[segment].items():
+                storage.move(self.spark, staged, f"{self.source(name).path}/{segment}")
             after_each()
         if not waiting:
             after_each()
@@ -105,30 +105,30 @@ class Replay:
     def _loads(self) -> list[str]:
         """Cut the rows of new input files into segments; name all such loads so far, in order."""
         manifests = Manifests(self.spark, self.folder)
-        taken = manifests.latest({"loads": [], "files": {}})
-        files = {name: storage.data_files(self.spark, path) for name, path in self.topics.items()}
-        known = {name: taken["files"].get(name, {}) for name in files}
-        fresh = {name: dict(files[name].items() - _as_pairs(known[name])) for name in files}
-        rows = {name: self._read(*fresh[name]) for name in files if fresh[name]}
-        if not rows:
-            return taken["loads"]
-
-        for name in rows:
+        loads, taken = manifests.latest([[], {}])
+        rows, size = {}, 0
+        for name, path in self.topics.items():
+            known, taken[name] = taken.get(name, {}), storage.data_files(self.spark, path)
+            fresh = [file for file, stamp in taken[name].items() if known.get(file) != stamp]
+            if fresh:
+                rows[name] = self._read(*fresh)
+                size += sum(taken[name][file]["length"] for file in fresh)
             # Where files were rewritten or compacted, the new ones can repeat rows of the old.
-            if not _as_pairs(known[name]) <= files[name].items():
-                places = [self._staged(load, name) for load in taken["loads"] if self._segments(load, name)]
-                earlier = self._read(self.source(name).path, *places)
+            if fresh and len(taken[name]) - len(fresh) < len(known):
+                places = [self.source(name).path, *(self._staged(name, load) for load in loads)]
+                earlier = self._read(*filter(partial(storage.exists, self.spark), places))
                 rows[name] = rows[name].join(earlier, [*self.identity, self.clock], "anti")
-        size = sum(length for stamps in fresh.values() for length, _ in stamps.values())
+        if not rows:
+            return loads
+
         capacity = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         segments = max(self.min_segments, math.ceil(size / capacity))
         segment = self._segment_of_row(reduce(DataFrame.unionByName, rows.values()), segments)
-
-        load = f"{len(taken['loads']):06d}-{uuid.uuid4().hex[:8]}"
-        for name in rows:
-            tables.append(rows[name].withColumn(_SEGMENT, segment), self._staged(load, name), _SEGMENT)
-        manifests.commit({"loads": [*taken["loads"], load], "files": taken["files"] | files})
-        return [*taken["loads"], load]
+        load = f"{len(loads):06d}-{uuid.uuid4().hex[:8]}"
+        for name, new in rows.items():
+            tables.append(new.withColumn(_SEGMENT, segment), self._staged(name, load), _SEGMENT)
+        manifests.commit([[*loads, load], taken])
+        return [*loads, load]
 
     def _segment_of_row(self, rows: DataFrame, segments: int) -> Column:
         """Like the stops of a live stream, the cuts fall inside windows and not between them."""
@@ -145,12 +145,5 @@ class Replay:
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _segments(self, load: str, name: str) -> list[int]:
-        return tables.partitions(self.spark, self._staged(load, name), _SEGMENT)
-
-    def _staged(self, load: str, name: str) -> str:
-        return f"{self.folder}/unpublished/{load}/{name}"
-
-
-def _as_pairs(files: Mapping[str, Sequence[int]]) -> set[tuple[str, tuple[int, ...]]]:
-    return {(path, tuple(stamp)) for path, stamp in files.items()}
+    def _staged(self, name: str, load: str) -> str:
+        return f"{self.folder}/unpublished/{name}/{load}"

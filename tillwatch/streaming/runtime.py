@@ -21,6 +21,8 @@ from tillwatch.sources.tables import WRITE_SETTINGS, batch_folder
 
 NO_PAUSE = timedelta(0)
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS, _WATCH_SECONDS = 0.05, 5
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -75,7 +77,7 @@ class Runtime:
         """A value that saved progress depends on: the one given now, or that of the first start."""
         return storage.pinned(self.spark, f"{self.folder(name)}.json", value)
 
-    def appender(self, name: str, target: Endpoint, partition: str) -> Callable[[DataFrame, int], None]:
+    def appender(self, name: str, target: Endpoint, partition: str) -> BatchWriter:
         """A `foreachBatch` function that adds each batch of the named query to `target` once."""
         own = storage.OwnFolders(self.spark)
 
@@ -101,7 +103,8 @@ class Runtime:
         Only a query that `emits_on_watermark` needs batches without data; the others evict their
         state along with the next messages.
         """
-        defaults = _QUERY_DEFAULTS | (_STATE_ON_DISK if large_state and not self.state_on_heap else {})
+        on_disk = large_state and not self.state_on_heap
+        defaults = _QUERY_DEFAULTS | (_STATE_ON_DISK if on_disk else {})
         if is_local(self.spark):
             # State partitions are never coalesced, and a local session cannot gain cores.
             defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)

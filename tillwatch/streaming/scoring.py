@@ -31,7 +31,7 @@ def train(events: DataFrame, model_path: str) -> None:
 def start_failure_scores(
     routed: DataFrame, model_path: str, target: Endpoint, runtime: Runtime
 ) -> StreamingQuery:
-    """Append the score of every accepted payment, by the version that is the latest at the start."""
+    """Append the score of every accepted payment, by the model that is newest at the start."""
     examples = failure.own_features(routing.accepted(routed))
     scored = failure.score(failure.load(runtime.spark, model_path), examples)
     dated = scored.select(*FAILURE_SCORE.names, utc_date("ingest_ts").alias("ingest_date"))
