@@ -23,8 +23,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "12 34 !?",
-    "ÄÖÜ İstanbul ǅ ß no-break space",
-    "日本語のテキスト 🙂 é \x00 nul",
+    "ÄÖÜ İstanbul ǅ ß\u00a0no-break\u2003space",
+    "日本語のテキスト 🙂 e\u0301 \x00 nul",
     "x" * 70_000,
 ]
 
@@ -48,7 +48,9 @@ def with_clutter(rows_: DataFrame, *names: str) -> DataFrame:
     return rows_.withColumns({name: F.lit("clutter") for name in (*usual, *names)})
 
 
-def prose(draw: Random, length: int, syllables: str = "ka lo mi ne ru sta pe vo di an") -> list[str]:
+def prose(
+    draw: Random, length: int, syllables: str = "ka lo mi ne ru sta pe vo di an"
+) -> list[str]:
     """Invented words of one to four syllables."""
     return ["".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(length)]
 
@@ -65,5 +67,6 @@ def assert_as_stated(result: DataFrame, data_dir: Path | str, name: str) -> None
             connection.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
         expected = connection.sql(statement(name)).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows(actual), rows(expected))

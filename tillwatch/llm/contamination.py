@@ -68,27 +68,26 @@ def find_overlaps(
     """
     items = benchmark.select(F.struct("item_id").alias("row_key"), valid_text()).distinct()
     seeds = materialize(_seeds(items, rule, screen=None))
-    hits = join_summary(
-        _seeds(docs.select(row_key(), valid_text()), rule, _screen(seeds)),
-        seeds.select("seed", "lead", F.struct("row_key", "position", "length", "context").alias("item")),
-        ["seed", "lead"],
-    )
+    item = F.struct("row_key.item_id", "position", "length", "context").alias("item")
+    screened = _seeds(docs.select(row_key(), valid_text()), rule, _screen(seeds))
+    hits = join_summary(screened, seeds.select("seed", "lead", item), ["seed", "lead"])
+
     agrees = F.zip_with("context", "item.context", lambda a, b: ((a == b) & (a != 0)).cast("long"))
     bits = F.aggregate(F.reverse(agrees), F.lit(0).cast("long"), lambda high, bit: 2 * high + bit)
-    matched = F.bin("matched")
-    origin = F.col("position") - F.col("lead")
+    digits, origin = F.bin("matched"), F.col("position") - F.col("lead")
+    shift = (F.col("item.position") - F.col("position")).alias("shift")
+    # The one-row explodes keep Spark from copying these expressions into every use of them.
     return (
         hits.withColumn("bits", F.explode(F.array(bits)))
         .withColumn("matched", F.explode(F.array(_in_good_windows(rule))))
         .where(F.col("matched") != 0)
-        .groupBy("row_key", "item.row_key.item_id", (F.col("item.position") - F.col("position")).alias("shift"))
+        .groupBy("row_key", "item.item_id", shift)
         .agg(
-            F.min(origin + F.instr(F.reverse(matched), "1") - 1).alias("start"),
-            F.max(origin + F.length(matched)).alias("end"),
-        )
-        .select(
-            "row_key.doc_id", "row_key", "item_id", "start", "end", (F.col("start") + F.col("shift")).alias("item_start")
+            F.min(origin + F.instr(F.reverse(digits), "1") - 1).alias("start"),
+            F.max(origin + F.length(digits)).alias("end"),
         )
+        .withColumn("item_start", F.col("start") + F.col("shift"))
+        .select("row_key.doc_id", "row_key", "item_id", "start", "end", "item_start")
     )
 
 
@@ -98,7 +97,8 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max(F.col("end") - F.col("start")).alias("longest"),
     )
-    return docs.select(row_key()).join(found, "row_key", "left").select(
+    judged = docs.select(row_key()).join(found, "row_key", "left")
+    return judged.select(
         "row_key.doc_id",
         F.isnotnull("longest").alias("contaminated"),
         F.nvl("item_ids", F.array()).alias("item_ids"),
@@ -108,7 +108,8 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The documents, unchanged, that overlap with no item."""
-    return unpacked(with_results(docs, materialize(overlaps.select("row_key").distinct()), "left_anti"))
+    contaminated = materialize(overlaps.select("row_key").distinct())
+    return unpacked(with_results(docs, contaminated, "left_anti"))
 
 
 def _in_good_windows(rule: OverlapRule) -> Column:
@@ -142,7 +143,9 @@ def _seeds(texts: DataFrame, rule: OverlapRule, screen: np.ndarray | None) -> Da
     """
     key = texts.schema["row_key"].dataType.simpleString()
     schema = f"row_key {key}, seed long, lead long, position long, length long, context array<int>"
-    return per_chunk(lambda chunk: pa.concat_batches(_hash_chunk(chunk, rule, screen)), texts, schema)
+    return per_chunk(
+        lambda chunk: pa.concat_batches(_hash_chunk(chunk, rule, screen)), texts, schema
+    )
 
 
 def _hash_chunk(

@@ -57,8 +57,11 @@ def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of the struct `document`, with `added` columns replacing or following them."""
-    own = {name: F.col("document")[name] for name in rows.schema["document"].dataType.names}
-    columns = {name: value for name, value in own.items() if name in added or name.lower() not in added}
+    columns = {
+        name: F.col("document")[name]
+        for name in rows.schema["document"].dataType.names
+        if name in added or name.lower() not in added
+    }
     return rows.select(*(value.alias(name) for name, value in (columns | added).items()))
 
 

@@ -76,8 +76,8 @@ def grow_forest(
     counted = counted.groupBy("leaf").agg(F.sum("rows").alias("rows")).toArrow()
     crowd = np.zeros(shape)
     crowd.flat[counted["leaf"].to_numpy()] = counted["rows"].to_numpy()
-    remaining = _usual_depth(crowd * size / max(crowd[0].sum(), 1))
-    return replace(forest, path_length=(forest.path_length + remaining) / _usual_depth(max(size, 2)))
+    depth = forest.path_length + _usual_depth(crowd * size / max(crowd[0].sum(), 1))
+    return replace(forest, path_length=depth / _usual_depth(max(size, 2)))
 
 
 def _grow(

@@ -18,7 +18,9 @@ TOXIC_FROM = 0.7
 NEAR_COPY_SIMILARITY = 0.85
 
 
-def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encode_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
     model = pieces.load_model(model_path)
     return pieces.encode(read_corpus(spark, data_dir, "documents"), model).select(
@@ -39,7 +41,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    return sharding.assign_shards(materialize(described), ["lang", "source", "size"], SHARDS).select(
+    sharded = sharding.assign_shards(materialize(described), ["lang", "source", "size"], SHARDS)
+    return sharded.select(
         "doc_id",
         "size",
         "text_crc32",
@@ -56,15 +59,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
     model = toxicity.learn_toxicity(docs, labels, learn_restorer(docs))
-    score = F.col("toxicity")
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", is_held_out(), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted")
-    )
+    scored, score = toxicity.score_toxicity(docs, model), F.col("toxicity")
+    predicted = (score >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(), score.alias("score"), predicted)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what it keeps."""
-    cleaned = remove_shared_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = remove_shared_lines(read_corpus(spark, data_dir, "documents")["doc_id", "text"])
     kept = F.sha2(F.nvl("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
@@ -79,8 +81,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, how unusual they are, and whether it is worth keeping."""
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
-    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge_quality(docs, labels).select(*first, "base_failed", "kept", "anomaly_score")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality.judge_quality(docs, labels)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

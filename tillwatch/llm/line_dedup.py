@@ -5,13 +5,12 @@ each line hash, how many `documents` hold it and the largest of their ids, the `
 are bucketed and sorted alike, so joining or merging them never shuffles what is already stored.
 """
 
-import json
 import string
 import uuid
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import digest, row_key, unpacked, with_results
@@ -19,6 +18,7 @@ from tillwatch.operators.skew import spread_join
 from tillwatch.session import shuffle_width
 from tillwatch.sources import storage
 from tillwatch.sources.tables import materialize
+from tillwatch.sources.versions import Manifests
 
 _RUN_SCHEMA = "line_hash binary, documents long, owner long"
 
@@ -64,10 +64,9 @@ class LineIndex:
         if fan_out < 2:
             raise ValueError("A compaction must merge at least two runs.")
         self._spark, self._folder, self._rule, self._fan_out = spark, folder, rule, fan_out
-        self._state = {"rule": asdict(rule), "buckets": shuffle_width(spark), "batches": [], "runs": {}}
-        names = storage.child_names(spark, f"{folder}/manifests")
-        if versions := [int(name) for name in names if name.isdigit()]:
-            self._state = json.loads(storage.read_text(spark, f"{folder}/manifests/{max(versions)}"))
+        self._manifests = Manifests(spark, folder)
+        empty = {"rule": asdict(rule), "buckets": shuffle_width(spark), "batches": [], "runs": {}}
+        self._state = self._manifests.latest(empty)
         if self._state["rule"] != asdict(rule):
             raise ValueError(f"The index in {folder} was built for {self._state['rule']}.")
 
@@ -112,8 +111,7 @@ class LineIndex:
             compacted = self._write(self._combined(full))
             runs = {run: runs[run] for run in runs if run not in full} | {compacted: level}
         state = self._state | {"batches": [*self._state["batches"], batch], "runs": runs}
-        manifest = f"{self._folder}/manifests/{len(state['batches'])}"
-        storage.write_text(self._spark, manifest, json.dumps(state))
+        self._manifests.commit(state)
         self._state = state
 
     def clean(self, docs: DataFrame, occurrences: DataFrame, counts: bool = True) -> DataFrame:

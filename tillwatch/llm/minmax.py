@@ -79,7 +79,9 @@ class Sketcher:
         lists = pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
         return struct_of(size=sizes, buckets=lists)
 
-    def spanning_forest(self, texts: pa.Array, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    def spanning_forest(
+        self, texts: pa.Array, threshold: Fraction
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of texts that connect exactly those which a chain of similar sets connects."""
         words, starts, ids = self._shingles(texts)
         owner, is_shared = words.owner[starts], np.bincount(ids)[ids] > 1

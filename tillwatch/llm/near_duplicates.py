@@ -50,7 +50,8 @@ def near_duplicate_groups(
     """
     sketch = per_value(sketcher.sketch, valid_text(), "size long, buckets array<long>")
     sketched = docs.select(row_key(), digest("text").alias("content"), sketch.alias("sketch"))
-    rows, has_words = materialize(sketched.select("row_key", "content", "sketch.*")), F.col("size") > 0
+    rows = materialize(sketched.select("row_key", "content", "sketch.*"))
+    has_words = F.col("size") > 0
     nodes = materialize(
         rows.where(has_words)
         .groupBy("content", "size", "buckets", F.col("row_key.text_hash").alias("text_hash"))
@@ -103,7 +104,8 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = materialize(nodes.select("node", F.struct("doc_id", "text_hash").alias("row_key")))
     candidates = screened(docs.select(row_key(), valid_text()), "row_key", wanted)
-    return materialize(candidates.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key"))
+    found = candidates.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    return materialize(found.drop("row_key"))
 
 
 def _components(
@@ -141,9 +143,10 @@ def _dealt(members: DataFrame, threshold: Fraction, block_texts: int, number: in
     unless this one compares it with all members of other components.
     """
     load, centre = F.col("load"), F.col("centre")
+    room = F.greatest("size", F.lit(_SHINGLES_PER_TEXT))
     own_shingles = F.col("size") - F.col("reach")
     parts = members.groupBy("cell", "component").agg(
-        F.sum(F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)) / block_texts).alias("load"),
+        (F.sum(room) / (block_texts * _SHINGLES_PER_TEXT)).alias("load"),
         F.min(F.struct(own_shingles, F.col("node") != F.col("cell"), "node")).alias("centre"),
         F.min("size").alias("smallest"),
     )

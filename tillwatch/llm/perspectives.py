@@ -83,8 +83,8 @@ def _parts_by_ranges(rows: DataFrame, turns_per_part: int) -> DataFrame:
     summary = placed.groupBy("dialogue").agg(F.min("position").alias("first"), _participants())
     is_hot = F.lit(True)
     numbered = spread_join(placed, summary.drop("participants"), ["dialogue"], is_hot=is_hot)
-    parts = _parts(numbered.withColumn("number", F.col("position") - F.col("first")), turns_per_part)
-    parts = parts.drop("participants").select("*", key)
+    numbered = numbered.withColumn("number", F.col("position") - F.col("first"))
+    parts = _parts(numbered, turns_per_part).drop("participants").select("*", key)
     return spread_join(parts, summary.drop("first"), ["dialogue"], is_hot=is_hot).drop("dialogue")
 
 

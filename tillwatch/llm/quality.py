@@ -1,4 +1,4 @@
-"""Filtering junk: two fixed rules, and an isolation forest over the statistics behind such rules."""
+"""Filtering junk: two fixed rules, and an isolation forest over rule statistics."""
 
 import string
 
@@ -40,10 +40,11 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     """
     counts = per_value(_count, valid_text(), ", ".join(f"{name} long" for name in _COUNTS))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    fails = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
     return (
         docs.select("doc_id", row_key(), counts.alias("counts"))
         .select("doc_id", "row_key", "counts.*")
-        .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words))
+        .withColumn("base_failed", fails)
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.sources.tables import materialize
@@ -20,20 +20,22 @@ def ranked(rows: DataFrame, order: Sequence[str], weight: str | None = None) ->
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()})
     )
-    so_far = Window.unboundedPreceding, -1
-    earlier_ranges = Window.orderBy("_range").rowsBetween(*so_far)
-    earlier_rows = Window.partitionBy("_range").orderBy("_number").rowsBetween(*so_far)
-    load, zero = F.col(weight) if weight else F.lit(1), F.lit(0)
+    load, by_range = F.col(weight) if weight else F.lit(1), Window.orderBy("_range")
     ranges = stored.groupBy("_range").agg(
-        (F.coalesce(F.sum(F.count("*")).over(earlier_ranges), zero) - F.min("_number")).alias("_shift"),
-        F.coalesce(F.sum(F.sum(load)).over(earlier_ranges), zero).alias("_carried"),
+        (_sum_before(F.count("*"), by_range) - F.min("_number")).alias("_shift"),
+        _sum_before(F.sum(load), by_range).alias("_carried"),
         F.sum(F.sum(load)).over(Window.partitionBy()).alias("total"),
     )
     position = F.col("_number") + F.col("_shift")
-    running = F.col("_carried") + F.coalesce(F.sum(load).over(earlier_rows), zero)
+    running = F.col("_carried") + _sum_before(load, Window.partitionBy("_range").orderBy("_number"))
     return stored.join(F.broadcast(ranges), "_range").select(
         *rows.columns,
         position.alias("position"),
         (running if weight else position).alias("before"),
         "total",
     )
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))

@@ -137,9 +137,8 @@ def _quantiles(rows: DataFrame, dimensions: Sequence[str], bits: int) -> dict[st
 
 def _cell(name: str, cuts: Column, bits: int) -> Column:
     """The last cell that begins at or below the value, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(bits))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda cell, step: F.when(F.get(cuts, cell + step) <= F.col(name), cell + step).otherwise(cell),
-    )
+
+    def advance(cell: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, cell + step) <= F.col(name), cell + step).otherwise(cell)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(bits))]), F.lit(0), advance)

@@ -67,7 +67,7 @@ class Lexicon:
     @cached_property
     def _best_terms(self) -> Memo:
         ranked = dict(zip(self.counts, zip(self._log_odds(self._table), range(len(self.counts)))))
-        return Memo(lambda word: max(filter(None, map(ranked.get, _terms(word))), default=(0, -1))[1])
+        return Memo(lambda word: max(ranked.get(term, (0, -1)) for term in _terms(word))[1])
 
 
 @dataclass

@@ -36,7 +36,9 @@ _IDENTITY = [
     ("refers_to", pa.int64()),
     ("payload_digest", pa.string()),
 ]
-INDEX = pa.schema([*_IDENTITY, ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+INDEX = pa.schema(
+    [*_IDENTITY, ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+)
 RECORD = pa.schema([*_IDENTITY, ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,6 +46,7 @@ _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _RECORDS_PER_FILE = 100_000
+_BYTES_PER_READER = 64 << 20
 
 
 def write_archive(
@@ -76,15 +79,10 @@ def write_archive(
         digest(payload).alias("content"),
     )
     contents = materialize(keyed.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
-    originals = materialize(
-        contents.groupBy("content")
-        .agg(F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select("content", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_to_url"))
-    )
-    is_revisit = F.isnotnull("refers_to") & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
-    records = spread_join(keyed, originals, ["content"], "left", hot_keys(contents, ["content"])).select(
-        "page_id", "url", "payload", F.when(is_revisit, F.col("refers_to")).alias("refers_to"), "refers_to_url"
+    is_frequent = hot_keys(contents, ["content"])
+    original = F.when(~F.equal_null("page_id", "refers_to"), F.col("refers_to"))
+    records = spread_join(keyed, _originals(contents), ["content"], "left", is_frequent).select(
+        "page_id", "url", "payload", original.alias("refers_to"), "refers_to_url"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     storage.make_folder(spark, f"{path}/records")
@@ -109,9 +107,12 @@ def read_records(
     """
     spark = selected.sparkSession
     folder = storage.qualified(spark, f"{path}/records")
+    places = materialize(selected.select("file", "offset", "length"))
+    # Spark would size the tasks by the tiny index rows, not by the bytes that they point to.
+    total = places.agg(F.sum("length")).first()[0] or 0
+    readers = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_READER)
     return (
-        materialize(selected.select("file", "offset", "length"))
-        .repartitionByRange(_reader_count(selected), "file", "offset")
+        places.repartitionByRange(readers, "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(partial(_read_ranges, folder, max_gap, max_read), from_arrow_schema(RECORD))
     )
@@ -141,12 +142,12 @@ def coalesced(places: Iterable[dict], max_gap: int, max_read: int) -> Iterator[l
         yield group
 
 
-def _reader_count(selected: DataFrame) -> int:
-    """Spark would size the tasks by the tiny index rows, not by the bytes that they point to."""
-    spark = selected.sparkSession
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    total = selected.agg(F.sum("length")).first()[0] or 0
-    return max(spark.sparkContext.defaultParallelism, total // task_bytes)
+def _originals(contents: DataFrame) -> DataFrame:
+    """For each payload that several pages have, the id and URL of the first of them."""
+    first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
+    repeated = contents.groupBy("content").agg(first, F.count("*").alias("n")).where("n > 1")
+    named = repeated.select("content", "first.page_id", "first.url")
+    return materialize(named.toDF("content", "refers_to", "refers_to_url"))
 
 
 def _write_files(
