@@ -1,6 +1,6 @@
 """Running Arrow and NumPy code inside tasks, on a bounded amount of text at a time."""
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +52,20 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 class Memo(dict):
-    """The results of a function by argument; all are forgotten when they outgrow the capacity."""
+    """The results of a function by argument, within a capacity that is counted in characters.
+
+    When it is full the newer half is forgotten: frequent words are among the first to be seen.
+    """
 
     _ENTRY_SIZE = 32
 
     def __init__(self, function: Callable, capacity: int = 12_000_000):
         self._function, self._capacity, self._size = function, capacity, 0
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str):
         if self._size > self._capacity:
-            self.clear()
-            self._size = 0
+            while self._size > self._capacity // 2:
+                self._size -= self._ENTRY_SIZE + len(self.popitem()[0])
         self._size += self._ENTRY_SIZE + len(key)
         value = self[key] = self._function(key)
         return value

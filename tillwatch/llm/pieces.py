@@ -13,7 +13,7 @@ impossible otherwise. Either way the ids are those that SentencePiece itself wou
 import math
 import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +32,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's sign for a space, its text for an unknown piece, and how far an unknown
 # character scores below the worst piece.
 _SPACE, _UNKNOWN_TEXT, _UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
+# Room for about a thousand predecessors of each piece.
+_STEP_MEMORY = 36_000
 
 
 def load_model(path: str | None = None) -> SentencePieceProcessor:
@@ -73,17 +75,19 @@ class StreamingViterbi:
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece))}
         self._moves = Memo(self._move)
-        self._steps = Memo(self._step)
+        self._candidates = Memo(
+            lambda piece: (piece, -len(piece), Memo(partial(self._step, piece), _STEP_MEMORY))
+        )
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path; a character outside the vocabulary is a piece by itself."""
-        moves, steps, by_merges = self._moves, self._steps, self._by_merges
+        moves, by_merges, impossible = self._moves, self._by_merges, -math.inf
         window, last, totals, next_check = "", [""], [0.0], self._longest
         for character in characters:
             window, candidates = moves[window + character]
-            best, best_total = character, -math.inf
-            for piece in candidates:
-                total = totals[-len(piece)] + steps[last[-len(piece)], piece]
+            best, best_total = character, impossible
+            for piece, start, step_after in candidates:
+                total = totals[start] + step_after[last[start]]
                 if total > best_total:
                     best, best_total = piece, total
                     if by_merges:
@@ -98,27 +102,29 @@ class StreamingViterbi:
                 next_check = max(self._longest, 2 * len(last) - self._longest)
         yield from _path_to(last, len(last) - 1)
 
-    def _move(self, text: str) -> tuple[str, list[str]]:
+    def _move(self, text: str) -> tuple[str, list[tuple]]:
         """The end of `text` that can still grow into a piece, and the pieces that end with it."""
         ends = [text[start:] for start in range(len(text) + 1)]
-        complete = [end for end in ends if end in self._scores or len(end) == 1]
+        complete = [self._candidates[end] for end in ends if end in self._scores or len(end) == 1]
         return next(end for end in ends if end in self._prefixes), complete
 
-    def _step(self, neighbours: tuple[str, str]) -> float:
-        before, piece = neighbours
+    def _step(self, piece: str, before: str) -> float:
         if not self._by_merges:
             return self._scores.get(piece, self._unknown_score)
         expected = [before, piece] if before else [piece]
         return 0.0 if self._merged(before + piece) == expected else -math.inf
 
     def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while len(parts) > 1:
-            priorities = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            at = priorities.index(max(priorities))
-            if priorities[at] == -math.inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, priority, never = list(text), self._scores.get, -math.inf
+        joints = [*(priority(left + right, never) for left, right in pairwise(parts)), never]
+        while (best := max(joints)) > never:
+            at = joints.index(best)
+            parts[at] += parts.pop(at + 1)
+            del joints[at]
+            if at > 0:
+                joints[at - 1] = priority(parts[at - 1] + parts[at], never)
+            if at + 1 < len(parts):
+                joints[at] = priority(parts[at] + parts[at + 1], never)
         return parts
 
 
@@ -149,7 +155,7 @@ class Encoder:
 
     def __init__(self, model: SentencePieceProcessor):
         self._model = model
-        self._ids = {model.id_to_piece(i): i for i in range(len(model)) if _is_text(model, i)}
+        self._ids = {_text(model, i): i for i in range(len(model)) if _is_text(model, i)}
         self._byte_ids = {_byte(model, i): i for i in range(len(model)) if model.is_byte(i)}
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
@@ -157,8 +163,8 @@ class Encoder:
             self._may_cut[left.encode()[-1], right.encode()[0]] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
-        data, text_ends = utf8_bytes(pa.array(normalised, pa.string()))
+        normalised = (self._model.normalize(text or "") for text in texts.to_pylist())
+        data, text_ends = utf8_bytes(pa.array([text.replace(_SPACE, " ") for text in normalised]))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut[data[:-1], data[1:]]
         is_cut[text_ends] = True
@@ -206,7 +212,9 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         ends = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         surfaces = pa.ListArray.from_arrays(ends, pa.array(self._surfaces).take(ids))
-        texts = [text.decode(errors="replace") for text in pc.binary_join(surfaces, b"").to_pylist()]
+        texts = [
+            text.decode(errors="replace") for text in pc.binary_join(surfaces, b"").to_pylist()
+        ]
         if self._adds_space:
             texts = [text.removeprefix(" ") for text in texts]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
@@ -219,7 +227,11 @@ def _surface(model: SentencePieceProcessor, piece_id: int) -> bytes:
         return b""
     if model.is_unknown(piece_id):
         return _UNKNOWN_TEXT.encode()
-    return model.id_to_piece(piece_id).replace(_SPACE, " ").encode()
+    return _text(model, piece_id).encode()
+
+
+def _text(model: SentencePieceProcessor, piece_id: int) -> str:
+    return model.id_to_piece(piece_id).replace(_SPACE, " ")
 
 
 def _byte(model: SentencePieceProcessor, piece_id: int) -> int:
