@@ -1,5 +1,7 @@
 """Column expressions and joins that the operators on documents share."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def with_fields(docs: DataFrame, results: Column) -> DataFrame:
+    """Add each field of the struct `results` as a column, computing the struct only once."""
+    holder = f"results_{uuid.uuid4().hex}"
+    held = docs.withColumn(holder, results)
+    fields = {name: F.col(holder)[name] for name in held.schema[holder].dataType.names}
+    return held.withColumns(fields).drop(holder)
+
+
 def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join `results` by `row_key`. The documents' own columns are in the struct `document`."""
     return docs.select(row_key(), F.struct("*").alias("document")).join(results, "row_key", how)

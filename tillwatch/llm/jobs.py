@@ -22,13 +22,9 @@ def encode_documents(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
-    model = pieces.load_model(model_path)
-    return pieces.encode(read_corpus(spark, data_dir, "documents"), model).select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        pieces.decoded("token_ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs, model = read_corpus(spark, data_dir, "documents"), pieces.load_model(model_path)
+    length = F.array_size("token_ids").alias("n_tokens")
+    return pieces.encode_verified(docs, model).select("doc_id", "token_ids", length, "round_trip")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import CHUNK_BYTES, per_chunk, per_value, struct_of
-from tillwatch.llm.documents import unpacked, valid_text
+from tillwatch.llm.documents import unpacked, valid_text, with_fields
 from tillwatch.llm.words import letters_only
 from tillwatch.operators.ordered import top_per_key
 
@@ -88,14 +88,9 @@ def identify(docs: DataFrame, profiles: Profiles, top: int = 300) -> DataFrame:
             for text, readable in zip(letters.to_pylist(), has_letter)
         ]
         languages, scores = zip(*verdicts)
-        return struct_of(language=pa.array(languages), score=np.array(scores))
+        return struct_of(lang_pred=pa.array(languages), lang_score=np.array(scores))
 
-    verdict = per_value(judge, valid_text(), "language string, score double").alias("verdict")
-    return unpacked(
-        docs.select(F.struct("*").alias("document"), verdict),
-        lang_pred=F.col("verdict.language"),
-        lang_score=F.col("verdict.score"),
-    )
+    return with_fields(docs, per_value(judge, valid_text(), "lang_pred string, lang_score double"))
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.2) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.chunks import Memo, offsets_of, per_value
-from tillwatch.llm.documents import valid_text
+from tillwatch.llm.chunks import Memo, offsets_of, per_value, struct_of
+from tillwatch.llm.documents import valid_text, with_fields
 from tillwatch.llm.words import from_utf8_bytes, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -56,6 +56,18 @@ def encode(docs: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     return docs.withColumn("token_ids", per_value(Encoder(model), valid_text(), "array<int>"))
 
 
+def encode_verified(docs: DataFrame, model: SentencePieceProcessor) -> DataFrame:
+    """As `encode`, and add `round_trip`: whether decoding the ids gives the text again."""
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder(texts)
+        return struct_of(token_ids=ids, round_trip=pc.equal(decoder(ids), texts).fill_null(True))
+
+    results = per_value(there_and_back, valid_text(), "token_ids array<int>, round_trip boolean")
+    return with_fields(docs, results)
+
+
 def decoded(token_ids: Column | str, model: SentencePieceProcessor) -> Column:
     """The text of a list of ids; null for null.
 
