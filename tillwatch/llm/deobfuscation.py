@@ -90,7 +90,7 @@ class Restorer:
         starts = np.flatnonzero(is_start)
 
         spans = _joined(words.vocabulary.take(words.ids), starts).dictionary_encode()
-        restored = self._restored.of_each(spans.dictionary, pa.string()).take(spans.indices)
+        restored = self._restore_each(spans.dictionary).take(spans.indices)
         whole = _joined(restored, np.searchsorted(starts, offsets_of(words.counts)))
         return pc.if_else(texts.is_valid(), whole, None)
 
@@ -120,6 +120,14 @@ class Restorer:
             readings.append(reading)
         return "".join(reversed(readings))
 
+    def _restore_each(self, spans: pa.Array) -> pa.Array:
+        """A final full stop or comma has a single reading, so it is left out of the search."""
+        last = pc.utf8_slice_codeunits(spans, -1)
+        has_stop = pc.is_in(last, pa.array([".", ","]))
+        rest = pc.if_else(has_stop, pc.utf8_slice_codeunits(spans, 0, -1), spans)
+        searched = self._restored.of_each(rest, pa.string())
+        return pc.binary_join_element_wise(searched, pc.if_else(has_stop, last, ""), "")
+
     @cached_property
     def _restored(self) -> Memo:
         return Memo(self.best_path)
