@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.chunks import Memo, per_chunk, per_value
 from tillwatch.llm.deobfuscation import Restorer
 from tillwatch.llm.documents import valid_text
+from tillwatch.llm.minmax import Sketcher
 from tillwatch.llm.words import is_first, letters_only, pair_ids, split_words
 from tillwatch.sources.tables import materialize
 
@@ -92,7 +93,8 @@ def learn_toxicity(
     """Fit a model to `labels` (`doc_id`, `toxic` 0 or 1) on a sample of at most `max_rows` ids.
 
     The sample is fixed by the ids' hashes. Its texts stay on the cluster; only the `max_terms`
-    most telling terms and four numbers per row leave it. Null ids and labels are ignored, an id
+    most telling terms and four numbers per row leave it. Copies and most near copies count once,
+    or every word of a much copied insult would look toxic. Null ids and labels are ignored, an id
     with both labels is toxic, and a null text is empty. Without labels every score is 0.5.
     """
     sample = (
@@ -108,6 +110,9 @@ def learn_toxicity(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .withColumn("family", per_value(_family, valid_text(), "long"))
+        .groupBy("family", "toxic")
+        .agg(F.max("text").alias("text"))
         .select("toxic", per_value(restorer, valid_text(), "string").alias("text"))
     )
     lexicon = _learn_lexicon(examples, max_terms)
@@ -117,7 +122,9 @@ def learn_toxicity(
         return pa.record_batch({"toxic": chunk["toxic"], **dict(zip(_INPUTS, inputs.T))})
 
     schema = ", ".join(["toxic int", *(f"{name} double" for name in _INPUTS)])
-    toxic, *inputs = map(np.asarray, per_chunk(describe, examples, schema).toArrow().columns)
+    table = per_chunk(describe, examples, schema).toArrow()
+    in_order = table.sort_by([(name, "ascending") for name in table.column_names])
+    toxic, *inputs = map(np.asarray, in_order.columns)
     return ToxicityModel(restorer, lexicon, _logistic_fit(np.column_stack(inputs), toxic))
 
 
@@ -160,6 +167,12 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     return Lexicon({row.term: (row.toxic, row.texts - row.toxic) for row in best.collect()}, share)
 
 
+def _family(texts: pa.Array) -> pa.Array:
+    """The least hash of each text's shingles, which near copies are likely to share."""
+    sets = Sketcher().shingle_hashes(texts)
+    return pa.array([pc.min(hashes.values).as_py() for hashes in sets], pa.int64())
+
+
 def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length < len(word))]
 
