@@ -5,6 +5,9 @@ abandoned, or is followed by an attempt at some gateway. Its equations are solve
 Gauss-Jordan elimination of one block of gateways per pass, however deep the retries go.
 """
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import succeeded
 from tillwatch.operators.attempts import attempts_until_paid
 from tillwatch.operators.skew import spread_join
-from tillwatch.sources.tables import materialize
+from tillwatch.sources.tables import in_stages, materialize
 
 BLOCK_GATEWAYS = 1000
 
@@ -41,8 +44,8 @@ def eventual_success(payments: DataFrame, block_gateways: int = BLOCK_GATEWAYS)
     terms = spread_join(retries.union(successes), gateways, ["gateway"]).select(
         "block", "gateway", "onward", (F.col("count") / F.col("attempts")).alias("weight")
     )
-    for block in range(-(-gateways.count() // block_gateways)):
-        terms = materialize(_eliminate(terms, block))
+    blocks = range(math.ceil(gateways.count() / block_gateways))
+    terms = in_stages(terms, [partial(_eliminate, block=block) for block in blocks])
 
     values = terms.groupBy("gateway").agg(F.sum("weight").alias("value"))
     value = F.least(F.greatest("value", "direct_success"), F.lit(1.0)).alias("eventual_success")

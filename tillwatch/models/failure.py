@@ -44,7 +44,7 @@ def features(events: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     return rows.withColumns({name: F.rint(F.log1p(name) / _LOG_STEP) for name in _HISTORY})
 
 
-def train(examples: DataFrame, model_path: str) -> None:
+def train(examples: DataFrame, model_path: str) -> PipelineModel | None:
     """Fit a logistic regression, and store it as a new version unless there is no example.
 
     Names are hashed, so unseen gateways and currencies need no care. Alike examples become one row
@@ -58,8 +58,11 @@ def train(examples: DataFrame, model_path: str) -> None:
         FeatureHasher(inputCols=[*_CATEGORIES, *numbers], outputCol="features", numFeatures=8192),
         LogisticRegression(weightCol="count", regParam=0.005, maxIter=20, tol=1e-4),
     ]
-    if not weighted.isEmpty():
-        save_version(examples.sparkSession, model_path, Pipeline(stages=stages).fit(weighted).save)
+    if weighted.isEmpty():
+        return None
+    model = Pipeline(stages=stages).fit(weighted)
+    save_version(examples.sparkSession, model_path, model.save)
+    return model
 
 
 def load(spark: SparkSession, model_path: str) -> PipelineModel | None:
@@ -85,7 +88,6 @@ def train_and_score(
     """
     spark, examples = events.sparkSession, materialize(features(events))
     is_past = F.col("event_timestamp") < instant(cutoff)
-    if not (reuse and latest_version(spark, model_path)):
-        train(examples.where(is_past), model_path)
-    scored = score(load(spark, model_path), examples.where(~is_past))
+    stored = load(spark, model_path) if reuse else None
+    scored = score(stored or train(examples.where(is_past), model_path), examples.where(~is_past))
     return scored.select("event_id", "is_failure", "failure_probability")

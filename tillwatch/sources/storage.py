@@ -4,7 +4,9 @@ import hashlib
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,8 @@ from tillwatch.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PASSING_SCRATCH: ContextVar[list[str]] = ContextVar("passing_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -40,9 +44,24 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _PASSING_SCRATCH.get([]).append(path)
     return path
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _PASSING_SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _PASSING_SCRATCH.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ partitions for which they have rows.
 """
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, each to the stored result of the one before.
+
+    Once a result is stored, the one before and the stage's intermediate tables are removed.
+    """
+    spark = rows.sparkSession
+    own, previous = storage.OwnFolders(spark), ""
+    for stage in stages:
+        path = storage.scratch_folder(spark)
+        own.adopt(path)
+        with storage.passing_scratch(spark):
+            result = stage(rows)
+            append(result, path)
+        own.release(previous)
+        rows, previous = spark.read.schema(result.schema).parquet(path), path
+    return rows
+
+
 def append(rows: DataFrame, path: str, partition: str | list[str] | None = None) -> None:
     """Add `rows` to a table. With a `partition`, no rows also means no files."""
     _refuse_file_sink(rows.sparkSession, path)

@@ -25,6 +25,7 @@ from tillwatch.operators.dashboard import panel
 from tillwatch.operators.parsing import parse_dead_letters, parse_payments
 from tillwatch.sources import storage
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.versions import Manifests
 from tillwatch.streaming import alerts, deduplication, orders, outputs, recovery
 from tillwatch.streaming.intake import Intake
 from tillwatch.streaming.runtime import Runtime, all_or_none, supervise
@@ -148,7 +149,9 @@ def run_monitor(spark: SparkSession, config: MonitorConfig, drain: bool = False)
 
     queries = start_monitor(spark, config, drain)
     named = {query.name.rpartition("/")[2]: query for query in queries}
-    supervise(queries, drain, recovery.LossWatch(named["gateway_log"], named["bronze"], repair))
+    notes = Manifests(spark, f"{config.checkpoint_dir}/due_recounts")
+    watch = recovery.LossWatch(named["gateway_log"], named["bronze"], drain, notes, repair)
+    supervise(queries, drain, watch)
 
 
 def recover(spark: SparkSession, config: MonitorConfig) -> None:

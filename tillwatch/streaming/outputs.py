@@ -152,8 +152,9 @@ def _each_change(totals: DataFrame) -> DataStreamWriter:
 
 
 def _log_appender(name: str, target: Endpoint, runtime: Runtime) -> BatchWriter:
+    """A batch has few revisions; they get one file per date, not one per partition of the state."""
     append = runtime.appender(name, target, "window_date")
-    return lambda revisions, batch_id: append(_dated(revisions), batch_id)
+    return lambda changed, batch_id: append(_dated(changed).repartition("window_date"), batch_id)
 
 
 def _dated(windows: DataFrame) -> DataFrame:

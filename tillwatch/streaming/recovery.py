@@ -3,12 +3,11 @@
 import logging
 import uuid
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.conventions import LATE_ARRIVAL, WINDOW
 from tillwatch.functions.times import MICROSECOND, shifted
@@ -18,6 +17,7 @@ from tillwatch.operators.parsing import parse_dead_letters
 from tillwatch.operators.routing import split_valid
 from tillwatch.schemas import GATEWAY_LOG, PAYMENT, PAYMENT_FIELDS
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.versions import Manifests
 from tillwatch.streaming import outputs
 from tillwatch.streaming.runtime import Runtime, supervise
 
@@ -67,32 +67,41 @@ def recount(
 class LossWatch:
     """Calls `repair` with the earliest arrival time among payments that a watermark has dropped.
 
-    It waits until bronze has finished a batch that began after they were dropped, or has ended.
+    It waits until bronze has finished a batch that began after they were dropped, or has worked
+    off its source in a run that `drains`. What is still due is noted in `notes`, for a restart.
     """
 
     def __init__(
-        self, log: StreamingQuery, bronze: StreamingQuery, repair: Callable[[datetime], None]
+        self,
+        log: StreamingQuery,
+        bronze: StreamingQuery,
+        drains: bool,
+        notes: Manifests,
+        repair: Callable[[datetime], None],
     ):
-        self._log, self._bronze, self._repair = log, bronze, repair
-        self._handled_batch = -1
+        self._log, self._bronze, self._drains = log, bronze, drains
+        self._notes, self._repair, self._seen_batch = notes, repair, -1
+        # For each loss, the earliest arrival in its batch and when it was noticed.
+        self._due = dict.fromkeys(notes.latest([]), datetime.now(timezone.utc))
 
     def __call__(self) -> None:
-        """Look at the batches since the last repair."""
-        lossy = [
-            batch
-            for batch in self._log.recentProgress
-            if batch.batchId > self._handled_batch
-            and any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        ]
-        if lossy and self._is_archived(lossy[-1]):
-            arrival = min(datetime.fromisoformat(batch.eventTime["min"]) for batch in lossy)
-            logger.warning("Recounting the gateway log from bronze for arrivals since %s", arrival)
-            self._repair(arrival)
-            self._handled_batch = lossy[-1].batchId
-
-    def _is_archived(self, batch: StreamingQueryProgress) -> bool:
-        if not self._bronze.isActive:
-            return True
-        stored, duration = self._bronze.lastProgress, timedelta(milliseconds=batch.batchDuration)
-        ended = datetime.fromisoformat(batch.timestamp) + duration
-        return bool(stored) and datetime.fromisoformat(stored.timestamp) > ended
+        """Note the losses of new batches, and repair those that bronze has caught up with."""
+        noted = list(self._due)
+        for batch in self._log.recentProgress:
+            is_lossy = any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if is_lossy and batch.batchId > self._seen_batch:
+                self._due[batch.eventTime["min"]] = datetime.now(timezone.utc)
+                self._seen_batch = batch.batchId
+        if list(self._due) != noted:
+            self._notes.commit(list(self._due))
+        if ready := [arrival for arrival, seen in self._due.items() if self._is_archived(seen)]:
+            logger.warning("Recounting the gateway log for arrivals since %s", min(ready))
+            self._repair(datetime.fromisoformat(min(ready)))
+            self._due = {arrival: self._due[arrival] for arrival in self._due.keys() - ready}
+            self._notes.commit(list(self._due))
+
+    def _is_archived(self, moment: datetime) -> bool:
+        if self._drains:
+            return not self._bronze.isActive
+        stored = self._bronze.lastProgress
+        return bool(stored) and datetime.fromisoformat(stored.timestamp) > moment
