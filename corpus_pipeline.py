@@ -4,12 +4,14 @@ Each stage works on all that the one before it kept. Its result is stored in the
 read back, so losing an executor never repeats more than a part of one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import contamination, language, line_dedup, near_duplicates, pieces
 from tillwatch.llm.documents import read_corpus
-from tillwatch.sources.tables import materialize
+from tillwatch.sources.tables import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of a data folder that pass all stages, cleaned and with their token ids."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_corpus(spark, sf_dir, "documents"), stages)
