@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import per_chunk
-from tillwatch.llm.documents import row_key, unpacked, valid_text, with_results
+from tillwatch.llm.documents import row_key, valid_text, without
 from tillwatch.llm.words import letters_only, split_words, window_hashes
 from tillwatch.operators.skew import join_summary
 from tillwatch.sources.tables import materialize
@@ -108,8 +108,7 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The documents, unchanged, that overlap with no item."""
-    contaminated = materialize(overlaps.select("row_key").distinct())
-    return unpacked(with_results(docs, contaminated, "left_anti"))
+    return without(docs, overlaps)
 
 
 def _in_good_windows(rule: OverlapRule) -> Column:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.sources.tables import table_path
+from tillwatch.sources.tables import materialize, table_path
 
 TABLE_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -46,23 +46,9 @@ def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     return held.withColumns(fields).drop(holder)
 
 
-def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join `results` by `row_key`. The documents' own columns are in the struct `document`."""
-    return docs.select(row_key(), F.struct("*").alias("document")).join(results, "row_key", how)
-
-
-def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is in `wanted`, and a few others, to spare a join most of its shuffle.
-
-    They are picked by a broadcast Bloom filter of at most `_SCREEN_WORDS` 64-bit words. More
-    keys than those can tell apart only let more rows through.
-    """
-    words = min(wanted.count() // 2 + 1, _SCREEN_WORDS)
-    word = F.pmod(F.xxhash64(key), F.lit(words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52)))
-    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row's `row_key`, and its own columns, safe from clashes, in the struct `document`."""
+    return docs.select(row_key(), F.struct("*").alias("document"))
 
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
@@ -75,6 +61,27 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in (columns | added).items()))
 
 
+def screened(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in `wanted`, and the rest, which a join need not shuffle.
+
+    They are told apart by a broadcast Bloom filter of at most `_SCREEN_WORDS` 64-bit words. More
+    keys than it has room for only put more rows into the first part.
+    """
+    words = min(wanted.count() // 2 + 1, _SCREEN_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52)))
+    screen = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose `row_key` is not in `unwanted`."""
+    keys = materialize(unwanted.select("row_key").distinct())
+    suspects, others = screened(packed(docs), "row_key", keys)
+    return unpacked(others.union(suspects.join(keys, "row_key", "left_anti")))
+
+
 def is_held_out() -> Column:
     """A fixed third of the documents, by id, from which no model may learn. Null ids are not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")

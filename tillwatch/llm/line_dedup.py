@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.documents import digest, row_key, unpacked, with_results
+from tillwatch.llm.documents import digest, packed, row_key, unpacked
 from tillwatch.operators.skew import spread_join
 from tillwatch.session import shuffle_width
 from tillwatch.sources import storage
@@ -132,7 +132,8 @@ class LineIndex:
             results["n_lines"] = F.size(lines).cast("long")
             results["n_dropped"] = F.nvl(F.array_size("dropped"), F.lit(0)).cast("long")
         split = F.split(F.nvl(text, F.lit("")), "\n")
-        return unpacked(with_results(docs, dropped).withColumn("lines", split), **results)
+        judged = packed(docs).join(dropped, "row_key", "left")
+        return unpacked(judged.withColumn("lines", split), **results)
 
     def _combined(self, runs: list[str]) -> DataFrame:
         if not runs:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import per_value
-from tillwatch.llm.documents import digest, row_key, screened, unpacked, valid_text, with_results
+from tillwatch.llm.documents import digest, packed, row_key, screened, unpacked, valid_text
 from tillwatch.llm.minmax import Sketcher
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import hot_keys, spread_join
@@ -84,8 +84,11 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher = Sketcher()
 ) -> DataFrame:
     """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id."""
-    kept = near_duplicate_groups(docs, threshold, sketcher).where("kept").select("row_key")
-    return unpacked(with_results(docs, kept, "left_semi").dropDuplicates(["row_key"]))
+    verdicts = near_duplicate_groups(docs, threshold, sketcher).groupBy("row_key", "kept").count()
+    surplus = materialize(verdicts.where("not kept or count > 1"))
+    suspects, others = screened(packed(docs), "row_key", surplus)
+    cleared = suspects.join(surplus.where("not kept"), "row_key", "left_anti")
+    return unpacked(others.union(cleared.dropDuplicates(["row_key"])))
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
@@ -96,14 +99,14 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
         .agg(F.max_by("node", F.col("copies") + _lot(0)).alias("cell"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    candidates = screened(entries.drop("copies"), "bucket", shared)
+    candidates, _ = screened(entries.drop("copies"), "bucket", shared)
     joined = spread_join(candidates, shared, ["bucket"])
     return materialize(joined.select("cell", "node", "size").distinct())
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = materialize(nodes.select("node", F.struct("doc_id", "text_hash").alias("row_key")))
-    candidates = screened(docs.select(row_key(), valid_text()), "row_key", wanted)
+    candidates, _ = screened(docs.select(row_key(), valid_text()), "row_key", wanted)
     found = candidates.dropDuplicates(["row_key"]).join(wanted, "row_key")
     return materialize(found.drop("row_key"))
 

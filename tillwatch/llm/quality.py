@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import per_value, struct_of
-from tillwatch.llm.documents import row_key, unpacked, valid_text, with_results
+from tillwatch.llm.documents import row_key, valid_text, without
 from tillwatch.llm.isolation import grow_forest
 from tillwatch.llm.words import is_first, pair_ids, split_words, utf8_bytes, window_ids
 from tillwatch.sources.tables import materialize
@@ -67,7 +67,7 @@ def judge_quality(
 
 def keep_good(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, unchanged, that `judge_quality` did not reject."""
-    return unpacked(with_results(docs, verdicts.where(~F.col("kept")), "left_anti"))
+    return without(docs, verdicts.where(~F.col("kept")))
 
 
 def calibrate(scored: DataFrame, labels: DataFrame) -> int:
