@@ -17,11 +17,13 @@ class Forest:
 
     A row goes right where its `feature` exceeds the `split`. Below a leaf all rows go left, down
     to the last level, where `path_length` holds the leaf's depth as a share of the usual depth.
+    `boxes` has the least and the greatest values that each tree was grown on.
     """
 
     feature: np.ndarray
     split: np.ndarray
     path_length: np.ndarray
+    boxes: list[tuple[np.ndarray, np.ndarray]]
 
     def leaves(self, points: pa.ListArray) -> Iterator[np.ndarray]:
         """For each tree, the place in its last level that every point reaches."""
@@ -34,11 +36,19 @@ class Forest:
             yield nodes - len(split)
 
     def anomaly_score(self, features: Column) -> Column:
-        """Near 1 for a row that is isolated at once; about 0.5 or less for an ordinary one."""
+        """Near 1 for a row that is isolated at once; about 0.5 or less for an ordinary one.
+
+        A tree cannot tell how far outside its box a row lies, so the path is shortened by the
+        chance that the very first split would have cut that row off.
+        """
 
         def score(points: pa.ListArray) -> pa.Array:
-            total = sum(map(np.take, self.path_length, self.leaves(points)))
-            return pa.array(2 ** (-total / len(self.path_length)))
+            values, total = points.flatten().to_numpy().reshape(len(points), -1), 0
+            for paths, leaf, (low, high) in zip(self.path_length, self.leaves(points), self.boxes):
+                outside = np.abs(values - values.clip(low, high)).sum(axis=1)
+                extent = np.where(outside > 0, outside + np.sum(high - low), 1)
+                total += paths[leaf] * (1 - outside / extent)
+            return pa.array(2 ** (-total / len(self.boxes)))
 
         return per_value(score, features, "double")
 
@@ -61,9 +71,11 @@ def grow_forest(
     pool, random = np.array(drawn["point"].to_pylist()), np.random.default_rng(seed)
     size = min(rows_per_tree, len(pool))
     shape = trees, 1 << max(size - 1, 1).bit_length()
-    forest = Forest(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape))
-    for tree in range(trees):
-        _grow(forest, tree, 1, pool[random.choice(len(pool), size, replace=False)], random)
+    samples = [pool[random.choice(len(pool), size, replace=False)] for _ in range(trees)]
+    boxes = [(own.min(axis=0), own.max(axis=0)) if size else (0, 0) for own in samples]
+    forest = Forest(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), boxes)
+    for tree, sample in enumerate(samples):
+        _grow(forest, tree, 1, sample, random)
 
     def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)

@@ -55,11 +55,13 @@ def judge_quality(
 
     A row is kept if it passes the base rules and scores below the threshold that `calibrate`
     finds from `labels` (`doc_id`, `quality` 1 for good and 0 for junk). The texts are read once
-    and never shuffled. Equal texts get equal verdicts, and other columns are ignored.
+    and never shuffled. Equal texts get equal verdicts and count once in the forest, so junk does
+    not become ordinary by being copied. Other columns are ignored.
     """
     statistics = materialize(rule_statistics(docs))
     passed = ~F.col("base_failed")
-    forest = grow_forest(statistics.where(passed), _features(), trees, rows_per_tree, seed)
+    different = statistics.where(passed).select("row_key.text_hash", *_COUNTS).distinct()
+    forest = grow_forest(different, _features(), trees, rows_per_tree, seed)
     scored = materialize(statistics.withColumn("anomaly_score", forest.anomaly_score(_features())))
     threshold = calibrate(scored.where(passed), labels)
     return scored.withColumn("kept", passed & (_score_step() < threshold))
