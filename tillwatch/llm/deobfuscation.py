@@ -7,7 +7,7 @@ lattice that is likeliest under a character language model of the corpus.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import Memo, chunked, offsets_of, per_value
 from tillwatch.llm.documents import valid_text
-from tillwatch.llm.words import letters_only, split_words
+from tillwatch.llm.words import Words, letters_only, split_words
 
 # Digits, signs and Cyrillic or Greek look-alikes, with the letters that they may stand for.
 LOOK_ALIKES = {
@@ -56,7 +56,9 @@ _DOUBLED = math.log(0.001)
 _STRETCHED = math.log(0.3)
 _SPACED_OUT = math.log(0.9)
 _NOT_SPACED_OUT = math.log(0.1)
-_SPLIT = math.log(0.01)
+_SPLIT = math.log(0.002)
+# The model has one symbol for all digits and one for all signs. This is any one's share of it.
+_LITERAL = math.log(0.02)
 
 # The model's symbols are the word boundary, a to z, any digit, and four classes of other letters.
 _BITS, _ORDER = 5, 4
@@ -79,14 +81,15 @@ class Restorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text, in lower case and with single spaces.
 
-        The model starts afresh at a word boundary, so the lattice falls into independent spans:
-        words, and runs of lone characters. Each different span is searched once.
+        The model starts afresh at a word boundary, so the lattice falls into independent spans at
+        every space that is not worth dropping. Each different span is searched once.
         """
         words = split_words(pc.utf8_lower(texts))
         is_lone = pc.match_substring_regex(words.vocabulary, _LONE_CHARACTER)
         is_lone = is_lone.to_numpy(zero_copy_only=False)[words.ids]
         is_start = np.ones(len(words.ids) + 1, bool)
-        is_start[1:-1] = ~(is_lone[1:] & is_lone[:-1]) | (np.diff(words.owner) > 0)
+        may_join = (is_lone[1:] & is_lone[:-1]) | (self._gain_of_joining(words) + _SPLIT > 0)
+        is_start[1:-1] = ~may_join | (np.diff(words.owner) > 0)
         starts = np.flatnonzero(is_start)
 
         spans = _joined(words.vocabulary.take(words.ids), starts).dictionary_encode()
@@ -106,7 +109,7 @@ class Restorer:
             for reading, cost in choices:
                 symbol = symbols[reading]
                 for context, (score, trail) in paths.items():
-                    if reading and (symbol or context):
+                    if reading:
                         gram = context << _BITS | symbol
                         score += table[gram]
                         context = gram % _CONTEXTS if symbol else _BOUNDARY
@@ -120,6 +123,28 @@ class Restorer:
             readings.append(reading)
         return "".join(reversed(readings))
 
+    def _gain_of_joining(self, words: Words) -> np.ndarray:
+        """For each space, how much likelier the characters around it would be without it."""
+        reach, plain = _ORDER - 1, letters_only(words.vocabulary, digits=True)
+        padding = " " * reach
+        symbols = to_symbols(padding.join(["", *plain.to_numpy(zero_copy_only=False), ""]))
+        starts, steps = offsets_of(pc.utf8_length(plain).to_numpy() + reach), np.c_[:reach]
+        heads, tails = symbols[starts[:-1] + reach + steps], symbols[starts[1:] - reach + steps]
+
+        left, right = words.ids[:-1], words.ids[1:]
+        _, endings = self._read(_BOUNDARY, tails)
+        apart = self._read(endings, [_BOUNDARY])[0][left] + self._read(_BOUNDARY, heads)[0][right]
+        return self._read(endings[left], [head[right] for head in heads])[0] - apart
+
+    def _read(self, contexts: np.ndarray | int, steps: Iterable) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of some symbols after each context, and the contexts after them."""
+        total = 0
+        for symbols in steps:
+            grams = contexts << _BITS | symbols
+            total = total + self.log_probability[grams]
+            contexts = (grams & _CONTEXTS - 1) * (symbols != _BOUNDARY)
+        return total, contexts
+
     def _restore_each(self, spans: pa.Array) -> pa.Array:
         """A final full stop or comma has a single reading, so it is left out of the search."""
         last = pc.utf8_slice_codeunits(spans, -1)
@@ -157,6 +182,8 @@ def learn_restorer(docs: DataFrame) -> Restorer:
         seen = counts.sum(axis=tuple(range(forgotten)))
         kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
         probability = (seen + kinds * probability) / (seen.sum(axis=-1, keepdims=True) + kinds)
+    # Several boundaries in a row are one.
+    probability[(_BOUNDARY,) * _ORDER] = 1
     return Restorer(np.log(probability).astype(np.float32).ravel())
 
 
@@ -170,7 +197,7 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     padded = f"  {span}  "
     for at, character in enumerate(span):
         earlier, before, _, after, later = padded[at : at + 5]
-        choices = [(character, 0.0)]
+        choices = [(character, _LITERAL if character in LOOK_ALIKES else 0.0)]
         if character in SPACERS and before not in SPACERS and after not in SPACERS:
             if not (earlier.isalnum() or later.isalnum()):
                 choices = [(character, _NOT_SPACED_OUT), ("", _SPACED_OUT)]
