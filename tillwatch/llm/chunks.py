@@ -1,16 +1,19 @@
 """Running Arrow and NumPy code inside tasks, on a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Small enough that a chunk's working arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunked[Rows: (pa.Array, pa.RecordBatch)](batches: Iterator[Rows]) -> Iterator[Rows]:
@@ -30,6 +33,7 @@ def per_value(kernel: Callable[[pa.Array], pa.Array], values: Column, result_typ
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(kernel, chunked(batches))
 
+    _limit_batches(SparkSession.active())
     # Without the mark, Spark would run the kernel again for every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
@@ -38,7 +42,17 @@ def per_chunk(
     kernel: Callable[[pa.RecordBatch], pa.RecordBatch], rows: DataFrame, schema: str
 ) -> DataFrame:
     """The rows, any number of them, that `kernel` makes of each chunk of `rows`."""
-    return rows.mapInArrow(lambda batches: map(kernel, chunked(batches)), schema)
+    return per_task(partial(map, kernel), rows, schema)
+
+
+def per_task(
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    rows: DataFrame,
+    schema: StructType | str,
+) -> DataFrame:
+    """The rows that `kernel` makes of all the chunks of one task."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: kernel(chunked(batches)), schema)
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -75,6 +89,12 @@ class Memo(dict):
         return pa.array([self[key] for key in keys.to_numpy(zero_copy_only=False)], result_type)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A batch is held several times outside the JVM's heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
 def _sizes(column: pa.Array) -> np.ndarray | int:
     if pa.types.is_list(column.type):
         return 4 * pc.list_value_length(column).fill_null(0).to_numpy()

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chunks import Memo, chunked, offsets_of, per_value
+from tillwatch.llm.chunks import Memo, offsets_of, per_task, per_value
 from tillwatch.llm.documents import valid_text
 from tillwatch.llm.words import Words, letters_only, split_words
 
@@ -169,8 +169,7 @@ def learn_restorer(docs: DataFrame) -> Restorer:
     characters are equally likely.
     """
     summed = (
-        docs.select(valid_text())
-        .mapInArrow(_count_grams, "gram long, count long")
+        per_task(_count_grams, docs.select(valid_text()), "gram long, count long")
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
         .toArrow()
@@ -222,9 +221,9 @@ def to_symbols(words: str) -> np.ndarray:
     )
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_CONTEXTS << _BITS, np.int64)
-    for chunk in chunked(batches):
+    for chunk in chunks:
         words = split_words(letters_only(chunk["text"], digits=True))
         symbols = to_symbols(" ".join([*words.vocabulary.to_numpy(zero_copy_only=False), ""]))
         grams, earlier, in_word = symbols, symbols, True

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chunks import chunked, per_value
+from tillwatch.llm.chunks import per_task, per_value
 
 
 @dataclass(frozen=True)
@@ -77,14 +77,14 @@ def grow_forest(
     for tree, sample in enumerate(samples):
         _grow(forest, tree, 1, sample, random)
 
-    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_leaves(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
-        for chunk in chunked(batches):
+        for chunk in chunks:
             for tree_counts, leaves in zip(counts, forest.leaves(chunk["point"])):
                 tree_counts += np.bincount(leaves, minlength=len(tree_counts))
         yield pa.record_batch({"leaf": np.flatnonzero(counts), "rows": counts[counts > 0]})
 
-    counted = points.select("point").mapInArrow(count_leaves, "leaf long, rows long")
+    counted = per_task(count_leaves, points.select("point"), "leaf long, rows long")
     counted = counted.groupBy("leaf").agg(F.sum("rows").alias("rows")).toArrow()
     crowd = np.zeros(shape)
     crowd.flat[counted["leaf"].to_numpy()] = counted["rows"].to_numpy()

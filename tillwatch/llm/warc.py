@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.llm.chunks import chunked
+from tillwatch.llm.chunks import per_task
 from tillwatch.llm.documents import digest, valid_text
 from tillwatch.operators.skew import hot_keys, spread_join
 from tillwatch.sources import storage
@@ -42,6 +42,7 @@ INDEX = pa.schema(
 RECORD = pa.schema([*_IDENTITY, ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_POSITION = ("file", "offset")
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
@@ -88,7 +89,7 @@ def write_archive(
     storage.make_folder(spark, f"{path}/records")
     folder = storage.qualified(spark, f"{path}/records")
     write = partial(_write_files, folder, date, file_bytes, compression)
-    records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{path}/index")
+    per_task(write, records, from_arrow_schema(INDEX)).write.parquet(f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -107,15 +108,13 @@ def read_records(
     """
     spark = selected.sparkSession
     folder = storage.qualified(spark, f"{path}/records")
-    places = materialize(selected.select("file", "offset", "length"))
+    places = materialize(selected.select(*_POSITION, "length"))
     # Spark would size the tasks by the tiny index rows, not by the bytes that they point to.
     total = places.agg(F.sum("length")).first()[0] or 0
     readers = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_READER)
-    return (
-        places.repartitionByRange(readers, "file", "offset")
-        .sortWithinPartitions("file", "offset")
-        .mapInArrow(partial(_read_ranges, folder, max_gap, max_read), from_arrow_schema(RECORD))
-    )
+    in_order = places.repartitionByRange(readers, *_POSITION).sortWithinPartitions(*_POSITION)
+    read = partial(_read_ranges, folder, max_gap, max_read)
+    return per_task(read, in_order, from_arrow_schema(RECORD))
 
 
 def responses_for(selected: DataFrame, index: DataFrame) -> DataFrame:
@@ -151,10 +150,10 @@ def _originals(contents: DataFrame) -> DataFrame:
 
 
 def _write_files(
-    folder: str, date: str, file_bytes: int, compression: int, batches: Iterator[pa.RecordBatch]
+    folder: str, date: str, file_bytes: int, compression: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files, root = _open(folder)
-    pages = _rows(batches)
+    pages = _rows(chunks)
     for first in pages:
         draft, content, entries = posixpath.join(root, f".{uuid.uuid4().hex}"), hashlib.sha256(), []
         with files.open_output_stream(draft, compression=None) as stream:
@@ -172,10 +171,10 @@ def _write_files(
 
 
 def _read_ranges(
-    folder: str, max_gap: int, max_read: int, batches: Iterator[pa.RecordBatch]
+    folder: str, max_gap: int, max_read: int, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files, root = _open(folder)
-    for group in coalesced(_rows(batches), max_gap, max_read):
+    for group in coalesced(_rows(chunks), max_gap, max_read):
         start, end = group[0]["offset"], group[-1]["offset"] + group[-1]["length"]
         with files.open_input_file(posixpath.join(root, group[0]["file"])) as file:
             data = memoryview(file.read_at(end - start, start))
@@ -263,8 +262,8 @@ def _sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return chain.from_iterable(chunk.to_pylist() for chunk in chunked(batches))
+def _rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(chunk.to_pylist() for chunk in chunks)
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
