@@ -26,7 +26,9 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import hot_keys, spread_join
 from tillwatch.sources.tables import materialize
 
-BLOCK_TEXTS = 1024
+# Blocks start small, which shares the work evenly, and double in each of the next few passes,
+# which spares the cells that stay open most of their meetings.
+BLOCK_TEXTS, _BLOCK_DOUBLINGS = 128, 3
 
 # A longer text takes up the room of several in a block.
 _SHINGLES_PER_TEXT = 1024
@@ -146,10 +148,11 @@ def _dealt(members: DataFrame, threshold: Fraction, block_texts: int, number: in
     unless this one compares it with all members of other components.
     """
     load, centre = F.col("load"), F.col("centre")
-    room = F.greatest("size", F.lit(_SHINGLES_PER_TEXT))
+    capacity = block_texts * _SHINGLES_PER_TEXT << min(number, _BLOCK_DOUBLINGS)
+    room = F.least(F.greatest("size", F.lit(_SHINGLES_PER_TEXT)), F.lit(capacity // 2))
     own_shingles = F.col("size") - F.col("reach")
     parts = members.groupBy("cell", "component").agg(
-        (F.sum(room) / (block_texts * _SHINGLES_PER_TEXT)).alias("load"),
+        (F.sum(room) / capacity).alias("load"),
         F.min(F.struct(own_shingles, F.col("node") != F.col("cell"), "node")).alias("centre"),
         F.min("size").alias("smallest"),
     )
