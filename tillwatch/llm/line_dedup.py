@@ -114,12 +114,15 @@ class LineIndex:
         self._manifests.commit(state)
         self._state = state
 
+    def boilerplate(self) -> DataFrame:
+        """The `line_hash` and `owner` of every line that enough documents hold by now."""
+        known = self._combined(list(self._state["runs"]))
+        return known.where(F.col("documents") >= self._rule.min_documents).drop("documents")
+
     def clean(self, docs: DataFrame, occurrences: DataFrame, counts: bool = True) -> DataFrame:
         """Take the boilerplate out of `text`; `counts` adds `n_lines` (before) and `n_dropped`."""
-        known = self._combined(list(self._state["runs"]))
-        boilerplate = known.where(F.col("documents") >= self._rule.min_documents)
         dropped = (
-            spread_join(occurrences, boilerplate, ["line_hash"])
+            spread_join(occurrences, self.boilerplate(), ["line_hash"])
             .where(~F.col("row_key.doc_id").eqNullSafe(F.col("owner")))
             .groupBy("row_key")
             .agg(F.collect_set("line_number").alias("dropped"))
@@ -138,7 +141,10 @@ class LineIndex:
     def _combined(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_SCHEMA)
-        return _merged(reduce(DataFrame.union, map(self._read, runs)))
+        # Spark 4.1 takes a columnar union of bare scans to be aligned by bucket, though it is not.
+        # Renaming the key makes this a union of rows, whose buckets it does line up.
+        entries = [self._read(run).withColumnRenamed("line_hash", "key") for run in runs]
+        return _merged(reduce(DataFrame.union, entries), "key")
 
     def _write(self, rows: DataFrame) -> str:
         run, buckets = f"run_{uuid.uuid4().hex}", self._state["buckets"]
@@ -188,6 +194,6 @@ def remove_shared_lines(
     return index.clean(docs, occurrences, counts)
 
 
-def _merged(entries: DataFrame) -> DataFrame:
+def _merged(entries: DataFrame, key: str = "line_hash") -> DataFrame:
     totals = F.sum("documents").alias("documents"), F.max("owner").alias("owner")
-    return entries.groupBy("line_hash").agg(*totals)
+    return entries.groupBy(F.col(key).alias("line_hash")).agg(*totals)
