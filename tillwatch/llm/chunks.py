@@ -84,6 +84,11 @@ class Memo(dict):
         value = self[key] = self._function(key)
         return value
 
+    def clear(self) -> None:
+        """Forget all results."""
+        super().clear()
+        self._size = 0
+
     def of_each(self, keys: pa.Array, result_type: pa.DataType) -> pa.Array:
         """The result for every one of `keys`."""
         return pa.array([self[key] for key in keys.to_numpy(zero_copy_only=False)], result_type)

@@ -32,8 +32,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's sign for a space, its text for an unknown piece, and how far an unknown
 # character scores below the worst piece.
 _SPACE, _UNKNOWN_TEXT, _UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
-# Room for about a thousand predecessors of each piece.
-_STEP_MEMORY = 36_000
+# How many scores of one piece after another are remembered: some 50 MB.
+_MAX_STEPS = 1_000_000
 
 
 def load_model(path: str | None = None) -> SentencePieceProcessor:
@@ -81,14 +81,15 @@ def decoded(token_ids: Column | str, model: SentencePieceProcessor) -> Column:
 class StreamingViterbi:
     """The best segmentation of a stream of characters, given out as soon as it is certain."""
 
-    def __init__(self, scores: dict[str, float], by_merges: bool):
+    def __init__(self, scores: dict[str, float], by_merges: bool, max_steps: int = _MAX_STEPS):
         self._scores, self._by_merges = scores, by_merges
+        self._max_steps, self._known_steps = max_steps, 0
         self._longest = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece))}
         self._moves = Memo(self._move)
         self._candidates = Memo(
-            lambda piece: (piece, -len(piece), Memo(partial(self._step, piece), _STEP_MEMORY))
+            lambda piece: (piece, -len(piece), Memo(partial(self._step, piece)))
         )
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
@@ -121,6 +122,11 @@ class StreamingViterbi:
         return next(end for end in ends if end in self._prefixes), complete
 
     def _step(self, piece: str, before: str) -> float:
+        if self._known_steps == self._max_steps:
+            for *_, step_after in self._candidates.values():
+                step_after.clear()
+            self._known_steps = 0
+        self._known_steps += 1
         if not self._by_merges:
             return self._scores.get(piece, self._unknown_score)
         expected = [before, piece] if before else [piece]
