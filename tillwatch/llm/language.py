@@ -94,7 +94,12 @@ def identify(docs: DataFrame, profiles: Profiles, top: int = 300) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.2) -> DataFrame:
-    """The documents, unchanged, that have letters and score at least `min_score` in a language."""
+    """The documents, unchanged, that have letters and score at least `min_score` in a language.
+
+    If no language was learned, there is none to fall short of, and all texts with letters stay.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify(docs.select("text", F.struct("*").alias("document")), profiles)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
     return unpacked(judged.where(is_known))
