@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before it kept. Its result is stored in the shared folder and
 read back, so losing an executor never repeats more than a part of one stage.
+
+Every stage reads whole texts of any length and turns an empty table into an empty table. Further
+columns pass through unchanged, whatever their names, except those that a stage says it writes.
 """
 
 from functools import partial
@@ -15,29 +18,49 @@ from tillwatch.sources.tables import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages in which the corpus is labelled."""
+    """Drop the documents that resemble none of the languages in which the corpus is labelled.
+
+    Null, empty and letterless texts go. A row with a null `lang` teaches nothing but is judged
+    like any other; if no row has one, all texts with letters stay. Ids and ties between languages
+    do not matter, and repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that many documents share out of all but one of them."""
+    """Take the lines that many documents share out of all but that with the largest id.
+
+    Every row stays, also one left empty, with `text` and `n_chars` rewritten. Null and empty texts
+    are unchanged. Rows with the same id count as one document, and a null id is the smallest.
+    """
     cleaned = line_dedup.remove_shared_lines(docs, counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies."""
+    """Keep one document of each group of exact or near copies: that with the smallest id.
+
+    A null id ranks last, and of repeated rows one stays. Null, empty and blank texts are copies of
+    nothing, so each of them stays under its own id.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts match nothing, on either side. Each row is judged by its own text, also
+    under a null or shared id, so repeated rows stay or go together.
+    """
     overlaps = contamination.find_overlaps(docs, read_corpus(spark, sf_dir, "benchmark"))
     return contamination.drop_contaminated(docs, overlaps)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text, and their number."""
+    """Write the SentencePiece `token_ids` of each text, and their number, `n_tokens`.
+
+    Every row stays, repeated ones too. A null text gets nulls, and an empty one no ids.
+    """
     encoded = pieces.encode(docs, pieces.load_model())
     return encoded.withColumn("n_tokens", F.array_size("token_ids"))
 
