@@ -17,7 +17,7 @@ from tillwatch.sources.tables import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 LANES = ("_left_lane", "_right_lane")
 
-_SMALLEST_SHARE = 1 / 4000
+_VALUES_PER_SKETCH = 8000
 _LANE = "_lane"
 _SLOT_BYTES = 16
 
@@ -25,17 +25,28 @@ _SLOT_BYTES = 16
 def frequent_values(rows: DataFrame, value: Column, share: float | None = None) -> list:
     """Every value found in at least `share` of the rows, and none found in under half that share.
 
-    One pass with a frequent-items sketch, which returns at most 2 / `share` values and never more
-    than 8,000. The default share is half of what one shuffle partition should get.
+    One pass with frequent-items sketches, which report about 2 / `share` values in all. They are of
+    bounded size: the smaller the share, the more of them divide the values among themselves.
+
+    By default a value needs half the rows that one shuffle partition should get, and at least one
+    row for each partition. Spreading fewer would copy more rows than it spreads.
     """
     spark = rows.sparkSession
-    share = max(share or 0.5 / shuffle_width(spark), _SMALLEST_SHARE)
-    reported = math.ceil(2 / share)
+    width = shuffle_width(spark)
+    share, least_rows = (share, 1) if share else (0.5 / width, width)
+    sketches = math.ceil(2 / share / _VALUES_PER_SKETCH)
+    reported = math.ceil(2 / share / sketches)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(4 * reported))
     values = rows.select(value.alias("value")).dropna()
-    sketches_to_merge = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
-    counts, total = values.coalesce(sketches_to_merge).agg(top, F.count("*")).first()
-    return sorted(item for item, count in counts if count >= share * total)
+    by_sketch = [F.pmod(F.hash("value"), F.lit(sketches))] if sketches > 1 else []
+    found = (
+        values.coalesce(max(width, spark.sparkContext.defaultParallelism))
+        .groupBy(*by_sketch)
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .collect()
+    )
+    needed = max(share * sum(sketch.rows for sketch in found), least_rows)
+    return sorted(item for sketch in found for item, count in sketch.top if count >= needed)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -> Column:
