@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.documents import digest, packed, row_key, unpacked
+from tillwatch.llm.documents import digest, packed, row_key, screened, unpacked
 from tillwatch.operators.skew import spread_join
 from tillwatch.session import shuffle_width
 from tillwatch.sources import storage
@@ -120,9 +120,14 @@ class LineIndex:
         return known.where(F.col("documents") >= self._rule.min_documents).drop("documents")
 
     def clean(self, docs: DataFrame, occurrences: DataFrame, counts: bool = True) -> DataFrame:
-        """Take the boilerplate out of `text`; `counts` adds `n_lines` (before) and `n_dropped`."""
-        dropped = (
-            spread_join(occurrences, self.boilerplate(), ["line_hash"])
+        """Take the boilerplate out of `text`; `counts` adds `n_lines` (before) and `n_dropped`.
+
+        Other lines, and the texts that lose none, are screened out before the joins.
+        """
+        boilerplate = materialize(self.boilerplate())
+        candidates, _ = screened(occurrences, "line_hash", boilerplate)
+        dropped = materialize(
+            spread_join(candidates, boilerplate, ["line_hash"])
             .where(~F.col("row_key.doc_id").eqNullSafe(F.col("owner")))
             .groupBy("row_key")
             .agg(F.collect_set("line_number").alias("dropped"))
@@ -135,7 +140,9 @@ class LineIndex:
             results["n_lines"] = F.size(lines).cast("long")
             results["n_dropped"] = F.nvl(F.array_size("dropped"), F.lit(0)).cast("long")
         split = F.split(F.nvl(text, F.lit("")), "\n")
-        judged = packed(docs).join(dropped, "row_key", "left")
+        suspects, others = screened(packed(docs), "row_key", dropped)
+        touched = suspects.join(dropped, "row_key", "left")
+        judged = touched.unionByName(others, allowMissingColumns=True)
         return unpacked(judged.withColumn("lines", split), **results)
 
     def _combined(self, runs: list[str]) -> DataFrame:
