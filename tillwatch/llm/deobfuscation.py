@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import Memo, offsets_of, per_task, per_value
 from tillwatch.llm.documents import valid_text
-from tillwatch.llm.words import Words, letters_only, split_words
+from tillwatch.llm.words import Words, letters_only, split_words, utf8_bytes
 
 # Digits, signs and Cyrillic or Greek look-alikes, with the letters that they may stand for.
 LOOK_ALIKES = {
@@ -63,12 +63,16 @@ _LITERAL = math.log(0.02)
 # The model's symbols are the word boundary, a to z, any digit, and four classes of other letters.
 _BITS, _ORDER = 5, 4
 _BOUNDARY, _DIGIT, _OTHER_LETTERS = 0, 27, 28
-_CONTEXTS = 1 << _BITS * (_ORDER - 1)
+_REACH = _ORDER - 1
+_CONTEXTS = 1 << _BITS * _REACH
+# Sums in single precision cannot tell paths apart that are closer than this.
+_ROUNDING = 1e-3
 
 _LETTER = re.compile(r"[^\W\d_]")
 _HAS_CHOICE = re.compile(
     rf"[{re.escape(''.join(LOOK_ALIKES))}]|(\w)\1|\w[{re.escape(SPACERS)}]\w"
 )
+_NOT_A_PLAIN_LETTER = rf"[\PL{re.escape(''.join(LOOK_ALIKES))}]"
 _LONE_CHARACTER = r"^[(\"']?\PM[.,;:!?)\"']*$"
 
 
@@ -125,17 +129,35 @@ class Restorer:
 
     def _gain_of_joining(self, words: Words) -> np.ndarray:
         """For each space, how much likelier the characters around it would be without it."""
-        reach, plain = _ORDER - 1, letters_only(words.vocabulary, digits=True)
-        padding = " " * reach
-        symbols = to_symbols(padding.join(["", *plain.to_numpy(zero_copy_only=False), ""]))
-        starts, steps = offsets_of(pc.utf8_length(plain).to_numpy() + reach), np.c_[:reach]
-        heads, tails = symbols[starts[:-1] + reach + steps], symbols[starts[1:] - reach + steps]
+        text, gaps = _side_by_side(letters_only(words.vocabulary, digits=True))
+        symbols, steps = to_symbols(text), np.c_[:_REACH]
+        heads, tails = symbols[gaps[:-1] + _REACH + steps], symbols[gaps[1:] - _REACH + steps]
 
         left, right = words.ids[:-1], words.ids[1:]
         _, endings = self._read(_BOUNDARY, tails)
         apart = self._read(endings, [_BOUNDARY])[0][left] + self._read(_BOUNDARY, heads)[0][right]
         return self._read(endings[left], [head[right] for head in heads])[0] - apart
 
+    def _needs_search(self, spans: pa.Array) -> np.ndarray:
+        """False for the spans whose best path is certain to be the one as written.
+
+        The lattice of a plain word forks only at doubled letters. With no fork it has one path,
+        and with one fork two, which are compared here for all such words at once.
+        """
+        is_disguised = pc.match_substring_regex(spans, _NOT_A_PLAIN_LETTER)
+        text, gaps = _side_by_side(pc.if_else(is_disguised, "", spans))
+        codes, symbols = _code_points(text), to_symbols(text)
+        forks = np.flatnonzero((codes == np.roll(codes, 1)) & (symbols != _BOUNDARY))
+        around = symbols[forks + np.c_[-_REACH:_ORDER]]
+        _, before = self._read(_BOUNDARY, around[:_REACH])
+        gain = self._read(before, around[_ORDER:])[0] - self._read(before, around[_REACH:])[0]
+        cost = np.where(codes[forks + 2] == codes[forks], _STRETCHED, _DOUBLED)
+
+        owner = np.searchsorted(gaps, forks) - 1
+        is_open = np.bincount(owner, minlength=len(spans)) > 1
+        is_open[owner[gain + cost > -_ROUNDING]] = True
+        return is_open | is_disguised.to_numpy(zero_copy_only=False)
+
     def _read(self, contexts: np.ndarray | int, steps: Iterable) -> tuple[np.ndarray, np.ndarray]:
         """The log probability of some symbols after each context, and the contexts after them."""
         total = 0
@@ -150,8 +172,10 @@ class Restorer:
         last = pc.utf8_slice_codeunits(spans, -1)
         has_stop = pc.is_in(last, pa.array([".", ","]))
         rest = pc.if_else(has_stop, pc.utf8_slice_codeunits(spans, 0, -1), spans)
-        searched = self._restored.of_each(rest, pa.string())
-        return pc.binary_join_element_wise(searched, pc.if_else(has_stop, last, ""), "")
+        is_open = pa.array(self._needs_search(rest))
+        searched = self._restored.of_each(rest.filter(is_open), pa.string())
+        restored = pc.replace_with_mask(rest, is_open, searched)
+        return pc.binary_join_element_wise(restored, pc.if_else(has_stop, last, ""), "")
 
     @cached_property
     def _restored(self) -> Memo:
@@ -213,14 +237,25 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
 
 def to_symbols(words: str) -> np.ndarray:
     """The model's symbol for each character of lower-case words with spaces between them."""
-    codes = np.frombuffer(words.encode("utf-32-le"), np.int32)
+    codes = _code_points(words)
     return np.select(
         [codes == ord(" "), codes <= ord("9"), codes <= ord("z")],
         [_BOUNDARY, _DIGIT, codes - (ord("a") - 1)],
-        _OTHER_LETTERS + codes % 4,
+        _OTHER_LETTERS + (codes & 3),
     )
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
+def _side_by_side(words: pa.Array) -> tuple[str, np.ndarray]:
+    """The words between gaps as wide as the model's context, and where each gap begins."""
+    gap = " " * _REACH
+    data, _ = utf8_bytes(pc.binary_join_element_wise(words.cast(pa.string()), gap, ""))
+    return gap + data.tobytes().decode(), offsets_of(pc.utf8_length(words).to_numpy() + _REACH)
+
+
 def _count_grams(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_CONTEXTS << _BITS, np.int64)
     for chunk in chunks:

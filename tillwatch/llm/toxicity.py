@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.chunks import Memo, per_chunk, per_value
+from tillwatch.llm.chunks import per_chunk, per_value
 from tillwatch.llm.deobfuscation import Restorer
 from tillwatch.llm.documents import valid_text
 from tillwatch.llm.minmax import Sketcher
@@ -47,7 +47,8 @@ class Lexicon:
         That keeps a text from vouching for itself, so the fit sees what new texts will look like.
         """
         words = split_words(letters_only(restored, digits=True))
-        best = self._best_terms.of_each(words.vocabulary, pa.int32()).to_numpy()[words.ids]
+        ranks = [pc.index_in(terms, self._ranked) for terms in _terms(words.vocabulary)]
+        best = pc.max_element_wise(*ranks).fill_null(-1).to_numpy()[words.ids]
         texts, counts = words.owner[best >= 0], self._table[best[best >= 0]]
         if labels is not None:
             counts = counts - np.c_[labels, 1 - labels][texts]
@@ -62,13 +63,14 @@ class Lexicon:
         return np.maximum(np.log(toxic / harmless), 0)
 
     @cached_property
-    def _table(self) -> np.ndarray:
-        return np.array(list(self.counts.values())).reshape(-1, 2)
+    def _ranked(self) -> pa.Array:
+        """The terms from the weakest to the strongest."""
+        odds = self._log_odds(np.array(list(self.counts.values())).reshape(-1, 2))
+        return pa.array(list(self.counts), pa.string()).take(np.argsort(odds, kind="stable"))
 
     @cached_property
-    def _best_terms(self) -> Memo:
-        ranked = dict(zip(self.counts, zip(self._log_odds(self._table), range(len(self.counts)))))
-        return Memo(lambda word: max(ranked.get(term, (0, -1)) for term in _terms(word))[1])
+    def _table(self) -> np.ndarray:
+        return np.array([self.counts[term] for term in self._ranked.to_pylist()]).reshape(-1, 2)
 
 
 @dataclass
@@ -139,10 +141,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(letters_only(chunk["text"], digits=True))
-        spelled = terms_of.of_each(words.vocabulary, pa.list_(pa.string()))
-        names = spelled.values.dictionary_encode()
-        found = pa.ListArray.from_arrays(spelled.offsets, names.indices).take(words.ids)
-        holders, terms = words.owner[pc.list_parent_indices(found)], found.flatten().to_numpy()
+        forms = _terms(words.vocabulary)
+        names = pa.concat_arrays(forms).dictionary_encode()
+        found = names.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, words.ids]
+        holders, terms = np.broadcast_to(words.owner, found.shape)[found >= 0], found[found >= 0]
         is_new = is_first(pair_ids(holders, terms))
         toxic = np.bincount(terms[is_new], chunk["toxic"].to_numpy()[holders[is_new]])
         counts = {"texts": np.bincount(terms[is_new]), "toxic": toxic.astype(np.int64)}
@@ -152,7 +154,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         ratio = observed / (expected_share * texts)
         return F.when(observed > 0, observed * F.ln(ratio)).otherwise(0)
 
-    terms_of, texts, toxic = Memo(_terms, capacity=2_000_000), F.col("texts"), F.col("toxic")
+    texts, toxic = F.col("texts"), F.col("toxic")
     share = examples.agg((F.count_if(toxic == 1) + 1) / (F.count("*") + 2)).first()[0]
     evidence = surprise(toxic, share) + surprise(texts - toxic, 1 - share)
     best = (
@@ -173,8 +175,14 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array([pc.min(hashes.values).as_py() for hashes in sets], pa.int64())
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length < len(word))]
+def _terms(words: pa.Array) -> list[pa.Array]:
+    """The words, and their stems of each length: null where a word is no longer than that."""
+    words, lengths = words.cast(pa.string()), pc.utf8_length(words)
+    longest = pc.max(lengths).as_py() or 0
+    return [words] + [
+        pc.utf8_replace_slice(pc.if_else(pc.greater(lengths, end), words, None), end, longest, "-")
+        for end in STEM_LENGTHS
+    ]
 
 
 def _logistic_fit(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
