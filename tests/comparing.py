@@ -2,12 +2,12 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import catalog
 from tillwatch.sources.tables import TABLE_SCHEMAS
@@ -54,6 +54,16 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file of a local session, which may drop old ones at any moment."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).rglob("shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 def forget_last_commits(folder: Path) -> int:
     """Leave each checkpoint in `folder` as a crash after its last write would; count them."""
     logs = list(folder.rglob("commits"))

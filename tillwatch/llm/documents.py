@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import screened
 from tillwatch.sources.tables import materialize, table_path
 
 TABLE_SCHEMAS = {
@@ -15,8 +16,6 @@ TABLE_SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
-_SCREEN_WORDS = 1 << 21
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the text tables, in its declared schema."""
@@ -61,20 +60,6 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in (columns | added).items()))
 
 
-def screened(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` may be in `wanted`, and the rest, which a join need not shuffle.
-
-    They are told apart by a broadcast Bloom filter of at most `_SCREEN_WORDS` 64-bit words. More
-    keys than it has room for only put more rows into the first part.
-    """
-    words = min(wanted.count() // 2 + 1, _SCREEN_WORDS)
-    word = F.pmod(F.xxhash64(key), F.lit(words))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52)))
-    screen = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
-
-
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, unchanged, whose `row_key` is not in `unwanted`."""
     keys = materialize(unwanted.select("row_key").distinct())

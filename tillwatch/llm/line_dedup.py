@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.documents import digest, packed, row_key, screened, unpacked
-from tillwatch.operators.skew import spread_join
+from tillwatch.llm.documents import digest, packed, row_key, unpacked
+from tillwatch.operators.skew import screened, spread_join
 from tillwatch.session import shuffle_width
 from tillwatch.sources import storage
 from tillwatch.sources.tables import materialize

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.chunks import per_value
-from tillwatch.llm.documents import digest, packed, row_key, screened, unpacked, valid_text
+from tillwatch.llm.documents import digest, packed, row_key, unpacked, valid_text
 from tillwatch.llm.minmax import Sketcher
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.skew import hot_keys, spread_join
+from tillwatch.operators.skew import hot_keys, screened, spread_join
 from tillwatch.sources.tables import materialize
 
 # Blocks start small, which shares the work evenly, and double in each of the next few passes,

@@ -48,14 +48,16 @@ def with_history(
     slices: Slicing,
     *,
     previous: Sequence[str] = (),
+    filled: Sequence[str] = (),
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add what came before each row of a key. `order` starts with a column that is never null.
 
     The columns in `previous` are copied from the preceding row into a struct of that name, which
-    is null on a key's first row. Each of `totals` is summed up to and including the row. `slices`
-    is a slicing by these keys and by this order or its beginning. Rows that it cannot tell apart
-    stay in one task, so copies should be merged first.
+    is null on a key's first row. In the columns of `filled`, a null gives way to the last value
+    before it. Each of `totals` is summed up to and including the row. `slices` is a slicing by
+    these keys and by this order or its beginning. Rows that it cannot tell apart stay in one task,
+    so copies should be merged first.
     """
     order = [*order, *(name for name in previous if name not in order)]
     by_row = Window.partitionBy(*keys, SLICE).orderBy(*order)
@@ -70,6 +72,10 @@ def with_history(
         own["previous"] = F.struct(*previous)
         carried["previous"] = F.lag(F.max_by("previous", F.struct(*order))).over(by_slice)
         history["previous"] = F.lag("previous").over(by_row)
+    for name in filled:
+        last_of_slice = F.max_by(name, F.when(F.isnotnull(name), F.struct(*order)))
+        carried[name] = F.last(last_of_slice, ignorenulls=True).over(earlier_slices)
+        history[name] = F.last(name, ignorenulls=True).over(rows_so_far)
 
     sliced = slices.assign(rows).withColumns(own)
     opened = _with_openings(sliced, [*keys, SLICE], carried)

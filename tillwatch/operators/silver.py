@@ -1,5 +1,7 @@
 """The silver table: every usable payment once, with its order as it stood at the time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -7,9 +9,11 @@ from pyspark.sql.types import DateType, StructType
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.ordered import first_per_key, with_history
 from tillwatch.operators.routing import split_valid
-from tillwatch.operators.skew import spread_join
+from tillwatch.operators.skew import screened
 from tillwatch.operators.slices import balanced_slices
 from tillwatch.schemas import INSTANT, MONEY, ORDER_FIELDS, PAYMENT, PAYMENT_FIELDS, TEXT, schema_of
+from tillwatch.session import cached
+from tillwatch.sources.storage import passing_scratch
 from tillwatch.sources.tables import materialize
 from tillwatch.sources.versions import DatedTable
 
@@ -21,6 +25,7 @@ _ORDER_FACTS = schema_of(
 )
 SILVER = StructType([*PAYMENT, *schema_of(origin=TEXT), *_ORDER_FACTS])
 _STORED = StructType([*SILVER, *schema_of(event_date=DateType())])
+_HASH = "_hash"
 
 
 def load(payments: DataFrame, orders: DataFrame, path: str) -> DataFrame:
@@ -29,54 +34,93 @@ def load(payments: DataFrame, orders: DataFrame, path: str) -> DataFrame:
     Loading in any increments equals loading at once, and repeating a load writes no payment. The
     order events are kept beside the table, for payments that come later. Only the dates on which a
     payment changes are rewritten, in one step.
+
+    Most ids come once, so their hashes are compared first, and only rows that may have a rival are
+    shuffled to settle it. Equal hashes of different ids add work but never affect the result.
     """
     spark = payments.sparkSession
-    table = DatedTable(spark, f"{path}/payments", "event_date")
-    order_log = DatedTable(spark, f"{path}/orders", "event_date")
-    new_orders = materialize(_one_per_instant(_dated(orders.select(*ORDER_FIELDS).dropna())))
-    order_log.upsert(new_orders, lambda stored, new: _one_per_instant(stored.unionByName(new)))
-    offered = materialize(split_valid(payments.select(*PAYMENT_FIELDS, "origin"))[0])
-
-    stored, event_ids = table.read(_STORED), offered.select("event_id").distinct()
-    reordered = spread_join(stored, new_orders.select("order_id").distinct(), ["order_id"], "semi")
-    affected = materialize(stored.join(event_ids, "event_id", "semi").unionByName(reordered))
-    candidates = offered.unionByName(affected.select(*offered.columns))
-    trust = F.array_position(F.lit(ORIGINS), F.col("origin"))
-    winners = first_per_key(
-        candidates.withColumn("trust", trust), ["event_id"], ["trust", "event_timestamp"]
-    )
-    enriched = with_order_at_the_time(materialize(winners), order_log.read(new_orders.schema))
-    changes = materialize(_dated(enriched)[_STORED.names].subtract(affected[_STORED.names]))
-
-    dates = table.dates_of(changes.unionByName(affected.join(changes, "event_id", "semi")))
-    others = table.read(_STORED, dates).join(changes, "event_id", "anti")
-    table.replace_dates(dates, changes.unionByName(others))
+    table = DatedTable(spark, f"{path}/payments", "event_date", shuffle_busy=False)
+    order_log = DatedTable(spark, f"{path}/orders", "event_date", shuffle_busy=False)
+    stored = table.read(_STORED)
+    with passing_scratch(spark):
+        with cached(_dated(orders.select(*ORDER_FIELDS).dropna())) as new_orders:
+            revised = _shared_hashes(stored, new_orders, ["order_id"])
+            order_log.upsert(new_orders, lambda held, new: _one_per_instant(held.unionByName(new)))
+        offered = materialize(split_valid(payments.select(*PAYMENT_FIELDS, "origin"))[0])
+
+        repeated = _repeated_hashes(offered.unionByName(stored[offered.columns]), ["event_id"])
+        rivals, unrivalled = _split(offered, ["event_id"], repeated)
+        challenged, unchallenged = _split(stored, ["event_id"], repeated)
+        reordered, _ = _split(unchallenged, ["order_id"], revised)
+        winners = materialize(_most_trusted(rivals, challenged.unionByName(reordered)))
+        chosen = winners.unionByName(unrivalled, allowMissingColumns=True)
+        _store_changes(table, with_order_at_the_time(chosen, order_log.read(new_orders.schema)))
     return table.read(SILVER)
 
 
 def with_order_at_the_time(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the latest order event of each payment's order id that is not after the payment.
 
-    `orders` has one row per id and time. Counting them along each id's time line gives a payment
-    the number of its order event, so no payment is ever paired with several.
+    `orders` has one row per id and time. Each is carried forward along its id's time line, so every
+    row is shuffled once and no payment is ever paired with several.
     """
     facts = F.struct("customer_id", "event_timestamp", "amount", "currency").cast(_ORDER_FACTS)
     events = orders.select("order_id", "event_timestamp", facts.alias("order"))
-    both = payments.unionByName(events, allowMissingColumns=True)
+    both = payments.unionByName(events.dropna(subset="order_id"), allowMissingColumns=True)
     line = both.withColumn("is_payment", F.isnull("order"))
     order = ["event_timestamp", "is_payment", "event_id"]
     slices = balanced_slices(line, ["order_id"], order)
-    so_far = {"revision": (~F.col("is_payment")).cast("int")}
-    counted = with_history(line, ["order_id"], order, slices, totals=so_far)
+    carried = with_history(line, ["order_id"], order, slices, filled=["order"])
+    return carried.where("is_payment").select(*payments.columns, "order.*")
+
+
+def _most_trusted(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """One payment per event id, and as `before` the stored row of that id, if there is one."""
+    held = stored.withColumn("is_stored", F.lit(True))
+    trust = F.array_position(F.lit(ORIGINS), F.col("origin"))
+    candidates = offered.unionByName(held, allowMissingColumns=True).withColumn("trust", trust)
+    before = F.max(F.when(F.col("is_stored"), F.struct(*_STORED.names))).alias("before")
+    winners = first_per_key(candidates, ["event_id"], ["trust", "event_timestamp"], before)
+    return winners.select(*offered.columns, "before")
+
+
+def _store_changes(table: DatedTable, enriched: DataFrame) -> None:
+    """Rewrite the old and the new date of each payment that differs from its row `before`."""
+    differs = ~F.col("before").eqNullSafe(F.struct(*_STORED.names))
+    old_place = F.struct("before.event_id", "before.event_date").alias("old")
+    changes = materialize(_dated(enriched).where(differs).select(*_STORED.names, old_place))
+    replaced = changes.select("old.*").dropna(subset="event_id")
 
-    keys = ["order_id", "revision"]
-    revisions = counted.where(~F.col("is_payment")).select(*keys, "order.*")
-    numbered = counted.where("is_payment").select(*payments.columns, "revision")
-    return spread_join(numbered, revisions, keys, "left").drop("revision")
+    dates = table.dates_of(changes[replaced.columns].unionByName(replaced))
+    suspects, others = screened(table.read(_STORED, dates), "event_id", replaced)
+    kept = others.unionByName(suspects.join(replaced, "event_id", "anti"))
+    table.replace_dates(dates, changes[_STORED.names].unionByName(kept))
 
 
 def _one_per_instant(orders: DataFrame) -> DataFrame:
-    return first_per_key(orders, ["order_id", "event_timestamp"], [])
+    keys = ["order_id", "event_timestamp", "event_date"]
+    rivals, unrivalled = _split(orders, keys, _repeated_hashes(orders, keys))
+    return unrivalled.unionByName(first_per_key(rivals, keys, []))
+
+
+def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias(_HASH))
+
+
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counted = _hashes(rows, keys).groupBy(_HASH).count()
+    return materialize(counted.where(F.col("count") > 1).select(_HASH))
+
+
+def _shared_hashes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ours, theirs = (_hashes(rows, keys).distinct() for rows in (left, right))
+    return materialize(ours.join(theirs, _HASH, "semi"))
+
+
+def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may have one of `hashes`, and the rest. A key's rows stay together."""
+    suspects, others = screened(rows.withColumn(_HASH, F.xxhash64(*keys)), _HASH, hashes)
+    return suspects.drop(_HASH), others.drop(_HASH)
 
 
 def _dated(events: DataFrame) -> DataFrame:

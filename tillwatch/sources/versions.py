@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ from tillwatch.sources import storage, tables
 _VERSION = "version"
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A date with this many rows and this share of a write is worth a file from every task.
+_BUSY_ROWS, _BUSY_SHARE = 10_000, 1 / 32
 
 
 class Manifests:
@@ -70,10 +72,14 @@ class DatedTable:
 
     Of the versions that this object wrote, it keeps the current one and the one before, for
     readers that are still at work. Those of earlier runs stay until somebody removes them.
+
+    Without `shuffle_busy`, the rows of a busy date are written by the tasks that hold them. That
+    reads them several times, so it suits rows that come from stored tables.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str):
+    def __init__(self, spark: SparkSession, path: str, partition: str, shuffle_busy: bool = True):
         self._spark, self._path, self._partition = spark, path, partition
+        self._shuffle_busy = shuffle_busy
         self._manifests, self._own = Manifests(spark, path), storage.OwnFolders(spark)
         self._superseded: list[str] = []
 
@@ -95,8 +101,7 @@ class DatedTable:
 
     def dates_of(self, rows: DataFrame) -> set[str]:
         """The dates of the rows as text, which can carry whatever a faulty clock produces."""
-        name = F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in rows.select(name).distinct().collect()}
+        return {row[0] for row in rows.select(self._date_name()).distinct().collect()}
 
     def read(self, schema: StructType, dates: Collection[str] | None = None) -> DataFrame:
         """The `schema` columns of the current rows of `dates`, or of all."""
@@ -134,10 +139,24 @@ class DatedTable:
     def _state(self) -> dict:
         return self._manifests.latest({"label": None, "dates": {}})
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _date_name(self) -> Column:
+        return F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
+
+    def _busy_dates(self, rows: DataFrame) -> list[str]:
+        sizes = dict(rows.groupBy(self._date_name()).count().collect())
+        needed = max(_BUSY_ROWS, _BUSY_SHARE * sum(sizes.values()))
+        return [date for date, size in sizes.items() if size >= needed]
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing lets many tasks write a busy day, and keeps a quiet one in few files."""
+        if self._shuffle_busy or not (busy := self._busy_dates(rows)):
+            return rows.hint("rebalance", self._partition)
+        is_busy = self._date_name().isin(busy)
+        return rows.where(is_busy).union(rows.where(~is_busy).hint("rebalance", self._partition))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         version = f"v{uuid.uuid4().hex}"
-        balanced = rows.hint("rebalance", self._partition).withColumn(_VERSION, F.lit(version))
+        balanced = self._balanced(rows).withColumn(_VERSION, F.lit(version))
         tables.append(balanced, self._path, [self._partition, _VERSION])
         written = {}
         for name in storage.child_names(self._spark, self._path):
