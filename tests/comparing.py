@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import catalog
+from tillwatch.session import changed_settings
 from tillwatch.sources.tables import TABLE_SCHEMAS
 
 JOBS = catalog.jobs()
@@ -49,6 +50,13 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scans_of(result: DataFrame, folder: Path) -> int:
+    """How often the plan of `result` reads files in `folder`."""
+    with changed_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        lines = physical_plan(result).splitlines()
+    return sum(line.startswith("Location:") and str(folder) in line for line in lines)
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files anywhere in a folder, with the time at which each was written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}

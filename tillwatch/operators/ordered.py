@@ -78,7 +78,7 @@ def with_history(
         history[name] = F.last(name, ignorenulls=True).over(rows_so_far)
 
     sliced = slices.assign(rows).withColumns(own)
-    opened = _with_openings(sliced, [*keys, SLICE], carried)
+    opened = _with_openings(sliced, slices.is_cut, [*keys, SLICE], carried)
     return opened.withColumns(history).where(F.isnotnull(order[0])).drop(SLICE, TASKS)
 
 
@@ -127,7 +127,7 @@ def with_trailing_totals(
     if include_now:
         carried = {name: total - F.sum(name) for name, total in carried.items()}
     return (
-        _with_openings(sliced, pieces, carried)
+        _with_openings(sliced, slices.is_cut, pieces, carried)
         .withColumns({name: F.coalesce(F.sum(name).over(by_row), F.lit(0)) for name in totals})
         .where(F.isnotnull("_row"))
         .select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)
@@ -135,8 +135,9 @@ def with_trailing_totals(
 
 
 def _with_openings(
-    sliced: DataFrame, pieces: Sequence[str], carried: Mapping[str, Column]
+    sliced: DataFrame, is_cut: Column, pieces: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:
     """The rows, and for each piece of a cut key an opening row, whose nulls make it sort first."""
-    openings = sliced.where(F.isnotnull(SLICE)).groupBy(*pieces).agg(*named(carried))
+    # `is_cut` needs only the key, so other rows are dropped before their slice is worked out.
+    openings = sliced.where(is_cut & F.isnotnull(SLICE)).groupBy(*pieces).agg(*named(carried))
     return sliced.unionByName(openings, allowMissingColumns=True)

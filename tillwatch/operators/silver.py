@@ -1,15 +1,17 @@
 """The silver table: every usable payment once, with its order as it stood at the time."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tillwatch.functions.measures import any_of
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.ordered import first_per_key, with_history
 from tillwatch.operators.routing import split_valid
-from tillwatch.operators.skew import screened
+from tillwatch.operators.skew import flagged, screened
 from tillwatch.operators.slices import balanced_slices
 from tillwatch.schemas import INSTANT, MONEY, ORDER_FIELDS, PAYMENT, PAYMENT_FIELDS, TEXT, schema_of
 from tillwatch.session import cached
@@ -50,26 +52,32 @@ def load(payments: DataFrame, orders: DataFrame, path: str) -> DataFrame:
 
         repeated = _repeated_hashes(offered.unionByName(stored[offered.columns]), ["event_id"])
         rivals, unrivalled = _split(offered, ["event_id"], repeated)
-        challenged, unchallenged = _split(stored, ["event_id"], repeated)
-        reordered, _ = _split(unchallenged, ["order_id"], revised)
-        winners = materialize(_most_trusted(rivals, challenged.unionByName(reordered)))
+        affected = _matching_any(stored, {"event_id": repeated, "order_id": revised})
+        winners = materialize(_most_trusted(rivals, affected))
         chosen = winners.unionByName(unrivalled, allowMissingColumns=True)
-        _store_changes(table, with_order_at_the_time(chosen, order_log.read(new_orders.schema)))
+
+        added = table.dates_of(_dated(chosen.where(F.isnull("before"))))
+        events = order_log.read(new_orders.schema)
+        size = added.total() + winners.where(F.isnotnull("before")).count() + events.count()
+        _store_changes(table, with_order_at_the_time(chosen, events, size), added)
     return table.read(SILVER)
 
 
-def with_order_at_the_time(payments: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order_at_the_time(
+    payments: DataFrame, orders: DataFrame, size: int | None = None
+) -> DataFrame:
     """Add the latest order event of each payment's order id that is not after the payment.
 
     `orders` has one row per id and time. Each is carried forward along its id's time line, so every
-    row is shuffled once and no payment is ever paired with several.
+    row is shuffled once and no payment is ever paired with several. `size` is the number of rows in
+    both tables together, if it is known.
     """
     facts = F.struct("customer_id", "event_timestamp", "amount", "currency").cast(_ORDER_FACTS)
     events = orders.select("order_id", "event_timestamp", facts.alias("order"))
     both = payments.unionByName(events.dropna(subset="order_id"), allowMissingColumns=True)
     line = both.withColumn("is_payment", F.isnull("order"))
     order = ["event_timestamp", "is_payment", "event_id"]
-    slices = balanced_slices(line, ["order_id"], order)
+    slices = balanced_slices(line, ["order_id"], order, size)
     carried = with_history(line, ["order_id"], order, slices, filled=["order"])
     return carried.where("is_payment").select(*payments.columns, "order.*")
 
@@ -84,17 +92,26 @@ def _most_trusted(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.select(*offered.columns, "before")
 
 
-def _store_changes(table: DatedTable, enriched: DataFrame) -> None:
-    """Rewrite the old and the new date of each payment that differs from its row `before`."""
+def _store_changes(table: DatedTable, enriched: DataFrame, added: Counter[str]) -> None:
+    """Rewrite the old and the new date of each payment that differs from its row `before`.
+
+    `added` counts by date the payments that have no such row.
+    """
     differs = ~F.col("before").eqNullSafe(F.struct(*_STORED.names))
     old_place = F.struct("before.event_id", "before.event_date").alias("old")
     changes = materialize(_dated(enriched).where(differs).select(*_STORED.names, old_place))
-    replaced = changes.select("old.*").dropna(subset="event_id")
+    updates = materialize(changes.where(F.isnotnull("old.event_id")).select("event_date", "old"))
+    both_dates = F.explode(F.array("event_date", "old.event_date")).alias("event_date")
+    updated = table.dates_of(updates.select(both_dates))
 
-    dates = table.dates_of(changes[replaced.columns].unionByName(replaced))
-    suspects, others = screened(table.read(_STORED, dates), "event_id", replaced)
-    kept = others.unionByName(suspects.join(replaced, "event_id", "anti"))
-    table.replace_dates(dates, changes[_STORED.names].unionByName(kept))
+    dates = added + updated
+    kept = table.read(_STORED, dates)
+    sizes = dates + table.dates_of(kept)
+    if updated:
+        replaced = updates.select("old.event_id")
+        suspects, others = screened(kept, "event_id", replaced)
+        kept = others.unionByName(suspects.join(replaced, "event_id", "anti"))
+    table.replace_dates(dates, changes[_STORED.names].unionByName(kept), sizes=sizes)
 
 
 def _one_per_instant(orders: DataFrame) -> DataFrame:
@@ -123,5 +140,13 @@ def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[Dat
     return suspects.drop(_HASH), others.drop(_HASH)
 
 
+def _matching_any(rows: DataFrame, hashes: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which any of the named columns may have one of its `hashes`, in one scan."""
+    marked = rows
+    for key, wanted in hashes.items():
+        marked = flagged(marked.withColumn(_HASH, F.xxhash64(key)), _HASH, wanted, f"_by_{key}")
+    return marked.where(any_of(F.col(f"_by_{key}") for key in hashes)).select(*rows.columns)
+
+
 def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_timestamp"))

@@ -136,12 +136,23 @@ def screened(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, D
     They are told apart by a broadcast Bloom filter of at most `_SCREEN_WORDS` 64-bit words. More
     keys than it has room for only put more rows into the first part.
     """
+    screen, passes = _screen(key, wanted)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+
+
+def flagged(rows: DataFrame, key: str, wanted: DataFrame, flag: str) -> DataFrame:
+    """All rows, with `flag` true in the first part of `screened`. Several flags share one scan."""
+    screen, passes = _screen(key, wanted)
+    return rows.join(screen, passes, "left").select(*rows.columns, F.isnotnull("_word").alias(flag))
+
+
+def _screen(key: str, wanted: DataFrame) -> tuple[DataFrame, Column]:
+    """A Bloom filter with one row per word, and the condition on which a row joins it."""
     words = min(wanted.count() // 2 + 1, _SCREEN_WORDS)
     word = F.pmod(F.xxhash64(key), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52)))
     screen = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+    return screen, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def _bytes_of(field: StructField) -> Column:

@@ -49,17 +49,20 @@ def daily_slices(time: str) -> Slicing:
     return slices_by(period_index(time, DAY))
 
 
-def balanced_slices(model: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
+def balanced_slices(
+    model: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+) -> Slicing:
     """Slices of about equal size for the large keys of `model`. `order` starts with a timestamp.
 
     As in a range partitioning, the cuts are rows picked at random, so they are dense wherever the
     rows are, even within one microsecond. Rows that tie in all of `order` get a slice of their
     own, with more `TASKS` the more of them there are. The slicing also fits any table derived
-    from `model`, which spares computing that table just to cut it.
+    from `model`, which spares computing that table just to cut it. Giving the `size` of `model`
+    in rows spares the pass that counts them.
     """
     key, time = F.xxhash64(*keys), F.unix_micros(order[0]).alias("time")
     places = model.select(key.alias("key"), time, *order[1:])
-    picked = _pick_places(places)
+    picked = _pick_places(places, places.count() if size is None else size)
     if not picked:
         return whole_keys()
     is_large = key.isin(sorted({row.key for row in picked}))
@@ -81,7 +84,7 @@ def balanced_slices(model: DataFrame, keys: Sequence[str], order: Sequence[str])
     return Slicing(locate, is_large)
 
 
-def _pick_places(places: DataFrame) -> list[Row]:
+def _pick_places(places: DataFrame, size: int) -> list[Row]:
     """A bounded number of random places of the large keys, in order: `key`, `time` and `json`."""
     wanted = min(_CUTS_PER_TASK * shuffle_width(places.sparkSession), _MAX_CUTS)
     bounded = [
@@ -89,7 +92,7 @@ def _pick_places(places: DataFrame) -> list[Row]:
         for f in places.schema[1:]
     ]
     picked = (
-        places.sample(wanted / max(places.count(), wanted), seed=0)
+        places.sample(wanted / max(size, wanted), seed=0)
         .orderBy(*places.columns[1:])
         .select("key", "time", F.to_json(F.struct(*bounded)).alias("json"))
         .take(2 * wanted)

@@ -7,6 +7,7 @@ writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -99,9 +100,9 @@ class DatedTable:
             if dates is None or date in dates
         ]
 
-    def dates_of(self, rows: DataFrame) -> set[str]:
-        """The dates of the rows as text, which can carry whatever a faulty clock produces."""
-        return {row[0] for row in rows.select(self._date_name()).distinct().collect()}
+    def dates_of(self, rows: DataFrame) -> Counter[str]:
+        """The rows counted by date. Dates are text, to carry whatever a faulty clock produces."""
+        return Counter(dict(rows.groupBy(self._date_name()).count().collect()))
 
     def read(self, schema: StructType, dates: Collection[str] | None = None) -> DataFrame:
         """The `schema` columns of the current rows of `dates`, or of all."""
@@ -116,12 +117,21 @@ class DatedTable:
         return self.read(rows.schema)
 
     def replace_dates(
-        self, dates: Collection[str], rows: DataFrame, label: str | None = None
+        self,
+        dates: Collection[str],
+        rows: DataFrame,
+        label: str | None = None,
+        sizes: Counter[str] | None = None,
     ) -> None:
-        """Make `rows` all that the table holds for `dates`. A date without any is gone."""
+        """Make `rows` all that the table holds for `dates`. A date without any is gone.
+
+        Rough `sizes` of the dates spare computing `rows` just to find the busy ones. They affect
+        only which task writes a row.
+        """
         if dates:
             others = {day: its for day, its in self._state()["dates"].items() if day not in dates}
-            self._commit({"label": label or self.label(), "dates": others | self._write(rows)})
+            written = self._write(rows, sizes)
+            self._commit({"label": label or self.label(), "dates": others | written})
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -129,7 +139,9 @@ class DatedTable:
         """Rewrite the dates that `changes` touch as `merge(stored rows, changes)`."""
         with cached(changes):
             dates = self.dates_of(changes)
-            self.replace_dates(dates, merge(self.read(changes.schema, dates), changes))
+            held = self.read(changes.schema, dates)
+            sizes = None if self._shuffle_busy else dates + self.dates_of(held)
+            self.replace_dates(dates, merge(held, changes), sizes=sizes)
 
     def remove_superseded(self) -> None:
         """Remove what this object wrote and has since replaced."""
@@ -142,21 +154,22 @@ class DatedTable:
     def _date_name(self) -> Column:
         return F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))
 
-    def _busy_dates(self, rows: DataFrame) -> list[str]:
-        sizes = dict(rows.groupBy(self._date_name()).count().collect())
+    def _busy_dates(self, sizes: Counter[str]) -> list[str]:
         needed = max(_BUSY_ROWS, _BUSY_SHARE * sum(sizes.values()))
         return [date for date, size in sizes.items() if size >= needed]
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, sizes: Counter[str] | None) -> DataFrame:
         """Rebalancing lets many tasks write a busy day, and keeps a quiet one in few files."""
-        if self._shuffle_busy or not (busy := self._busy_dates(rows)):
+        if self._shuffle_busy or not (busy := self._busy_dates(sizes or self.dates_of(rows))):
             return rows.hint("rebalance", self._partition)
+        if sizes and len(busy) == len(sizes):
+            return rows
         is_busy = self._date_name().isin(busy)
         return rows.where(is_busy).union(rows.where(~is_busy).hint("rebalance", self._partition))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, sizes: Counter[str] | None = None) -> dict[str, str]:
         version = f"v{uuid.uuid4().hex}"
-        balanced = self._balanced(rows).withColumn(_VERSION, F.lit(version))
+        balanced = self._balanced(rows, sizes).withColumn(_VERSION, F.lit(version))
         tables.append(balanced, self._path, [self._partition, _VERSION])
         written = {}
         for name in storage.child_names(self._spark, self._path):
