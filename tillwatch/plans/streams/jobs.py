Share passes over the topic and bronze in monitor_to_serving

Symptom: Each of the four outputs read and parsed every message, and bronze was counted again right after the recount.
Evidence: For 416,069 messages it read 3,324,108 rows; the four parsing stages took 37 of 54 s of executor CPU.
Fix: With the new digest setting, both logs and the dead letters follow one narrow table of rejects and counted fields, and the result reuses the recount's figures for bronze.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 627 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.97 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 2152 -> 1780 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 11.77 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 693 -> 689 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.97 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -5,6 +5,7 @@ Between two parts the queries stop and resume from their checkpoints; no result
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,22 +96,23 @@ def monitor_to_serving(
     """Run the monitor, the recovery of its late payments and the serving table as one system."""
     replay = _replay(spark, data_dir, output_dir, segments)
     config = MonitorConfig.in_folder(replay.source("payments"), replay.folder)
+    config = replace(config, digest=True)
     make_folder(spark, config.gateway_log.path)
     revisions = config.gateway_log.read_stream(spark, schemas.GATEWAY_LOG)
     path, live = f"{replay.folder}/current_metrics", Runtime(spark, config.checkpoint_dir, NO_PAUSE)
     follower = serving.start_current_metrics(revisions, path, live)
     try:
         replay.publish(lambda: monitor.run_monitor(spark, config, drain=True))
-        monitor.recover(spark, config)
+        archived = monitor.recover(spark, config, keep_counts=True)
         catch_up([follower])
     finally:
         follower.stop()
 
     served = serving.serving_table(spark, path).read(schemas.GATEWAY_LOG).drop("loaded_at")
-    stores = {"bronze_rows": config.bronze, "recovered_payments": config.recovered}
-    for name, store in stores.items():
-        counted = gateway_metrics(store.read(spark, schemas.PAYMENT), extra={name: F.count("*")})
-        joined = served.join(counted.select(*GATEWAY_WINDOW, name), list(GATEWAY_WINDOW), "left")
+    recovered = gateway_metrics(config.recovered.read(spark, schemas.PAYMENT))
+    for name, windows in {"bronze_rows": archived, "recovered_payments": recovered}.items():
+        counted = windows.select(*GATEWAY_WINDOW, F.col("total_payments").alias(name))
+        joined = served.join(counted, list(GATEWAY_WINDOW), "left")
         served = joined.select(*served.columns, F.coalesce(name, F.lit(0)).alias(name))
     return served
 

@@ -43,6 +43,7 @@ EXTRA_OUTPUTS = {
 }
 
 _ENDPOINTS = ("source", "bronze", "dead_letters", "gateway_log", "dead_letter_log")
+_COUNTED_FIELDS = ("event_timestamp", "gateway", "status", "amount")
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,10 @@ class MonitorConfig:
     Each output reads the source for itself. With `journal`, the source is read and parsed only
     once, into a Parquet table beside the checkpoints, and the outputs follow that.
 
+    `digest` is for a monitor without a journal, and stores no second copy of the payments. The two
+    logs and the dead letters then share one pass over the source: they follow a table that has the
+    rejects, and of accepted payments only what is counted. The first start decides this for good.
+
     With `wall_clock`, which implies a journal, a payment is late by the time at which it is first
     processed instead of the time at which the broker took it. Any backlog is then late. `clock`
     gives that time for a message, and can be set to rehearse the monitor on old messages.
@@ -73,6 +78,7 @@ class MonitorConfig:
     clock: Callable[[], Column] = F.current_timestamp
     state_partitions: int | None = None
     extras: Mapping[str, Endpoint] = field(default_factory=dict)
+    digest: bool = False
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.extras.keys() - EXTRA_OUTPUTS.keys()):
@@ -115,9 +121,17 @@ def start_monitor(
             queries.append(journal)
             if drain:
                 journal.awaitTermination()
-            routed = counted = intake.classified(intake.clocked(events), clock="judged_at")
-        else:
+            routed = intake.classified(intake.clocked(events), clock="judged_at")
+            counted = lettered = routed
+        elif _follows_digest(config, runtime):
             routed = intake.routed_payments(messages)
+            digest, entries = _start_digest(routed, runtime)
+            queries.append(digest)
+            if drain:
+                digest.awaitTermination()
+            counted = lettered = intake.clocked(entries)
+        else:
+            routed = lettered = intake.routed_payments(messages)
             counted = intake.routed_payments(messages, REQUIRED_PAYMENT_FIELDS)
         queries.append(
             outputs.start_gateway_log(
@@ -130,7 +144,7 @@ def start_monitor(
             )
         )
         queries.append(outputs.start_bronze(routed, config.bronze, runtime))
-        queries.append(outputs.start_dead_letters(routed, config.dead_letters, runtime))
+        queries.append(outputs.start_dead_letters(lettered, config.dead_letters, runtime))
         for name, target in config.extras.items():
             queries.append(EXTRA_OUTPUTS[name](routed, target, runtime))
     return queries
@@ -154,14 +168,17 @@ def run_monitor(spark: SparkSession, config: MonitorConfig, drain: bool = False)
     supervise(queries, drain, watch)
 
 
-def recover(spark: SparkSession, config: MonitorConfig) -> None:
+def recover(spark: SparkSession, config: MonitorConfig, keep_counts: bool = False) -> DataFrame:
     """Add the late payments that bronze lacks, and correct every window that the log has short.
 
-    It may run beside the monitor, and running it again changes nothing.
+    It may run beside the monitor, and running it again changes nothing. It returns the gateway
+    metrics of bronze; with `keep_counts`, using them does not read bronze again.
     """
     letters = outputs.read_letters(spark, config.dead_letters)
     recovery.recover_late(letters, config.recovered, config.bronze, config.checkpoint_dir)
-    recovery.recount(spark, config.bronze, config.gateway_log, config.window)
+    return recovery.recount(
+        spark, config.bronze, config.gateway_log, config.window, keep_counts=keep_counts
+    )
 
 
 def panels(spark: SparkSession, config: MonitorConfig, as_of: datetime) -> dict[str, DataFrame]:
@@ -228,6 +245,33 @@ def _start_journal(messages: DataFrame, runtime: Runtime) -> tuple[StreamingQuer
     return query, journal.read_stream(runtime.spark, events.schema)
 
 
+def _follows_digest(config: MonitorConfig, runtime: Runtime) -> bool:
+    """Outputs that switched between the source and the digest would count messages again."""
+    if storage.exists(runtime.spark, runtime.folder("gateway_log")):
+        return storage.exists(runtime.spark, runtime.folder("digest"))
+    return config.digest
+
+
+def _start_digest(routed: DataFrame, runtime: Runtime) -> tuple[StreamingQuery, DataFrame]:
+    """The query that stores what the logs and letters need, and the stream of what it has stored.
+
+    Rejects get files of their own, so a filter on `route` skips the other kind unread.
+    """
+    is_reject = F.col("route") != ON_TIME
+    fields = [
+        name if name in _COUNTED_FIELDS else F.when(is_reject, F.col(name)).alias(name)
+        for name in schemas.PAYMENT_FIELDS
+    ]
+    unreadable = F.when(F.col("is_malformed"), F.col("msg_value")).alias("msg_value")
+    entries = routed.select("route", "ingest_ts", "is_malformed", unreadable, *fields)
+    layout = {"ingest_date": utc_date("ingest_ts"), "is_reject": is_reject}
+    digest = Endpoint(runtime.folder("digest_entries"))
+    storage.make_folder(runtime.spark, digest.path)
+    writer = digest.appender(entries.withColumns(layout)).partitionBy(*layout)
+    query = runtime.without_pause().start("digest", writer)
+    return query, digest.read_stream(runtime.spark, entries.schema)
+
+
 def _with_durations(settings: Mapping[str, Any]) -> dict[str, Any]:
     converted = {}
     for name, value in settings.items():

@@ -17,6 +17,7 @@ from tillwatch.operators.parsing import parse_dead_letters
 from tillwatch.operators.routing import split_valid
 from tillwatch.schemas import GATEWAY_LOG, PAYMENT, PAYMENT_FIELDS
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.tables import materialize
 from tillwatch.sources.versions import Manifests
 from tillwatch.streaming import outputs
 from tillwatch.streaming.runtime import Runtime, supervise
@@ -49,12 +50,16 @@ def recount(
     log: Endpoint,
     window: timedelta = WINDOW,
     since: str = "",
-) -> None:
+    keep_counts: bool = False,
+) -> DataFrame:
     """Append a corrected revision for each window that has more payments in bronze than logged.
 
-    Only the UTC dates from `since` on are read. Recounting again appends nothing.
+    Only the UTC dates from `since` on are read. Recounting again appends nothing. The gateway
+    metrics of those dates of bronze are returned, with `keep_counts` from a scratch table.
     """
     stored = metrics.gateway_metrics(bronze.read_since(spark, PAYMENT, "event_date", since), window)
+    if keep_counts:
+        stored = materialize(stored)
     newest = metrics.latest_revision(log.read_since(spark, GATEWAY_LOG, "window_date", since))
     keys, total = list(metrics.GATEWAY_WINDOW), F.col("total_payments")
     logged = newest.select(*keys, total.alias("logged"), "loaded_at")
@@ -62,6 +67,7 @@ def recount(
     after_the_last = F.greatest(F.current_timestamp(), shifted("loaded_at", MICROSECOND))
     corrected = metrics.stamp_revision(short, after_the_last).select(*GATEWAY_LOG.names)
     outputs.append_revisions(corrected, log, f"recount-{uuid.uuid4().hex}")
+    return stored
 
 
 class LossWatch:
