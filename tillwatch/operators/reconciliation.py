@@ -66,18 +66,22 @@ def reconcile(
     payments: DataFrame,
     within: timedelta = PAYMENT_DEADLINE,
     keep: Sequence[str] = (),
+    both: DataFrame | None = None,
 ) -> DataFrame:
     """Each order with every payment of its id at most `within` later, plus what stays unpaired.
 
     Most ids meet in a plain outer join. An id that is frequent on either side is joined per period
     of length `within` instead, so that rows far apart in time are never compared, and a period
     that is still crowded is dealt over lanes. The columns in `keep` are passed on from both sides.
+    If the sides are the two parts of one table, giving it as `both` finds those ids in one scan.
     """
     all_orders, payments = as_side(orders, "order", keep), as_side(payments, "payment", keep)
     can_pair = F.isnotnull("order_id") & F.isnotnull("order_ts")
     orders = all_orders.where(can_pair)
     digest = F.xxhash64("order_id")
-    busy = frequent_values(orders.select("order_id").union(payments.select("order_id")), digest)
+    if both is None:
+        both = orders.select("order_id").union(payments.select("order_id"))
+    busy = frequent_values(both, digest)
     is_busy = digest.isin(busy)
 
     placed, paid = period_index("order_ts", within), period_index("payment_ts", within)
@@ -98,7 +102,9 @@ def reconcile(
     payment_times = payments.where(is_busy).select("order_id", "payment_ts")
     unpaid = _unpaired(orders.where(is_busy), F.col("order_ts"), within, payment_times, many_orders)
     copied = arriving.where(many_orders)
-    stray = _unpaired(copied, shifted("payment_ts", -within), within, order_times)
+    # Without busy ids nothing is copied, so there are no crowded periods to search for.
+    is_crowded = None if busy else is_busy
+    stray = _unpaired(copied, shifted("payment_ts", -within), within, order_times, is_crowded)
 
     outcomes = joined.where(~is_spare_copy)
     for alone in (unpaid, stray, all_orders.where(~can_pair)):

@@ -8,7 +8,7 @@ matches like any other: per order id and period, with the ids that are hot just
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,7 +83,8 @@ def match_batch(
 
     before, now = horizon([mark for mark in read_up_to if not mark.is_new]), horizon(read_up_to)
     events = rows.where(F.isnotnull("event_timestamp"))
-    outcomes = reconcile(*(events.where(side == name) for name in _SIDES), within, keep=["is_new"])
+    orders, payments = (events.where(side == name) for name in _SIDES)
+    outcomes = reconcile(orders, payments, within, keep=["is_new"], both=events)
     paid, outcome = F.unix_micros("payment_ts"), F.col("outcome")
     is_settled_now = (
         F.when(outcome == NO_PAYMENT, F.unix_micros("order_ts") < now - micros(within))
@@ -91,8 +92,18 @@ def match_batch(
         .otherwise(F.col("order_is_new") | F.col("payment_is_new"))
     )
     still_open = events.where(F.unix_micros("event_timestamp") >= now - micros(within))
-    marks = rows.groupBy(side).agg(F.max("ingest_ts").alias("ingest_ts"))
+    marks = _newest_marks(rows.sparkSession, read_up_to)
     return (
         outcomes.where(is_settled_now).select(*OUTCOME.names),
         still_open.unionByName(marks, allowMissingColumns=True),
     )
+
+
+def _newest_marks(spark: SparkSession, read_up_to: list[Row]) -> DataFrame:
+    """The last `ingest_ts` of each `side` that has had a message."""
+    marks = []
+    for name in _SIDES:
+        time = max((mark.time for mark in read_up_to if mark.side == name), default=None)
+        arrival = F.timestamp_micros(F.lit(time).cast("long"))
+        marks.append(F.struct(F.lit(name).alias("side"), arrival.alias("ingest_ts")))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*marks))).dropna()
